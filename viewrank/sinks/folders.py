@@ -1,0 +1,108 @@
+"""Folders on whatever file system Spark writes to, and the cluster's shared scratch space."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A location reached through Hadoop's file system API. It cannot be deleted from here."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._handle)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._handle)
+
+    def create(self) -> "Folder":
+        self._files.mkdirs(self._handle)
+        return self
+
+    def names(self, prefix: str) -> list[str]:
+        """The sorted names of the entries that begin with ``prefix``."""
+        matches = self._files.globStatus((self / f"{prefix}*")._handle) or []
+        return sorted(match.getPath().getName() for match in matches)
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder to a name that is still free."""
+        if target.exists() or not self._files.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def read_note(self, name: str) -> str | None:
+        """The text of a small file in this folder, or None if there is none."""
+        note = self / name
+        if not note.exists():
+            return None
+        stream = self._files.open(note._handle)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_note(self, name: str, text: str) -> None:
+        """Add a small file, which appears whole or not at all."""
+        draft = self / f"_note-{uuid.uuid4().hex}"
+        stream = self._files.create(draft._handle, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self / name)
+
+
+class WorkFolder(Folder):
+    """A folder under a fresh random name. Being this run's own, it is the only kind that is deleted."""
+
+    def __init__(self, parent: Folder, label: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{label}-{uuid.uuid4().hex}")
+
+    def move_to(self, target: Folder) -> None:
+        super().move_to(target)
+        self.path, self._handle = target.path, target._handle
+
+    def discard(self) -> None:
+        self._files.cancelDeleteOnExit(self._handle)
+        self._files.delete(self._handle, True)
+
+    def discard_at_exit(self) -> None:
+        self.create()
+        self._files.deleteOnExit(self._handle)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
+    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = WorkFolder(Folder(spark, _shared_root(spark)), label)
+    folder.discard_at_exit()
+    return folder
+
+
+def materialize(rows: DataFrame, folder: WorkFolder | None = None) -> DataFrame:
+    """Write ``rows`` to scratch space and read them back.
+
+    Like a checkpoint this cuts the lineage and survives the loss of an executor. It also shows the
+    planner the true size of the rows, and lets later steps read only the columns they need.
+    """
+    path = ((folder or scratch_folder(rows.sparkSession, "step")) / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="viewrank-"))
+    return context.getCheckpointDir()
