@@ -1,17 +1,34 @@
-"""Audience sketches: mergeable estimates of distinct users in bounded space."""
+"""Mergeable summaries of bounded size: audiences, frequent pages and quantiles."""
+
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2^13 HyperLogLog registers: at most 8 KB, a standard error near 1.1%, and small audiences are exact.
-LOG_REGISTERS = 13
+# 2^12 HyperLogLog registers: at most 4 KB, a standard error near 1.6%, and small audiences are exact.
+LOG_REGISTERS = 12
+# With this many counters, a count is off by less than 0.03% of all rows, in any row order.
+TRACKED_ITEMS = 10_000
+# A quantile's position is off by at most one part in this many.
+QUANTILE_ACCURACY = 1_000
 
 
 def audience_sketch(userid: str = "userid") -> Column:
     """Aggregate user ids into a sketch. They are hashed first, as a sketch ignores an empty string."""
-    return F.hll_sketch_agg(F.xxhash64(userid), LOG_REGISTERS)
+    return F.hll_sketch_agg(F.when(F.col(userid).isNotNull(), F.xxhash64(userid)), LOG_REGISTERS)
 
 
 def merged_audience(sketch: str) -> Column:
     """Aggregate sketches into the estimated number of users in any of them."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
+def frequent_items(column: str, min_share: float) -> Column:
+    """Aggregate into an array of ``item`` and ``count`` that includes every item with at least ``min_share``."""
+    return F.call_function("approx_top_k", F.col(column), F.lit(2 * math.ceil(1 / min_share)), F.lit(TRACKED_ITEMS))
+
+
+def quantiles(column: str, fractions: Sequence[float]) -> Column:
+    """Aggregate into an array of values that occur, one near each of the ``fractions`` of their order."""
+    return F.percentile_approx(column, list(fractions), QUANTILE_ACCURACY)

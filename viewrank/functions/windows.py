@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewrank.functions.times import MINUTE, floor_div, from_epoch_micros, interval, micros, period_number
+from viewrank.functions.times import DAY, MINUTE, floor_div, from_epoch_micros, interval, micros, period_number
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Hopping:
         """The start of a numbered window."""
         return from_epoch_micros(number * micros(self.advance))
 
-    def number(self, start: str = "window_start") -> Column:
+    def number(self, start: Column | str = "window_start") -> Column:
         """The inverse of :meth:`start`."""
         return period_number(start, self.advance)
 
@@ -67,3 +67,6 @@ RANKING_WINDOWS = Hopping(MINUTE, timedelta(seconds=10))
 
 # How long after its end a window still accepts views.
 GRACE = MINUTE
+
+# How long after its start a window's totals are held back before they count towards the all-time peaks.
+PEAK_RETENTION = DAY

@@ -2,12 +2,15 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.functions.times import interval, period_number
-from viewrank.operators.ordered import KeyOrder, previous
+from viewrank.functions.times import interval
+from viewrank.operators.lookup import lookup_join
+from viewrank.operators.ordered import KeyOrder, max_before, previous, running_max
+from viewrank.operators.totals import sums_of
 from viewrank.operators.users import LOG_ORDER
+from viewrank.sinks.folders import materialize
 
 # A longer pause than this ends a visit.
 VISIT_GAP = timedelta(minutes=30)
@@ -27,55 +30,37 @@ def page_moves(views: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     )
 
 
+def move_shares(views: DataFrame) -> DataFrame:
+    """:func:`page_moves` with the ``share`` that each has of all moves from its ``pageid``."""
+    moves = materialize(page_moves(views))
+    departures = moves.groupBy("pageid").agg(F.sum("moves").alias("departures"))
+    return lookup_join(moves, departures, ["pageid"]).selectExpr(*moves.columns, "moves / departures AS share")
+
+
 def as_visit_parts(views: DataFrame) -> DataFrame:
     """Each view as the smallest part of a visit: one page, from ``first_ts`` to ``last_ts``."""
-    return views.select(
-        "userid",
-        "gender",
-        "pageid",
-        F.col("ts").alias("first_ts"),
-        F.col("ts").alias("last_ts"),
-        F.lit(1).cast("long").alias("views"),
-        "viewtime",
-    )
+    return views.selectExpr("userid", "gender", "pageid", "ts AS first_ts", "ts AS last_ts", "1L AS views", "viewtime")
 
 
 def join_visit_parts(parts: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
-    """Merge parts into one row per visit and page, each with the bounds and gender of its whole visit.
+    """Merge parts into one per visit and page, with the ``first_ts`` and gender that the visit began with.
 
-    The result is a set of parts again, so open visits can be merged with the next delivery. Parts that
-    end in the same slot of length ``gap`` always share a visit. Visits are therefore found among a
-    user's slots, 48 a day at most, and a crawler's views or pages never gather in one task.
+    The result is a set of parts again, so open visits can be merged with the next delivery. A crawler's
+    endless visit never gathers in one task: it is found in stretches and totalled page by page.
     """
-    slotted = parts.withColumn("slot", period_number("last_ts", gap))
-    in_order = Window.partitionBy("userid").orderBy("first_ts", "slot")
-    busy_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pauses = F.count_if("after_pause").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    visit = Window.partitionBy("userid", "visit")
-    visits = (
-        slotted.groupBy("userid", "slot", "gender")
-        .agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
-        .withColumn("after_pause", F.col("first_ts") > busy_until + interval(gap))
-        .withColumn("visit", pauses)
-        .select(
-            "userid",
-            "slot",
-            "gender",
-            F.min("first_ts").over(visit).alias("first_ts"),
-            F.max(F.struct("last_ts", "gender")).over(visit).alias("latest"),
-        )
-    )
+    order = KeyOrder(parts, ["userid"], ["first_ts"])
+    timed = order.scan(parts, busy_until=max_before(F.col("last_ts")))
+    opens_visit = F.col("busy_until").isNull() | (F.col("first_ts") > F.col("busy_until") + interval(gap))
     return (
-        slotted.drop("first_ts", "last_ts")
-        .join(visits, ["userid", "slot", "gender"])
-        .select("userid", "first_ts", "latest.*", "pageid", "views", "viewtime")
-        .groupBy("userid", "gender", "pageid", "first_ts", "last_ts")
-        .agg(F.sum("views").alias("views"), F.sum("viewtime").alias("viewtime"))
+        order.scan(timed, opening=running_max(F.when(opens_visit, F.struct("first_ts", "gender"))))
+        .select("userid", "opening.*", "pageid", "last_ts", "views", "viewtime")
+        .groupBy("userid", "gender", "pageid", "first_ts")
+        .agg(F.max("last_ts").alias("last_ts"), *sums_of("views", "viewtime"))
     )
 
 
 def visit_totals(joined_parts: DataFrame) -> DataFrame:
     """One row per visit of :func:`join_visit_parts`, with its views, distinct pages and view time."""
-    return joined_parts.groupBy("userid", "first_ts", "last_ts", "gender").agg(
-        F.sum("views").alias("views"), F.count("*").alias("pages"), F.sum("viewtime").alias("viewtime")
+    return joined_parts.groupBy("userid", "first_ts", "gender").agg(
+        F.max("last_ts").alias("last_ts"), F.count("*").alias("pages"), *sums_of("views", "viewtime")
     )

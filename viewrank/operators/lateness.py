@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from viewrank.functions.times import epoch_micros, micros
 from viewrank.functions.windows import GRACE, RANKING_WINDOWS, Hopping
 from viewrank.operators.ordered import KeyOrder, running_max
-from viewrank.operators.totals import MEASURES, PAGE, WindowSlot, hopping_sums
+from viewrank.operators.totals import MEASURES, PAGE, WindowSlot, hopping_sums, with_window_range
+
+
+def first_open_window(clock: Column | str, grace: timedelta = GRACE, windows: Hopping = RANKING_WINDOWS) -> Column:
+    """The number of the first window that ends less than ``grace`` before ``clock``; earlier ones are closed."""
+    return windows.first_ending_after(epoch_micros(clock) - micros(grace))
 
 
 def with_stream_time(views: DataFrame) -> DataFrame:
@@ -18,59 +23,54 @@ def with_stream_time(views: DataFrame) -> DataFrame:
     return order.scan(views, stream_time=running_max(F.col("ts")))
 
 
-def totals_with_grace(
+def in_open_windows(
     views: DataFrame, clock: str, grace: timedelta = GRACE, windows: Hopping = RANKING_WINDOWS
 ) -> DataFrame:
-    """Window totals of the views that came in time, and the number of ``late_views``.
+    """Ranged rows that count only in the windows still open at the time in a view's column ``clock``."""
+    first = F.greatest("first_window", first_open_window(clock, grace, windows))
+    return with_window_range(views, windows).withColumn("first_window", first).where("first_window <= last_window")
+
 
-    A view is late for a window that ended at least ``grace`` before the time in its column ``clock``.
-    """
+def totals_with_grace(
+    views: DataFrame, clock: str, grace: timedelta = GRACE, windows: Hopping = RANKING_WINDOWS
+) -> DataFrame:
+    """Window totals of the views that came in time by their column ``clock``, and the ``late_views``."""
 
-    def sums(window: WindowSlot) -> dict[str, Column]:
-        in_time = window.number >= F.col("_first_open")
+    def sums(window: WindowSlot) -> dict[str, str]:
+        in_time = f"{window.number} >= first_open"
         return {
-            "views": F.when(in_time, 1),
-            "viewtime": F.when(in_time, F.col("viewtime")),
-            "late_views": F.when(~in_time, 1),
+            "views": f"if({in_time}, 1, NULL)",
+            "viewtime": f"if({in_time}, viewtime, NULL)",
+            "late_views": f"if({in_time}, NULL, 1)",
         }
 
-    timed = _with_first_open(views, clock, grace, windows)
-    totals = hopping_sums(timed, windows, PAGE, sums, {"distinctusers": "views"})
+    ranged = with_window_range(views, windows).withColumn("first_open", first_open_window(clock, grace, windows))
+    totals = hopping_sums(ranged, windows, PAGE, sums, {"distinctusers": "views"})
     return totals.fillna(0, [*MEASURES, "late_views"])
 
 
-def totals_in_time(
-    views: DataFrame, clock: str, grace: timedelta = GRACE, windows: Hopping = RANKING_WINDOWS
-) -> DataFrame:
-    """View time and distinct users per window, as they stood when its grace ran out by ``clock``."""
-    return hopping_sums(
-        _with_first_open(views, clock, grace, windows),
-        windows,
-        PAGE,
-        lambda window: {"viewtime": F.when(window.number >= F.col("_first_open"), F.col("viewtime"))},
-        {"distinctusers": "viewtime"},
-    )
-
-
 def grace_losses(views: DataFrame, grace_seconds: Sequence[int], windows: Hopping = RANKING_WINDOWS) -> DataFrame:
     """Per candidate grace, the views that would miss some or all of their windows. One pass serves all."""
-    timed = with_stream_time(views.select("log_partition", "log_offset", "ts", "viewtime")).select(
-        "viewtime", epoch_micros("ts").alias("time"), epoch_micros("stream_time").alias("clock")
-    )
-    first, last = windows.first_ending_after(F.col("time")), windows.last_starting_by(F.col("time"))
+    timed = with_stream_time(views.select("log_partition", "log_offset", "ts", "viewtime"))
+    first_open = {
+        f"open_{seconds}": first_open_window("stream_time", timedelta(seconds=seconds), windows)
+        for seconds in grace_seconds
+    }
 
     def losses(seconds: int) -> Column:
-        first_open = windows.first_ending_after(F.col("clock") - micros(timedelta(seconds=seconds)))
-        return F.struct(
-            F.lit(seconds).cast("long").alias("grace_seconds"),
-            F.count("*").alias("views"),
-            F.count_if((first_open > first) & (first_open <= last)).alias("partly_lost"),
-            F.count_if(first_open > last).alias("fully_lost"),
-            F.coalesce(F.sum(F.when(first_open > last, F.col("viewtime"))), F.lit(0)).alias("lost_viewtime"),
+        misses_some, misses_all = f"open_{seconds} > first_window", f"open_{seconds} > last_window"
+        return F.expr(
+            f"""struct(
+                bigint({seconds}) AS grace_seconds,
+                count(*) AS views,
+                count_if({misses_some} AND NOT {misses_all}) AS partly_lost,
+                count_if({misses_all}) AS fully_lost,
+                coalesce(sum(if({misses_all}, viewtime, 0)), 0) AS lost_viewtime)"""
         )
 
-    return timed.agg(F.array(*map(losses, grace_seconds)).alias("losses")).select(F.inline_outer("losses"))
-
-
-def _with_first_open(views: DataFrame, clock: str, grace: timedelta, windows: Hopping) -> DataFrame:
-    return views.withColumn("_first_open", windows.first_ending_after(epoch_micros(clock) - micros(grace)))
+    return (
+        with_window_range(timed, windows)
+        .withColumns(first_open)
+        .agg(F.array(*map(losses, grace_seconds)).alias("losses"))
+        .select(F.inline_outer("losses"))
+    )

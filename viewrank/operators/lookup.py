@@ -18,7 +18,7 @@ HOT_KEY_MIN_SAMPLED_ROWS = 50
 
 
 class Lookup:
-    """A table with unique keys, prepared for joins with batch or streaming rows.
+    """A flat table with unique keys, prepared for joins with batch or streaming rows.
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled, and the rows of the
     busiest keys in ``traffic``, a batch of typical rows, are spread over many tasks. Adaptive execution
@@ -26,20 +26,20 @@ class Lookup:
     aggregate on the same key precedes or follows it.
     """
 
-    def __init__(self, table: DataFrame, key: str, traffic: DataFrame) -> None:
+    def __init__(self, table: DataFrame, keys: Sequence[str], traffic: DataFrame) -> None:
         self._table = table
-        self._key = key
-        self._hot_keys = None if fits_broadcast(table) else busiest_keys(traffic, key)
+        self._keys = list(keys)
+        self._hot = None if fits_broadcast(table) else busiest_keys(traffic, keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        if self._hot_keys is None:
-            return rows.join(F.broadcast(self._table), self._key, how)
-        return salted_join(rows, self._table, self._key, self._hot_keys, how)
+        if self._hot is None:
+            return rows.join(F.broadcast(self._table), self._keys, how)
+        return salted_join(rows, self._table, self._keys, self._hot, how)
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a batch of rows to a table with unique keys."""
-    return Lookup(table, key, traffic=rows).join(rows, how)
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a batch of rows to a flat table with unique keys."""
+    return Lookup(table, keys, traffic=rows).join(rows, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -55,22 +55,25 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
-def busiest_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent keys in a sample. They steer where rows are joined, never what comes out."""
-    sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=1)
-    frequent = sample.groupBy(key).count().where(F.col("count") >= HOT_KEY_MIN_SAMPLED_ROWS)
-    return [row[key] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+def busiest_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the most frequent keys in a sample. They steer where rows are joined, never what comes out."""
+    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=1)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
+    return [row.hash for row in frequent.take(MAX_HOT_KEYS)]
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, hot_keys: Sequence, how: str) -> DataFrame:
-    """An inner or left join that repeats the table rows of ``hot_keys`` once per salt.
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str) -> DataFrame:
+    """An inner or left join that repeats the table rows of the ``hot`` keys once per salt.
 
     The salt is a row's input partition: it is the same when a lost task is run again, and unlike a hash
-    of the row's values it also separates exact copies. Null keys are spread like hot ones.
+    of the row's values it also separates exact copies. A null key is spread like any other hot one.
     """
+    if not hot:
+        return rows.join(table, list(keys), how)
     salts = 4 * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin(list(hot_keys))
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
+    is_hot = F.xxhash64(*keys).isin(list(hot))
+    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [key, "_salt"], how)
+    joined = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
     return joined.drop("_salt")

@@ -46,6 +46,16 @@ def running_sum(value: Column) -> Scan:
     return _running(F.sum, value, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
 
 
+def max_before(value: Column) -> Scan:
+    """The greatest value of the rows before; null for a key's first row."""
+    return _running(F.max, value, F.greatest, last_row=-1)
+
+
+def tied_rank() -> Scan:
+    """One more than the number of rows that come strictly before, so that ties share a rank."""
+    return running_sum(F.lit(1))._replace(within=lambda rows: F.rank().over(rows).cast("long"))
+
+
 def previous(value: Column) -> Scan:
     """A non-null value of the row before; null for a key's first row."""
     return _neighbour(F.lag, F.max_by, value)
@@ -56,9 +66,9 @@ def following(value: Column) -> Scan:
     return _neighbour(F.lead, F.min_by, value)
 
 
-def _running(aggregate: Callable, value: Column, combine: Callable) -> Scan:
+def _running(aggregate: Callable, value: Column, combine: Callable, last_row: int = 0) -> Scan:
     return Scan(
-        within=lambda rows: aggregate(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
+        within=lambda rows: aggregate(value).over(rows.rowsBetween(Window.unboundedPreceding, last_row)),
         summary=lambda _: aggregate(value),
         across=lambda name, stretches: aggregate(name).over(stretches.rowsBetween(Window.unboundedPreceding, -1)),
         combine=combine,

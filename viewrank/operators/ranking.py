@@ -1,19 +1,20 @@
-"""Top lists, and what can be read off a series of them."""
+"""Top lists: cutting them, nesting them and correcting them."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrank.functions.times import interval
-from viewrank.functions.windows import RANKING_WINDOWS, Hopping
+from viewrank.operators.ordered import KeyOrder, tied_rank
 from viewrank.operators.totals import PAGE, RANKING_MEASURES, group_totals
 
 LIST_LENGTH = 10
 LIST_KEY = ("window_start", "gender")
 ENTRY_KEY = ("window_start", "gender", "pageid")
 ENTRY_VALUES = ("rank", "viewtime", "distinctusers")
+RANKING_SCHEMA = (
+    "window_start timestamp_ntz, gender string, pageid string, distinctusers bigint, viewtime bigint, rank bigint"
+)
 
 
 def top_k(
@@ -46,6 +47,19 @@ def top_pages_per(
     return top_k(group_totals(views, [*groups, "pageid"], measures), groups)
 
 
+def with_tied_ranks(rows: DataFrame, groups: Sequence[str], **scores: str) -> DataFrame:
+    """Add named ranks: one more than the number of the group's rows with a greater integer score.
+
+    Every row needs its rank, so nothing is cut before the shuffle; a large group is ranked in stretches.
+    """
+    # The bitwise complement reverses the order of any long, where negating the least would overflow.
+    descending = {f"_by_{name}": F.bitwise_not(score) for name, score in scores.items()}
+    ranked = keyed = rows.withColumns(descending)
+    for name in scores:
+        ranked = KeyOrder(keyed, groups, [f"_by_{name}"]).scan(ranked, **{name: tied_rank()})
+    return ranked.drop(*descending)
+
+
 def newest_lists(ranking: DataFrame) -> DataFrame:
     """Each gender's list of its own newest window."""
     age = F.rank().over(Window.partitionBy("gender").orderBy(F.desc("window_start")))
@@ -68,44 +82,6 @@ def flatten_lists(lists: DataFrame) -> DataFrame:
     )
 
 
-def movements(ranking: DataFrame, step: timedelta) -> DataFrame:
-    """Compare each list with the one a ``step`` before: ``rank``, ``previous_rank`` and ``movement``."""
-    start, rank, previous_rank = F.col("window_start"), F.col("rank"), F.col("previous_rank")
-    is_echo = F.col("is_echo")
-    paired = (
-        ranking.withColumn("is_echo", F.explode(F.lit([False, True])))
-        .groupBy(F.when(is_echo, start + interval(step)).otherwise(start).alias("window_start"), *PAGE)
-        .agg(F.max(F.when(~is_echo, rank)).alias("rank"), F.max(F.when(is_echo, rank)).alias("previous_rank"))
-    )
-    movement = (
-        F.when(previous_rank.isNull(), "new")
-        .when(rank.isNull(), "out")
-        .when(rank < previous_rank, "up")
-        .when(rank > previous_rank, "down")
-        .otherwise("same")
-    )
-    return paired.withColumn("movement", movement)
-
-
-def streaks(ranking: DataFrame, windows: Hopping = RANKING_WINDOWS) -> DataFrame:
-    """Every unbroken run of windows in which a page is listed.
-
-    A page has at most one row per window here, however much traffic it has.
-    """
-    appearance = F.row_number().over(Window.partitionBy(*PAGE).orderBy("window_start"))
-    return (
-        ranking.withColumn("_streak", windows.number() - appearance)
-        .groupBy(*PAGE, "_streak")
-        .agg(
-            F.min("window_start").alias("first_window"),
-            F.max("window_start").alias("last_window"),
-            F.count("*").alias("windows"),
-            F.min("rank").alias("best_rank"),
-        )
-        .drop("_streak")
-    )
-
-
 def corrections(published: DataFrame, final: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one ranking into another, with the final values."""
     old, new = F.col("old"), F.col("new")

@@ -1,4 +1,9 @@
-"""Sums and exact audiences per group, over the whole input or per hopping window."""
+"""Sums and audiences per group, over the whole input or per hopping window.
+
+The hopping aggregates take *ranged* rows: ``views`` and ``viewtime`` that count in every window from
+number ``first_window`` to ``last_window``. A view becomes one through :func:`with_window_range`; a
+late view is one whose range was narrowed, and a row from streaming state has a range of one window.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -6,8 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewrank.functions.sketches import audience_sketch, merged_audience
 from viewrank.functions.times import epoch_micros
 from viewrank.functions.windows import RANKING_WINDOWS, Hopping
+from viewrank.operators.lookup import lookup_join
 from viewrank.sinks.folders import materialize
 
 PAGE = ("gender", "pageid")
@@ -17,38 +24,77 @@ MAX_BLOCK_WINDOWS = 8
 
 
 class WindowSlot(NamedTuple):
-    """One of the windows that contain a view: its number, and whether it is marked for that view."""
+    """One of a row's windows, as SQL expressions: its number, and whether it is marked for that row."""
+
+    number: str
+    marked: str
+
 
-    number: Column
-    marked: Column
+def sums_of(*names: str) -> list[Column]:
+    """Aggregates that add up columns under their own names."""
+    return [F.sum(name).alias(name) for name in names]
 
 
 def group_totals(views: DataFrame, by: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
     """The chosen :data:`MEASURES` per group."""
-    aggregates = {
-        "distinctusers": F.count_distinct("userid"),
-        "views": F.count("*"),
-        "viewtime": F.sum("viewtime"),
-    }
-    return views.groupBy(*by).agg(*(aggregates[name].alias(name) for name in measures))
+    aggregates = {"distinctusers": "count(DISTINCT userid)", "views": "count(*)", "viewtime": "sum(viewtime)"}
+    return views.groupBy(*by).agg(*(F.expr(aggregates[name]).alias(name) for name in measures))
 
 
-def window_totals(
-    views: DataFrame, windows: Hopping = RANKING_WINDOWS, measures: Sequence[str] = RANKING_MEASURES
+def hopping_totals(
+    views: DataFrame, measures: Sequence[str] = RANKING_MEASURES, windows: Hopping = RANKING_WINDOWS
 ) -> DataFrame:
     """The chosen :data:`MEASURES` per ``window_start``, gender and page."""
-    sums = {"viewtime": F.col("viewtime")} | ({"views": F.lit(1)} if "views" in measures else {})
-    audiences = {"distinctusers": "viewtime"} if "distinctusers" in measures else {}
-    totals = hopping_sums(views, windows, PAGE, lambda _: sums, audiences)
-    return totals.select("window_start", *PAGE, *measures)
+    return range_totals(with_window_range(views, windows), measures, windows)
+
+
+def with_window_range(views: DataFrame, windows: Hopping = RANKING_WINDOWS) -> DataFrame:
+    """Turn views into ranged rows that count in all windows containing their ``ts``."""
+    time = epoch_micros("ts")
+    return views.withColumns(
+        {
+            "first_window": windows.first_ending_after(time),
+            "last_window": windows.last_starting_by(time),
+            "views": F.lit(1),
+        }
+    )
+
+
+def each_window(ranged: DataFrame, windows: Hopping = RANKING_WINDOWS) -> DataFrame:
+    """One copy of a ranged row per window, with its ``window_start``."""
+    copies = ranged.withColumn("_number", F.explode(F.sequence("first_window", "last_window")))
+    return copies.withColumn("window_start", windows.start(F.col("_number"))).drop("_number")
+
+
+def range_totals(
+    ranged: DataFrame,
+    measures: Sequence[str] = RANKING_MEASURES,
+    windows: Hopping = RANKING_WINDOWS,
+    by: Sequence[str] = PAGE,
+) -> DataFrame:
+    """The chosen :data:`MEASURES` of ranged rows per ``window_start`` and group."""
+    sums = {name: name for name in ("viewtime", "views") if name in measures}
+    audiences = {"distinctusers": next(iter(sums))} if "distinctusers" in measures else {}
+    return hopping_sums(ranged, windows, by, lambda _: sums, audiences).select("window_start", *by, *measures)
+
+
+def sketched_totals(ranged: DataFrame, windows: Hopping, by: Sequence[str] = PAGE) -> DataFrame:
+    """Exact view time and estimated distinct users of ranged rows with a ``userid`` or an ``audience`` sketch."""
+    audience = F.hll_union(audience_sketch(), F.hll_union_agg("audience"))
+    ranges = ranged.groupBy("first_window", "last_window", *by).agg(audience.alias("audience"), *sums_of("viewtime"))
+    return (
+        each_window(ranges, windows)
+        .groupBy("window_start", *by)
+        .agg(merged_audience("audience").alias("distinctusers"), *sums_of("viewtime"))
+    )
 
 
 def hopping_sums(
-    views: DataFrame,
+    ranged: DataFrame,
     windows: Hopping,
     by: Sequence[str],
-    sums: Callable[[WindowSlot], Mapping[str, Column]],
-    audiences: Mapping[str, str] | None = None,
+    sums: Callable[[WindowSlot], Mapping[str, str]],
+    audiences: Mapping[str, str],
     marks: DataFrame | None = None,
 ) -> DataFrame:
     """Sums and exact distinct users per ``window_start`` and group.
@@ -58,70 +104,50 @@ def hopping_sums(
     windows travels in at most two rows. Both levels, per user and per group, are hash aggregates with a
     partial step, so neither a hot page nor a hot user gathers in one task.
 
-    :param sums: what a view adds to each named sum in one of its windows; null adds nothing. A window
-        and group to which nothing was added has no row.
+    :param sums: SQL for what a row adds to each named sum in one of its windows; null adds nothing. A
+        window and group to which nothing was added has no row.
     :param audiences: maps the name of a result to a sum; it counts the users who added to that sum.
-    :param marks: rows of ``window_start`` and some columns of the views; they set ``WindowSlot.marked``.
+    :param marks: rows of ``window_start`` and some columns of ``ranged``; they set ``WindowSlot.marked``.
     """
-    audiences = audiences or {}
     width = min(windows.overlap, MAX_BLOCK_WINDOWS)
-    rows = _into_blocks(views, windows, width)
-    rows = rows.withColumn("_marks", F.lit(0)) if marks is None else _with_marks(rows, marks, windows, width)
-
-    cells = {}
-    for place in range(width):
-        slot = WindowSlot(F.expr(f"_block + {place}"), F.expr(f"getbit(_marks, {place}) = 1"))
-        holds_view = F.expr(f"_block + {place} >= _first AND _block + {place} <= _last")
-        added = sums(slot)
-        cells |= {f"{name}_{place}": F.when(holds_view, value) for name, value in added.items()}
+    # A block goes by the number of its first window.
+    blocks = f"explode(sequence(first_window - pmod(first_window, {width}), last_window, {width}))"
+    rows = ranged.withColumn("_block", F.expr(blocks))
+    if marks is not None:
+        rows = _with_marks(rows, marks, windows, width)
+
+    added = [sums(WindowSlot(f"(_block + {place})", f"(getbit(_marks, {place}) = 1)")) for place in range(width)]
+    names = list(added[0])
+    cells = {
+        f"{name}_{place}": f"if(_block + {place} >= first_window AND _block + {place} <= last_window, {value}, NULL)"
+        for place in range(width)
+        for name, value in added[place].items()
+    }
     if audiences:
-        rows = rows.groupBy("_block", *by, "userid").agg(*(F.sum(v).alias(c) for c, v in cells.items()))
-        cells = {cell: F.col(cell) for cell in cells}
+        per_user = (F.expr(f"sum({value}) AS {cell}") for cell, value in cells.items())
+        rows = rows.groupBy("_block", *by, "userid").agg(*per_user)
+        cells = {cell: cell for cell in cells}
 
     def window_at(place: int) -> Column:
-        return F.struct(
-            F.lit(place).alias("_place"),
-            *(F.sum(cells[f"{name}_{place}"]).alias(name) for name in added),
-            *(F.count(cells[f"{source}_{place}"]).alias(name) for name, source in audiences.items()),
-        )
+        totals = [f"sum({cells[f'{name}_{place}']}) AS {name}" for name in names]
+        counts = [f"count({source}_{place}) AS {name}" for name, source in audiences.items()]
+        return F.expr(f"struct({place} AS _place, {', '.join(totals + counts)})")
 
-    window_start = windows.start(F.col("_block") + F.col("_place")).alias("window_start")
     return (
         rows.groupBy("_block", *by)
         .agg(F.array(*map(window_at, range(width))).alias("_windows"))
         .select("_block", *by, F.inline_outer("_windows"))
-        .where(F.coalesce(*added).isNotNull())
-        .select(window_start, *by, *audiences, *added)
-    )
-
-
-def assign_windows(views: DataFrame, windows: Hopping = RANKING_WINDOWS) -> DataFrame:
-    """One row per view and window that contains it, with ``window_start`` and ``window_end``."""
-    placed = _into_blocks(views, windows, width=1).withColumn("window_start", windows.start(F.col("_block")))
-    return placed.select("window_start", windows.end().alias("window_end"), *views.columns)
-
-
-def _block_of(number: Column, width: int) -> Column:
-    """A block goes by the number of its first window."""
-    return number - F.pmod(number, F.lit(width))
-
-
-def _into_blocks(views: DataFrame, windows: Hopping, width: int) -> DataFrame:
-    time = F.col("_time")
-    blocks = F.sequence(_block_of(F.col("_first"), width), F.col("_last"), F.lit(width).cast("long"))
-    return (
-        views.withColumn("_time", epoch_micros("ts"))
-        .withColumns({"_first": windows.first_ending_after(time), "_last": windows.last_starting_by(time)})
-        .withColumn("_block", F.explode(blocks))
+        .where(F.coalesce(*names).isNotNull())
+        .select(windows.start(F.expr("_block + _place")).alias("window_start"), *by, *audiences, *names)
     )
 
 
 def _with_marks(blocks: DataFrame, marks: DataFrame, windows: Hopping, width: int) -> DataFrame:
-    """Join one bit per marked window. Stored first, they are broadcast or skew-split by their size."""
+    """Join one bit per marked window. They are stored first, so that their true size decides the join."""
     keys = marks.drop("window_start").columns
     bits = (
         marks.withColumn("_number", windows.number())
-        .groupBy(_block_of(F.col("_number"), width).alias("_block"), *keys)
-        .agg(F.expr(f"bit_or(shiftleft(1, int(pmod(_number, {width}))))").alias("_marks"))
+        .groupBy(F.expr(f"_number - pmod(_number, {width}) AS _block"), *keys)
+        .agg(F.expr(f"bit_or(shiftleft(1, int(pmod(_number, {width})))) AS _marks"))
     )
-    return blocks.join(materialize(bits), ["_block", *keys], "left").fillna({"_marks": 0})
+    return lookup_join(blocks, materialize(bits), ["_block", *keys], "left").fillna({"_marks": 0})

@@ -48,7 +48,7 @@ def ranked_users(records: DataFrame, *fields: str) -> DataFrame:
 
 def enrich(views: DataFrame, records: DataFrame, *fields: str) -> DataFrame:
     """Add the current gender and ``fields`` of each view's user; drop the views that have no gender."""
-    return lookup_join(views, ranked_users(records, *fields), "userid")
+    return lookup_join(views, ranked_users(records, *fields), ["userid"])
 
 
 def with_user_on_arrival(views: DataFrame, records: DataFrame, *fields: str) -> DataFrame:

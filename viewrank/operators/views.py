@@ -1,9 +1,13 @@
-"""What makes a page view valid."""
+"""Facts about page views: which are valid, which section they are in, how far they reach."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewrank.functions.times import epoch_micros, from_epoch_micros
+
 REQUIRED_FIELDS = ("ts", "userid", "pageid", "viewtime")
+# What identifies a stored view, and what it says.
+VIEW_COLUMNS = ("log_partition", "log_offset", *REQUIRED_FIELDS)
 
 
 def is_valid(require_time: bool = True) -> Column:
@@ -21,3 +25,13 @@ def verdict() -> Column:
     """``ok``, or the names of a view's missing fields joined by commas."""
     missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS))
     return F.when(is_valid(), "ok").otherwise(missing)
+
+
+def section() -> Column:
+    """The first folder of a page's path, such as ``/music/``; pages outside any folder share ``/``."""
+    return F.coalesce(F.regexp_substr("pageid", F.lit("^/[^/]+/")), F.lit("/"))
+
+
+def newest_time(views: DataFrame, column: str = "ts") -> Column:
+    """The greatest time, or null without rows. It is found now, so filters on it reach the Parquet scan."""
+    return from_epoch_micros(F.lit(views.agg(epoch_micros(F.max(column))).first()[0]).cast("long"))

@@ -56,6 +56,19 @@ REGISTRY = StructType(
     ]
 )
 
+TOPIC_SCHEMAS = {
+    "pageviews": PAGE_VIEWS,
+    "user_changes": USER_CHANGES,
+    "pageview_frames": FRAMES,
+    "user_frames": FRAMES,
+    "registry_schemas": REGISTRY,
+}
+
+
+def ddl(schema: StructType) -> str:
+    """A schema as a list of column definitions. Unlike ``toDDL`` this needs no session."""
+    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
+
 
 class SchemaMismatch(ValueError):
     """The columns of an input do not fit its declared schema."""

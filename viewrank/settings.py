@@ -7,9 +7,9 @@ from datetime import timedelta
 from typing import Any
 
 from viewrank.functions.windows import Hopping
+from viewrank.schemas import TOPIC_SCHEMAS
 
 SECURITY_PROTOCOLS = ("PLAINTEXT", "SSL", "SASL_PLAINTEXT", "SASL_SSL")
-INPUTS = ("pageviews", "user_changes", "pageview_frames", "user_frames", "registry_schemas")
 
 
 class SettingsError(ValueError):
@@ -64,29 +64,26 @@ class Settings:
     advance_seconds: int = 10
     grace_seconds: int = 60
     peak_retention_seconds: int = 86_400
+    half_life_seconds: int = 21_600
     list_length: int = 10
     trigger_seconds: int = 60
-    files_per_batch: int | None = None
+    stop_seconds: int = 10
     table_buckets: int = 16
     kafka: KafkaSettings | None = None
 
     def __post_init__(self) -> None:
         _require_types(self)
-        for name in ("advance_seconds", "list_length", "trigger_seconds", "table_buckets"):
+        for name in ("advance_seconds", "half_life_seconds", "list_length", "trigger_seconds", "table_buckets"):
             _require(getattr(self, name) > 0, f"{name} must be positive")
-        _require(self.files_per_batch is None or self.files_per_batch > 0, "files_per_batch must be positive")
-        _require(self.grace_seconds >= 0, "grace_seconds must not be negative")
+        for name in ("grace_seconds", "stop_seconds"):
+            _require(getattr(self, name) >= 0, f"{name} must not be negative")
         _require(self.advance_seconds <= self.window_seconds, "advance_seconds exceeds window_seconds")
-        _require(
-            self.window_seconds <= self.peak_retention_seconds, "window_seconds exceeds peak_retention_seconds"
-        )
+        _require(self.window_seconds <= self.peak_retention_seconds, "window_seconds exceeds peak_retention_seconds")
         for name in ("output", "state"):
             path = getattr(self, name)
             _require(path.strip(), f"{name} is empty")
-            for other in (*INPUTS, "output", "state"):
-                _require(
-                    other == name or not _lies_in(path, getattr(self, other)), f"{name} lies inside {other}"
-                )
+            for other in (*TOPIC_SCHEMAS, "output", "state"):
+                _require(other == name or not _lies_in(path, getattr(self, other)), f"{name} lies inside {other}")
 
     @property
     def windows(self) -> Hopping:
@@ -96,6 +93,10 @@ class Settings:
     def grace(self) -> timedelta:
         return timedelta(seconds=self.grace_seconds)
 
+    @property
+    def half_life(self) -> timedelta:
+        return timedelta(seconds=self.half_life_seconds)
+
     @classmethod
     def load(cls, path: str, environment: str) -> "Settings":
         """The file's ``[defaults]``, overridden by its ``[environments.<environment>]``."""

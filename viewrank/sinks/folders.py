@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A location reached through Hadoop's file system API. It cannot be deleted from here."""
@@ -80,19 +85,34 @@ class WorkFolder(Folder):
 
 
 def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """A new folder under ``spark.checkpoint.dir``. It lasts as long as its scope, or else the application."""
     folder = WorkFolder(Folder(spark, _shared_root(spark)), label)
     folder.discard_at_exit()
+    if scope := _scratch_scope.get():
+        scope.callback(folder.discard)
     return folder
 
 
-def materialize(rows: DataFrame, folder: WorkFolder | None = None) -> DataFrame:
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside a block at its end, so that a service leaves none behind."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
+
+
+def output_folder(spark: SparkSession, path: str | None) -> Folder:
+    """Where a batch job keeps its tables: the given path, or scratch space for a trial run."""
+    return Folder(spark, str(path)) if path else scratch_folder(spark, "output")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     Like a checkpoint this cuts the lineage and survives the loss of an executor. It also shows the
     planner the true size of the rows, and lets later steps read only the columns they need.
     """
-    path = ((folder or scratch_folder(rows.sparkSession, "step")) / "rows").path
+    path = (scratch_folder(rows.sparkSession, "step") / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

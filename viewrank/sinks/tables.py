@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewrank.sinks.folders import Folder, WorkFolder
+from viewrank.sinks.folders import Folder, WorkFolder, materialize
 
 
 class _Table:
@@ -25,10 +25,9 @@ class _Table:
     def _empty(self) -> DataFrame:
         return self.folder.spark.createDataFrame([], self.schema).limit(0)
 
-    def _same_partitions(self, rows: DataFrame) -> Column:
-        """A filter on literal partition values, so that no other partition's files are opened."""
-        touched = rows.select(self.partition).distinct().collect()
-        return F.col(self.partition).isin([row[0] for row in touched])
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The days or buckets that ``rows`` fall in. As literals, they keep other partitions' files closed."""
+        return [row[0] for row in rows.select(self.partition).distinct().collect()]
 
 
 class _BatchTable(_Table):
@@ -61,16 +60,25 @@ class AppendTable(_BatchTable):
         self._write_once(rows, batch_id)
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch_id: int) -> None:
-        """Append those of the distinct ``rows`` whose key no earlier batch has stored.
-
-        Rows with one key must share a partition; only the partitions of ``rows`` are searched. The
-        semi join comes first because it lets a small batch be broadcast instead of shuffling them.
-        """
+        """Append those of the distinct ``rows`` whose key no earlier batch has stored."""
         if batch_id > 0:
-            stored = self.read(before=batch_id).where(self._same_partitions(rows)).select(*key)
-            rows = rows.join(stored.join(rows, list(key), "left_semi"), list(key), "left_anti")
+            rows = materialize(rows)
+            rows = rows.join(self.matching(rows, key, before=batch_id), list(key), "left_anti")
         self.append(rows, batch_id)
 
+    def matching(self, rows: DataFrame, key: Sequence[str], before: int) -> DataFrame:
+        """The rows of earlier batches that share a key with ``rows``.
+
+        Rows with one key must share a partition; only the partitions of ``rows`` are searched. A small
+        batch is broadcast by adaptive execution, so the stored rows are then not even shuffled.
+        """
+        if before == 0:
+            return self._empty()
+        stored = self.read(before)
+        if self.partition:
+            stored = stored.where(F.col(self.partition).isin(self.partitions_of(rows)))
+        return stored.join(rows.select(*key).distinct(), list(key), "left_semi")
+
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before a given one."""
         if not self.folder.exists():
@@ -122,38 +130,49 @@ class PartitionedTable(_Table):
         writer = rows.select(self.columns).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode="overwrite", partitionBy=self.partition)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Like :meth:`replace`, for rows derived from the very partitions that they replace.
+    def update(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the partitions that the rows of ``affected`` name by ``change(their rows)``.
 
-        A crash while partitions are swapped would lose them for good, so the new rows are first
-        saved in a journal from which :meth:`recover` finishes the work.
+        A crash while partitions are swapped would lose them for good, so the new rows are first saved
+        in a journal from which :meth:`recover` finishes the work. ``change`` must be idempotent, because
+        it is applied again after a failure.
         """
-        journal = WorkFolder(self.folder, "_journal")
-        rows.select(self.columns).write.parquet((journal / "rows").path)
-        journal.write_note("ready", "")
-        self.replace(self._load(journal / "rows"))
-        journal.write_note("applied", "")
-        journal.discard()
+        self.recover()
+        if partitions := self.partitions_of(affected):
+            journal = WorkFolder(self.folder, "_journal")
+            rows = change(self.read().where(F.col(self.partition).isin(partitions)))
+            rows.select(self.columns).write.parquet((journal / "rows").path, partitionBy=self.partition)
+            journal.write_note("ready", "\n".join(f"{self.partition}={value}" for value in partitions))
+            self._apply(journal)
+            journal.discard()
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Update the partitions that ``rows`` fall in to ``combine(their stored rows, rows)``."""
+        self.recover()
+        if self._has_rows():
+            saved = materialize(rows)
+            self.update(saved, lambda stored: combine(stored, saved))
+        else:
+            self.replace(rows)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Store ``rows`` in place of those with the same key. Rows with one key must share a partition."""
+        self.merge(rows, lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new))
 
     def recover(self) -> None:
-        """Finish a rewrite that was interrupted. Call it before deriving rows from the table."""
+        """Finish an update that was interrupted. Call it before deriving rows from the table."""
         for name in self.folder.names("_journal"):
             journal = self.folder / name
             if (journal / "ready").exists() and not (journal / "applied").exists():
-                self.replace(self._load(journal / "rows"))
-                journal.write_note("applied", "")
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``.
+                self._apply(journal)
 
-        ``combine`` must be idempotent, because changes are offered again after a failure.
-        """
-        self.recover()
-        if not self._has_rows():
-            self.replace(combine(self._empty(), changes).hint("rebalance", self.partition))
-            return
-        stored = self.read().where(self._same_partitions(changes))
-        self.rewrite(combine(stored, changes).hint("rebalance", self.partition))
+    def _apply(self, journal: Folder) -> None:
+        self.replace(self._load(journal / "rows"))
+        # A dynamic overwrite passes over the partitions that are left without rows.
+        for name in journal.read_note("ready").splitlines():
+            if not (journal / "rows" / name).exists():
+                self._empty().drop(self.partition).write.parquet((self.folder / name).path, mode="overwrite")
+        journal.write_note("applied", "")
 
     def _has_rows(self) -> bool:
         return bool(self.folder.names(f"{self.partition}="))

@@ -1,5 +1,7 @@
 """Topics stored as Parquet, read in batch or as streams, always with their declared schemas."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,18 +14,17 @@ def topic_path(folder: str, topic: str) -> str:
     return f"{str(folder).rstrip('/')}/{topic}.parquet"
 
 
-def read_topic(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The records that are stored now."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+def read_topic(spark: SparkSession, path: str, schema: StructType, since: datetime | None = None) -> DataFrame:
+    """The records that are stored now, or only those in files written ``since`` a UTC time."""
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    if since:
+        reader = reader.options(modifiedAfter=f"{since:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
+    return reader.parquet(path)
 
 
-def stream_topic(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_topic(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The records that are stored now, followed by those of every file added later."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         parent, separator, name = path.rpartition("/")
