@@ -1,110 +1,122 @@
-"""Registry-framed Avro records of ``long`` and ``string`` fields, as column expressions.
+"""Registry-framed Avro records of ``long`` and ``string`` fields.
 
 A frame is the byte 0, a schema id as four big-endian bytes, then the record's fields in order. A long
 is a zigzag varint; a string is its length as such a long, followed by UTF-8.
 
-``from_avro`` needs an extra package, takes one schema per call and accepts invalid UTF-8. These
-expressions need only Spark, read every schema version in a single pass and never raise on bad bytes.
+``from_avro`` needs an extra package, takes one schema per call and accepts invalid UTF-8, and walking the
+bytes with SQL expressions is ten times slower than doing it for a whole Arrow batch at once.
 """
 
-from collections.abc import Callable
+import sys
+from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BinaryType, StringType, StructType
 
-HEADER_BYTES = 5
-MAX_VARINT_BYTES = 10
+# The functions travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# In hexadecimal: up to nine bytes with the continuation bit, then one without.
-_VARINT = "^([89A-F].){0,9}[0-7]."
-_READER = "struct<position:int,fields:array<struct<number:bigint,text:string>>>"
+HEADER_BYTES = 5
+# A varint has at most ten bytes, each with seven bits of the number, the lowest first.
+VARINT_SHIFTS = np.arange(0, 70, 7, dtype=np.uint64)
 
 
-def frame_schema_id(payload: Column) -> Column:
+def frame_schema_id(payload: str) -> Column:
     """The unsigned schema id in a frame's header; null if the payload has no valid header."""
     has_header = (F.length(payload) >= HEADER_BYTES) & (F.substring(payload, 1, 1) == F.lit(b"\x00"))
-    return F.when(has_header, _hex_value(F.hex(F.substring(payload, 2, 4))))
+    return F.when(has_header, F.conv(F.hex(F.substring(payload, 2, 4)), 16, 10).cast("long"))
 
 
-def read_fields(payload: Column, is_string: Column) -> Column:
-    """A frame's fields as ``array<struct<number, text>>``; null unless the whole record is readable.
+def read_frame(payload: str, schema_id: str, layouts: Mapping[int, Mapping[str, str]], record: StructType) -> Column:
+    """The fields of ``record``, found by name; null unless the frame's whole record is readable.
 
-    ``is_string`` is an array that says, for each field of the writer's schema, whether it is a string
-    (found in ``text``) or a long (found in ``number``). Bytes after the record are ignored.
+    :param layouts: per schema id, the writer's field names and Avro types in wire order.
     """
+    names, record_type = record.names, to_arrow_type(record)
 
-    def advanced(reader: Column, position: Column, number: Column, text: Column) -> Column:
-        field = F.struct(number.alias("number"), text.alias("text"))
-        return F.struct(position.alias("position"), F.array_append(reader.fields, field).alias("fields"))
-
-    def read_string(reader: Column, start: Column, length: Column) -> Column:
-        size = length.cast("int")
-        checked = _let(
-            payload.substr(start, size).cast("string"),
-            lambda text: F.when(F.is_valid_utf8(text), advanced(reader, start + size, length, text)),
-        )
-        return F.when(length.between(0, F.length(payload) - start + 1), checked)
-
-    def read_field(reader: Column, string: Column) -> Column:
-        def after_varint(varint: Column) -> Column:
-            after = reader.position + F.shiftright(F.length(varint), 1)
-            read = _let(
-                _varint_value(varint),
-                lambda number: F.when(string, read_string(reader, after, number)).otherwise(
-                    advanced(reader, after, number, F.lit(None).cast("string"))
-                ),
-            )
-            return F.when(varint != "", read)
+    def read_frames(payloads: pa.Array, schema_ids: pa.Array) -> pa.Array:
+        # Each row points into the records decoded so far, at first to a null one.
+        records, pointers = [pa.nulls(1, record_type)], np.zeros(len(payloads), np.int64)
+        ids = schema_ids.fill_null(-1).to_numpy()
+        for found in layouts.keys() & set(schema_ids.unique().to_pylist()):
+            rows = np.flatnonzero(ids == found)
+            reader = _Reader(payloads.take(rows))
+            fields = {name: reader.read(kind) for name, kind in layouts[found].items()}
+            pointers[rows[reader.readable]] = sum(map(len, records)) + np.flatnonzero(reader.readable)
+            records.append(pa.StructArray.from_arrays([fields[name] for name in names], fields=list(record_type)))
+        return pa.concat_arrays(records).take(pointers)
 
-        ahead = F.hex(payload.substr(reader.position, F.lit(MAX_VARINT_BYTES)))
-        return _let(F.regexp_extract(ahead, _VARINT, 0), after_varint)
-
-    at_body = F.struct(F.lit(HEADER_BYTES + 1), F.array()).cast(_READER)
-    return F.aggregate(is_string, at_body, read_field).fields
+    return F.arrow_udf(read_frames, record)(payload, schema_id)
 
 
 def write_frame(record: StructType, schema_id: int | None) -> Column:
-    """The frame of the columns that ``record`` names, in its order; null without a schema id."""
+    """The frame of the non-null columns that ``record`` names, in its order; null without a schema id."""
     if schema_id is None:
         return F.lit(None).cast("binary")
+    varint = F.arrow_udf(_varints, BinaryType())
     parts = [F.lit(b"\x00" + schema_id.to_bytes(4, "big"))]
     for field in record:
-        value = F.col(field.name)
         if isinstance(field.dataType, StringType):
-            parts += [_varint_bytes(F.octet_length(value).cast("long")), value.cast("binary")]
+            parts += [varint(F.octet_length(field.name)), F.col(field.name).cast("binary")]
         else:
-            parts.append(_varint_bytes(value))
+            parts.append(varint(field.name))
     return F.concat(*parts)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, evaluating ``value`` once however often the body mentions it."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _hex_value(digits: Column) -> Column:
-    return F.conv(digits, 16, 10).cast("long")
-
-
-def _varint_value(varint: Column) -> Column:
-    """The long that a varint, given in hexadecimal, stands for."""
-    return F.aggregate(
-        F.sequence(F.length(varint) - 1, F.lit(1), F.lit(-2)),
-        F.lit(0).cast("long"),
-        lambda high, at: F.shiftleft(high, 7).bitwiseOR(_hex_value(varint.substr(at, F.lit(2))) % 128),
-        lambda zigzag: F.shiftrightunsigned(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1)),
-    )
-
-
-def _varint_bytes(number: Column) -> Column:
-    def encode(zigzag: Column) -> Column:
-        def byte(shift: Column) -> Column:
-            rest = F.call_function("shiftrightunsigned", zigzag, shift)
-            value = F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128)
-            return F.lpad(F.hex(value), 2, "0")
-
-        shifts = F.sequence(F.lit(0), F.length(F.bin(zigzag)) - 1, F.lit(7))
-        return F.unhex(F.array_join(F.transform(shifts, byte), ""))
-
-    return _let(F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63)), encode)
+class _Reader:
+    """Reads the same field from many frames at once. A frame that goes wrong stops being ``readable``."""
+
+    def __init__(self, frames: pa.Array) -> None:
+        _, offsets, self._data = frames.cast(pa.large_binary()).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(frames) + 1)
+        self._at, self._end = bounds[:-1] + HEADER_BYTES, bounds[1:]
+        self.readable = np.ones(len(frames), bool)
+
+    def read(self, kind: str) -> pa.Array:
+        return self._strings() if kind == "string" else pa.array(self._longs())
+
+    def _longs(self) -> np.ndarray:
+        data, zigzag = np.frombuffer(self._data, np.uint8), np.zeros(len(self._at), np.uint64)
+        unfinished = np.flatnonzero(self.readable)
+        self.readable[:] = False
+        for shift in VARINT_SHIFTS:
+            rows = unfinished[self._at[unfinished] < self._end[unfinished]]
+            byte = data[self._at[rows]]
+            self._at[rows] += 1
+            zigzag[rows] |= (byte & 127).astype(np.uint64) << shift
+            self.readable[rows[byte < 128]] = True
+            unfinished = rows[byte >= 128]
+        return (zigzag >> 1).astype(np.int64) ^ -(zigzag & 1).astype(np.int64)
+
+    def _strings(self) -> pa.Array:
+        lengths = self._longs()
+        self.readable &= (lengths >= 0) & (lengths <= self._end - self._at)
+        starts, self._at = self._at, self._at + np.where(self.readable, lengths, 0)
+
+        # The bytes cut at every start and end; every other piece is a text.
+        cuts = np.column_stack([starts, self._at]).ravel()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), self._data])
+        texts = pieces.take(np.arange(0, len(cuts), 2))
+
+        is_ascii = pc.string_is_ascii(texts.view(pa.large_string())).to_numpy(zero_copy_only=False)
+        self.readable[~is_ascii] = [_is_utf8(text) for text in texts.filter(~is_ascii).to_pylist()]
+        return texts.take(pa.array(np.arange(len(texts)), mask=~self.readable)).cast(pa.string())
+
+
+def _is_utf8(text: bytes) -> bool:
+    return text.decode(errors="ignore").encode() == text
+
+
+def _varints(numbers: pa.Array) -> pa.Array:
+    values = numbers.to_numpy().astype(np.int64)
+    rests = ((values << 1) ^ (values >> 63)).view(np.uint64)[:, None] >> VARINT_SHIFTS
+    is_written = (rests > 0) | (VARINT_SHIFTS == 0)
+    data = np.where(rests > 127, rests | 128, rests).astype(np.uint8)[is_written]
+    offsets = np.append(0, is_written.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), pa.py_buffer(data)])

@@ -72,5 +72,5 @@ class GenderModel:
         return viewers.join(best, "userid", "left").select(
             "userid",
             F.coalesce("label", commonest["label"]).alias("predicted"),
-            F.coalesce("probability", commonest["prior"]).alias("confidence"),
+            F.coalesce("probability", commonest["prior"], F.lit(0.0)).alias("confidence"),
         )

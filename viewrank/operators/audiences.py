@@ -76,6 +76,8 @@ def listed_page_overlap(views: DataFrame) -> DataFrame:
             F.expr("sum(users * getbit(places, b)) AS users_b"),
             F.expr("sum(users * getbit(places, a) * getbit(places, b)) AS shared_users"),
         )
+        # A place without users lies beyond the end of a short list.
+        .where("users_b > 0")
     )
     sides = (F.expr(f"struct(pages[{place}].pageid AS page, users_{place} AS users)") for place in "ab")
     return (

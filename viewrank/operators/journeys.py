@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrank.functions.times import interval
+from viewrank.functions.times import interval, period_number
+from viewrank.operators.hot_keys import HotKeys
 from viewrank.operators.lookup import lookup_join
-from viewrank.operators.ordered import KeyOrder, max_before, previous, running_max
+from viewrank.operators.ordered import KeyOrder, previous
 from viewrank.operators.totals import sums_of
 from viewrank.operators.users import LOG_ORDER
 from viewrank.sinks.folders import materialize
@@ -46,13 +47,21 @@ def join_visit_parts(parts: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Merge parts into one per visit and page, with the ``first_ts`` and gender that the visit began with.
 
     The result is a set of parts again, so open visits can be merged with the next delivery. A crawler's
-    endless visit never gathers in one task: it is found in stretches and totalled page by page.
+    parts are spread over many tasks. Each task also gets an outline of all the crawler's activity, and so
+    finds the same visits.
     """
-    order = KeyOrder(parts, ["userid"], ["first_ts"])
-    timed = order.scan(parts, busy_until=max_before(F.col("last_ts")))
-    opens_visit = F.col("busy_until").isNull() | (F.col("first_ts") > F.col("busy_until") + interval(gap))
+    viewer = ["userid"]
+    if hot := HotKeys(parts, viewer):
+        outline = hot.replicate(_outline(parts.where(hot.includes_row()), gap))
+        parts, viewer = hot.spread(parts).unionByName(outline, allowMissingColumns=True), ["userid", "_salt"]
+
+    in_order = Window.partitionBy(*viewer).orderBy("first_ts", "gender")
+    busy_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.coalesce(F.col("first_ts") <= busy_until + interval(gap), F.lit(False))
     return (
-        order.scan(timed, opening=running_max(F.when(opens_visit, F.struct("first_ts", "gender"))))
+        parts.withColumn("opening", F.when(~continues, F.struct("first_ts", "gender")))
+        .withColumn("opening", F.last("opening", True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(F.col("pageid").isNotNull())
         .select("userid", "opening.*", "pageid", "last_ts", "views", "viewtime")
         .groupBy("userid", "gender", "pageid", "first_ts")
         .agg(F.max("last_ts").alias("last_ts"), *sums_of("views", "viewtime"))
@@ -64,3 +73,9 @@ def visit_totals(joined_parts: DataFrame) -> DataFrame:
     return joined_parts.groupBy("userid", "first_ts", "gender").agg(
         F.max("last_ts").alias("last_ts"), F.count("*").alias("pages"), *sums_of("views", "viewtime")
     )
+
+
+def _outline(parts: DataFrame, gap: timedelta) -> DataFrame:
+    """One span without a page per user and slot of length ``gap``. Parts that end in one slot share a visit."""
+    spans = parts.groupBy("userid", "gender", period_number("last_ts", gap).alias("slot"))
+    return spans.agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")).drop("slot")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewrank.functions.times import epoch_micros, micros
 from viewrank.functions.windows import GRACE, RANKING_WINDOWS, Hopping
 from viewrank.operators.ordered import KeyOrder, running_max
-from viewrank.operators.totals import MEASURES, PAGE, WindowSlot, hopping_sums, with_window_range
+from viewrank.operators.totals import MEASURES, PAGE, WindowSlot, hopping_sums, with_window_range, within_windows
 
 
 def first_open_window(clock: Column | str, grace: timedelta = GRACE, windows: Hopping = RANKING_WINDOWS) -> Column:
@@ -27,8 +27,7 @@ def in_open_windows(
     views: DataFrame, clock: str, grace: timedelta = GRACE, windows: Hopping = RANKING_WINDOWS
 ) -> DataFrame:
     """Ranged rows that count only in the windows still open at the time in a view's column ``clock``."""
-    first = F.greatest("first_window", first_open_window(clock, grace, windows))
-    return with_window_range(views, windows).withColumn("first_window", first).where("first_window <= last_window")
+    return within_windows(with_window_range(views, windows), first=first_open_window(clock, grace, windows))
 
 
 def totals_with_grace(

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from viewrank.functions.times import period_number
 from viewrank.operators.ranking import LIST_LENGTH, rank_windows
+from viewrank.sinks.folders import materialize
 
 # With ten offers per window and a window every ten seconds, a period holds at most 21,600 offers.
 PERIOD = timedelta(hours=6)
@@ -24,7 +25,8 @@ def list_history(offers: DataFrame, step: Sequence[str], item: Sequence[str], k:
     """Each gender's top list, as the array ``pages``, after every step that changes it.
 
     :param offers: at most one row per ``window_start``, ``gender`` and ``pageid``, with a ``viewtime``.
-    :param step: the columns that order the offers in time, beginning with ``window_start``.
+    :param step: the columns that order the offers in time, beginning with ``window_start``. Any further
+        ones must put a window's better offers first.
     :param item: the columns that identify what holds a place. An item keeps its greatest view time, and
         the lesser item wins a tie.
     """
@@ -37,11 +39,12 @@ def list_history(offers: DataFrame, step: Sequence[str], item: Sequence[str], k:
             entries, listed, lambda held, new: F.when(_admits(held, new, k), _insert(held, new, k)).otherwise(held)
         )
 
+    offer = F.struct(F.struct(*step).alias("step"), entry.alias("entry"))
     # An offer outside the top of its own window is beaten by k others from the start.
-    periods = (
+    periods = materialize(
         rank_windows(offers, k)
         .groupBy("gender", period_number("window_start", PERIOD).alias("period"))
-        .agg(F.sort_array(F.collect_list(F.struct(F.struct(*step).alias("step"), entry.alias("entry")))).alias("offers"))
+        .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
     )
     own_list = F.struct("period", offer_all(no_entries, F.col("offers.entry")).alias("entries"))
     opening_lists = F.aggregate(

@@ -1,24 +1,21 @@
-"""Joining many rows to a table with one row per key, when a few keys hold much of the traffic."""
+"""Joining many rows to a lookup table, when a few keys hold much of the traffic."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.session import broadcast_threshold, estimated_bytes, shuffle_partitions
+from viewrank.operators.hot_keys import HotKeys
+from viewrank.session import broadcast_threshold, estimated_bytes
 
 BROADCAST_LIMIT_BYTES = 128 << 20
 # Beyond this estimate a table is shuffled without spending a pass on measuring it.
 MEASURING_LIMIT_BYTES = 16 * BROADCAST_LIMIT_BYTES
 FIELD_OVERHEAD_BYTES = 16
 
-MAX_HOT_KEYS = 500
-HOT_KEY_SAMPLE = 0.01
-HOT_KEY_MIN_SAMPLED_ROWS = 50
-
 
 class Lookup:
-    """A flat table with unique keys, prepared for joins with batch or streaming rows.
+    """A flat table with few rows per key, prepared for joins with batch or streaming rows.
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled, and the rows of the
     busiest keys in ``traffic``, a batch of typical rows, are spread over many tasks. Adaptive execution
@@ -29,16 +26,16 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], traffic: DataFrame) -> None:
         self._table = table
         self._keys = list(keys)
-        self._hot = None if fits_broadcast(table) else busiest_keys(traffic, keys)
+        self._hot = None if fits_broadcast(table) else HotKeys(traffic, keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self._hot is None:
             return rows.join(F.broadcast(self._table), self._keys, how)
-        return salted_join(rows, self._table, self._keys, self._hot, how)
+        return self._hot.join(rows, self._table, how)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a batch of rows to a flat table with unique keys."""
+    """Join a batch of rows to a flat table with few rows per key."""
     return Lookup(table, keys, traffic=rows).join(rows, how)
 
 
@@ -53,27 +50,3 @@ def fits_broadcast(table: DataFrame) -> bool:
     fixed = F.lit(FIELD_OVERHEAD_BYTES * len(table.columns))
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
-
-
-def busiest_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys in a sample. They steer where rows are joined, never what comes out."""
-    sample = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=1)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    frequent = counts.where(F.col("count") >= HOT_KEY_MIN_SAMPLED_ROWS).orderBy(F.desc("count"))
-    return [row.hash for row in frequent.take(MAX_HOT_KEYS)]
-
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str) -> DataFrame:
-    """An inner or left join that repeats the table rows of the ``hot`` keys once per salt.
-
-    The salt is a row's input partition: it is the same when a lost task is run again, and unlike a hash
-    of the row's values it also separates exact copies. A null key is spread like any other hot one.
-    """
-    if not hot:
-        return rows.join(table, list(keys), how)
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", salt).join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-    return joined.drop("_salt")

@@ -24,7 +24,7 @@ STRETCH_ROWS = 10_000
 CUTS_PER_TASK = 16
 MAX_CUTS = 16_384
 # A key is hot, and is cut, once it is drawn this often.
-HOT_DRAWS = 4
+HOT_DRAWS = 8
 
 
 class Scan(NamedTuple):
@@ -46,11 +46,6 @@ def running_sum(value: Column) -> Scan:
     return _running(F.sum, value, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
 
 
-def max_before(value: Column) -> Scan:
-    """The greatest value of the rows before; null for a key's first row."""
-    return _running(F.max, value, F.greatest, last_row=-1)
-
-
 def tied_rank() -> Scan:
     """One more than the number of rows that come strictly before, so that ties share a rank."""
     return running_sum(F.lit(1))._replace(within=lambda rows: F.rank().over(rows).cast("long"))
@@ -66,9 +61,9 @@ def following(value: Column) -> Scan:
     return _neighbour(F.lead, F.min_by, value)
 
 
-def _running(aggregate: Callable, value: Column, combine: Callable, last_row: int = 0) -> Scan:
+def _running(aggregate: Callable, value: Column, combine: Callable) -> Scan:
     return Scan(
-        within=lambda rows: aggregate(value).over(rows.rowsBetween(Window.unboundedPreceding, last_row)),
+        within=lambda rows: aggregate(value).over(rows.rowsBetween(Window.unboundedPreceding, 0)),
         summary=lambda _: aggregate(value),
         across=lambda name, stretches: aggregate(name).over(stretches.rowsBetween(Window.unboundedPreceding, -1)),
         combine=combine,
@@ -143,7 +138,7 @@ class KeyOrder:
             # One row per stretch, so the broadcast is bounded by the number of cuts.
             .join(F.broadcast(carried), stretch, "left")
             .withColumns({name: s.combine(F.col(name), F.col(f"_{name}")) for name, s in scans.items()})
-            .drop("_stretch", "_share", *(f"_{name}" for name in scans))
+            .select(*rows.columns, *(name for name in scans if name not in rows.columns))
         )
 
     def _cuts_passed(self) -> Column:
@@ -152,11 +147,14 @@ class KeyOrder:
         cuts = F.from_json(F.lit(text), ArrayType(self._position_type))
         strides = [1 << power for power in reversed(range(len(self._cuts).bit_length()))]
 
-        def stride_on(passed: Column, stride: Column) -> Column:
-            reached = F.get(cuts, passed + stride - 1) <= self._position
-            return F.when(reached, passed + stride).otherwise(passed)
+        def search(position: Column) -> Column:
+            def stride_on(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+
+            return F.aggregate(F.lit(strides), F.lit(0), stride_on)
 
-        return F.aggregate(F.lit(strides), F.lit(0), stride_on)
+        # As the argument of a lambda, the position is worked out once instead of at every stride.
+        return F.transform(F.array(self._position), search)[0]
 
 
 def _draw(positions: DataFrame) -> list[tuple]:

@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.operators.lookup import busiest_keys, salted_join
+from viewrank.operators.hot_keys import HotKeys
+from viewrank.operators.lookup import lookup_join
 from viewrank.sinks.folders import materialize
 
 DAMPING = 0.85
@@ -33,31 +34,38 @@ def page_rank(pages: DataFrame, shares: DataFrame, damping: float = DAMPING) ->
     """
     if not 0 <= damping < 1:
         raise ValueError(f"the damping must be at least 0 and below 1, not {damping}")
-    # A weightless link from each page to itself carries its earlier iterates through the steps.
-    own_links = pages.selectExpr("pageid", "pageid AS next_pageid", "0D AS weight")
-    moves = shares.select("pageid", "next_pageid", (F.col("share") * damping).alias("weight"))
-    links = materialize(moves.unionByName(own_links))
-    hubs = busiest_keys(links, ["pageid"])
+    # Numbers shuffle and hash far more cheaply than paths. Once stored, they cannot change on a retry.
+    nodes = materialize(pages.withColumn("node", F.monotonically_increasing_id()))
+    links = materialize(_numbered_links(nodes, shares, damping))
+    hubs = HotKeys(links, ["node"])
 
-    scores = links.where("weight = 0").selectExpr("pageid", "1D AS x0")
+    scores = nodes.selectExpr("node", "1D AS x0")
     for cycle in count():
         iterates = materialize(_run_cycle(links, hubs, scores))
         weights = _best_blend(iterates) if cycle < EXTRAPOLATED_CYCLES else np.eye(CYCLE_STEPS)[-1]
         blend = " + ".join(f"{weight:.17e} * x{step + 1}" for step, weight in enumerate(weights))
         residual = " + ".join(f"{weight:.17e} * {change}" for weight, change in zip(weights, _CHANGES))
-        scores = iterates.selectExpr("pageid", f"greatest({blend}, 1) AS x0")
+        scores = iterates.selectExpr("node", f"greatest({blend}, 1) AS x0")
         worst, total = iterates.selectExpr(f"max(abs({residual}))", f"sum(greatest({blend}, 1))").first()
         if worst is None or worst < TOLERANCE:
-            return scores.select("pageid", (F.col("x0") / total).alias("score"))
+            return scores.join(nodes, "node").select("pageid", (F.col("x0") / total).alias("score"))
 
 
-def _run_cycle(links: DataFrame, hubs: list[int], scores: DataFrame) -> DataFrame:
+def _numbered_links(nodes: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
+    """The moves, and a weightless link from each node to itself that carries its earlier iterates along."""
+    targets = nodes.selectExpr("pageid AS next_pageid", "node AS next_node")
+    moves = lookup_join(lookup_join(shares, nodes, ["pageid"]), targets, ["next_pageid"])
+    weighted = moves.select("node", "next_node", (F.col("share") * damping).alias("weight"))
+    return weighted.union(nodes.selectExpr("node", "node AS next_node", "0D AS weight"))
+
+
+def _run_cycle(links: DataFrame, hubs: HotKeys, scores: DataFrame) -> DataFrame:
     """From the scores in ``x0``, the next iterates side by side in ``x1``, ``x2`` and so on."""
     for step in range(CYCLE_STEPS):
         earlier = (F.expr(f"sum(if(weight = 0, x{done}, 0)) AS x{done}") for done in range(step + 1))
         scores = (
-            salted_join(links, scores.hint("shuffle_hash"), ["pageid"], hubs, "inner")
-            .groupBy(F.col("next_pageid").alias("pageid"))
+            hubs.join(links, scores.hint("shuffle_hash"))
+            .groupBy(F.col("next_node").alias("node"))
             .agg(*earlier, F.expr(f"1 + sum(weight * x{step}) AS x{step + 1}"))
         )
     return scores

@@ -60,6 +60,15 @@ def with_window_range(views: DataFrame, windows: Hopping = RANKING_WINDOWS) -> D
     )
 
 
+def within_windows(ranged: DataFrame, first: Column | int | None = None, last: Column | int | None = None) -> DataFrame:
+    """Narrow ranged rows to the windows from ``first`` to ``last``, and drop those left without any."""
+    narrowed = {
+        "first_window": F.greatest("first_window", F.lit(first)),
+        "last_window": F.least("last_window", F.lit(last)),
+    }
+    return ranged.withColumns(narrowed).where("first_window <= last_window")
+
+
 def each_window(ranged: DataFrame, windows: Hopping = RANKING_WINDOWS) -> DataFrame:
     """One copy of a ranged row per window, with its ``window_start``."""
     copies = ranged.withColumn("_number", F.explode(F.sequence("first_window", "last_window")))

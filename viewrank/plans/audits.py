@@ -33,7 +33,7 @@ def frame_schema_usage(spark: SparkSession, topics: str) -> DataFrame:
     )
     usage = (
         views.union(users)
-        .groupBy("topic", frame_schema_id(F.col("payload")).alias("schema_id"))
+        .groupBy("topic", frame_schema_id("payload").alias("schema_id"))
         .agg(
             F.count("*").alias("frames"),
             F.sum(F.length("payload")).alias("payload_bytes"),

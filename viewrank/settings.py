@@ -65,6 +65,7 @@ class Settings:
     grace_seconds: int = 60
     peak_retention_seconds: int = 86_400
     half_life_seconds: int = 21_600
+    hold_views: bool = False
     list_length: int = 10
     trigger_seconds: int = 60
     stop_seconds: int = 10
@@ -124,7 +125,7 @@ def _require(holds: object, problem: str) -> None:
 def _require_types(settings: Any) -> None:
     for declared in fields(settings):
         value = getattr(settings, declared.name)
-        fits = isinstance(value, declared.type) and not isinstance(value, bool)
+        fits = isinstance(value, declared.type) and isinstance(value, bool) == (declared.type is bool)
         _require(fits, f"{declared.name} cannot be of type {type(value).__name__}")
 
 

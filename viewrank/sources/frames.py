@@ -1,10 +1,9 @@
 """Decoding the raw topics by the schema that each frame names."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from viewrank.functions.avro import frame_schema_id, read_fields
+from viewrank.functions.avro import frame_schema_id, read_frame
 from viewrank.sources.registry import USERS, VIEWS, Registry, Subject
 
 OK = "ok"
@@ -22,36 +21,25 @@ def decode_frames(frames: DataFrame, registry: Registry, subject: Subject) -> Da
     null unless it is ``ok``. They are found by name, so versions may add and reorder fields.
     """
     layouts = registry.layouts(subject)
-    kinds = {key: [kind == "string" for kind in layout.values()] for key, layout in layouts.items()}
-    fields = read_fields(F.col("payload"), _by_schema(kinds, "array<boolean>"))
-
-    decoded = {}
-    for field in subject.record:
-        place = _by_schema({key: list(layout).index(field.name) for key, layout in layouts.items()}, "int")
-        part = "text" if isinstance(field.dataType, StringType) else "number"
-        decoded[field.name] = F.get("_fields", place)[part]
     status = (
         F.when(F.col("payload").isNull(), "empty")
         .when(F.col("schema_id").isNull(), "bad_header")
         .when(~F.col("schema_id").isin(list(layouts)), "unknown_schema")
-        .when(F.col("_fields").isNull(), "bad_body")
+        .when(F.col("_record").isNull(), "bad_body")
         .otherwise(OK)
     )
     return (
-        frames.withColumn("schema_id", frame_schema_id(F.col("payload")))
+        frames.withColumn("schema_id", frame_schema_id("payload"))
         # Filters are not pushed through a generator, so each frame is decoded once.
-        .withColumn("_fields", F.explode(F.array(fields)))
-        .withColumns({"status": status, **decoded})
-        .drop("_fields")
+        .withColumn("_record", F.explode(F.array(read_frame("payload", "schema_id", layouts, subject.record))))
+        .select(*frames.columns, "schema_id", status.alias("status"), "_record.*")
     )
 
 
 def decode_views(frames: DataFrame, registry: Registry) -> DataFrame:
     """Decode page-view frames. A view without an event time is unusable, with status ``no_time``."""
-    timeless = (F.col("status") == OK) & F.col("ts").isNull()
-    fields = {name: F.when(~timeless, F.col(name)) for name in VIEWS.record.names}
-    status = F.when(timeless, "no_time").otherwise(F.col("status"))
-    return decode_frames(frames, registry, VIEWS).withColumns({**fields, "status": status})
+    status = F.when((F.col("status") == OK) & F.col("ts").isNull(), "no_time").otherwise(F.col("status"))
+    return _without_spent_payloads(decode_frames(frames, registry, VIEWS).withColumn("status", status))
 
 
 def decode_users(frames: DataFrame, registry: Registry) -> DataFrame:
@@ -61,7 +49,8 @@ def decode_users(frames: DataFrame, registry: Registry) -> DataFrame:
     """
     deleted = F.col("payload").isNull()
     status = F.when(F.col("msg_key").isNull(), "no_key").when(deleted, OK).otherwise(F.col("status"))
-    return decode_frames(frames, registry, USERS).withColumns({"deleted": deleted, "status": status})
+    decoded = decode_frames(frames, registry, USERS).withColumns({"deleted": deleted, "status": status})
+    return _without_spent_payloads(decoded)
 
 
 def usable(decoded: DataFrame) -> DataFrame:
@@ -72,10 +61,6 @@ def unusable(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status") != OK)
 
 
-def _by_schema(values: dict[int, object], data_type: str) -> Column:
-    """The value given for the row's schema id, or null."""
-    if not values:
-        return F.lit(None).cast(data_type)
-    ids = F.array(*(F.lit(schema_id).cast("long") for schema_id in values))
-    lookup = F.map_from_arrays(ids, F.array(*(F.lit(value) for value in values.values())))
-    return F.try_element_at(lookup, F.col("schema_id"))
+def _without_spent_payloads(decoded: DataFrame) -> DataFrame:
+    """Only the quarantine needs a payload, so usable frames don't carry theirs any further."""
+    return decoded.withColumn("payload", F.when(F.col("status") != OK, F.col("payload")))

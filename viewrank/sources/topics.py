@@ -14,7 +14,7 @@ def topic_path(folder: str, topic: str) -> str:
     return f"{str(folder).rstrip('/')}/{topic}.parquet"
 
 
-def read_topic(spark: SparkSession, path: str, schema: StructType, since: datetime | None = None) -> DataFrame:
+def read_topic(spark: SparkSession, path: str, schema: StructType | str, since: datetime | None = None) -> DataFrame:
     """The records that are stored now, or only those in files written ``since`` a UTC time."""
     reader = spark.read.schema(schema).option("recursiveFileLookup", True)
     if since:

@@ -7,6 +7,7 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
+from functools import reduce
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,11 +96,6 @@ class StreamJob(ABC):
     def stream(self, topic: str) -> DataFrame:
         return stream_topic(self.spark, getattr(self.settings, topic), TOPIC_SCHEMAS[topic])
 
-    def stream_together(self, first: str, second: str) -> DataFrame:
-        """Two topics as one stream with a ``topic`` column, so that each delivery covers both to the same time."""
-        one, other = (self.stream(topic).withColumn("topic", F.lit(topic)) for topic in (first, second))
-        return one.unionByName(other, allowMissingColumns=True)
-
     def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         """A checkpointed query that hands each micro-batch to ``handle``, perhaps again after a failure."""
 
@@ -142,6 +138,12 @@ class StreamJob(ABC):
         log.info("%s stopped after %d batches; the watermark dropped %d rows", query.name, len(batches), late)
 
 
+def together(**topics: DataFrame) -> DataFrame:
+    """Streams as one, told apart by the column ``topic``, so that a delivery covers all to the same time."""
+    tagged = (rows.withColumn("topic", F.lit(name)) for name, rows in topics.items())
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
+
+
 def trial_settings(spark: SparkSession, topics: str, **overrides: Any) -> Settings:
     """Settings that read a folder of topics and write to fresh scratch space."""
     work = scratch_folder(spark, "stream")

@@ -30,6 +30,7 @@ class PeakTopPages(WindowJob):
     name = "peak_top_pages"
     pinned_settings = ("window_seconds", "advance_seconds", "peak_retention_seconds", "list_length")
     measures = MEASURES
+    holds_views = True
 
     @property
     def grace(self) -> timedelta:

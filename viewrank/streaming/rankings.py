@@ -13,15 +13,13 @@ from viewrank.functions.times import MINUTE
 from viewrank.functions.windows import Hopping
 from viewrank.operators.ranking import LIST_KEY, RANKING_SCHEMA, nest_lists, rank_windows
 from viewrank.operators.totals import PAGE, RANKING_MEASURES, sketched_totals
-from viewrank.operators.users import user_records
-from viewrank.operators.views import valid_views
 from viewrank.schemas import PAGE_VIEWS
 from viewrank.settings import Settings
 from viewrank.sinks.folders import scratch_folder
 from viewrank.sinks.tables import AppendTable
 from viewrank.sources.topics import read_topic, topic_path
 from viewrank.streaming.job import trial_settings
-from viewrank.streaming.views import ArrivalLookup
+from viewrank.streaming.views import ArrivalLookup, split_topics, views_and_users
 from viewrank.streaming.windows import Feed, WindowJob, close_by_watermark
 
 MINUTE_MESSAGE_SCHEMA = (
@@ -58,21 +56,21 @@ class TopPagesAsOf(TopPages):
         return ArrivalLookup(self.state)
 
     def queries(self) -> Iterator[DataStreamWriter]:
-        yield self.each_batch("lookup", self.stream_together("pageviews", "user_changes"), self._look_up)
+        yield self.each_batch("lookup", views_and_users(self), self._look_up)
         yield from super().queries()
 
     def feed(self) -> Feed:
         return Feed(self.lookup.views.read(), self.lookup.views.stream())
 
     def _look_up(self, batch: DataFrame, batch_id: int) -> None:
-        views, changes = batch.where("topic = 'pageviews'"), batch.where("topic = 'user_changes'")
-        self.lookup.take(valid_views(views), user_records(changes), batch_id)
+        self.lookup.take(*split_topics(batch), batch_id)
 
 
 class ApproxTopPages(TopPages):
     """The main job for huge audiences: one sketch of at most 4 KB per window and page stands for its users."""
 
     name = "approx_top_pages"
+    holds_views = False
 
     def keep_open(self, views: DataFrame) -> DataFrame:
         return close_by_watermark(views, self.windows, self.grace, PAGE, [audience_sketch().alias("audience")])
@@ -105,7 +103,7 @@ class MinuteFeed(WindowJob):
     """Append one message per closed clock minute and gender, keyed by the gender, with its list in order."""
 
     name = "minute_feed"
-    pinned_settings = ("grace_seconds",)
+    pinned_settings = ("grace_seconds", "hold_views")
     windows = Hopping.tumbling(MINUTE)
 
     @cached_property
@@ -150,7 +148,7 @@ def top_pages_across_restarts(spark: SparkSession, topics: str) -> DataFrame:
     views = read_topic(spark, topic_path(topics, "pageviews"), PAGE_VIEWS)
     views.withColumn("day", F.to_date("arrived_at")).write.parquet(waiting.path, partitionBy="day")
 
-    settings = trial_settings(spark, topics, pageviews=inbox.path)
+    settings = trial_settings(spark, topics, pageviews=inbox.path, hold_views=True)
     for name in waiting.names("day="):
         day = name.removeprefix("day=")
         (waiting / name).move_to(inbox / day)

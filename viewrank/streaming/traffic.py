@@ -67,7 +67,7 @@ class JoinCoverage(WindowJob):
     """Append, per closed clock minute, how much traffic the user join keeps and how much it discards."""
 
     name = "join_coverage"
-    pinned_settings = ("grace_seconds",)
+    pinned_settings = ("grace_seconds", "hold_views")
     windows = Hopping.tumbling(MINUTE)
     by = ("matched",)
     measures = MEASURES

@@ -11,11 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from viewrank.functions.times import interval
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.users import LOG_ORDER, earliest_by_key, latest_by_key, user_records
-from viewrank.operators.views import VIEW_COLUMNS, newest_time, valid_views
+from viewrank.operators.views import newest_time
 from viewrank.sinks.folders import materialize
 from viewrank.sinks.tables import AppendTable, PartitionedTable, SnapshotTable, bucket_of
 from viewrank.streaming.job import StreamJob
-from viewrank.streaming.views import VIEW_SCHEMA
+from viewrank.streaming.views import VIEW_SCHEMA, split_topics, views_and_users
 
 # How long after a view its user's first record may still arrive.
 USER_WAIT = timedelta(minutes=10)
@@ -82,15 +82,16 @@ class ViewsAwaitingUsers(StreamJob):
         return AppendTable(self.output / "rescued_views", schema, "arrival_day")
 
     def queries(self) -> Iterator[DataStreamWriter]:
-        yield self.each_batch("rescue", self.stream_together("pageviews", "user_changes"), self._rescue)
+        yield self.each_batch("rescue", views_and_users(self), self._rescue)
 
     def result(self) -> DataFrame:
         return self.rescued.read().drop("arrival_day")
 
     def _rescue(self, batch: DataFrame, batch_id: int) -> None:
-        first_records = self._learn_users(user_records(batch.where("topic = 'user_changes'")), batch_id)
-        delivered = valid_views(batch.where("topic = 'pageviews'")).select(*VIEW_COLUMNS, "arrived_at")
-        views = lookup_join(delivered.union(self.waiting.read(before=batch_id)), first_records, ["userid"], "left")
+        delivered, records = split_topics(batch)
+        first_records = self._learn_users(records, batch_id)
+        pending = delivered.select(self.waiting.columns).union(self.waiting.read(before=batch_id))
+        views = lookup_join(pending, first_records, ["userid"], "left")
 
         arrived, user_arrived = F.col("arrived_at"), F.col("user_arrived_at")
         deadline = arrived + interval(USER_WAIT)

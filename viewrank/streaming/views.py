@@ -5,11 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from viewrank.operators.lookup import Lookup
-from viewrank.operators.users import enrich_on_arrival, ranked_users, user_records
-from viewrank.operators.views import REQUIRED_FIELDS, valid_views
+from viewrank.operators.users import LOG_ORDER, enrich_on_arrival, ranked_users, user_records
+from viewrank.operators.views import REQUIRED_FIELDS, VIEW_COLUMNS, valid_views
 from viewrank.sinks.folders import Folder, materialize
 from viewrank.sinks.tables import AppendTable
-from viewrank.streaming.job import StreamJob
+from viewrank.streaming.job import StreamJob, together
 
 VIEW_SCHEMA = "ts timestamp_ntz, userid string, pageid string, viewtime bigint"
 GENDER_LOG_SCHEMA = "msg_key string, log_offset bigint, log_partition bigint, arrived_at timestamp_ntz, gender string"
@@ -36,6 +36,18 @@ class ViewJob(StreamJob):
         return Lookup(materialize(ranked_users(self.user_records())), ["userid"], traffic=self.stored_views(since))
 
 
+def views_and_users(job: StreamJob) -> DataFrame:
+    """The valid views and the users' genders as one stream, with no columns that the joins don't need."""
+    views = valid_views(job.stream("pageviews")).select(*VIEW_COLUMNS, "arrived_at")
+    records = user_records(job.stream("user_changes")).select("msg_key", *LOG_ORDER, "arrived_at", "gender")
+    return together(pageviews=views, users=records)
+
+
+def split_topics(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The page views and the user records of a delivery that holds both."""
+    return batch.where("topic = 'pageviews'"), batch.where("topic = 'users'")
+
+
 class ArrivalLookup:
     """Gives each delivered view, for good, the gender that its user had when it arrived."""
 

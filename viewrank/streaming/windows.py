@@ -1,5 +1,6 @@
-"""Event-time windows on a stream: each window's totals are handed on once, when the watermark closes it."""
+"""Event-time windows on a stream: each window's totals are handed on once, when it closes."""
 
+import json
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
@@ -9,11 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from viewrank.functions.times import from_instant, interval, micros, to_instant
+from viewrank.functions.times import HOUR, from_instant, interval, micros, period_number, to_instant
 from viewrank.functions.windows import Hopping
 from viewrank.operators.lateness import first_open_window
-from viewrank.operators.totals import PAGE, RANKING_MEASURES, range_totals, sums_of, with_window_range
+from viewrank.operators.totals import PAGE, RANKING_MEASURES, range_totals, sums_of, with_window_range, within_windows
+from viewrank.schemas import ddl
 from viewrank.session import cached
+from viewrank.sinks.tables import AppendTable
 from viewrank.streaming.views import ViewJob
 
 
@@ -43,14 +46,12 @@ class WindowJob(ViewJob):
     """A job that publishes something from the totals of each closed window.
 
     Open windows are a watermarked aggregate with one small state row per window, page and user, so exact
-    audiences need no growing set and no page is a hot key. The rest happens once a window has closed.
-
-    On its first start a job may face months of stored views. Nearly all of their windows are closed
-    already, and would enter the state store only to be evicted by the next batch. The stream therefore
-    routes those windows, the *backlog*, around it, and the first micro-batch totals them directly.
+    audiences need no growing set and no page is a hot key. That suits a few minutes of open windows. Where
+    hours of views wait, through a long grace or rare runs, ``hold_views`` keeps each of them once in a
+    table instead of once per window in the state store. Both ways publish the same rows.
     """
 
-    pinned_settings = ("window_seconds", "advance_seconds", "grace_seconds")
+    pinned_settings = ("window_seconds", "advance_seconds", "grace_seconds", "hold_views")
     by: ClassVar[Sequence[str]] = PAGE
     measures: ClassVar[Sequence[str]] = RANKING_MEASURES
 
@@ -62,6 +63,10 @@ class WindowJob(ViewJob):
     def grace(self) -> timedelta:
         return self.settings.grace
 
+    @property
+    def holds_views(self) -> bool:
+        return self.settings.hold_views
+
     @abstractmethod
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         """Store what follows from the totals of newly closed windows, reading them exactly once.
@@ -84,15 +89,25 @@ class WindowJob(ViewJob):
         return range_totals(closed, self.measures, self.windows, self.by)
 
     def queries(self) -> Iterator[DataStreamWriter]:
-        feed, windows = self.feed(), self.windows
-        first_live = self._first_live_window(feed.stored)
+        feed = self.feed()
+        yield self._holding_query(feed.arriving) if self.holds_views else self._watermark_query(feed)
+
+    def _watermark_query(self, feed: Feed) -> DataStreamWriter:
+        """Close windows by the watermark.
+
+        On its first start a job may face months of stored views. Nearly all of their windows are closed
+        already, and would enter the state store only to be evicted by the next batch. The stream therefore
+        routes those windows, the *backlog*, around it, and the first micro-batch totals them directly.
+        """
+        windows = self.windows
+        if self.state.read_note("first_live_window") is None:
+            self.state.write_note("first_live_window", str(self._first_open(feed.stored) or 0))
+        first_live = F.lit(int(self.state.read_note("first_live_window"))).cast("long")
+
         live = self.keep_open(feed.arriving.where(F.col("ts") >= windows.start(first_live)))
         backlog = feed.arriving.where(F.col("ts") < windows.start(first_live - 1) + interval(windows.size))
-        closed = (
-            with_window_range(backlog, windows)
-            .withColumn("last_window", F.least("last_window", first_live - 1))
-            .drop("ts")
-            .unionByName(live.where(F.col("first_window") >= first_live), allowMissingColumns=True)
+        closed = within_windows(with_window_range(backlog, windows), last=first_live - 1).unionByName(
+            live.where(F.col("first_window") >= first_live), allowMissingColumns=True
         )
 
         def hand_on(batch: DataFrame, batch_id: int) -> None:
@@ -104,11 +119,31 @@ class WindowJob(ViewJob):
                 if newly_closed.count():
                     self.publish(self.totals(newly_closed), batch_id)
 
-        yield self.each_batch("windows", closed, hand_on).outputMode("append")
+        return self.each_batch("windows", closed.drop("ts"), hand_on).outputMode("append")
+
+    def _holding_query(self, arriving: DataFrame) -> DataStreamWriter:
+        """Close windows at the end of each delivery, and file the views of open ones by their hour."""
+        windows, progress = self.windows, self.state / "first_open_window"
+        held = AppendTable(self.state / "held_views", f"{ddl(arriving.schema)}, hour bigint", "hour")
+
+        def hand_on(delivered: DataFrame, batch_id: int) -> None:
+            was_open = json.loads(progress.read_note(str(batch_id - 1)) or "null")
+            if progress.read_note(str(batch_id)) is None:
+                progress.write_note(str(batch_id), json.dumps(self._first_open(delivered, was_open)))
+            if (now_open := json.loads(progress.read_note(str(batch_id)))) is None:
+                return
+
+            since, until = (windows.start(F.lit(number).cast("long")) for number in (was_open, now_open))
+            held.append(delivered.where(F.col("ts") >= until).withColumn("hour", period_number("ts", HOUR)), batch_id)
+            if now_open != was_open:
+                hours = F.col("hour").between(*(period_number(t, HOUR) for t in (since, until + interval(windows.size))))
+                views = delivered.unionByName(held.read(before=batch_id).where(hours).drop("hour"))
+                closed = within_windows(with_window_range(views, windows), was_open, now_open - 1)
+                self.publish(self.totals(closed), batch_id)
+
+        return self.each_batch("windows", arriving, hand_on)
 
-    def _first_live_window(self, stored: DataFrame) -> Column:
-        """The number of the first window that the views stored at the job's first start left open."""
-        if (number := self.state.read_note("first_live_window")) is None:
-            number = stored.agg(first_open_window(F.max("ts"), self.grace, self.windows)).first()[0] or 0
-            self.state.write_note("first_live_window", str(number))
-        return F.lit(int(number)).cast("long")
+    def _first_open(self, views: DataFrame, at_least: int | None = None) -> int | None:
+        """The number of the first window that the newest of ``views`` leaves open."""
+        number = first_open_window(F.max("ts"), self.grace, self.windows)
+        return views.agg(F.greatest(number, F.lit(at_least))).first()[0]

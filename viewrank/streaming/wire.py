@@ -1,6 +1,6 @@
 """The ranking from wire to wire: raw frames in, framed messages out."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
 from functools import cached_property
 
@@ -16,37 +16,47 @@ from viewrank.sinks.tables import AppendTable, SnapshotTable
 from viewrank.sources import kafka
 from viewrank.sources.frames import QUARANTINE_SCHEMA, decode_users, decode_views, unusable, usable
 from viewrank.sources.registry import TOP_PAGES, Registry
-from viewrank.streaming.job import StreamJob
+from viewrank.sources.topics import read_topic
+from viewrank.streaming.job import StreamJob, together
 from viewrank.streaming.leaderboards import LatestTopPages
-from viewrank.streaming.views import GENDER_LOG_SCHEMA, VIEW_SCHEMA, ArrivalLookup
+from viewrank.streaming.views import GENDER_LOG_SCHEMA, VIEW_SCHEMA, ArrivalLookup, split_topics
 from viewrank.streaming.windows import Feed, WindowJob
 
-RAW_TOPICS = ("pageview_frames", "user_frames")
+RAW_INPUTS = ("pageview_frames", "user_frames", "registry_schemas")
 
 
-class Decoder:
-    """Decodes a job's deliveries of both raw topics by the registry as it is now, setting bad frames aside."""
+class RawTopics:
+    """Decodes a job's two raw topics by the registry as it is now, and sets bad frames aside."""
 
     def __init__(self, job: StreamJob) -> None:
+        self._job = job
         self.registry = Registry.load(job.spark, job.settings.registry_schemas)
         self.quarantine = AppendTable(job.output / "quarantine", f"topic string, {QUARANTINE_SCHEMA}")
 
-    def split(self, frames: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The usable views and the usable user records of one delivery. Each frame is decoded once."""
-        is_view = F.col("topic") == "pageview_frames"
-        views = decode_views(frames.where(is_view), self.registry)
-        users = decode_users(frames.where(~is_view), self.registry)
-        decoded = materialize(views.unionByName(users, allowMissingColumns=True))
-        self.quarantine.append(unusable(decoded), batch_id)
-        return usable(decoded).where(is_view), usable(decoded).where(~is_view)
+    def query(self, take: Callable[[DataFrame, DataFrame, int], None]) -> DataStreamWriter:
+        """A query that decodes each frame once, and hands ``take`` the usable views and user records."""
+
+        def decode(frames: DataFrame, batch_id: int) -> None:
+            view_frames, user_frames = split_topics(frames)
+            views, users = decode_views(view_frames, self.registry), decode_users(user_frames, self.registry)
+            decoded = materialize(views.unionByName(users, allowMissingColumns=True))
+            self.quarantine.append(unusable(decoded), batch_id)
+            take(*split_topics(usable(decoded)), batch_id)
+
+        both = together(pageviews=self._job.stream("pageview_frames"), users=self._job.stream("user_frames"))
+        return self._job.each_batch("decode", both, decode)
+
+    def encode(self, entries: DataFrame) -> DataFrame:
+        """Add the ``key`` and the framed ``value`` of each list entry."""
+        return with_frame(entries, self.registry.newest_id(TOP_PAGES))
 
 
 class TopPagesFromFrames(WindowJob):
     """The main job over the raw topics. Each list entry is appended once as a frame keyed by its gender."""
 
     name = "top_pages_from_frames"
-    inputs = (*RAW_TOPICS, "registry_schemas")
-    decoder: Decoder
+    inputs = RAW_INPUTS
+    raw: RawTopics
 
     @cached_property
     def views(self) -> AppendTable:
@@ -62,30 +72,28 @@ class TopPagesFromFrames(WindowJob):
         return AppendTable(self.output / "messages", schema)
 
     def queries(self) -> Iterator[DataStreamWriter]:
-        self.decoder = Decoder(self)
-        yield self.each_batch("decode", self.stream_together(*RAW_TOPICS), self._decode)
+        self.raw = RawTopics(self)
+        yield self.raw.query(self._store)
         yield from super().queries()
 
     def arriving_views(self) -> DataFrame:
         return self.views.stream()
 
     def stored_views(self, since: datetime | None = None) -> DataFrame:
-        return self.views.read_batch(self.views.batch_ids()[-1]) if since and self.views.batch_ids() else self.views.read()
+        return read_topic(self.spark, self.views.folder.create().path, VIEW_SCHEMA, since)
 
     def user_records(self) -> DataFrame:
         return self.users.read()
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
-        ranking = rank_windows(totals, self.settings.list_length)
-        self.messages.append(with_frame(ranking, self.decoder.registry.newest_id(TOP_PAGES)), batch_id)
+        self.messages.append(self.raw.encode(rank_windows(totals, self.settings.list_length)), batch_id)
 
     def result(self) -> DataFrame:
         return self.messages.read().selectExpr(
             "window_start", "key AS gender", "rank", "pageid", "hex(value) AS payload_hex"
         )
 
-    def _decode(self, frames: DataFrame, batch_id: int) -> None:
-        views, records = self.decoder.split(frames, batch_id)
+    def _store(self, views: DataFrame, records: DataFrame, batch_id: int) -> None:
         self.users.append(records, batch_id)
         self.views.append(views, batch_id)
 
@@ -98,11 +106,11 @@ class LiveTopPages(LatestTopPages):
     """
 
     name = "live_top_pages"
-    decoder: Decoder
+    raw: RawTopics
 
     @property
     def inputs(self) -> tuple[str, ...]:
-        return ("registry_schemas",) if self.settings.kafka else (*RAW_TOPICS, "registry_schemas")
+        return ("registry_schemas",) if self.settings.kafka else RAW_INPUTS
 
     @cached_property
     def lookup(self) -> ArrivalLookup:
@@ -119,10 +127,10 @@ class LiveTopPages(LatestTopPages):
         return kafka.stream_frames(self.spark, broker, names[topic])
 
     def queries(self) -> Iterator[DataStreamWriter]:
-        self.decoder = Decoder(self)
-        if self.settings.kafka and self.decoder.registry.newest_id(TOP_PAGES) is None:
+        self.raw = RawTopics(self)
+        if self.settings.kafka and self.raw.registry.newest_id(TOP_PAGES) is None:
             raise SettingsError(f"the registry has no schema for {TOP_PAGES.name}")
-        yield self.each_batch("lookup", self.stream_together(*RAW_TOPICS), self._look_up)
+        yield self.raw.query(self.lookup.take)
         yield from super().queries()
 
     def feed(self) -> Feed:
@@ -130,7 +138,7 @@ class LiveTopPages(LatestTopPages):
 
     def run_once(self) -> None:
         super().run_once()
-        self.outbox.replace(with_frame(self.leaderboard.read(), self.decoder.registry.newest_id(TOP_PAGES)))
+        self.outbox.replace(self.raw.encode(self.leaderboard.read()))
         if self.settings.kafka:
             in_order = self.outbox.read().repartition("key").sortWithinPartitions("key", "rank")
             kafka.send(in_order, self.settings.kafka)
@@ -138,9 +146,6 @@ class LiveTopPages(LatestTopPages):
     def result(self) -> DataFrame:
         return self.outbox.read().withColumn("payload_hex", F.hex("value")).drop("key", "value")
 
-    def _look_up(self, frames: DataFrame, batch_id: int) -> None:
-        self.lookup.take(*self.decoder.split(frames, batch_id), batch_id)
-
 
 def top_pages_from_frames(spark: SparkSession, topics: str) -> DataFrame:
     """Stream the raw topics into one encoded message per closed window, gender and place."""
