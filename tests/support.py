@@ -153,8 +153,9 @@ def unframe(payload: bytes | None, registry: list[dict], subject: str) -> tuple[
             raise ValueError("bad length")
         return bytes(body.pop(0) for _ in range(size)).decode()
 
+    readers = {"long": read_long, "string": read_string}
     try:
-        fields = {f["name"]: read_long() if f["type"] == "long" else read_string() for f in json.loads(texts[0])["fields"]}
+        fields = {field["name"]: readers[field["type"]]() for field in json.loads(texts[0])["fields"]}
     except ValueError:
         return "bad_body", {}
     return "ok", fields | {"schema_id": schema_id}

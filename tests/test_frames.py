@@ -11,16 +11,16 @@ from viewrank.plans.inputs_sql import IS_CLOSED, KNOWN_VIEWS_ON_ARRIVAL, windows
 from viewrank.plans.maintenance import user_frame_ingest
 from viewrank.schemas import VIEW_RECORD
 from viewrank.sources.frames import decode_frames
-from viewrank.sources.registry import TOP_PAGES, VIEWS, RegisteredSchema, Registry
+from viewrank.sources.registry import TOP_PAGES, USERS, VIEWS, RegisteredSchema, Registry
 from viewrank.streaming.ingest import pageview_frame_ingest
 from viewrank.streaming.rankings_sql import CLOSED_TOP_PAGES
 from viewrank.streaming.wire import live_top_pages_service, top_pages_from_frames
 
 WIDE_ID = 2**32 - 2
 REGISTRY = [
-    registered(1, "pageviews-value", viewtime="long", userid="string", pageid="string"),
-    registered(WIDE_ID, "pageviews-value", pageid="string", build="long", userid="string", viewtime="long", os="string"),
-    registered(2, "users-value", registertime="long", userid="string", regionid="string", gender="string"),
+    registered(1, VIEWS.name, viewtime="long", userid="string", pageid="string"),
+    registered(WIDE_ID, VIEWS.name, pageid="string", build="long", userid="string", viewtime="long", os="string"),
+    registered(2, USERS.name, registertime="long", userid="string", regionid="string", gender="string"),
 ]
 NUMBERS = [0, -1, 63, 64, -64, -65, 8_191, 8_192, 2**32, 2**62, 2**63 - 1, -(2**63)]
 TEXTS = ["", "a", "\x00", "é", "\U0001f3ac", "x" * 63, "x" * 64, "ü" * 5_000]
@@ -68,7 +68,8 @@ def test_sound_and_damaged_frames_are_read_like_the_bytewise_codec_reads_them(sp
     sound += [frame(WIDE_ID, text, number, "ann", 7, "tv") + b"\xff" for number in NUMBERS for text in TEXTS]
     # The damage is made up for the test: cuts, endless varints, absurd lengths and invalid UTF-8.
     whole, chance = frame(WIDE_ID, "/café", 2**40, "ann", -300, "tv"), random.Random(1)
-    damaged = [None, b"{}", b"\x01" + whole[1:], frame(2, 1, "a", "b", "c"), frame(3), frame(1) + b"\x80" * 10 + bytes(3)]
+    damaged = [None, b"{}", b"\x01" + whole[1:], frame(2, 1, "a", "b", "c"), frame(3)]
+    damaged += [frame(1) + b"\x80" * size + bytes(3) for size in (9, 10)]
     damaged += [whole[:size] for size in range(len(whole))]
     damaged += [frame(1, 5) + varint(size) + b"ab\x00" for size in (-1, 4, 2**31, 2**63 - 1, -(2**63))]
     damaged += [frame(WIDE_ID, "/", 1, "a", 1, text) for text in (b"\xff", b"\xc0\x80", b"\xed\xa0\x80", b"a\xc3")]

@@ -35,8 +35,8 @@ def test_the_legacy_format_resends_the_list_with_repeated_pages_on_every_update(
     for (start, gender), totals in totals_by_window(awkward_site, closed):
         updates = []
         for total in totals:
-            page = total["pageid"]
-            views, viewtime = peaks[gender, page] = [*map(max, peaks[gender, page], (total["views"], total["viewtime"]))]
+            page, found = total["pageid"], (total["views"], total["viewtime"])
+            views, viewtime = peaks[gender, page] = tuple(map(max, peaks[gender, page], found))
             updates.append({"pageid": page, "distinctusers": views, "viewtime": viewtime})
         for update in sorted(updates, key=lambda entry: (-entry["viewtime"], entry["pageid"])):
             lists[gender] = sorted([*lists[gender], update], key=lambda entry: -entry["viewtime"])[:10]

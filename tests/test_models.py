@@ -28,7 +28,7 @@ def recommended(spark, site):
 
 
 def test_the_gender_model_beats_the_commonest_label_on_held_out_viewers(spark, larger_site):
-    viewers = f"{INPUTS} SELECT DISTINCT userid, u.profile.gender FROM valid LEFT JOIN last_records u ON u.msg_key = userid"
+    viewers = f"{INPUTS} SELECT userid, u.profile.gender FROM valid LEFT JOIN last_records u ON u.msg_key = userid"
     labels = {row["userid"]: row["gender"] for row in sql(larger_site, viewers)}
     training = {key: label for key, label in labels.items() if label is not None and not key.endswith(tuple("012"))}
     rows = records(gender_model(spark, larger_site))
@@ -61,8 +61,8 @@ def test_the_forecast_beats_both_naive_ones_on_the_last_day(spark, larger_site):
     minutes = f"""{INPUTS},
         counts AS (SELECT date_trunc('minute', ts) AS window_start, pageid, count(*) AS views FROM valid GROUP BY ALL)
         SELECT now.*, coalesce(later.views, 0) AS next_views
-        FROM counts now
-        LEFT JOIN counts later ON later.pageid = now.pageid AND later.window_start = now.window_start + INTERVAL 1 MINUTE
+        FROM counts now LEFT JOIN counts later
+          ON later.pageid = now.pageid AND later.window_start = now.window_start + INTERVAL 1 MINUTE
         WHERE now.window_start >= {LAST_DAY} AND now.window_start + INTERVAL 2 MINUTE <= (SELECT max(ts) FROM valid)"""
     result = next_minute_forecast(spark, larger_site)
     assert_same_rows(result.drop("forecast"), sql(larger_site, minutes))

@@ -5,7 +5,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, records, tuples
-from viewrank.operators import lookup
 from viewrank.operators.hot_keys import HotKeys
 from viewrank.operators.offsets import offset_coverage
 from viewrank.operators.ordered import KeyOrder, following, previous, running_max, running_sum, tied_rank
@@ -28,10 +27,9 @@ def test_the_ranking_prunes_its_scans_and_cuts_lists_before_the_shuffle(spark, s
     assert "BroadcastHashJoin" in plan and "Python" not in plan
 
 
-@pytest.mark.parametrize("limit, is_broadcast", [(1 << 20, True), (100, False)])
-def test_users_above_the_sessions_threshold_are_measured_first(spark, small_site, monkeypatch, limit, is_broadcast):
-    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", limit)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 10)
+@pytest.mark.parametrize("threshold, is_broadcast", [(2_000, True), (100, False)])
+def test_users_above_the_sessions_threshold_are_measured_first(spark, small_site, threshold, is_broadcast):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     try:
         assert ("BroadcastHashJoin" in physical_plan(top_pages(spark, small_site))) == is_broadcast
     finally:

@@ -116,6 +116,7 @@ def test_an_older_user_record_neither_overwrites_nor_revives(spark, topics):
 @pytest.mark.parametrize("kind, redelivered", [(PageviewIngest, 200), (TopPagesFromFrames, 0)])
 def test_raw_frames(spark, topics, small_site, kind, redelivered):
     earlier, later = split(stored(small_site, "pageview_frames"), "ts")
-    first = {"pageview_frames": earlier} | {name: stored(small_site, name) for name in ("user_frames", "registry_schemas")}
-    result = after_two_deliveries(spark, topics, kind, first, {"pageview_frames": later + earlier[:redelivered]})
+    topics.add(**{name: stored(small_site, name) for name in ("user_frames", "registry_schemas")})
+    first, second = {"pageview_frames": earlier}, {"pageview_frames": later + earlier[:redelivered]}
+    result = after_two_deliveries(spark, topics, kind, first, second)
     assert_same_rows(result, records(kind.replay(spark, small_site)))

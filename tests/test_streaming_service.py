@@ -63,6 +63,8 @@ def test_the_leaderboard_replaces_a_whole_list_and_leaves_other_genders_alone(sp
 def test_a_job_refuses_missing_inputs_and_state_that_is_not_its_own(spark, topics, tmp_path):
     with pytest.raises(SettingsError, match="needs a location for user_changes"):
         TopPages(spark, topics.settings(user_changes=None))
+    with pytest.raises(SettingsError, match="pageviews is not found"):
+        TopPages(spark, topics.settings(pageviews=str(tmp_path / "nowhere")))
     TopPages(spark, topics.settings()).run_once()
     with pytest.raises(SettingsError, match="needs the settings"):
         TopPages(spark, topics.settings(window_seconds=120)).run_once()
@@ -78,7 +80,8 @@ def test_a_running_job_takes_in_views_and_users_and_stops_on_request(spark, topi
         service = pool.submit(job.serve)
         try:
             wait_until(lambda: service.done() or job.ranking.batch_ids())
-            topics.add(user_changes=[user("bob", "MALE")], pageviews=[view("bob", "/", 3, 130), view("bob", "/", 4, 240)])
+            topics.add(user_changes=[user("bob", "MALE")])
+            topics.add(pageviews=[view("bob", "/", 3, 130), view("bob", "/", 4, 240)])
             wait_until(lambda: service.done() or len(job.ranking.batch_ids()) == 2)
         finally:
             job.request_stop()
@@ -91,7 +94,8 @@ def test_the_live_service_reads_and_sends_broker_records(spark, topics, tmp_path
     """Files with the connector's columns stand in for the broker."""
 
     def record(offset, key, value, seconds):
-        return {"key": key, "value": value, "partition": 0, "offset": offset, "timestamp": at(seconds).replace(tzinfo=UTC)}
+        instant = at(seconds).replace(tzinfo=UTC)
+        return {"key": key, "value": value, "partition": 0, "offset": offset, "timestamp": instant}
 
     broker = {
         "users": [record(0, b"ann", frame(2, 0, "ann", "north", "FEMALE"), 0)],
@@ -103,7 +107,8 @@ def test_the_live_service_reads_and_sends_broker_records(spark, topics, tmp_path
         table = pa.Table.from_pylist(broker[topic])
         (tmp_path / topic).mkdir(exist_ok=True)
         pq.write_table(table, tmp_path / topic / "records.parquet")
-        return kafka.as_frames(session.readStream.schema(from_arrow_schema(table.schema)).parquet(f"{tmp_path}/{topic}"))
+        reader = session.readStream.schema(from_arrow_schema(table.schema))
+        return kafka.as_frames(reader.parquet(f"{tmp_path}/{topic}"))
 
     sent = []
     monkeypatch.setattr(kafka, "stream_frames", stream_frames)

@@ -96,9 +96,8 @@ def test_erasure_empties_a_whole_day_spares_others_and_is_done_once(spark, topic
         pageviews=[view("gone", "/", 1, 0), view(None, "/", 1, 0, msg_key="gone"), view("back", "/kept", None, 86_400)],
     )
     assert tuples(deleted_user_erasure(spark, topics.path, str(output))) == [(TODAY, 2, 0), (TOMORROW, 0, 1)]
-    assert [row["pageid"] for file in data_files(output / "view_history") for row in pq.read_table(file).to_pylist()] == [
-        "/kept"
-    ]
+    on_disk = [row for file in data_files(output / "view_history") for row in pq.read_table(file).to_pylist()]
+    assert [row["pageid"] for row in on_disk] == ["/kept"]
 
     files = data_files(output)
     assert tuples(deleted_user_erasure(spark, topics.path, str(output))) == [(TOMORROW, 0, 1)]

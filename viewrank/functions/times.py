@@ -17,6 +17,10 @@ _MICROSECOND = timedelta(microseconds=1)
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def as_column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
+
+
 def micros(span: timedelta) -> int:
     """The length of ``span`` in microseconds."""
     return span // _MICROSECOND
@@ -34,8 +38,7 @@ def floor_div(value: Column, divisor: int) -> Column:
 
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.call_function("div", ts - F.expr(_EPOCH), interval(_MICROSECOND))
+    return F.call_function("div", as_column(ts) - F.expr(_EPOCH), interval(_MICROSECOND))
 
 
 def from_epoch_micros(count: Column) -> Column:

@@ -6,7 +6,16 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewrank.functions.times import DAY, MINUTE, floor_div, from_epoch_micros, interval, micros, period_number
+from viewrank.functions.times import (
+    DAY,
+    MINUTE,
+    as_column,
+    floor_div,
+    from_epoch_micros,
+    interval,
+    micros,
+    period_number,
+)
 
 
 @dataclass(frozen=True)
@@ -43,23 +52,21 @@ class Hopping:
         """The number of the last window that contains a time."""
         return floor_div(time_micros, micros(self.advance))
 
-    def start(self, number: Column) -> Column:
+    def start(self, number: Column | int) -> Column:
         """The start of a numbered window."""
-        return from_epoch_micros(number * micros(self.advance))
+        return from_epoch_micros(F.lit(number).cast("long") * micros(self.advance))
 
     def number(self, start: Column | str = "window_start") -> Column:
         """The inverse of :meth:`start`."""
         return period_number(start, self.advance)
 
-    def end(self, start: str = "window_start") -> Column:
+    def end(self, start: Column | str = "window_start") -> Column:
         """The end of the window with a given start."""
-        return F.col(start) + interval(self.size)
+        return as_column(start) + interval(self.size)
 
     def grouping(self, event_time: str) -> Column:
         """The same windows as the grouping column of a streaming aggregate."""
-        return F.window(
-            event_time, f"{micros(self.size)} microseconds", f"{micros(self.advance)} microseconds"
-        )
+        return F.window(event_time, f"{micros(self.size)} microseconds", f"{micros(self.advance)} microseconds")
 
 
 # The windows of the published ranking: one minute long, starting every ten seconds.

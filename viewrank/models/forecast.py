@@ -17,6 +17,7 @@ MINUTES_PER_DAY = DAY // MINUTE
 FEATURES = ("views", "last_half", "minute_before", "last_ten_minutes", "expected_by_minute", "expected_by_pace")
 # Just enough shrinkage to keep the fit solvable when features coincide.
 RIDGE = 1e-4
+MAX_COUNT = 2**63 - 1
 
 
 def minute_features(views: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def minute_features(views: DataFrame) -> DataFrame:
         return F.coalesce(F.sum("views").over(span), F.lit(0))
 
     share = _last_day("views", "pageid") / F.col("site_last_day")
-    return lookup_join(minutes, _site_traffic(minutes), ["minute"]).select(
+    return lookup_join(minutes, materialize(_site_traffic(minutes)), ["minute"]).select(
         "pageid",
         "minute",
         "views",
@@ -54,7 +55,7 @@ def with_forecast(rows: DataFrame, training: DataFrame) -> DataFrame:
     model = LinearRegression(regParam=RIDGE, solver="normal").fit(
         _vectors(training).withColumn("label", F.log1p("next_views"))
     )
-    forecast = F.expm1(F.greatest("prediction", F.lit(0.0)))
+    forecast = F.least(F.greatest(F.expm1("prediction"), F.lit(0)), F.lit(MAX_COUNT))
     return model.transform(_vectors(rows)).select(*rows.columns, forecast.alias("forecast"))
 
 

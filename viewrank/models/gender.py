@@ -25,7 +25,10 @@ def section_interest(views: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class GenderModel:
-    """``labels`` has each label's prior; ``evidence`` has how much a section speaks for a label."""
+    """Each label's ``prior``, and the log likelihood of a section as its ``lift`` plus the label's ``dilution``.
+
+    Split like that, a section that a label never watched has a lift of 0 and needs no row of ``evidence``.
+    """
 
     labels: DataFrame
     evidence: DataFrame
@@ -33,18 +36,17 @@ class GenderModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> "GenderModel":
         """Learn from rows of :func:`section_interest` with a ``label``."""
-        labels = materialize(labelled.groupBy("label").agg(F.count_distinct("userid").alias("users"), *sums_of("interest")))
+        users = F.count_distinct("userid").alias("users")
+        labels = materialize(labelled.groupBy("label").agg(users, *sums_of("interest")))
+        tastes = materialize(labelled.groupBy("section", "label").agg(*sums_of("interest")))
         all_users, all_interest = labels.agg(F.sum("users"), F.sum("interest")).first()
+
         site_taste = F.sum("interest").over(Window.partitionBy("section")) / all_interest
+        lift = F.log1p(F.col("interest") / (SMOOTHING * site_taste))
+        dilution = F.log(SMOOTHING / (F.col("interest") + SMOOTHING))
         return cls(
-            labels=labels.select(
-                "label",
-                (F.col("users") / all_users).alias("prior"),
-                F.log(SMOOTHING / (F.col("interest") + SMOOTHING)).alias("dilution"),
-            ),
-            evidence=labelled.groupBy("section", "label")
-            .agg(*sums_of("interest"))
-            .select("section", "label", F.log1p(F.col("interest") / (SMOOTHING * site_taste)).alias("lift")),
+            labels=labels.select("label", (F.col("users") / all_users).alias("prior"), dilution.alias("dilution")),
+            evidence=tastes.select("section", "label", lift.alias("lift")),
         )
 
     def predict(self, interests: DataFrame) -> DataFrame:

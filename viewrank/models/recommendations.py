@@ -47,7 +47,7 @@ def _shelves(shelved: DataFrame) -> DataFrame:
     pages = materialize(shelved.groupBy("shelf", "pageid").agg(F.count("*").alias("users")))
     keyed = pages.withColumn("obscurity", -F.col("users"))
     placed = KeyOrder(keyed, ["shelf"], ["obscurity", "pageid"]).scan(keyed, place=tied_rank())
-    totals = pages.groupBy("shelf").agg(F.sum("users").alias("shelf_users"))
+    totals = materialize(pages.groupBy("shelf").agg(F.sum("users").alias("shelf_users")))
     return materialize(lookup_join(placed.drop("obscurity"), totals, ["shelf"]))
 
 

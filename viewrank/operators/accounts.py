@@ -28,7 +28,7 @@ def account_groups(accounts: DataFrame) -> DataFrame:
 def _chain_ends(links: DataFrame) -> DataFrame:
     """Each linked ``userid`` with its ``chain_end``: the last account of its chain, or the least of its cycle."""
     walks = links.selectExpr("userid", "names AS reached", "names AS least_seen", "string(NULL) AS chain_end")
-    # When two consecutive stretches of a walk have the same least id, the walk has gone round a cycle.
+    # When two consecutive stretches of a walk have the same least id, the walk has completed a cycle.
     chain_end = """
         CASE WHEN next_reached IS NULL THEN reached
              WHEN least_seen = next_least_seen THEN least_seen

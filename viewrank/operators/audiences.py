@@ -24,9 +24,8 @@ def audience_cube(views: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     members = views.groupingSets([["userid", *dimensions], ["pageid", *dimensions]], *columns).agg(
         F.count("*").alias("views"), *sums_of("viewtime")
     )
-    subsets = [
-        ["userid", "pageid", *subset] for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)
-    ]
+    sizes = range(len(dimensions) + 1)
+    subsets = [["userid", "pageid", *subset] for size in sizes for subset in combinations(dimensions, size)]
     of_user = F.col("userid").isNotNull()
     return (
         members.groupingSets(subsets, *columns)

@@ -1,4 +1,4 @@
-"""Joining many rows to a lookup table, when a few keys hold much of the traffic."""
+"""Joining many rows to a lookup table of unknown size, when a few keys hold much of the traffic."""
 
 from collections.abc import Sequence
 
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from viewrank.operators.hot_keys import HotKeys
 from viewrank.session import broadcast_threshold, estimated_bytes
 
-BROADCAST_LIMIT_BYTES = 128 << 20
+# The session's threshold is meant for compressed files; measured rows may be this many times larger.
+COMPRESSION_RATIO = 8
+MAX_BROADCAST_BYTES = 256 << 20
 # Beyond this estimate a table is shuffled without spending a pass on measuring it.
-MEASURING_LIMIT_BYTES = 16 * BROADCAST_LIMIT_BYTES
+MAX_MEASURED_BYTES = 1 << 30
 FIELD_OVERHEAD_BYTES = 16
 
 
@@ -21,6 +23,8 @@ class Lookup:
     busiest keys in ``traffic``, a batch of typical rows, are spread over many tasks. Adaptive execution
     cannot be relied on for that: it is off in stateful streams, and leaves a skewed join alone when an
     aggregate on the same key precedes or follows it.
+
+    The size of an aggregate is estimated from its input, so materialize a small summary of large data first.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], traffic: DataFrame) -> None:
@@ -35,18 +39,18 @@ class Lookup:
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a batch of rows to a flat table with few rows per key."""
+    """Join a batch of rows to a flat table with few rows per key; see :class:`Lookup`."""
     return Lookup(table, keys, traffic=rows).join(rows, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is known to be small, from the size of its files or by measuring its rows."""
     threshold, estimate = broadcast_threshold(table.sparkSession), estimated_bytes(table)
-    if threshold < 0 or estimate > MEASURING_LIMIT_BYTES:
+    if threshold < 0 or estimate > MAX_MEASURED_BYTES:
         return False
     if estimate <= threshold:
         return True
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     fixed = F.lit(FIELD_OVERHEAD_BYTES * len(table.columns))
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= min(COMPRESSION_RATIO * threshold, MAX_BROADCAST_BYTES)

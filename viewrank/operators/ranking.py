@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.operators.ordered import KeyOrder, tied_rank
-from viewrank.operators.totals import PAGE, RANKING_MEASURES, group_totals
+from viewrank.operators.totals import RANKING_MEASURES, group_totals
 
 LIST_LENGTH = 10
 LIST_KEY = ("window_start", "gender")

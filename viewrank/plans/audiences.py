@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrank.functions.sketches import audience_sketch, frequent_items, merged_audience, quantiles
+from viewrank.functions.sketches import audience_sketch, merged_audience
 from viewrank.functions.times import HOUR, period_start
 from viewrank.operators.audiences import audience_cube, gender_affinity, listed_page_overlap
+from viewrank.operators.estimates import heavy_hitters, quantiles
 from viewrank.operators.totals import PAGE, sums_of
 from viewrank.plans.inputs import read_known_views
 from viewrank.sinks.folders import output_folder
@@ -41,20 +42,14 @@ def top_page_audience_overlap(spark: SparkSession, topics: str) -> DataFrame:
 
 def heavy_hitter_pages(spark: SparkSession, topics: str) -> DataFrame:
     """The pages with a notable share of a gender's views, in one pass and without counting every rare page."""
-    return (
-        read_known_views(spark, topics)
-        .groupBy("gender")
-        .agg(frequent_items("pageid", HEAVY_HITTER_SHARE).alias("pages"), F.count("*").alias("gender_views"))
-        .select("gender", F.inline("pages").alias("pageid", "views"), "gender_views")
-        .where(F.col("views") >= HEAVY_HITTER_SHARE * F.col("gender_views"))
-    )
+    pages = heavy_hitters(read_known_views(spark, topics), ["gender"], "pageid", HEAVY_HITTER_SHARE)
+    return pages.withColumnsRenamed({"count": "views", "total": "gender_views"})
 
 
 def viewtime_quantiles(spark: SparkSession, topics: str) -> DataFrame:
     """Typical and extreme view times per gender and page, which show whether stuck tabs carry its sum."""
-    found = quantiles("viewtime", list(VIEWTIME_QUANTILES.values()))
-    named = (found[place].alias(name) for place, name in enumerate(VIEWTIME_QUANTILES))
-    return read_known_views(spark, topics).groupBy(*PAGE).agg(F.count("*").alias("views"), *named)
+    found = quantiles(read_known_views(spark, topics), PAGE, "viewtime", VIEWTIME_QUANTILES)
+    return found.withColumnRenamed("total", "views")
 
 
 def reach_from_hourly_summaries(spark: SparkSession, topics: str, output: str | None = None) -> DataFrame:

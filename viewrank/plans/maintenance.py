@@ -83,14 +83,15 @@ def deleted_user_erasure(spark: SparkSession, topics: str, output: str | None =
     """
     folder = output_folder(spark, output)
     history = PartitionedTable(folder / "view_history", HISTORY_SCHEMA, "arrival_day")
-    copied = SnapshotTable(folder / "copied_days", "arrival_day date, count bigint")
+    copied = SnapshotTable(folder / "copied_days", "arrival_day date, copied bigint")
 
     views = _with_arrival_day(read(spark, topics, "pageviews"))
     day_sizes = materialize(views.groupBy("arrival_day").count())
+    grown = day_sizes.join(copied.read(), "arrival_day", "left").where("count > coalesce(copied, 0)")
     history.recover()
-    if outdated := history.partitions_of(day_sizes.subtract(copied.read())):
-        history.replace(views.where(F.col("arrival_day").isin(outdated)))
-        copied.replace(day_sizes)
+    if days := history.partitions_of(grown):
+        history.replace(views.where(F.col("arrival_day").isin(days)))
+        copied.replace(day_sizes.withColumnRenamed("count", "copied"))
 
     deleted = user_states(read_user_records(spark, topics), "deleted").where("deleted")
     return erase_users(history, materialize(deleted.select("userid")))

@@ -34,15 +34,6 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a block. Their lineage stays, so a lost executor costs only time."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that read a shuffle before adaptive coalescing."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -18,6 +18,7 @@ from viewrank.schemas import TOPIC_SCHEMAS
 from viewrank.session import session_defaults
 from viewrank.settings import Settings, SettingsError
 from viewrank.sinks.folders import Folder, scratch_folder, scratch_scope
+from viewrank.sources.registry import is_url
 from viewrank.sources.topics import read_topic, stream_topic, topic_path
 
 log = logging.getLogger(__name__)
@@ -46,8 +47,11 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
         self.settings = settings
-        if missing := [name for name in self.inputs if not getattr(settings, name)]:
-            raise SettingsError(f"{self.name} needs a location for {', '.join(missing)}")
+        for topic in self.inputs:
+            if not (location := getattr(settings, topic)):
+                raise SettingsError(f"{self.name} needs a location for {topic}")
+            if not is_url(location) and not Folder(spark, location).exists():
+                raise SettingsError(f"{topic} is not found at {location}")
         self.output = Folder(spark, settings.output) / self.name
         self.state = Folder(spark, settings.state) / self.name
         self._stop = threading.Event()

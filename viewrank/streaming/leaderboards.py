@@ -32,7 +32,7 @@ class LatestTopPages(WindowJob):
     def totals(self, closed: DataFrame) -> DataFrame:
         """Only each gender's newest window is totalled, so a long backlog is never shuffled."""
         closed = materialize(closed)
-        newest = closed.groupBy("gender").agg(F.max("last_window").alias("last_window"))
+        newest = materialize(closed.groupBy("gender").agg(F.max("last_window").alias("last_window")))
         in_newest = lookup_join(closed, newest, ["gender", "last_window"])
         return super().totals(in_newest.withColumn("first_window", F.col("last_window")))
 

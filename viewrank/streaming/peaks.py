@@ -13,6 +13,7 @@ from viewrank.operators.totals import MEASURES
 from viewrank.schemas import TOP_PAGE_RECORD
 from viewrank.sinks.messages import with_record
 from viewrank.sinks.tables import AppendTable, SnapshotTable
+from viewrank.streaming.closing import Feed, HeldViews
 from viewrank.streaming.windows import WindowJob
 
 PEAK_SCHEMA = "gender string, pageid string, distinctusers bigint, views bigint, viewtime bigint"
@@ -30,11 +31,6 @@ class PeakTopPages(WindowJob):
     name = "peak_top_pages"
     pinned_settings = ("window_seconds", "advance_seconds", "peak_retention_seconds", "list_length")
     measures = MEASURES
-    holds_views = True
-
-    @property
-    def grace(self) -> timedelta:
-        return timedelta(seconds=self.settings.peak_retention_seconds) - self.windows.size
 
     @cached_property
     def closed_totals(self) -> AppendTable:
@@ -54,6 +50,10 @@ class PeakTopPages(WindowJob):
         all_time = peaks(self.closed_totals.stream(), MEASURES)
         yield self.each_batch("peaks", all_time, self._update_lists).outputMode("update")
 
+    def open_windows(self, feed: Feed) -> HeldViews:
+        grace = timedelta(seconds=self.settings.peak_retention_seconds) - self.windows.size
+        return HeldViews(feed, self.state, self.windows, grace)
+
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         self.closed_totals.append(peaks(totals, MEASURES), batch_id)
 

@@ -18,9 +18,10 @@ from viewrank.settings import Settings
 from viewrank.sinks.folders import scratch_folder
 from viewrank.sinks.tables import AppendTable
 from viewrank.sources.topics import read_topic, topic_path
+from viewrank.streaming.closing import Feed, Watermarked
 from viewrank.streaming.job import trial_settings
 from viewrank.streaming.views import ArrivalLookup, split_topics, views_and_users
-from viewrank.streaming.windows import Feed, WindowJob, close_by_watermark
+from viewrank.streaming.windows import WindowJob
 
 MINUTE_MESSAGE_SCHEMA = (
     "key string, window_end timestamp_ntz, gender string, "
@@ -70,10 +71,10 @@ class ApproxTopPages(TopPages):
     """The main job for huge audiences: one sketch of at most 4 KB per window and page stands for its users."""
 
     name = "approx_top_pages"
-    holds_views = False
 
-    def keep_open(self, views: DataFrame) -> DataFrame:
-        return close_by_watermark(views, self.windows, self.grace, PAGE, [audience_sketch().alias("audience")])
+    def open_windows(self, feed: Feed) -> Watermarked:
+        audience = audience_sketch().alias("audience")
+        return Watermarked(feed, self.state, self.windows, self.settings.grace, PAGE, [audience])
 
     def totals(self, closed: DataFrame) -> DataFrame:
         return sketched_totals(closed, self.windows)

@@ -15,8 +15,9 @@ from viewrank.operators.totals import MEASURES, PAGE, group_totals, sums_of
 from viewrank.operators.views import newest_time
 from viewrank.sinks.folders import materialize
 from viewrank.sinks.tables import AppendTable, PartitionedTable, SnapshotTable
+from viewrank.streaming.closing import Feed
 from viewrank.streaming.views import ViewJob
-from viewrank.streaming.windows import Feed, WindowJob
+from viewrank.streaming.windows import WindowJob
 
 HOUR_KEY = ("hour_start", *PAGE)
 HOUR_SCHEMA = "hour_start timestamp_ntz, gender string, pageid string, views bigint, viewtime bigint"
@@ -85,7 +86,7 @@ class JoinCoverage(WindowJob):
                 "ts", "viewtime", "gender IS NOT NULL AS matched", "if(gender IS NULL, userid, NULL) AS userid"
             )
 
-        return Feed(classified(self.stored_views()), classified(self.arriving_views()))
+        return Feed(self.stored_views(), self.arriving_views(), classified)
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         minutes = totals.groupBy("window_start").agg(
@@ -130,7 +131,7 @@ class ViewerSessions(ViewJob):
         parts = materialize(join_visit_parts(in_time.unionByName(carried)))
         has_ended = self._has_ended(parts)
         self.sessions.append(visit_totals(parts).where(has_ended), batch_id)
-        open_visits = parts.where(~has_ended).select("userid", "first_ts").distinct()
+        open_visits = materialize(parts.where(~has_ended).select("userid", "first_ts").distinct())
         self.open_parts.replace(lookup_join(parts, open_visits, ["userid", "first_ts"]), batch_id)
 
     def _has_ended(self, parts: DataFrame) -> Column:

@@ -1,55 +1,20 @@
-"""Event-time windows on a stream: each window's totals are handed on once, when it closes."""
+"""The shape of every job that publishes something once per closed window."""
 
-import json
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
-from datetime import timedelta
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from viewrank.functions.times import HOUR, from_instant, interval, micros, period_number, to_instant
 from viewrank.functions.windows import Hopping
-from viewrank.operators.lateness import first_open_window
-from viewrank.operators.totals import PAGE, RANKING_MEASURES, range_totals, sums_of, with_window_range, within_windows
-from viewrank.schemas import ddl
-from viewrank.session import cached
-from viewrank.sinks.tables import AppendTable
+from viewrank.operators.totals import PAGE, RANKING_MEASURES, range_totals
+from viewrank.streaming.closing import Feed, HeldViews, Watermarked
 from viewrank.streaming.views import ViewJob
 
 
-class Feed(NamedTuple):
-    """The same views twice: those stored so far as a batch, and all of them as a stream."""
-
-    stored: DataFrame
-    arriving: DataFrame
-
-
-def close_by_watermark(
-    views: DataFrame, windows: Hopping, grace: timedelta, keys: Sequence[str], extra: Sequence[Column] = ()
-) -> DataFrame:
-    """A stream of one ranged row per closed window and key. A late view counts in its windows still open."""
-    number = windows.number(from_instant("window.start"))
-    return (
-        views.withColumn("event_time", to_instant("ts"))
-        .withWatermark("event_time", f"{micros(grace)} microseconds")
-        .groupBy(windows.grouping("event_time"), *keys)
-        .agg(F.count("*").alias("views"), *sums_of("viewtime"), *extra)
-        .withColumns({"first_window": number, "last_window": number})
-        .drop("window")
-    )
-
-
 class WindowJob(ViewJob):
-    """A job that publishes something from the totals of each closed window.
-
-    Open windows are a watermarked aggregate with one small state row per window, page and user, so exact
-    audiences need no growing set and no page is a hot key. That suits a few minutes of open windows. Where
-    hours of views wait, through a long grace or rare runs, ``hold_views`` keeps each of them once in a
-    table instead of once per window in the state store. Both ways publish the same rows.
-    """
+    """Join the views to their users, wait for each window to close, total it, and :meth:`publish` it."""
 
     pinned_settings = ("window_seconds", "advance_seconds", "grace_seconds", "hold_views")
     by: ClassVar[Sequence[str]] = PAGE
@@ -59,91 +24,33 @@ class WindowJob(ViewJob):
     def windows(self) -> Hopping:
         return self.settings.windows
 
-    @property
-    def grace(self) -> timedelta:
-        return self.settings.grace
-
-    @property
-    def holds_views(self) -> bool:
-        return self.settings.hold_views
+    def queries(self) -> Iterator[DataStreamWriter]:
+        open_windows = self.open_windows(self.feed())
 
-    @abstractmethod
-    def publish(self, totals: DataFrame, batch_id: int) -> None:
-        """Store what follows from the totals of newly closed windows, reading them exactly once.
+        def hand_on(batch: DataFrame, batch_id: int) -> None:
+            if (closed := open_windows.newly_closed(batch, batch_id)) is not None:
+                self.publish(self.totals(closed), batch_id)
 
-        A window closes whole, and never before an earlier one.
-        """
+        yield self.each_batch("windows", open_windows.stream, hand_on).outputMode("append")
 
     def feed(self) -> Feed:
-        """The views to count, with ``ts``, ``userid``, ``viewtime`` and the columns named in :attr:`by`."""
-        users = self.load_users()
-        return Feed(users.join(self.stored_views()), users.join(self.arriving_views()))
+        """The views to count. Once enriched, they have ``ts``, ``userid``, ``viewtime`` and :attr:`by`."""
+        return Feed(self.stored_views(), self.arriving_views(), self.load_users().join)
 
-    def keep_open(self, views: DataFrame) -> DataFrame:
-        """The stateful step, from a stream of views to the ranged rows of the windows that close."""
+    def open_windows(self, feed: Feed) -> Watermarked | HeldViews:
+        """With a state row per user, exact audiences need no growing set, and no page is a hot key."""
+        if self.settings.hold_views:
+            return HeldViews(feed, self.state, self.windows, self.settings.grace)
         keys = [*self.by, "userid"] if "distinctusers" in self.measures else self.by
-        return close_by_watermark(views, self.windows, self.grace, keys)
+        return Watermarked(feed, self.state, self.windows, self.settings.grace, keys)
 
     def totals(self, closed: DataFrame) -> DataFrame:
         """The :attr:`measures` per ``window_start`` and group, from a batch of ranged rows."""
         return range_totals(closed, self.measures, self.windows, self.by)
 
-    def queries(self) -> Iterator[DataStreamWriter]:
-        feed = self.feed()
-        yield self._holding_query(feed.arriving) if self.holds_views else self._watermark_query(feed)
-
-    def _watermark_query(self, feed: Feed) -> DataStreamWriter:
-        """Close windows by the watermark.
+    @abstractmethod
+    def publish(self, totals: DataFrame, batch_id: int) -> None:
+        """Store what follows from the totals of newly closed windows, reading them exactly once.
 
-        On its first start a job may face months of stored views. Nearly all of their windows are closed
-        already, and would enter the state store only to be evicted by the next batch. The stream therefore
-        routes those windows, the *backlog*, around it, and the first micro-batch totals them directly.
+        A window closes whole, and never before an earlier one.
         """
-        windows = self.windows
-        if self.state.read_note("first_live_window") is None:
-            self.state.write_note("first_live_window", str(self._first_open(feed.stored) or 0))
-        first_live = F.lit(int(self.state.read_note("first_live_window"))).cast("long")
-
-        live = self.keep_open(feed.arriving.where(F.col("ts") >= windows.start(first_live)))
-        backlog = feed.arriving.where(F.col("ts") < windows.start(first_live - 1) + interval(windows.size))
-        closed = within_windows(with_window_range(backlog, windows), last=first_live - 1).unionByName(
-            live.where(F.col("first_window") >= first_live), allowMissingColumns=True
-        )
-
-        def hand_on(batch: DataFrame, batch_id: int) -> None:
-            if batch_id == 0:
-                self.publish(self.totals(batch), batch_id)
-                return
-            # The backlog's windows are published, so views that reach them now are late.
-            with cached(batch.where(F.col("first_window") >= first_live)) as newly_closed:
-                if newly_closed.count():
-                    self.publish(self.totals(newly_closed), batch_id)
-
-        return self.each_batch("windows", closed.drop("ts"), hand_on).outputMode("append")
-
-    def _holding_query(self, arriving: DataFrame) -> DataStreamWriter:
-        """Close windows at the end of each delivery, and file the views of open ones by their hour."""
-        windows, progress = self.windows, self.state / "first_open_window"
-        held = AppendTable(self.state / "held_views", f"{ddl(arriving.schema)}, hour bigint", "hour")
-
-        def hand_on(delivered: DataFrame, batch_id: int) -> None:
-            was_open = json.loads(progress.read_note(str(batch_id - 1)) or "null")
-            if progress.read_note(str(batch_id)) is None:
-                progress.write_note(str(batch_id), json.dumps(self._first_open(delivered, was_open)))
-            if (now_open := json.loads(progress.read_note(str(batch_id)))) is None:
-                return
-
-            since, until = (windows.start(F.lit(number).cast("long")) for number in (was_open, now_open))
-            held.append(delivered.where(F.col("ts") >= until).withColumn("hour", period_number("ts", HOUR)), batch_id)
-            if now_open != was_open:
-                hours = F.col("hour").between(*(period_number(t, HOUR) for t in (since, until + interval(windows.size))))
-                views = delivered.unionByName(held.read(before=batch_id).where(hours).drop("hour"))
-                closed = within_windows(with_window_range(views, windows), was_open, now_open - 1)
-                self.publish(self.totals(closed), batch_id)
-
-        return self.each_batch("windows", arriving, hand_on)
-
-    def _first_open(self, views: DataFrame, at_least: int | None = None) -> int | None:
-        """The number of the first window that the newest of ``views`` leaves open."""
-        number = first_open_window(F.max("ts"), self.grace, self.windows)
-        return views.agg(F.greatest(number, F.lit(at_least))).first()[0]

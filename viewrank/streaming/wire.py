@@ -17,10 +17,11 @@ from viewrank.sources import kafka
 from viewrank.sources.frames import QUARANTINE_SCHEMA, decode_users, decode_views, unusable, usable
 from viewrank.sources.registry import TOP_PAGES, Registry
 from viewrank.sources.topics import read_topic
+from viewrank.streaming.closing import Feed
 from viewrank.streaming.job import StreamJob, together
 from viewrank.streaming.leaderboards import LatestTopPages
 from viewrank.streaming.views import GENDER_LOG_SCHEMA, VIEW_SCHEMA, ArrivalLookup, split_topics
-from viewrank.streaming.windows import Feed, WindowJob
+from viewrank.streaming.windows import WindowJob
 
 RAW_INPUTS = ("pageview_frames", "user_frames", "registry_schemas")
 
