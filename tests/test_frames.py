@@ -7,14 +7,15 @@ import pytest
 from tests.support import Topics, assert_same_rows, at, frame, records, registered, sql, stored, tuples, unframe, varint
 from viewrank.functions.avro import write_frame
 from viewrank.plans.inputs import read
-from viewrank.plans.inputs_sql import IS_CLOSED, KNOWN_VIEWS_ON_ARRIVAL, windows
+from viewrank.plans.inputs_sql import IS_CLOSED, KNOWN_VIEWS, KNOWN_VIEWS_ON_ARRIVAL, windows
 from viewrank.plans.maintenance import user_frame_ingest
 from viewrank.schemas import VIEW_RECORD
 from viewrank.sources.frames import decode_frames
 from viewrank.sources.registry import TOP_PAGES, USERS, VIEWS, RegisteredSchema, Registry
 from viewrank.streaming.ingest import pageview_frame_ingest
+from viewrank.streaming.peaks_sql import PEAK_TOP_PAGES
 from viewrank.streaming.rankings_sql import CLOSED_TOP_PAGES
-from viewrank.streaming.wire import live_top_pages_service, top_pages_from_frames
+from viewrank.streaming.wire import live_peak_pages_service, live_top_pages_service, top_pages_from_frames
 
 WIDE_ID = 2**32 - 2
 REGISTRY = [
@@ -163,3 +164,9 @@ def test_the_live_service_sends_the_newest_lists_by_the_gender_on_arrival(
         QUALIFY window_start = max(window_start) OVER (PARTITION BY gender)"""
     expected = [entry | {"payload_hex": payload_hex(output_schema_id, entry)} for entry in sql(decoded_site, newest)]
     assert_same_rows(live_top_pages_service(spark, small_site), expected)
+
+
+def test_the_live_service_can_send_the_all_time_peaks(spark, small_site, decoded_site, output_schema_id):
+    peaks = sql(decoded_site, PEAK_TOP_PAGES.replace(KNOWN_VIEWS, KNOWN_VIEWS_ON_ARRIVAL))
+    expected = [entry | {"payload_hex": payload_hex(output_schema_id, entry)} for entry in peaks]
+    assert_same_rows(live_peak_pages_service(spark, small_site), expected)

@@ -47,6 +47,15 @@ def test_a_snapshot_table_drops_only_old_snapshots_of_its_own(spark, tmp_path):
     assert tuples(table.read()) == [(5,)] and tuples(table.read(before=5)) == [(4,)]
 
 
+def test_a_folder_that_holds_something_else_is_never_overwritten(spark, tmp_path):
+    rows = spark.range(2).selectExpr("id", "0 AS part")
+    rows.write.parquet(f"{tmp_path}/theirs", partitionBy="part")
+    files = data_files(tmp_path)
+    with pytest.raises(FileExistsError):
+        PartitionedTable(Folder(spark, f"{tmp_path}/theirs"), "id bigint, part int", "part").replace(rows)
+    assert data_files(tmp_path) == files
+
+
 def test_an_interrupted_update_is_finished_from_its_journal(spark, tmp_path, monkeypatch):
     table = PartitionedTable(Folder(spark, str(tmp_path)), "id bigint, part int", "part")
     rows = spark.range(4).selectExpr("id", "int(id % 2) AS part")

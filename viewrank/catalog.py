@@ -12,7 +12,7 @@ from viewrank.streaming.peaks import PeakChangelog, PeakTopPages
 from viewrank.streaming.rankings import ApproxTopPages, MinuteFeed, TopPages, TopPagesAsOf, top_pages_across_restarts
 from viewrank.streaming.traffic import HourlyTotals, JoinCoverage, ViewerSessions
 from viewrank.streaming.users import UserTable, ViewsAwaitingUsers
-from viewrank.streaming.wire import LiveTopPages, TopPagesFromFrames
+from viewrank.streaming.wire import LivePeakPages, LiveTopPages, TopPagesFromFrames
 
 
 def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., DataFrame]]:
@@ -98,5 +98,6 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
         ViewsAwaitingUsers,
         TopPagesFromFrames,
         LiveTopPages,
+        LivePeakPages,
     )
 }

@@ -126,7 +126,14 @@ class PartitionedTable(_Table):
         return self._load(self.folder).select(self.columns) if self._has_rows() else self._empty()
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave all others alone."""
+        """Replace the partitions that ``rows`` fall in, and leave all others alone.
+
+        :raises FileExistsError: if the folder holds partitions that were not written as this table.
+        """
+        if self.folder.read_note("_schema") is None and not self._has_rows():
+            self.folder.write_note("_schema", self.schema)
+        if self.folder.read_note("_schema") != self.schema:
+            raise FileExistsError(f"{self.folder.path} holds another table")
         writer = rows.select(self.columns).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode="overwrite", partitionBy=self.partition)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from viewrank.operators.ranking import RANKING_SCHEMA, rank_windows
+from viewrank.operators.ranking import rank_windows
 from viewrank.settings import SettingsError
 from viewrank.sinks.folders import materialize
 from viewrank.sinks.messages import with_frame
@@ -20,6 +20,7 @@ from viewrank.sources.topics import read_topic
 from viewrank.streaming.closing import Feed
 from viewrank.streaming.job import StreamJob, together
 from viewrank.streaming.leaderboards import LatestTopPages
+from viewrank.streaming.peaks import PeakTopPages
 from viewrank.streaming.views import GENDER_LOG_SCHEMA, VIEW_SCHEMA, ArrivalLookup, split_topics
 from viewrank.streaming.windows import WindowJob
 
@@ -99,14 +100,14 @@ class TopPagesFromFrames(WindowJob):
         self.views.append(views, batch_id)
 
 
-class LiveTopPages(LatestTopPages):
-    """Look each raw view's user up on arrival, and send every gender's newest list after each run.
+class LiveService(WindowJob):
+    """Look each raw view's user up on arrival, and send the whole ``leaderboard`` after each run.
 
     With ``kafka`` settings it reads and sends through the broker; without, it reads the stored raw topics.
     Either way the table ``outbox`` holds the messages that went out last.
     """
 
-    name = "live_top_pages"
+    leaderboard: SnapshotTable
     raw: RawTopics
 
     @property
@@ -119,7 +120,7 @@ class LiveTopPages(LatestTopPages):
 
     @cached_property
     def outbox(self) -> SnapshotTable:
-        return SnapshotTable(self.output / "outbox", f"{RANKING_SCHEMA}, key string, value binary")
+        return SnapshotTable(self.output / "outbox", f"{self.leaderboard.schema}, key string, value binary")
 
     def stream(self, topic: str) -> DataFrame:
         if not (broker := self.settings.kafka):
@@ -148,6 +149,18 @@ class LiveTopPages(LatestTopPages):
         return self.outbox.read().withColumn("payload_hex", F.hex("value")).drop("key", "value")
 
 
+class LiveTopPages(LiveService, LatestTopPages):
+    """Read the raw topics, and send each gender's list of its newest closed window every minute."""
+
+    name = "live_top_pages"
+
+
+class LivePeakPages(LiveService, PeakTopPages):
+    """Read the raw topics, and send each gender's list of highest all-time peaks every minute."""
+
+    name = "live_peak_pages"
+
+
 def top_pages_from_frames(spark: SparkSession, topics: str) -> DataFrame:
     """Stream the raw topics into one encoded message per closed window, gender and place."""
     return TopPagesFromFrames.replay(spark, topics)
@@ -156,3 +169,8 @@ def top_pages_from_frames(spark: SparkSession, topics: str) -> DataFrame:
 def live_top_pages_service(spark: SparkSession, topics: str) -> DataFrame:
     """The messages that the live service sends once it has caught up with the stored raw topics."""
     return LiveTopPages.replay(spark, topics)
+
+
+def live_peak_pages_service(spark: SparkSession, topics: str) -> DataFrame:
+    """The messages that the live service sends when it ranks all-time peaks instead of the newest window."""
+    return LivePeakPages.replay(spark, topics)
