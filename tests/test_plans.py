@@ -27,6 +27,12 @@ def test_the_ranking_prunes_its_scans_and_cuts_lists_before_the_shuffle(spark, s
     assert "BroadcastHashJoin" in plan and "Python" not in plan
 
 
+def test_the_salted_join_still_prunes_its_scan(spark, awkward_site, as_if_huge):
+    plan = physical_plan(top_pages(spark, awkward_site))
+    assert "_salt" in plan and "Broadcast" not in plan
+    assert "ReadSchema: struct<ts:timestamp_ntz,viewtime:bigint,userid:string,pageid:string>" in plan
+
+
 @pytest.mark.parametrize("threshold, is_broadcast", [(2_000, True), (100, False)])
 def test_users_above_the_sessions_threshold_are_measured_first(spark, small_site, threshold, is_broadcast):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

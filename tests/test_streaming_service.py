@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tests.support import at, frame, registered, tuples, user, view
 from viewrank.settings import KafkaSettings, SettingsError
 from viewrank.sources import kafka
+from viewrank.streaming.closing import NEWEST_VIEWS
 from viewrank.streaming.leaderboards import LatestTopPages
 from viewrank.streaming.rankings import TopPages, TopPagesAsOf
 from viewrank.streaming.wire import LiveTopPages
@@ -51,6 +52,12 @@ def test_a_job_that_starts_on_empty_topics_picks_up_users_from_the_next_run_on(s
     assert tuples(job.result()) == [(at(0), at(60), "OTHER", "/", 2, 101, 1)]
 
 
+def test_views_of_unknown_users_close_no_windows(spark, topics):
+    strangers = [view("stranger", "/", 1, 1_000 + n) for n in range(NEWEST_VIEWS)]
+    topics.add(user_changes=[user("a", "A")], pageviews=[view("a", "/", 1, 0), view("a", "/", 2, 120), *strangers])
+    assert tuples(TopPages.replay(spark, topics.path, **MINUTES), "window_start", "viewtime") == [(at(0), 1)]
+
+
 def test_the_leaderboard_replaces_a_whole_list_and_leaves_other_genders_alone(spark, topics):
     job = LatestTopPages(spark, topics.add(user_changes=[user("a", "A"), user("b", "B")]).settings(**MINUTES))
     topics.add(pageviews=[view("a", "/1", 9, 0), view("a", "/2", 8, 0), view("b", "/3", 7, 0), view("a", "/4", 1, 120)])

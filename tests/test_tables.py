@@ -9,7 +9,6 @@ import pytest
 
 from tests.support import assert_same_rows, deletion, sql, tuples, user, view
 from viewrank.operators.ranking import RANKING_SCHEMA
-from viewrank.plans.inputs import read_known_views
 from viewrank.plans.maintenance import (
     deleted_user_erasure,
     late_ranking_corrections,
@@ -18,6 +17,7 @@ from viewrank.plans.maintenance import (
     view_validation,
 )
 from viewrank.plans.maintenance_sql import TOP_PAGES_BACKFILL
+from viewrank.plans.rankings import top_pages
 from viewrank.plans.rankings_sql import TOP_PAGES
 from viewrank.schemas import SchemaMismatch
 from viewrank.sinks.folders import Folder, materialize, scratch_scope
@@ -67,7 +67,7 @@ def test_an_interrupted_update_is_finished_from_its_journal(spark, tmp_path, mon
         raise OSError("crash made up for the test")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(table, "replace", lose_the_partition)
+        patch.setattr(table, "_overwrite", lose_the_partition)
         table.update(rows.where("part = 0"), lambda stored: stored.where("id != 0"))
     table.recover()
     assert tuples(table.read(), "id") == [(1,), (2,), (3,)]
@@ -94,7 +94,7 @@ def test_corrections_leave_the_final_ranking_and_then_there_are_none(spark, awkw
     assert_same_rows(table.read().drop("day"), sql(awkward_site, f"SELECT * EXCLUDE (window_end) FROM ({TOP_PAGES})"))
 
     files = data_files(tmp_path)
-    assert repair_ranking(table, read_known_views(spark, awkward_site)).isEmpty()
+    assert repair_ranking(table, top_pages(spark, awkward_site)).isEmpty()
     assert data_files(tmp_path) == files
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.functions.times import DAY, MINUTE, floor_div, period_number
+from viewrank.functions.windows import Hopping
 from viewrank.operators.lookup import lookup_join
 from viewrank.sinks.folders import materialize
 
@@ -21,7 +22,7 @@ MAX_COUNT = 2**63 - 1
 
 
 def minute_features(views: DataFrame) -> DataFrame:
-    """Per page and numbered ``minute`` with views: the :data:`FEATURES` known at its end, and ``next_views``."""
+    """Per page and clock minute with views: the :data:`FEATURES` known at its end, and ``next_views``."""
     minutes = materialize(
         views.groupBy("pageid", period_number("ts", MINUTE).alias("minute")).agg(
             F.count("*").alias("views"),
@@ -36,8 +37,8 @@ def minute_features(views: DataFrame) -> DataFrame:
 
     share = _last_day("views", "pageid") / F.col("site_last_day")
     return lookup_join(minutes, materialize(_site_traffic(minutes)), ["minute"]).select(
+        Hopping.tumbling(MINUTE).start(F.col("minute")).alias("window_start"),
         "pageid",
-        "minute",
         "views",
         "last_half",
         own_views(-1, -1).alias("minute_before"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewrank.functions.windows import RANKING_WINDOWS, Hopping
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.ranking import ENTRY_KEY, LIST_KEY, LIST_LENGTH, nest_lists, rank_windows, top_pages_per
-from viewrank.operators.totals import PAGE, group_totals, hopping_sums, range_totals, sums_of, with_window_range
+from viewrank.operators.totals import PAGE, hopping_sums, range_totals, sums_of, with_window_range
 from viewrank.sinks.folders import materialize
 
 
@@ -44,10 +44,12 @@ def gender_affinity(views: DataFrame) -> DataFrame:
 
     Every user must have one gender, so that the genders' audiences add up to the whole.
     """
-    genders = materialize(views.groupBy("gender").agg(F.count_distinct("userid").alias("gender_users")))
+    audience = F.count_distinct("userid").alias("distinctusers")
+    audiences = materialize(views.groupingSets([PAGE, ["gender"]], *PAGE).agg(audience))
+    genders = materialize(audiences.where("pageid IS NULL").selectExpr("gender", "distinctusers AS gender_users"))
     site_share = F.col("gender_users") / genders.agg(F.sum("gender_users")).scalar()
     page_users = F.sum("distinctusers").over(Window.partitionBy("pageid"))
-    pages = group_totals(views, PAGE, ["distinctusers"]).withColumn("page_users", page_users)
+    pages = audiences.where("pageid IS NOT NULL").withColumn("page_users", page_users)
     affinity = F.col("distinctusers") / F.col("page_users") / site_share
     return lookup_join(pages, genders, ["gender"]).withColumn("affinity", affinity).drop("gender_users")
 
@@ -97,14 +99,15 @@ def top_list_share(views: DataFrame, windows: Hopping = RANKING_WINDOWS) -> Data
     """Per window and gender: its pages, audience and view time, and the part that its top list captures."""
     ranged = with_window_range(views, windows)
     page_totals = range_totals(ranged, ["viewtime"], windows)
+    pages = page_totals.groupBy(*LIST_KEY).agg(F.count("*").alias("pages"))
+    listed = materialize(rank_windows(page_totals).join(pages, list(LIST_KEY)))
     captured = hopping_sums(
         ranged,
         windows,
         ["gender"],
         lambda window: {"viewtime": "viewtime", "top_viewtime": f"if({window.marked}, viewtime, NULL)"},
         {"distinctusers": "viewtime", "top_users": "top_viewtime"},
-        marks=rank_windows(page_totals).select(*ENTRY_KEY),
+        marks=listed.select(*ENTRY_KEY),
     )
-    pages = page_totals.groupBy(*LIST_KEY).agg(F.count("*").alias("pages"))
     share = F.when(F.col("viewtime") > 0, F.col("top_viewtime") / F.col("viewtime"))
-    return captured.join(pages, list(LIST_KEY)).withColumn("share", share)
+    return captured.join(listed.where("rank = 1").select(*pages.columns), list(LIST_KEY)).withColumn("share", share)

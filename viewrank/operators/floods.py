@@ -16,13 +16,13 @@ def flooded_windows(views: DataFrame, limit: int = FLOOD_VIEWS, windows: Hopping
     return per_user.where(F.col("views") > limit)
 
 
-def totals_without_floods(views: DataFrame, limit: int = FLOOD_VIEWS, windows: Hopping = RANKING_WINDOWS) -> DataFrame:
-    """View time and distinct users per window, gender and page, without the users who flood that window."""
+def totals_without_floods(views: DataFrame, floods: DataFrame, windows: Hopping = RANKING_WINDOWS) -> DataFrame:
+    """View time and distinct users per window, gender and page, without its :func:`flooded_windows` users."""
     return hopping_sums(
         with_window_range(views, windows),
         windows,
         PAGE,
         lambda window: {"viewtime": f"if({window.marked}, NULL, viewtime)"},
         {"distinctusers": "viewtime"},
-        marks=flooded_windows(views, limit, windows).select("window_start", "userid"),
+        marks=floods.select("window_start", "userid"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from viewrank.functions.times import epoch_micros, micros
 from viewrank.functions.windows import GRACE, RANKING_WINDOWS, Hopping
 from viewrank.operators.ordered import KeyOrder, running_max
-from viewrank.operators.totals import MEASURES, PAGE, WindowSlot, hopping_sums, with_window_range, within_windows
+from viewrank.operators.totals import MEASURES, PAGE, WindowSlot, hopping_sums, with_window_range
 
 
 def first_open_window(clock: Column | str, grace: timedelta = GRACE, windows: Hopping = RANKING_WINDOWS) -> Column:
@@ -23,11 +23,18 @@ def with_stream_time(views: DataFrame) -> DataFrame:
     return order.scan(views, stream_time=running_max(F.col("ts")))
 
 
-def in_open_windows(
+def timely_and_final_totals(
     views: DataFrame, clock: str, grace: timedelta = GRACE, windows: Hopping = RANKING_WINDOWS
 ) -> DataFrame:
-    """Ranged rows that count only in the windows still open at the time in a view's column ``clock``."""
-    return within_windows(with_window_range(views, windows), first=first_open_window(clock, grace, windows))
+    """Two editions of the window totals from one pass: of the views in time by ``clock``, and ``is_final``."""
+
+    def sums(window: WindowSlot) -> dict[str, str]:
+        return {"final": "viewtime", "timely": f"if({window.number} >= first_open, viewtime, NULL)"}
+
+    editions = "stack(2, true, final_users, final, false, timely_users, timely) AS (is_final, distinctusers, viewtime)"
+    ranged = _with_first_open(views, clock, grace, windows)
+    totals = hopping_sums(ranged, windows, PAGE, sums, {"final_users": "final", "timely_users": "timely"})
+    return totals.selectExpr("window_start", *PAGE, editions).where("distinctusers > 0")
 
 
 def totals_with_grace(
@@ -43,7 +50,7 @@ def totals_with_grace(
             "late_views": f"if({in_time}, NULL, 1)",
         }
 
-    ranged = with_window_range(views, windows).withColumn("first_open", first_open_window(clock, grace, windows))
+    ranged = _with_first_open(views, clock, grace, windows)
     totals = hopping_sums(ranged, windows, PAGE, sums, {"distinctusers": "views"})
     return totals.fillna(0, [*MEASURES, "late_views"])
 
@@ -73,3 +80,7 @@ def grace_losses(views: DataFrame, grace_seconds: Sequence[int], windows: Hoppin
         .agg(F.array(*map(losses, grace_seconds)).alias("losses"))
         .select(F.inline_outer("losses"))
     )
+
+
+def _with_first_open(views: DataFrame, clock: str, grace: timedelta, windows: Hopping) -> DataFrame:
+    return with_window_range(views, windows).withColumn("first_open", first_open_window(clock, grace, windows))

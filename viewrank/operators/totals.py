@@ -60,7 +60,7 @@ def with_window_range(views: DataFrame, windows: Hopping = RANKING_WINDOWS) -> D
     )
 
 
-def within_windows(ranged: DataFrame, first: Column | int | None = None, last: Column | int | None = None) -> DataFrame:
+def within_windows(ranged: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
     """Narrow ranged rows to the windows from ``first`` to ``last``, and drop those left without any."""
     narrowed = {
         "first_window": F.greatest("first_window", F.lit(first)),

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.windows import RANKING_WINDOWS
-from viewrank.operators.lateness import in_open_windows
+from viewrank.operators.lateness import timely_and_final_totals
 from viewrank.operators.lookup import lookup_join
-from viewrank.operators.ranking import RANKING_SCHEMA, apply_corrections, corrections, rank_windows
-from viewrank.operators.totals import MEASURES, hopping_totals, range_totals
+from viewrank.operators.ranking import LIST_KEY, RANKING_SCHEMA, apply_corrections, corrections, rank_windows, top_k
+from viewrank.operators.totals import MEASURES, hopping_totals
 from viewrank.operators.users import latest_by_key, user_states
 from viewrank.operators.views import is_valid, verdict
 from viewrank.plans.inputs import read, read_known_views, read_user_records
@@ -43,18 +43,19 @@ def top_pages_backfill(spark: SparkSession, topics: str, output: str | None = No
 def late_ranking_corrections(spark: SparkSession, topics: str, output: str | None = None) -> DataFrame:
     """Store the ranking as it stood when each window's grace ran out, then repair it with the late views."""
     table = PartitionedTable(output_folder(spark, output) / "published_ranking", f"{RANKING_SCHEMA}, day date", "day")
-    views = read_known_views(spark, topics)
-    table.replace(_with_day(rank_windows(range_totals(in_open_windows(views, "arrived_at")))))
-    return repair_ranking(table, views)
+    totals = timely_and_final_totals(read_known_views(spark, topics), clock="arrived_at")
+    rankings = materialize(top_k(totals, [*LIST_KEY, "is_final"]))
+    table.replace(_with_day(rankings.where("NOT is_final")))
+    return repair_ranking(table, rankings.where("is_final"))
 
 
-def repair_ranking(table: PartitionedTable, views: DataFrame) -> DataFrame:
-    """Merge into a stored ranking the rows that differ from the ranking of ``views``, and return them.
+def repair_ranking(table: PartitionedTable, final: DataFrame) -> DataFrame:
+    """Merge into a stored ranking the rows in which a ``final`` one differs from it, and return them.
 
     Only days with a correction are rewritten; a second call finds none.
     """
     table.recover()
-    changes = materialize(_with_day(corrections(table.read(), rank_windows(hopping_totals(views)))))
+    changes = materialize(_with_day(corrections(table.read(), final)))
     table.update(changes, lambda stored: apply_corrections(stored, changes))
     return changes.drop("day")
 
@@ -88,7 +89,6 @@ def deleted_user_erasure(spark: SparkSession, topics: str, output: str | None =
     views = _with_arrival_day(read(spark, topics, "pageviews"))
     day_sizes = materialize(views.groupBy("arrival_day").count())
     grown = day_sizes.join(copied.read(), "arrival_day", "left").where("count > coalesce(copied, 0)")
-    history.recover()
     if days := history.partitions_of(grown):
         history.replace(views.where(F.col("arrival_day").isin(days)))
         copied.replace(day_sizes.withColumnRenamed("count", "copied"))
@@ -109,6 +109,7 @@ def erase_users(history: PartitionedTable, userids: DataFrame) -> DataFrame:
             views = lookup_join(views, named, [column], "left")
         return views.withColumn("erase", F.expr("coalesce(erase_userid, erase_msg_key, false)"))
 
+    history.recover()
     counts = (F.count_if("erase").alias("erased_rows"), F.count_if(~F.col("erase")).alias("kept_rows"))
     report = materialize(flagged(history.read()).groupBy("arrival_day").agg(*counts))
     history.update(report.where("erased_rows > 0"), lambda stored: flagged(stored).where("NOT erase"))

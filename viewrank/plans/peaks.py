@@ -10,6 +10,7 @@ from viewrank.operators.ordered import as_of_join
 from viewrank.operators.peaks import at_least_zero, peak_window, peaks, running_peaks
 from viewrank.operators.ranking import flatten_lists, top_k
 from viewrank.operators.totals import PAGE, RANKING_MEASURES, hopping_totals
+from viewrank.operators.views import newest_time
 from viewrank.plans.inputs import read_known_views
 from viewrank.sinks.folders import materialize
 
@@ -46,11 +47,10 @@ def legacy_message_replay(spark: SparkSession, topics: str) -> DataFrame:
     list is sent again, changed or not. ``distinctusers`` holds the peak number of views. The format leaves
     the order within a window open; here greater peaks come first, then lesser page ids.
     """
-    views = read_known_views(spark, topics)
-    is_closed = F.col("window_start") + interval(PEAK_RETENTION) <= views.agg(F.max("ts")).scalar()
-    totals = hopping_totals(views, ["views", "viewtime"]).where(is_closed)
-    updates = materialize(running_peaks(totals, ["views", "viewtime"]).drop("is_record"))
-    updates = updates.withColumn("turn", -F.col("viewtime"))
+    measures = ["views", "viewtime"]
+    running = materialize(running_peaks(hopping_totals(read_known_views(spark, topics), measures), measures))
+    is_closed = F.col("window_start") <= newest_time(running, "window_start") - interval(PEAK_RETENTION)
+    updates = running.where(is_closed).withColumn("turn", -F.col("viewtime"))
 
     step = ["window_start", "turn", "pageid"]
     changes = materialize(list_history(updates, step, item=[*step, "views"]))

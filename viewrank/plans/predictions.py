@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrank.functions.times import DAY, MINUTE, period_number, period_start
-from viewrank.functions.windows import Hopping
+from viewrank.functions.times import DAY, MINUTE, interval, period_start
 from viewrank.models.forecast import minute_features, with_forecast
 from viewrank.models.gender import GenderModel, section_interest
 from viewrank.models.recommendations import recommend
@@ -33,15 +32,12 @@ def gender_model(spark: SparkSession, topics: str) -> DataFrame:
 
 def next_minute_forecast(spark: SparkSession, topics: str) -> DataFrame:
     """Forecast each active page's next minute throughout the last day, having learned from the days before."""
-    views = read_valid_views(spark, topics)
-    newest = newest_time(views)
-    first_minute, unfinished_minute = period_number(period_start(newest, DAY), MINUTE), period_number(newest, MINUTE)
-
-    minutes, minute = materialize(minute_features(views)), F.col("minute")
-    last_day = minutes.where((minute >= first_minute) & (minute + 1 < unfinished_minute))
-    return with_forecast(last_day, training=minutes.where(minute + 1 < first_minute)).select(
-        Hopping.tumbling(MINUTE).start(minute).alias("window_start"), "pageid", "views", "next_views", "forecast"
-    )
+    minutes = materialize(minute_features(read_valid_views(spark, topics)))
+    unfinished_minute = newest_time(minutes, "window_start")
+    midnight, following_minute = period_start(unfinished_minute, DAY), F.col("window_start") + interval(MINUTE)
+    last_day = minutes.where((F.col("window_start") >= midnight) & (following_minute < unfinished_minute))
+    forecasts = with_forecast(last_day, training=minutes.where(following_minute < midnight))
+    return forecasts.select("window_start", "pageid", "views", "next_views", "forecast")
 
 
 def viewer_segments(spark: SparkSession, topics: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewrank.functions.times import DAY, HOUR, period_number, period_start
 from viewrank.functions.windows import RANKING_WINDOWS, Hopping
-from viewrank.operators.floods import totals_without_floods
+from viewrank.operators.floods import flooded_windows, totals_without_floods
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.ranking import LIST_KEY, LIST_LENGTH, nest_lists, rank_windows, top_pages_per, with_tied_ranks
 from viewrank.operators.totals import MEASURES, PAGE, RANKING_MEASURES, group_totals, hopping_totals
@@ -110,4 +110,5 @@ def top_pages_by_reach(spark: SparkSession, topics: str) -> DataFrame:
 
 def top_pages_without_floods(spark: SparkSession, topics: str) -> DataFrame:
     """The ranking of every hopping window without the users who flood it, so no crawler pushes a page up."""
-    return rank_windows(totals_without_floods(read_known_views(spark, topics)))
+    floods = flooded_windows(read_valid_views(spark, topics))
+    return rank_windows(totals_without_floods(read_known_views(spark, topics), floods))

@@ -134,8 +134,8 @@ class PartitionedTable(_Table):
             self.folder.write_note("_schema", self.schema)
         if self.folder.read_note("_schema") != self.schema:
             raise FileExistsError(f"{self.folder.path} holds another table")
-        writer = rows.select(self.columns).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, mode="overwrite", partitionBy=self.partition)
+        self.recover()
+        self._overwrite(rows)
 
     def update(self, affected: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the partitions that the rows of ``affected`` name by ``change(their rows)``.
@@ -173,8 +173,12 @@ class PartitionedTable(_Table):
             if (journal / "ready").exists() and not (journal / "applied").exists():
                 self._apply(journal)
 
+    def _overwrite(self, rows: DataFrame) -> None:
+        writer = rows.select(self.columns).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder.path, mode="overwrite", partitionBy=self.partition)
+
     def _apply(self, journal: Folder) -> None:
-        self.replace(self._load(journal / "rows"))
+        self._overwrite(self._load(journal / "rows"))
         # A dynamic overwrite passes over the partitions that are left without rows.
         for name in journal.read_note("ready").splitlines():
             if not (journal / "rows" / name).exists():

@@ -25,10 +25,10 @@ NEWEST_VIEWS = 100
 
 
 class Feed(NamedTuple):
-    """Views, both as a batch of those stored so far and as a stream, and the join that they still need."""
+    """A stream of views, a way to read those stored so far as a batch, and the join that both still need."""
 
-    stored: DataFrame
     arriving: DataFrame
+    read_stored: Callable[[], DataFrame]
     enrich: Callable[[DataFrame], DataFrame] = lambda views: views
 
 
@@ -50,9 +50,12 @@ class Watermarked:
         extra_aggregates: Sequence[Column] = (),
     ) -> None:
         self._first_live = _settle(state, "first_live_window", lambda: _end_of_backlog(feed, windows, grace))
-        views, number = feed.enrich(feed.arriving), windows.number(from_instant("window.start"))
+        early = feed.arriving.where(F.col("ts") < windows.end(windows.start(self._first_live - 1)))
+        backlog = within_windows(with_window_range(feed.enrich(early), windows), last=self._first_live - 1)
+
+        number = windows.number(from_instant("window.start"))
         live = (
-            views.where(F.col("ts") >= windows.start(self._first_live))
+            feed.enrich(feed.arriving.where(F.col("ts") >= windows.start(self._first_live)))
             .withColumn("event_time", to_instant("ts"))
             .withWatermark("event_time", f"{micros(grace)} microseconds")
             .groupBy(windows.grouping("event_time"), *keys)
@@ -60,8 +63,6 @@ class Watermarked:
             .where(number >= self._first_live)
             .withColumns({"first_window": number, "last_window": number})
         )
-        early = views.where(F.col("ts") < windows.end(windows.start(self._first_live - 1)))
-        backlog = within_windows(with_window_range(early, windows), last=self._first_live - 1)
         self.stream = backlog.drop("ts").unionByName(live.drop("window"), allowMissingColumns=True)
 
     def newly_closed(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
@@ -118,7 +119,8 @@ def _first_open(views: DataFrame, windows: Hopping, grace: timedelta, at_least:
 
 
 def _end_of_backlog(feed: Feed, windows: Hopping, grace: timedelta) -> int:
-    for views in (feed.stored.orderBy(F.desc("ts")).limit(NEWEST_VIEWS), feed.stored):
+    stored = feed.read_stored()
+    for views in (stored.orderBy(F.desc("ts")).limit(NEWEST_VIEWS), stored):
         if (number := _first_open(feed.enrich(views), windows, grace)) is not None:
             return number
     return 0

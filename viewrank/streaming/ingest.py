@@ -15,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from viewrank.operators.users import LOG_ORDER
 from viewrank.operators.views import REQUIRED_FIELDS, valid_views
 from viewrank.schemas import PAGE_VIEWS, ddl
-from viewrank.sinks.folders import materialize
 from viewrank.sinks.tables import AppendTable
 from viewrank.sources.frames import OK, QUARANTINE_SCHEMA, decode_views, unusable, usable
 from viewrank.sources.registry import Registry
@@ -62,10 +61,9 @@ class PageviewIngest(StreamJob):
         registry = Registry.load(self.spark, self.settings.registry_schemas)
 
         def store(frames: DataFrame, batch_id: int) -> None:
-            decoded = materialize(decode_views(frames.distinct(), registry))
-            dated = decoded.withColumn("arrival_day", F.to_date("arrived_at"))
-            self.views.append_unseen(usable(dated), LOG_ORDER, batch_id)
-            self.quarantine.append_unseen(unusable(dated), LOG_ORDER, batch_id)
+            decoded = decode_views(frames, registry).withColumn("arrival_day", F.to_date("arrived_at"))
+            self.views.append_unseen(usable(decoded).distinct(), LOG_ORDER, batch_id)
+            self.quarantine.append_unseen(unusable(decoded).distinct(), LOG_ORDER, batch_id)
 
         yield self.each_batch("frames", self.stream("pageview_frames"), store)
 

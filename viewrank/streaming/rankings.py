@@ -61,7 +61,7 @@ class TopPagesAsOf(TopPages):
         yield from super().queries()
 
     def feed(self) -> Feed:
-        return Feed(self.lookup.views.read(), self.lookup.views.stream())
+        return Feed(self.lookup.views.stream(), self.lookup.views.read)
 
     def _look_up(self, batch: DataFrame, batch_id: int) -> None:
         self.lookup.take(*split_topics(batch), batch_id)

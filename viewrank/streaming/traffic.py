@@ -86,7 +86,7 @@ class JoinCoverage(WindowJob):
                 "ts", "viewtime", "gender IS NOT NULL AS matched", "if(gender IS NULL, userid, NULL) AS userid"
             )
 
-        return Feed(self.stored_views(), self.arriving_views(), classified)
+        return Feed(self.arriving_views(), self.stored_views, classified)
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         minutes = totals.groupBy("window_start").agg(

@@ -35,7 +35,7 @@ class WindowJob(ViewJob):
 
     def feed(self) -> Feed:
         """The views to count. Once enriched, they have ``ts``, ``userid``, ``viewtime`` and :attr:`by`."""
-        return Feed(self.stored_views(), self.arriving_views(), self.load_users().join)
+        return Feed(self.arriving_views(), self.stored_views, self.load_users().join)
 
     def open_windows(self, feed: Feed) -> Watermarked | HeldViews:
         """With a state row per user, exact audiences need no growing set, and no page is a hot key."""

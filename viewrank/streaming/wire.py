@@ -136,7 +136,7 @@ class LiveService(WindowJob):
         yield from super().queries()
 
     def feed(self) -> Feed:
-        return Feed(self.lookup.views.read(), self.lookup.views.stream())
+        return Feed(self.lookup.views.stream(), self.lookup.views.read)
 
     def run_once(self) -> None:
         super().run_once()
