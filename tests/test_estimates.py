@@ -7,6 +7,7 @@ import pytest
 
 from tests.awkward import awkward_users, awkward_views
 from tests.support import Topics, assert_same_rows, records, sql, tuples, user, view
+from viewrank.operators import estimates
 from viewrank.plans.audiences import heavy_hitter_pages, reach_from_hourly_summaries, viewtime_quantiles
 from viewrank.plans.inputs_sql import IS_CLOSED, KNOWN_VIEWS, windows
 from viewrank.streaming.rankings import ApproxTopPages, approx_top_pages_stream
@@ -19,10 +20,15 @@ def crowded_site(tmp_path_factory):
     fans = [view(f"fan{n}", "/final", n * n % 9_973, n % 600 + hour * 3_600) for n in range(CROWD) for hour in (0, 1)]
     rare = [view(f"fan{n}", f"/rare/{n}", 1, n) for n in range(CROWD)]
     near_the_cut = [view("fan0", f"/near/{views}", 1, 0) for views in range(200, 360, 20) for _ in range(views)]
-    return Topics(tmp_path_factory.mktemp("crowded")).add(
-        pageviews=awkward_views() + fans + near_the_cut + rare,
-        user_changes=awkward_users() + [user(f"fan{n}", "FEMALE") for n in range(CROWD)],
-    ).path
+    views, topics = awkward_views() + fans + near_the_cut + rare, Topics(tmp_path_factory.mktemp("crowded"))
+    for start in range(0, len(views), CROWD):
+        topics.add(pageviews=views[start : start + CROWD])
+    return topics.add(user_changes=awkward_users() + [user(f"fan{n}", "FEMALE") for n in range(CROWD)]).path
+
+
+@pytest.fixture(params=[estimates.MERGE_FAN_IN, 1], ids=["one_lane", "many_lanes"])
+def merge_lanes(request, monkeypatch):
+    monkeypatch.setattr(estimates, "MERGE_FAN_IN", request.param)
 
 
 def assert_audiences_are_close(result, exact, key):
@@ -61,7 +67,7 @@ def test_a_sketch_in_state_recognises_its_users_after_a_restart(spark, topics):
     assert tuples(ApproxTopPages(spark, settings).result(), "distinctusers", "viewtime") == [(3, 4)]
 
 
-def test_heavy_hitters_keep_their_bounds(spark, crowded_site):
+def test_heavy_hitters_keep_their_bounds(spark, crowded_site, merge_lanes):
     exact = f"""{KNOWN_VIEWS}
         SELECT gender, pageid, count(*) AS views, sum(count(*)) OVER (PARTITION BY gender) AS total
         FROM known GROUP BY gender, pageid"""
@@ -75,7 +81,7 @@ def test_heavy_hitters_keep_their_bounds(spark, crowded_site):
     assert not found
 
 
-def test_quantiles_are_values_near_their_positions(spark, crowded_site):
+def test_quantiles_are_values_near_their_positions(spark, crowded_site, merge_lanes):
     exact = f"{KNOWN_VIEWS} SELECT gender, pageid, list(viewtime ORDER BY viewtime) AS times FROM known GROUP BY ALL"
     groups = {(row["gender"], row["pageid"]): row["times"] for row in sql(crowded_site, exact)}
     for row in records(viewtime_quantiles(spark, crowded_site)):

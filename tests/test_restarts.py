@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_users, awkward_views
 from tests.support import assert_same_rows, at, records, sql, stored
+from viewrank.plans.inputs_sql import windows
 from viewrank.streaming.ingest import DeduplicatedViews, PageviewIngest
 from viewrank.streaming.ingest_sql import DISTINCT_VIEWS
 from viewrank.streaming.leaderboards import DecayedTopPages, LatestTopPages, LeaderChanges
@@ -23,6 +24,7 @@ from viewrank.streaming.wire import TopPagesFromFrames
 
 # In the middle of a burst, so that windows and visits are open across the stop.
 STOP = at(90_070)
+UNEVEN_TOP_PAGES = CLOSED_TOP_PAGES.replace(windows(), windows(size=25))
 
 
 def run_with_crashes(job):
@@ -64,6 +66,7 @@ def split(rows, column, time=STOP):
     [
         pytest.param(TopPages, CLOSED_TOP_PAGES, {}, id="top_pages"),
         pytest.param(TopPages, CLOSED_TOP_PAGES, {"hold_views": True}, id="top_pages_holding_views"),
+        pytest.param(TopPages, UNEVEN_TOP_PAGES, {"window_seconds": 25}, id="top_pages_in_uneven_windows"),
         pytest.param(MinuteFeed, MINUTE_MESSAGES, {}, id="minute_feed"),
         pytest.param(LatestTopPages, LATEST_TOP_PAGES, {}, id="latest_top_pages"),
         pytest.param(LeaderChanges, LEADER_CHANGES, {}, id="leader_changes"),

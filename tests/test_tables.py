@@ -56,6 +56,14 @@ def test_a_folder_that_holds_something_else_is_never_overwritten(spark, tmp_path
     assert data_files(tmp_path) == files
 
 
+def test_days_from_absurd_clocks_are_updated_like_any_other(spark, tmp_path):
+    table = PartitionedTable(Folder(spark, str(tmp_path)), "version int, day date", "day")
+    days = spark.sql("SELECT explode(array(DATE '0001-01-02', DATE '1582-10-10', DATE '9999-12-31')) AS day")
+    for version in (1, 2):
+        table.upsert(days.selectExpr(f"{version} AS version", "day"), ["day"])
+    assert tuples(table.read(), "version") == [(2,)] * 3
+
+
 def test_an_interrupted_update_is_finished_from_its_journal(spark, tmp_path, monkeypatch):
     table = PartitionedTable(Folder(spark, str(tmp_path)), "id bigint, part int", "part")
     rows = spark.range(4).selectExpr("id", "int(id % 2) AS part")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from viewrank.functions.times import interval
 from viewrank.functions.windows import RANKING_WINDOWS, Hopping
+from viewrank.operators.ordered import KeyOrder, previous
 from viewrank.operators.ranking import LIST_KEY, nest_lists, top_k
 from viewrank.operators.totals import PAGE
 
@@ -52,8 +53,9 @@ def streaks(ranking: DataFrame, windows: Hopping = RANKING_WINDOWS) -> DataFrame
 
 def leader_changes(leaders: DataFrame) -> DataFrame:
     """Of one leader per window and gender, those that differ from the one before, the ``previous_pageid``."""
-    before = F.lag("pageid").over(Window.partitionBy("gender").orderBy("window_start"))
-    return leaders.withColumn("previous_pageid", before).where("pageid IS DISTINCT FROM previous_pageid")
+    in_order = KeyOrder(leaders, ["gender"], ["window_start"])
+    compared = in_order.scan(leaders, previous_pageid=previous(F.col("pageid")))
+    return compared.where("pageid IS DISTINCT FROM previous_pageid")
 
 
 def rising_pages(totals: DataFrame, windows: Hopping, lookback: int) -> DataFrame:

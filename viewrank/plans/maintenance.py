@@ -90,7 +90,7 @@ def deleted_user_erasure(spark: SparkSession, topics: str, output: str | None =
     day_sizes = materialize(views.groupBy("arrival_day").count())
     grown = day_sizes.join(copied.read(), "arrival_day", "left").where("count > coalesce(copied, 0)")
     if days := history.partitions_of(grown):
-        history.replace(views.where(F.col("arrival_day").isin(days)))
+        history.replace(views.where(history.in_partitions(days)))
         copied.replace(day_sizes.withColumnRenamed("count", "copied"))
 
     deleted = user_states(read_user_records(spark, topics), "deleted").where("deleted")

@@ -19,15 +19,22 @@ class _Table:
         self.partition = partition
         self.columns = StructType.fromDDL(schema).names
 
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The days or buckets that ``rows`` fall in, as they are spelled in folder names."""
+        return [row[0] for row in rows.select(self.partition).distinct().select(self._spelling()).collect()]
+
+    def in_partitions(self, partitions: Sequence[str]) -> Column:
+        """A filter on literals, so that the files of other partitions are never opened."""
+        return self._spelling().isin(list(partitions))
+
     def _load(self, folder: Folder, schema: str | None = None) -> DataFrame:
         return folder.spark.read.schema(schema or self.schema).parquet(folder.path)
 
     def _empty(self) -> DataFrame:
         return self.folder.spark.createDataFrame([], self.schema).limit(0)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The days or buckets that ``rows`` fall in. As literals, they keep other partitions' files closed."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+    def _spelling(self) -> Column:
+        return F.col(self.partition).cast("string")
 
 
 class _BatchTable(_Table):
@@ -76,7 +83,7 @@ class AppendTable(_BatchTable):
             return self._empty()
         stored = self.read(before)
         if self.partition:
-            stored = stored.where(F.col(self.partition).isin(self.partitions_of(rows)))
+            stored = stored.where(self.in_partitions(self.partitions_of(rows)))
         return stored.join(rows.select(*key).distinct(), list(key), "left_semi")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -147,7 +154,7 @@ class PartitionedTable(_Table):
         self.recover()
         if partitions := self.partitions_of(affected):
             journal = WorkFolder(self.folder, "_journal")
-            rows = change(self.read().where(F.col(self.partition).isin(partitions)))
+            rows = change(self.read().where(self.in_partitions(partitions)))
             rows.select(self.columns).write.parquet((journal / "rows").path, partitionBy=self.partition)
             journal.write_note("ready", "\n".join(f"{self.partition}={value}" for value in partitions))
             self._apply(journal)

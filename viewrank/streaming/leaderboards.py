@@ -62,7 +62,7 @@ class LeaderChanges(WindowJob):
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         reigning = self.leaders.read(before=batch_id)
-        winners = rank_windows(totals, 1).withColumn("is_new", F.lit(True))
+        winners = materialize(rank_windows(totals, 1)).withColumn("is_new", F.lit(True))
         changes = leader_changes(winners.unionByName(reigning, allowMissingColumns=True))
         self.alerts.append(changes.where("is_new"), batch_id)
         self.leaders.replace(newest_lists(reigning.union(self.alerts.read_batch(batch_id))), batch_id)
