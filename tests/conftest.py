@@ -1,3 +1,5 @@
+"""The session and the topic folders that the tests share."""
+
 import os
 
 import pytest

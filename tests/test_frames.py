@@ -1,6 +1,7 @@
 """The wire format and the jobs on the raw topics, against a byte-by-byte codec."""
 
 import random
+from operator import itemgetter
 
 import pytest
 
@@ -130,6 +131,17 @@ def test_an_empty_registry_stops_nothing(spark, topics):
     assert tuples(pageview_frame_ingest(spark, topics.path), "status") == [("unknown_schema",)]
 
 
+def test_the_user_lookup_holds_each_keys_last_readable_record(spark, small_site):
+    registry, current = stored(small_site, "registry_schemas"), {}
+    for record in sorted(stored(small_site, "user_frames"), key=itemgetter("log_offset", "log_partition")):
+        status, fields = unframe(record["payload"], registry, USERS.name)
+        if status in ("ok", "empty") and record["msg_key"] is not None:
+            current[record["msg_key"]] = fields
+    columns = ("userid", "gender", "regionid", "registertime", "schema_id")
+    expected = [{"msg_key": key} | {name: found[name] for name in columns} for key, found in current.items() if found]
+    assert_same_rows(user_frame_ingest(spark, small_site), expected)
+
+
 def test_the_user_lookup_is_replaced_and_bad_frames_change_nobody(spark, topics, tmp_path):
     def profile(key, gender):
         return delivered(frame(2, 7, "other id", "north", gender), msg_key=key)

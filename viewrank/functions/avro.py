@@ -4,7 +4,7 @@ A frame is the byte 0, a schema id as four big-endian bytes, then the record's f
 is a zigzag varint; a string is its length as such a long, followed by UTF-8.
 
 ``from_avro`` needs an extra package, takes one schema per call and accepts invalid UTF-8, and walking the
-bytes with SQL expressions is ten times slower than doing it for a whole Arrow batch at once.
+bytes with SQL expressions is several times slower than doing it for a whole Arrow batch at once.
 """
 
 import sys

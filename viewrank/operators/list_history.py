@@ -4,6 +4,8 @@ A list depends on all that was offered to it before, which suggests one sequenti
 the best of two periods together is the best of their two lists. So each period is first reduced to its
 own list, those short lists give the list with which each period opens, and then all periods are
 replayed side by side.
+
+A list is an array of *entries*, structs of ``shortfall`` and ``item`` that sort from best to worst.
 """
 
 from collections.abc import Sequence
@@ -11,9 +13,9 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from viewrank.functions.times import period_number
+from viewrank.operators.ordered import as_of_join
 from viewrank.operators.ranking import LIST_LENGTH, rank_windows
 from viewrank.sinks.folders import materialize
 
@@ -31,59 +33,59 @@ def list_history(offers: DataFrame, step: Sequence[str], item: Sequence[str], k:
     :param item: the columns that identify what holds a place. An item keeps its greatest view time, and
         the lesser item wins a tie.
     """
-    # Entries sort from best to worst; the bitwise complement reverses the order of any long.
-    entry = F.struct(F.bitwise_not("viewtime").alias("shortfall"), F.struct(*item).alias("item"))
-    no_entries = F.array().cast(ArrayType(offers.select(entry).schema[0].dataType).simpleString())
 
-    def offer_all(listed: Column, entries: Column) -> Column:
-        return F.aggregate(
-            entries, listed, lambda held, new: F.when(_admits(held, new, k), _insert(held, new, k)).otherwise(held)
-        )
+    def as_page(entry: Column) -> Column:
+        fields = [entry["item"][name].alias(name) for name in item]
+        return F.struct(*fields, F.bitwise_not(entry.shortfall).alias("viewtime"))
+
+    periods = materialize(_offers_by_period(offers, step, item, k))
+    states = F.posexplode(_replay(F.col("opening"), F.col("offers"), k))
+    return (
+        periods.join(_opening_lists(periods, k), ["gender", "period"])
+        .select("gender", states.alias("change", "state"))
+        .where(F.col("change") > 0)
+        .groupBy("gender", F.col("state.step").alias("step"))
+        .agg(F.max_by("state.entries", "change").alias("entries"))
+        .select("gender", "step.*", F.transform("entries", as_page).alias("pages"))
+    )
+
 
+def list_after_each_offer(offers: DataFrame, step: Sequence[str], item: Sequence[str]) -> DataFrame:
+    """Like :func:`list_history`, with a row for every offer, whether or not it changes the list."""
+    versions = materialize(list_history(offers, step, item)).withColumn("version", F.struct(*step))
+    # Only the short name of a list is carried along the timeline; the list itself is joined in afterwards.
+    named = as_of_join(offers.select("gender", *step), versions, ["gender"], step, "version")
+    return named.join(versions.drop(*step), ["gender", "version"]).drop("version")
+
+
+def _offers_by_period(offers: DataFrame, step: Sequence[str], item: Sequence[str], k: int) -> DataFrame:
+    """Each period's ``offers`` in order. One outside the top of its own window is beaten from the start."""
+    # The bitwise complement reverses the order of any long.
+    entry = F.struct(F.bitwise_not("viewtime").alias("shortfall"), F.struct(*item).alias("item"))
     offer = F.struct(F.struct(*step).alias("step"), entry.alias("entry"))
-    # An offer outside the top of its own window is beaten by k others from the start.
-    periods = materialize(
+    return (
         rank_windows(offers, k)
         .groupBy("gender", period_number("window_start", PERIOD).alias("period"))
         .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
     )
-    own_list = F.struct("period", offer_all(no_entries, F.col("offers.entry")).alias("entries"))
-    opening_lists = F.aggregate(
+
+
+def _opening_lists(periods: DataFrame, k: int) -> DataFrame:
+    """The list with which each period opens: the best of the own lists of the periods before it."""
+    no_entries = F.array().cast(periods.select("offers.entry").dtypes[0][1])
+    own_list = F.struct("period", _offer_all(no_entries, F.col("offers.entry"), k).alias("entries"))
+    openings = F.aggregate(
         "own_lists",
         F.array(no_entries),
-        lambda lists, own: F.array_append(lists, offer_all(F.element_at(lists, -1), own.entries)),
+        lambda lists, own: F.array_append(lists, _offer_all(F.element_at(lists, -1), own.entries, k)),
     )
-    openings = (
+    return (
         periods.groupBy("gender")
         .agg(F.sort_array(F.collect_list(own_list)).alias("own_lists"))
-        .select("gender", F.col("own_lists.period").alias("period"), opening_lists.alias("opening"))
+        .select("gender", F.col("own_lists.period").alias("period"), openings.alias("opening"))
         .select("gender", F.inline(F.arrays_zip("period", "opening")))
     )
 
-    def listed_as(held: Column) -> Column:
-        fields = [held["item"][name].alias(name) for name in item]
-        return F.struct(*fields, F.bitwise_not(held.shortfall).alias("viewtime"))
-
-    return (
-        periods.join(openings, ["gender", "period"])
-        .select("gender", "period", F.posexplode(_replay(F.col("opening"), F.col("offers"), k)).alias("turn", "state"))
-        .where(F.col("turn") > 0)
-        .groupBy("gender", "period", F.col("state.step").alias("step"))
-        .agg(F.max_by("state.entries", "turn").alias("entries"))
-        .select("gender", "step.*", F.transform("entries", listed_as).alias("pages"))
-    )
-
-
-def _admits(listed: Column, entry: Column, k: int) -> Column:
-    """Whether an entry earns a place, and does better than its item already does."""
-    earns_place = F.coalesce(entry < F.get(listed, k - 1), F.lit(True))
-    return earns_place & ~F.exists(listed, lambda held: (held["item"] == entry["item"]) & (held <= entry))
-
-
-def _insert(listed: Column, entry: Column, k: int) -> Column:
-    others = F.filter(listed, lambda held: held["item"] != entry["item"])
-    return F.slice(F.sort_array(F.array_append(others, entry)), 1, k)
-
 
 def _replay(opening: Column, offers: Column, k: int) -> Column:
     """The opening list, followed by the step and the list after each offer that is admitted."""
@@ -97,3 +99,21 @@ def _replay(opening: Column, offers: Column, k: int) -> Column:
         return F.when(_admits(listed, offer.entry, k), extended).otherwise(states)
 
     return F.aggregate(offers, F.array(state(offers[0].step, opening)), take)
+
+
+def _offer_all(listed: Column, entries: Column, k: int) -> Column:
+    def take(held: Column, entry: Column) -> Column:
+        return F.when(_admits(held, entry, k), _insert(held, entry, k)).otherwise(held)
+
+    return F.aggregate(entries, listed, take)
+
+
+def _admits(listed: Column, entry: Column, k: int) -> Column:
+    """Whether an entry earns a place, and does better than its item already does."""
+    earns_place = F.coalesce(entry < F.get(listed, k - 1), F.lit(True))
+    return earns_place & ~F.exists(listed, lambda held: (held["item"] == entry["item"]) & (held <= entry))
+
+
+def _insert(listed: Column, entry: Column, k: int) -> Column:
+    others = F.filter(listed, lambda held: held["item"] != entry["item"])
+    return F.slice(F.sort_array(F.array_append(others, entry)), 1, k)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from viewrank.functions.times import interval
 from viewrank.functions.windows import PEAK_RETENTION
-from viewrank.operators.list_history import list_history
-from viewrank.operators.ordered import as_of_join
+from viewrank.operators.list_history import list_after_each_offer, list_history
 from viewrank.operators.peaks import at_least_zero, peak_window, peaks, running_peaks
 from viewrank.operators.ranking import flatten_lists, top_k
 from viewrank.operators.totals import PAGE, RANKING_MEASURES, hopping_totals
@@ -53,13 +52,14 @@ def legacy_message_replay(spark: SparkSession, topics: str) -> DataFrame:
     updates = running.where(is_closed).withColumn("turn", -F.col("viewtime"))
 
     step = ["window_start", "turn", "pageid"]
-    changes = materialize(list_history(updates, step, item=[*step, "views"]))
-    # Updates find their list by its short name; the list itself is joined in just before it is sent.
-    versions = changes.withColumn("version", F.struct(*step))
-    named = as_of_join(updates.select("gender", *step), versions, ["gender"], step, "version")
-    entries = flatten_lists(versions.select("gender", "version", "pages")).drop("window_start", "turn")
-    return (
-        named.withColumnRenamed("pageid", "updated_pageid")
-        .join(entries, ["gender", "version"])
-        .selectExpr("window_start", "gender", "updated_pageid", "rank", "pageid", "views AS distinctusers", "viewtime")
+    lists = list_after_each_offer(updates, step, item=[*step, "views"])
+    messages = flatten_lists(lists.select("gender", F.struct(*step).alias("cause"), "pages"))
+    return messages.selectExpr(
+        "cause.window_start",
+        "gender",
+        "cause.pageid AS updated_pageid",
+        "rank",
+        "pageid",
+        "views AS distinctusers",
+        "viewtime",
     )

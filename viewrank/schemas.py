@@ -75,7 +75,7 @@ class SchemaMismatch(ValueError):
 
 
 def require_fit(found: StructType, declared: StructType) -> None:
-    """Raise unless ``found`` has every declared column with its type. Extra columns are allowed."""
+    """Raise unless ``found`` has every declared column with its type. Extra columns and narrower integers fit."""
     problems = _misfits(found, declared, prefix="")
     if problems:
         raise SchemaMismatch("; ".join(problems))
@@ -90,6 +90,6 @@ def _misfits(found: StructType, declared: StructType, prefix: str) -> list[str]:
             problems.append(f"{name} is missing")
         elif isinstance(actual, StructType) and isinstance(field.dataType, StructType):
             problems += _misfits(actual, field.dataType, f"{name}.")
-        elif actual != field.dataType:
+        elif actual != field.dataType and (actual, field.dataType) != (IntegerType(), LongType()):
             problems.append(f"{name} is {actual.simpleString()}, not {field.dataType.simpleString()}")
     return problems
