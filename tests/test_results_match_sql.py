@@ -33,6 +33,7 @@ STATEMENTS = {
     rankings.top_pages: rankings_sql.TOP_PAGES,
     rankings.day_window_top_pages: rankings_sql.DAY_WINDOW_TOP_PAGES,
     rankings.window_totals: rankings_sql.WINDOW_TOTALS,
+    rankings.windowed_views: rankings_sql.WINDOWED_VIEWS,
     rankings.tumbling_totals: rankings_sql.TUMBLING_TOTALS,
     rankings.latest_window_top: rankings_sql.LATEST_WINDOW_TOP,
     rankings.overall_top_pages: rankings_sql.OVERALL_TOP_PAGES,

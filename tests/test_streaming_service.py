@@ -97,6 +97,22 @@ def test_a_running_job_takes_in_views_and_users_and_stops_on_request(spark, topi
     assert tuples(job.result(), "gender", "viewtime") == [("FEMALE", 1), ("FEMALE", 2), ("MALE", 3)]
 
 
+@pytest.mark.parametrize("stop_seconds", [0, 3])
+def test_a_batch_that_outlasts_the_request_to_stop_is_abandoned_and_redone(spark, topics, stop_seconds):
+    class StuckTopPages(TopPages):
+        def publish(self, totals, batch_id):
+            self.request_stop()
+            super().publish(totals.where("reflect('java.lang.Thread', 'sleep', 60000L) = ''"), batch_id)
+
+    topics.add(user_changes=[user("ann", "FEMALE")], pageviews=[view("ann", "/", 1, 0), view("ann", "/", 2, 120)])
+    settings = topics.settings(stop_seconds=stop_seconds, **MINUTES)
+    StuckTopPages(spark, settings).serve()
+    resumed = TopPages(spark, settings)
+    assert not spark.streams.active and resumed.result().isEmpty()
+    resumed.run_once()
+    assert tuples(resumed.result(), "window_start", "viewtime") == [(at(0), 1)]
+
+
 def test_the_live_service_reads_and_sends_broker_records(spark, topics, tmp_path, monkeypatch):
     """Files with the connector's columns stand in for the broker."""
 

@@ -24,6 +24,7 @@ REPORTS = _by_name(
     rankings.top_pages,
     rankings.day_window_top_pages,
     rankings.window_totals,
+    rankings.windowed_views,
     rankings.tumbling_totals,
     rankings.latest_window_top,
     rankings.overall_top_pages,

@@ -10,9 +10,17 @@ from viewrank.functions.windows import RANKING_WINDOWS, Hopping
 from viewrank.operators.floods import flooded_windows, totals_without_floods
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.ranking import LIST_KEY, LIST_LENGTH, nest_lists, rank_windows, top_pages_per, with_tied_ranks
-from viewrank.operators.totals import MEASURES, PAGE, RANKING_MEASURES, group_totals, hopping_totals
+from viewrank.operators.totals import (
+    MEASURES,
+    PAGE,
+    RANKING_MEASURES,
+    each_window,
+    group_totals,
+    hopping_totals,
+    with_window_range,
+)
 from viewrank.operators.users import enrich, user_states
-from viewrank.operators.views import valid_views
+from viewrank.operators.views import VIEW_COLUMNS, valid_views
 from viewrank.plans.inputs import read, read_known_views, read_user_records, read_valid_views
 from viewrank.sinks.folders import materialize
 
@@ -49,6 +57,12 @@ def window_totals(spark: SparkSession, topics: str, windows: Hopping = RANKING_W
     return totals.select("window_start", windows.end().alias("window_end"), *PAGE, *MEASURES)
 
 
+def windowed_views(spark: SparkSession, topics: str, windows: Hopping = RANKING_WINDOWS) -> DataFrame:
+    """Each counted view once per window that contains it: the rows behind any total, for explaining one."""
+    placed = each_window(with_window_range(read_known_views(spark, topics), windows), windows)
+    return placed.select("window_start", windows.end().alias("window_end"), "gender", *VIEW_COLUMNS)
+
+
 def tumbling_totals(spark: SparkSession, topics: str, size: timedelta = HOUR) -> DataFrame:
     """The totals of windows that don't overlap, by default clock hours, so that each view counts once."""
     return window_totals(spark, topics, Hopping.tumbling(size))

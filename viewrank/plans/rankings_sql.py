@@ -11,6 +11,9 @@ DAY_WINDOW_TOP_PAGES = f"{windows(86_400, 14_400)} SELECT {_LISTED} FROM ranking
 
 WINDOW_TOTALS = f"{windows()} SELECT * FROM totals"
 
+WINDOWED_VIEWS = f"""{windows()}
+SELECT window_start, window_end, gender, log_partition, log_offset, ts, userid, pageid, viewtime FROM windowed"""
+
 TUMBLING_TOTALS = f"{windows(3_600, 3_600)} SELECT * FROM totals"
 
 LATEST_WINDOW_TOP = f"""{windows()}

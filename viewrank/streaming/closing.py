@@ -78,7 +78,7 @@ class HeldViews:
     """Open windows as their views, filed in a table by the hour.
 
     Where hours of views wait, through a long grace or rare runs, this is several times faster: a view is
-    stored once instead of once per window, and a batch reads only the hours whose windows it closes.
+    stored once instead of once per window, and a batch reads only the views whose windows it closes.
     """
 
     def __init__(self, feed: Feed, state: Folder, windows: Hopping, grace: timedelta) -> None:
@@ -100,11 +100,15 @@ class HeldViews:
             return None
 
         if was_open is not None:
-            since, until = windows.start(was_open), windows.end(windows.start(now_open - 1))
-            is_due = F.col("hour").between(period_number(since, HOUR), period_number(until, HOUR))
-            batch = batch.unionByName(self._held.read(before=batch_id).where(is_due).drop("hour"))
+            batch = batch.unionByName(self._held_for(was_open, now_open - 1, before=batch_id))
         return within_windows(with_window_range(batch, windows), first=was_open, last=now_open - 1)
 
+    def _held_for(self, first: int, last: int, before: int) -> DataFrame:
+        """Earlier batches' views in a range of windows. The hour prunes folders, and the time their files."""
+        since, until = self._windows.start(first), self._windows.end(self._windows.start(last))
+        in_hours = F.col("hour").between(period_number(since, HOUR), period_number(until, HOUR))
+        return self._held.read(before).where(in_hours & F.col("ts").between(since, until)).drop("hour")
+
 
 def _settle(folder: Folder, name: str, decide: Callable[[], int | None]) -> int | None:
     """A number that is decided once and noted, so that a repeated run or batch finds the same."""
