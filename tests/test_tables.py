@@ -20,8 +20,8 @@ from viewrank.plans.maintenance_sql import TOP_PAGES_BACKFILL
 from viewrank.plans.rankings import top_pages
 from viewrank.plans.rankings_sql import TOP_PAGES
 from viewrank.schemas import SchemaMismatch
-from viewrank.sinks.folders import Folder, materialize, scratch_scope
 from viewrank.sinks.tables import AppendTable, PartitionedTable, SnapshotTable
+from viewrank.storage import Folder, materialize, scratch_scope
 
 TODAY, TOMORROW = date(2025, 3, 30), date(2025, 3, 31)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from viewrank.functions.times import DAY, MINUTE, floor_div, period_number
 from viewrank.functions.windows import Hopping
 from viewrank.operators.lookup import lookup_join
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 MINUTES_PER_DAY = DAY // MINUTE
 FEATURES = ("views", "last_half", "minute_before", "last_ten_minutes", "expected_by_minute", "expected_by_pace")

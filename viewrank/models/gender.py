@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.totals import sums_of
 from viewrank.operators.views import section
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 # Each label's taste is pulled towards the site's as if by this much further interest.
 SMOOTHING = 50.0

@@ -14,7 +14,7 @@ from viewrank.operators.ordered import KeyOrder, tied_rank
 from viewrank.operators.ranking import LIST_LENGTH, top_k
 from viewrank.operators.views import section
 from viewrank.session import shuffle_partitions
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 WHOLE_SITE = ""
 # The whole site weighs as much with a viewer as a section in which they have seen this many pages.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.operators.lookup import lookup_join
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 
 def account_groups(accounts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from viewrank.functions.windows import RANKING_WINDOWS, Hopping
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.ranking import ENTRY_KEY, LIST_KEY, LIST_LENGTH, nest_lists, rank_windows, top_pages_per
 from viewrank.operators.totals import PAGE, hopping_sums, range_totals, sums_of, with_window_range
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 
 def audience_cube(views: DataFrame, dimensions: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewrank.functions.times import epoch_micros, micros, period_start
 from viewrank.operators.totals import PAGE
 from viewrank.operators.views import newest_time
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 SCORE_SCHEMA = "gender string, pageid string, score double, as_of timestamp_ntz"
 

@@ -11,7 +11,7 @@ from viewrank.operators.lookup import lookup_join
 from viewrank.operators.ordered import KeyOrder, previous
 from viewrank.operators.totals import sums_of
 from viewrank.operators.users import LOG_ORDER
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 # A longer pause than this ends a visit.
 VISIT_GAP = timedelta(minutes=30)

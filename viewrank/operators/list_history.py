@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from viewrank.functions.times import period_number
 from viewrank.operators.ordered import as_of_join
 from viewrank.operators.ranking import LIST_LENGTH, rank_windows
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 # With ten offers per window and a window every ten seconds, a period holds at most 21,600 offers,
 # and a gender has four short lists a day, whatever the traffic.

@@ -18,9 +18,9 @@ from viewrank.functions.times import epoch_micros
 from viewrank.session import estimated_bytes, shuffle_partitions
 
 # Input below this size is no burden even for a single task.
-SMALL_INPUT_BYTES = 8 << 20
+SMALL_INPUT_BYTES = 2 << 20
 # Cuts are drawn at random: at most one per STRETCH_ROWS rows, and never more than MAX_CUTS.
-STRETCH_ROWS = 10_000
+STRETCH_ROWS = 5_000
 CUTS_PER_TASK = 16
 MAX_CUTS = 16_384
 # A key is hot, and is cut, once it is drawn this often.

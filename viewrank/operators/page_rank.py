@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewrank.operators.hot_keys import HotKeys
 from viewrank.operators.lookup import lookup_join
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 DAMPING = 0.85
 # The walk has settled once a further step would change no score by more than this fraction.

@@ -15,7 +15,7 @@ from viewrank.functions.sketches import audience_sketch, merged_audience
 from viewrank.functions.times import epoch_micros
 from viewrank.functions.windows import RANKING_WINDOWS, Hopping
 from viewrank.operators.lookup import lookup_join
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 PAGE = ("gender", "pageid")
 MEASURES = ("distinctusers", "views", "viewtime")

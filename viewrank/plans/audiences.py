@@ -9,8 +9,8 @@ from viewrank.operators.audiences import audience_cube, gender_affinity, listed_
 from viewrank.operators.estimates import heavy_hitters, quantiles
 from viewrank.operators.totals import PAGE, sums_of
 from viewrank.plans.inputs import read_known_views
-from viewrank.sinks.folders import output_folder
 from viewrank.sinks.tables import PartitionedTable
+from viewrank.storage import output_folder
 
 # With the sketch's error, this reports every page with 0.5% of a gender's views and none under 0.4%.
 HEAVY_HITTER_SHARE = 0.0045

@@ -16,11 +16,11 @@ from viewrank.operators.users import latest_by_key, user_states
 from viewrank.operators.views import is_valid, verdict
 from viewrank.plans.inputs import read, read_known_views, read_user_records
 from viewrank.schemas import PAGE_VIEWS, ddl
-from viewrank.sinks.folders import materialize, output_folder
 from viewrank.sinks.tables import PartitionedTable, SnapshotTable
 from viewrank.sources.frames import QUARANTINE_SCHEMA, decode_users, unusable, usable
 from viewrank.sources.registry import Registry
 from viewrank.sources.topics import check_topic, topic_path
+from viewrank.storage import materialize, output_folder
 
 BACKFILL_SCHEMA = (
     "window_start timestamp_ntz, window_end timestamp_ntz, gender string, pageid string, "

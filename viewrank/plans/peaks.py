@@ -11,7 +11,7 @@ from viewrank.operators.ranking import flatten_lists, top_k
 from viewrank.operators.totals import PAGE, RANKING_MEASURES, hopping_totals
 from viewrank.operators.views import newest_time
 from viewrank.plans.inputs import read_known_views
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 
 def page_peaks(spark: SparkSession, topics: str) -> DataFrame:

@@ -12,7 +12,7 @@ from viewrank.operators.lookup import lookup_join
 from viewrank.operators.users import ranked_users
 from viewrank.operators.views import newest_time
 from viewrank.plans.inputs import read_user_records, read_valid_views
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 HELD_OUT_ENDINGS = ("0", "1", "2")
 

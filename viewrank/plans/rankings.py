@@ -22,7 +22,7 @@ from viewrank.operators.totals import (
 from viewrank.operators.users import enrich, user_states
 from viewrank.operators.views import VIEW_COLUMNS, valid_views
 from viewrank.plans.inputs import read, read_known_views, read_user_records, read_valid_views
-from viewrank.sinks.folders import materialize
+from viewrank.storage import materialize
 
 MILLISECOND = timedelta(milliseconds=1)
 NEW_ACCOUNT = DAY

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 def create_session(name: str) -> SparkSession:
     """A session for the command line. Master, memory and parallelism come from ``spark-submit``.
 
-    ANSI mode makes a view-time sum beyond 64 bits an error instead of a wrong number.
+    ANSI mode makes a view-time sum beyond 64 bits an error instead of a wrong number. The web UI is off, so
+    a job serves no pages; use the event log to follow it.
     """
     return (
         SparkSession.builder.appName(name)

@@ -1 +1 @@
-"""Output tables that stay correct when a write is repeated, and shared scratch space."""
+"""Output messages, and tables that stay correct when a write is repeated."""

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewrank.sinks.folders import Folder, WorkFolder, materialize
+from viewrank.storage import Folder, WorkFolder, materialize
 
 
 class _Table:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewrank.schemas import require_fit
-from viewrank.sinks.folders import Folder
+from viewrank.storage import Folder
 
 
 def topic_path(folder: str, topic: str) -> str:

@@ -17,8 +17,8 @@ from viewrank.functions.windows import Hopping
 from viewrank.operators.lateness import first_open_window
 from viewrank.operators.totals import sums_of, with_window_range, within_windows
 from viewrank.schemas import ddl
-from viewrank.sinks.folders import Folder, materialize
 from viewrank.sinks.tables import AppendTable
+from viewrank.storage import Folder, materialize
 
 # The newest view that survives the user join is first sought among this many, and only then among all.
 NEWEST_VIEWS = 100

@@ -17,9 +17,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from viewrank.schemas import TOPIC_SCHEMAS
 from viewrank.session import session_defaults
 from viewrank.settings import Settings, SettingsError
-from viewrank.sinks.folders import Folder, scratch_folder, scratch_scope
 from viewrank.sources.registry import is_url
 from viewrank.sources.topics import read_topic, stream_topic, topic_path
+from viewrank.storage import Folder, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
 

@@ -12,8 +12,8 @@ from viewrank.operators.lookup import lookup_join
 from viewrank.operators.ranking import RANKING_SCHEMA, newest_lists, rank_windows, top_k
 from viewrank.operators.totals import PAGE, RANKING_MEASURES
 from viewrank.operators.trends import leader_changes
-from viewrank.sinks.folders import materialize
 from viewrank.sinks.tables import AppendTable, SnapshotTable
+from viewrank.storage import materialize
 from viewrank.streaming.views import ViewJob
 from viewrank.streaming.windows import WindowJob
 

@@ -15,9 +15,9 @@ from viewrank.operators.ranking import LIST_KEY, RANKING_SCHEMA, nest_lists, ran
 from viewrank.operators.totals import PAGE, RANKING_MEASURES, sketched_totals
 from viewrank.schemas import PAGE_VIEWS
 from viewrank.settings import Settings
-from viewrank.sinks.folders import scratch_folder
 from viewrank.sinks.tables import AppendTable
 from viewrank.sources.topics import read_topic, topic_path
+from viewrank.storage import scratch_folder
 from viewrank.streaming.closing import Feed, Watermarked
 from viewrank.streaming.job import trial_settings
 from viewrank.streaming.views import ArrivalLookup, split_topics, views_and_users

@@ -13,8 +13,8 @@ from viewrank.operators.journeys import VISIT_GAP, as_visit_parts, join_visit_pa
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.totals import MEASURES, PAGE, group_totals, sums_of
 from viewrank.operators.views import newest_time
-from viewrank.sinks.folders import materialize
 from viewrank.sinks.tables import AppendTable, PartitionedTable, SnapshotTable
+from viewrank.storage import materialize
 from viewrank.streaming.closing import Feed
 from viewrank.streaming.views import ViewJob
 from viewrank.streaming.windows import WindowJob

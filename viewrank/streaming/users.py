@@ -12,8 +12,8 @@ from viewrank.functions.times import interval
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.users import LOG_ORDER, earliest_by_key, latest_by_key, user_records
 from viewrank.operators.views import newest_time
-from viewrank.sinks.folders import materialize
 from viewrank.sinks.tables import AppendTable, PartitionedTable, SnapshotTable, bucket_of
+from viewrank.storage import materialize
 from viewrank.streaming.job import StreamJob
 from viewrank.streaming.views import VIEW_SCHEMA, split_topics, views_and_users
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from viewrank.operators.lookup import Lookup
 from viewrank.operators.users import LOG_ORDER, enrich_on_arrival, ranked_users, user_records
 from viewrank.operators.views import REQUIRED_FIELDS, VIEW_COLUMNS, valid_views
-from viewrank.sinks.folders import Folder, materialize
 from viewrank.sinks.tables import AppendTable
+from viewrank.storage import Folder, materialize
 from viewrank.streaming.job import StreamJob, together
 
 VIEW_SCHEMA = "ts timestamp_ntz, userid string, pageid string, viewtime bigint"

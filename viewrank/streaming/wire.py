@@ -10,13 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from viewrank.operators.ranking import rank_windows
 from viewrank.settings import SettingsError
-from viewrank.sinks.folders import materialize
 from viewrank.sinks.messages import with_frame
 from viewrank.sinks.tables import AppendTable, SnapshotTable
 from viewrank.sources import kafka
 from viewrank.sources.frames import QUARANTINE_SCHEMA, decode_users, decode_views, unusable, usable
 from viewrank.sources.registry import TOP_PAGES, Registry
 from viewrank.sources.topics import read_topic
+from viewrank.storage import materialize
 from viewrank.streaming.closing import Feed
 from viewrank.streaming.job import StreamJob, together
 from viewrank.streaming.leaderboards import LatestTopPages
