@@ -15,6 +15,8 @@ from viewrank.sources import kafka
 from viewrank.streaming.closing import NEWEST_VIEWS
 from viewrank.streaming.leaderboards import LatestTopPages
 from viewrank.streaming.rankings import TopPages, TopPagesAsOf
+from viewrank.streaming.traffic import ViewerSessions
+from viewrank.streaming.users import ViewsAwaitingUsers
 from viewrank.streaming.wire import LiveTopPages
 
 MINUTES = {"window_seconds": 60, "advance_seconds": 60}
@@ -67,6 +69,30 @@ def test_the_leaderboard_replaces_a_whole_list_and_leaves_other_genders_alone(sp
     assert tuples(job.result(), "gender", "window_start", "pageid") == [("A", at(120), "/4"), ("B", at(0), "/3")]
 
 
+def test_a_visit_grows_across_deliveries_and_a_published_one_stays_as_it_is(spark, topics):
+    job = ViewerSessions(spark, topics.add(user_changes=[user("ann", "FEMALE")]).settings())
+    for delivery in ([("/a", 0), ("/a", 4_000)], [("/late", 10), ("/a", 5_800), ("/b", 5_800), ("/c", 7_660)]):
+        topics.add(pageviews=[view("ann", page, 1, seconds) for page, seconds in delivery])
+        job.run_once()
+    assert tuples(job.result(), "first_ts", "last_ts", "views", "pages") == [
+        (at(0), at(0), 1, 1),
+        (at(4_000), at(5_800), 3, 2),
+    ]
+
+
+def test_a_view_is_rescued_once_whichever_topic_lags_and_the_wait_for_a_user_ends(spark, topics):
+    job, early = ViewsAwaitingUsers(spark, topics.settings()), view("ann", "/early", 1, 0, log_offset=1_000)
+    topics.add(pageviews=[early, view("ann", "/too-early", 1, -1), view("ghost", "/", 1, 0)])
+    job.run_once()
+    topics.add(user_changes=[user("ann", "FEMALE", 600), user("bob", "MALE", 700)])
+    job.run_once()
+    assert job.waiting.read().isEmpty()
+
+    topics.add(pageviews=[early, view("ann", "/lagging", 1, 599), view("ann", "/in-time", 1, 600)])
+    job.run_once()
+    assert tuples(job.result(), "pageid", "gender") == [("/early", "FEMALE"), ("/lagging", "FEMALE")]
+
+
 def test_a_job_refuses_missing_inputs_and_state_that_is_not_its_own(spark, topics, tmp_path):
     with pytest.raises(SettingsError, match="needs a location for user_changes"):
         TopPages(spark, topics.settings(user_changes=None))

@@ -105,7 +105,8 @@ class ViewerSessions(ViewJob):
     """Append each known user's visits to a table, once the pause that ends a visit and the grace have passed.
 
     ``session_window`` would bring all of a crawler's views to one task, and all its pages into one state
-    row. Open visits are therefore carried over as a table with one row per visit and page.
+    row. Open visits are therefore carried over as a table with one row per visit and page. A view is
+    late, and dropped, if a visit ending with it would already have been published.
     """
 
     name = "viewer_sessions"
