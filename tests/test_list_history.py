@@ -4,7 +4,11 @@ from collections import defaultdict
 from itertools import groupby
 from operator import itemgetter
 
-from tests.support import assert_same_rows, sql
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, sql, tuples
+from viewrank.functions.windows import RANKING_WINDOWS
+from viewrank.operators.list_history import list_history
 from viewrank.plans.inputs_sql import windows
 from viewrank.plans.peaks import legacy_message_replay, peak_top_list_updates
 
@@ -45,3 +49,14 @@ def test_the_legacy_format_resends_the_list_with_repeated_pages_on_every_update(
 
     assert any(len({entry["pageid"] for entry in listed}) < len(listed) for listed in lists.values())
     assert_same_rows(legacy_message_replay(spark, awkward_site), expected)
+
+
+def test_hours_of_ever_rising_offers_give_a_new_list_in_every_window(spark):
+    offers = spark.range(21_600).select(
+        RANKING_WINDOWS.start(F.expr("id DIV 10")).alias("window_start"),
+        F.lit("A").alias("gender"),
+        F.expr("string(id % 10) AS pageid"),
+        F.col("id").alias("viewtime"),
+    )
+    lists = list_history(offers, ["window_start"], ["pageid"])
+    assert tuples(lists.select("pages.viewtime")) == [(list(range(n + 9, n - 1, -1)),) for n in range(0, 21_600, 10)]

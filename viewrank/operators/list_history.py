@@ -1,30 +1,30 @@
 """Every state that an all-time top list goes through.
 
 A list depends on all that was offered to it before, which suggests one sequential pass per gender. But
-the best of two periods together is the best of their two lists. So each period is first reduced to its
-own list, those short lists give the list with which each period opens, and then all periods are
-replayed side by side.
+the best of two periods together is the best of their two lists. So neighbouring windows form a period,
+neighbouring periods a longer one, and so on. Each is reduced to its own list on the way up, and on the
+way down it learns the list with which it opens. No row ever holds more than the parts of one period.
 
 A list is an array of *entries*, structs of ``shortfall`` and ``item`` that sort from best to worst.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.functions.times import period_number
+from viewrank.functions.windows import RANKING_WINDOWS, Hopping
+from viewrank.operators.lookup import lookup_join
 from viewrank.operators.ordered import as_of_join
 from viewrank.operators.ranking import LIST_LENGTH, rank_windows
 from viewrank.storage import materialize
 
-# With ten offers per window and a window every ten seconds, a period holds at most 21,600 offers,
-# and a gender has four short lists a day, whatever the traffic.
-PERIOD = timedelta(hours=6)
+PARTS_PER_PERIOD = 40
 
 
-def list_history(offers: DataFrame, step: Sequence[str], item: Sequence[str], k: int = LIST_LENGTH) -> DataFrame:
+def list_history(
+    offers: DataFrame, step: Sequence[str], item: Sequence[str], k: int = LIST_LENGTH, windows: Hopping = RANKING_WINDOWS
+) -> DataFrame:
     """Each gender's top list, as the array ``pages``, after every step that changes it.
 
     :param offers: at most one row per ``window_start``, ``gender`` and ``pageid``, with a ``viewtime``.
@@ -38,82 +38,60 @@ def list_history(offers: DataFrame, step: Sequence[str], item: Sequence[str], k:
         fields = [entry["item"][name].alias(name) for name in item]
         return F.struct(*fields, F.bitwise_not(entry.shortfall).alias("viewtime"))
 
-    periods = materialize(_offers_by_period(offers, step, item, k))
-    states = F.posexplode(_replay(F.col("opening"), F.col("offers"), k))
-    return (
-        periods.join(_opening_lists(periods, k), ["gender", "period"])
-        .select("gender", states.alias("change", "state"))
-        .where(F.col("change") > 0)
-        .groupBy("gender", F.col("state.step").alias("step"))
-        .agg(F.max_by("state.entries", "change").alias("entries"))
-        .select("gender", "step.*", F.transform("entries", as_page).alias("pages"))
-    )
+    # The bitwise complement reverses the order of any long.
+    entry = F.struct(F.bitwise_not("viewtime").alias("shortfall"), F.struct(*item).alias("item"))
+    offer = F.struct(F.struct(*step).alias("step"), entry.alias("entry"))
+    # An offer outside the top of its own window is beaten from the start.
+    by_window = rank_windows(offers, k).groupBy("gender", "window_start").agg(F.collect_list(offer).alias("offers"))
+    by_window = materialize(by_window.select("gender", windows.number().alias("number"), "offers"))
+    first, last = by_window.agg(F.zeroifnull(F.min("number")), F.zeroifnull(F.max("number"))).first()
+    by_window = by_window.withColumn("number", F.col("number") - first)
+
+    own_lists = by_window.select("gender", "number", F.col("offers.entry").alias("entries"))
+    opened = by_window.join(_opening_lists(own_lists, last - first, k), ["gender", "number"])
+    closed = opened.withColumn("closing", _best(F.concat("opening", "offers.entry"), k))
+    # Better offers come first, so an offer that enters the list is still in it when its window is over.
+    entered = closed.withColumn("new", F.array_except("closing", "opening"))
+    entered = entered.withColumn("offers", F.filter("offers", lambda own: F.array_contains("new", own.entry)))
+    steps = entered.withColumn("step", F.explode(F.array_distinct("offers.step")))
+    so_far = F.filter("offers", lambda own: own.step <= F.col("step"))["entry"]
+    return steps.select("gender", "step.*", F.transform(_best(F.concat("opening", so_far), k), as_page).alias("pages"))
 
 
 def list_after_each_offer(offers: DataFrame, step: Sequence[str], item: Sequence[str]) -> DataFrame:
     """Like :func:`list_history`, with a row for every offer, whether or not it changes the list."""
     versions = materialize(list_history(offers, step, item)).withColumn("version", F.struct(*step))
     # Only the short name of a list is carried along the timeline; the list itself is joined in afterwards.
-    named = as_of_join(offers.select("gender", *step), versions, ["gender"], step, "version")
-    return named.join(versions.drop(*step), ["gender", "version"]).drop("version")
-
-
-def _offers_by_period(offers: DataFrame, step: Sequence[str], item: Sequence[str], k: int) -> DataFrame:
-    """Each period's ``offers`` in order. One outside the top of its own window is beaten from the start."""
-    # The bitwise complement reverses the order of any long.
-    entry = F.struct(F.bitwise_not("viewtime").alias("shortfall"), F.struct(*item).alias("item"))
-    offer = F.struct(F.struct(*step).alias("step"), entry.alias("entry"))
-    return (
-        rank_windows(offers, k)
-        .groupBy("gender", period_number("window_start", PERIOD).alias("period"))
-        .agg(F.sort_array(F.collect_list(offer)).alias("offers"))
-    )
-
-
-def _opening_lists(periods: DataFrame, k: int) -> DataFrame:
-    """The list with which each period opens: the best of the own lists of the periods before it."""
-    no_entries = F.array().cast(periods.select("offers.entry").dtypes[0][1])
-    own_list = F.struct("period", _offer_all(no_entries, F.col("offers.entry"), k).alias("entries"))
-    openings = F.aggregate(
-        "own_lists",
-        F.array(no_entries),
-        lambda lists, own: F.array_append(lists, _offer_all(F.element_at(lists, -1), own.entries, k)),
-    )
-    return (
-        periods.groupBy("gender")
-        .agg(F.sort_array(F.collect_list(own_list)).alias("own_lists"))
-        .select("gender", F.col("own_lists.period").alias("period"), openings.alias("opening"))
-        .select("gender", F.inline(F.arrays_zip("period", "opening")))
-    )
-
-
-def _replay(opening: Column, offers: Column, k: int) -> Column:
-    """The opening list, followed by the step and the list after each offer that is admitted."""
-
-    def state(step: Column, entries: Column) -> Column:
-        return F.struct(step.alias("step"), entries.alias("entries"))
-
-    def take(states: Column, offer: Column) -> Column:
-        listed = F.element_at(states, -1).entries
-        extended = F.array_append(states, state(offer.step, _insert(listed, offer.entry, k)))
-        return F.when(_admits(listed, offer.entry, k), extended).otherwise(states)
+    named = materialize(as_of_join(offers.select("gender", *step), versions, ["gender"], step, "version"))
+    return lookup_join(named, versions.drop(*step), ["gender", "version"]).drop("version")
 
-    return F.aggregate(offers, F.array(state(offers[0].step, opening)), take)
 
+def _opening_lists(own_lists: DataFrame, last_number: int, k: int) -> DataFrame:
+    """For each ``number`` from 0 to ``last_number`` that has ``entries``: the best of those before it."""
+    part = F.struct("number", "entries")
+    period = F.expr(f"number DIV {PARTS_PER_PERIOD}").alias("period")
+    periods = own_lists.groupBy("gender", period).agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    periods = periods.withColumnRenamed("period", "number")
+    if last_number < PARTS_PER_PERIOD:
+        opened = periods.withColumn("opening", F.array().cast(dict(own_lists.dtypes)["entries"]))
+    else:
+        periods = materialize(periods.withColumn("entries", _best(F.flatten("parts.entries"), k)))
+        openings = _opening_lists(periods.drop("parts"), last_number // PARTS_PER_PERIOD, k)
+        opened = periods.join(openings, ["gender", "number"])
 
-def _offer_all(listed: Column, entries: Column, k: int) -> Column:
-    def take(held: Column, entry: Column) -> Column:
-        return F.when(_admits(held, entry, k), _insert(held, entry, k)).otherwise(held)
+    def extend(lists: Column, entries: Column) -> Column:
+        return F.array_append(lists, _best(F.concat(F.element_at(lists, -1), entries), k))
 
-    return F.aggregate(entries, listed, take)
+    lists = F.aggregate("parts.entries", F.array("opening"), extend).alias("opening")
+    zipped = opened.select("gender", F.col("parts.number").alias("number"), lists)
+    return zipped.select("gender", F.inline(F.arrays_zip("number", "opening")))
 
 
-def _admits(listed: Column, entry: Column, k: int) -> Column:
-    """Whether an entry earns a place, and does better than its item already does."""
-    earns_place = F.coalesce(entry < F.get(listed, k - 1), F.lit(True))
-    return earns_place & ~F.exists(listed, lambda held: (held["item"] == entry["item"]) & (held <= entry))
+def _best(entries: Column, k: int) -> Column:
+    """The list that some entries make: the first ``k`` in order, with each item only once."""
 
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, place: F.array_position(ordered["item"], entry["item"]) > place)
 
-def _insert(listed: Column, entry: Column, k: int) -> Column:
-    others = F.filter(listed, lambda held: held["item"] != entry["item"])
-    return F.slice(F.sort_array(F.array_append(others, entry)), 1, k)
+    # As the argument of a lambda, the entries are sorted once instead of for each of them.
+    return F.slice(F.transform(F.array(F.sort_array(entries)), firsts)[0], 1, k)

@@ -17,7 +17,7 @@ FIELD_OVERHEAD_BYTES = 16
 
 
 class Lookup:
-    """A flat table with few rows per key, prepared for joins with batch or streaming rows.
+    """A table with few rows per key, prepared for joins with batch or streaming rows.
 
     The table is broadcast if its size allows. Otherwise both sides are shuffled, and the rows of the
     busiest keys in ``traffic``, a batch of typical rows, are spread over many tasks. Adaptive execution
@@ -39,17 +39,24 @@ class Lookup:
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a batch of rows to a flat table with few rows per key; see :class:`Lookup`."""
+    """Join a batch of rows to a table with few rows per key; see :class:`Lookup`."""
     return Lookup(table, keys, traffic=rows).join(rows, how)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether the size of its files alone shows that a table can be broadcast."""
+    return estimated_bytes(table) <= broadcast_threshold(table.sparkSession)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is known to be small, from the size of its files or by measuring its rows."""
+    """Whether a table is known to be small, from the size of its files or, if it is flat, by measuring its rows."""
     threshold, estimate = broadcast_threshold(table.sparkSession), estimated_bytes(table)
     if threshold < 0 or estimate > MAX_MEASURED_BYTES:
         return False
     if estimate <= threshold:
         return True
+    if any(kind.startswith(("array", "map", "struct")) for _, kind in table.dtypes):
+        return False
     texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
     fixed = F.lit(FIELD_OVERHEAD_BYTES * len(table.columns))
     row_bytes = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
