@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.support import Topics, assert_same_rows, at, records, sql, tuples, user, view
+from viewrank.models.gender import SMOOTHING
 from viewrank.models.recommendations import SITE_WEIGHT
 from viewrank.plans.inputs_sql import INPUTS
 from viewrank.plans.predictions import gender_model, next_minute_forecast, page_recommendations, viewer_segments
@@ -49,7 +50,21 @@ def test_the_gender_model_ignores_held_out_labels_and_copes_with_unknown_section
     )
     stranger, held_out = sorted(records(gender_model(spark, topics.path)), key=lambda row: row["userid"])
     assert stranger == {"userid": "", "label": None, "predicted": "B", "confidence": pytest.approx(2 / 3)}
-    assert held_out["label"] == "C" and held_out["predicted"] in ("A", "B")
+    assert held_out["label"] == "C" and held_out["predicted"] == "B"
+
+
+def test_a_label_without_evidence_in_a_viewers_sections_still_competes(spark, topics):
+    viewers = [("a5", "A", "/art/1"), *((f"b{n}5", "B", "/beer/1") for n in range(99)), ("x0", "A", "/art/2")]
+    topics.add(
+        user_changes=[user(key, label) for key, label, _ in viewers],
+        pageviews=[view(key, page, 1, 0) for key, _, page in viewers],
+    )
+    interest = math.log(2)
+    art_for_a = (interest + SMOOTHING / 100) / (interest + SMOOTHING)
+    art_for_b = (SMOOTHING / 100) / (99 * interest + SMOOTHING)
+    odds_a, odds_b = 0.01 * art_for_a**interest, 0.99 * art_for_b**interest
+    found = tuples(gender_model(spark, topics.path), "predicted", "confidence")
+    assert found == [("B", pytest.approx(odds_b / (odds_a + odds_b)))]
 
 
 def test_the_gender_model_predicts_nothing_without_labels(spark, topics):

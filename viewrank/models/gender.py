@@ -1,6 +1,7 @@
 """A multinomial naive Bayes model of gender over the sections of the site that a viewer watches.
 
-The model is a sparse table with one row per section and label, so neither needs to be few.
+The model is a sparse table with one row per section and label, so sections need not be few. Labels are
+few: every viewer is scored for each.
 """
 
 from dataclasses import dataclass
@@ -52,27 +53,29 @@ class GenderModel:
     def predict(self, interests: DataFrame) -> DataFrame:
         """Each viewer's ``predicted`` label and its probability, the ``confidence``.
 
-        A viewer of only unknown sections gets the commonest label and its prior.
+        A section that no training viewer watched tells nothing, so a viewer of only such sections gets the
+        commonest label and its prior.
         """
         interests = interests.select("userid", "section", "interest")
-        viewers = interests.groupBy("userid").agg(*sums_of("interest"))
+        known = self.evidence.select("section", F.lit(True).alias("is_known")).distinct()
+        viewers = lookup_join(interests, known, ["section"], "left").groupBy("userid").agg(
+            F.expr("sum(if(is_known, interest, 0)) AS interest")
+        )
         support = (
             lookup_join(interests, self.evidence, ["section"])
             .groupBy("userid", "label")
             .agg(F.sum(F.col("interest") * F.col("lift")).alias("support"))
         )
+        all_labels = self.labels.agg(F.collect_list(F.struct("*"))).scalar()
         viewer = Window.partitionBy("userid")
         best = (
-            lookup_join(support, self.labels, ["label"])
-            .join(viewers, "userid")
-            .withColumn("log_odds", F.expr("ln(prior) + support + interest * dilution"))
+            viewers.withColumn("labels", all_labels)
+            .select("userid", "interest", F.inline("labels"))
+            .join(support, ["userid", "label"], "left")
+            .withColumn("log_odds", F.expr("ln(prior) + coalesce(support, 0) + interest * dilution"))
             .withColumn("odds", F.exp(F.col("log_odds") - F.max("log_odds").over(viewer)))
             .groupBy("userid")
             .agg(F.max(F.struct("odds", "label"))["label"].alias("label"), (1 / F.sum("odds")).alias("probability"))
         )
-        commonest = self.labels.agg(F.max(F.struct("prior", "label"))).scalar()
-        return viewers.join(best, "userid", "left").select(
-            "userid",
-            F.coalesce("label", commonest["label"]).alias("predicted"),
-            F.coalesce("probability", commonest["prior"], F.lit(0.0)).alias("confidence"),
-        )
+        found = viewers.join(best, "userid", "left")
+        return found.selectExpr("userid", "label AS predicted", "coalesce(probability, 0D) AS confidence")
