@@ -8,7 +8,8 @@ from tests.support import assert_same_rows, physical_plan, records, tuples
 from viewrank.operators.hot_keys import HotKeys
 from viewrank.operators.offsets import offset_coverage
 from viewrank.operators.ordered import KeyOrder, following, previous, running_max, running_sum, tied_rank
-from viewrank.plans.rankings import top_pages
+from viewrank.operators.ranking import top_k
+from viewrank.plans.rankings import overall_top_pages, top_pages
 
 
 @pytest.fixture
@@ -69,3 +70,14 @@ def test_gaps_are_found_across_the_borders_of_all_spans(spark):
     offsets = [-2, 0, 0, 1, 5, 63, 64, 2**22 - 1, 2**22 + 1, 2**42 - 1, 2**42, 2**62]
     log = spark.range(1).select("id", F.explode(F.lit(offsets)).alias("log_offset"))
     assert tuples(offset_coverage(log, ["id"])) == [(0, -2, 2**62, 11, 1, 7, 2**62 - 8, 2**62 - 2**42 - 1)]
+
+
+def test_a_very_long_list_is_cut_in_parts_first(skewed):
+    ranked = top_k(skewed.withColumn("all", F.col("id") >= 0), ["all"], 1_500, score="id", item="id")
+    assert physical_plan(ranked).count("Window [") == 2
+    assert tuples(ranked, "rank", "id") == [(rank, 3_000 - rank) for rank in range(1, 1_501)]
+
+
+def test_the_overall_ranking_comes_ordered_by_gender_and_page(spark, small_site):
+    pages = [(row.gender, row.pageid) for row in overall_top_pages(spark, small_site).collect()]
+    assert pages == sorted(pages)

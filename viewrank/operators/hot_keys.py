@@ -10,7 +10,6 @@ from viewrank.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 50
-MAX_HOT_KEYS = 1_000
 # A key is hot if it would fill half of an average task, and is then cut into pieces of a quarter.
 HOT_TASK_SHARE = 0.5
 PIECE_TASK_SHARE = 0.25
@@ -23,8 +22,10 @@ class HotKeys:
         self._keys = list(keys)
         sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=1).select(F.xxhash64(*keys).alias("key"))
         frequent = sample.rollup("key").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-        counts = dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        task_rows = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+        tasks = shuffle_partitions(rows.sparkSession)
+        # No more keys than this can be hot, and the grand total comes first.
+        counts = dict(frequent.orderBy(F.desc("count")).take(math.ceil(tasks / HOT_TASK_SHARE) + 1))
+        task_rows = counts.pop(None, 0) / tasks
         self._pieces = {
             key: math.ceil(count / (PIECE_TASK_SHARE * task_rows))
             for key, count in counts.items()

@@ -19,10 +19,9 @@ from viewrank.session import estimated_bytes, shuffle_partitions
 
 # Input below this size is no burden even for a single task.
 SMALL_INPUT_BYTES = 2 << 20
-# Cuts are drawn at random: at most one per STRETCH_ROWS rows, and never more than MAX_CUTS.
+# Cuts are drawn at random: at most one per STRETCH_ROWS rows, and at most CUTS_PER_TASK for each task.
 STRETCH_ROWS = 5_000
 CUTS_PER_TASK = 16
-MAX_CUTS = 16_384
 # A key is hot, and is cut, once it is drawn this often.
 HOT_DRAWS = 8
 
@@ -159,7 +158,7 @@ class KeyOrder:
 
 def _draw(positions: DataFrame) -> list[tuple]:
     """A uniform sample of bounded size in one pass: thinned rows fall into lots, each lot keeps one."""
-    lots = min(MAX_CUTS, CUTS_PER_TASK * shuffle_partitions(positions.sparkSession))
+    lots = CUTS_PER_TASK * shuffle_partitions(positions.sparkSession)
     tickets = positions.sample(1 / STRETCH_ROWS, seed=1).withColumn("ticket", F.rand(seed=1 << 32))
     winners = tickets.groupBy(F.floor(F.col("ticket") * lots)).agg(F.min_by("position", "ticket").alias("won"))
     return [tuple(row.won) for row in winners.collect()]

@@ -6,6 +6,7 @@ in short cycles, one Spark job each, and every cycle starts from the blend of th
 has the least residual (reduced rank extrapolation). That saves about three steps in four.
 """
 
+import math
 from itertools import combinations_with_replacement, count
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from viewrank.operators.hot_keys import HotKeys
 from viewrank.operators.lookup import lookup_join
+from viewrank.session import shuffle_partitions
 from viewrank.storage import materialize
 
 DAMPING = 0.85
@@ -22,6 +24,8 @@ TOLERANCE = 1e-10
 CYCLE_STEPS = 8
 # Extrapolation can stall where plain steps cannot, so only this many cycles use it.
 EXTRAPOLATED_CYCLES = 12
+# A hash join cannot spill, so it is used only for up to this many nodes per task.
+HASHED_NODES = 1_000_000
 
 _CHANGES = [f"((x{step + 1} - x{step}) / x{CYCLE_STEPS})" for step in range(CYCLE_STEPS)]
 
@@ -38,15 +42,18 @@ def page_rank(pages: DataFrame, shares: DataFrame, damping: float = DAMPING) ->
     nodes = materialize(pages.withColumn("node", F.monotonically_increasing_id()))
     links = materialize(_numbered_links(nodes, shares, damping))
     hubs = HotKeys(links, ["node"])
+    strategy = "shuffle_hash" if nodes.count() <= HASHED_NODES * shuffle_partitions(pages.sparkSession) else "merge"
 
     scores = nodes.selectExpr("node", "1D AS x0")
     for cycle in count():
-        iterates = materialize(_run_cycle(links, hubs, scores))
+        iterates = materialize(_run_cycle(links, hubs, scores, strategy))
         weights = _best_blend(iterates) if cycle < EXTRAPOLATED_CYCLES else np.eye(CYCLE_STEPS)[-1]
         blend = " + ".join(f"{weight:.17e} * x{step + 1}" for step, weight in enumerate(weights))
         residual = " + ".join(f"{weight:.17e} * {change}" for weight, change in zip(weights, _CHANGES))
         scores = iterates.selectExpr("node", f"greatest({blend}, 1) AS x0")
         worst, total = iterates.selectExpr(f"max(abs({residual}))", f"sum(greatest({blend}, 1))").first()
+        if worst is not None and math.isnan(worst):
+            raise ValueError("the walk cannot settle, as a share is not a finite number")
         if worst is None or worst < TOLERANCE:
             return scores.join(nodes, "node").select("pageid", (F.col("x0") / total).alias("score"))
 
@@ -59,12 +66,12 @@ def _numbered_links(nodes: DataFrame, shares: DataFrame, damping: float) -> Data
     return weighted.union(nodes.selectExpr("node", "node AS next_node", "0D AS weight"))
 
 
-def _run_cycle(links: DataFrame, hubs: HotKeys, scores: DataFrame) -> DataFrame:
+def _run_cycle(links: DataFrame, hubs: HotKeys, scores: DataFrame, strategy: str) -> DataFrame:
     """From the scores in ``x0``, the next iterates side by side in ``x1``, ``x2`` and so on."""
     for step in range(CYCLE_STEPS):
         earlier = (F.expr(f"sum(if(weight = 0, x{done}, 0)) AS x{done}") for done in range(step + 1))
         scores = (
-            hubs.join(links, scores.hint("shuffle_hash"))
+            hubs.join(links, scores.hint(strategy))
             .groupBy(F.col("next_node").alias("node"))
             .agg(*earlier, F.expr(f"1 + sum(weight * x{step}) AS x{step + 1}"))
         )

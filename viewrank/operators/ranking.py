@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewrank.operators.ordered import KeyOrder, tied_rank
 from viewrank.operators.totals import RANKING_MEASURES, group_totals
+from viewrank.session import shuffle_partitions
 
 LIST_LENGTH = 10
 LIST_KEY = ("window_start", "gender")
@@ -27,10 +28,14 @@ def top_k(
     """Each group's first ``k`` rows by score descending, then item ascending, with ``rank`` from 1.
 
     Spark cuts every task's share of a group to ``k`` rows before the shuffle (``WindowGroupLimit``), so
-    a group of any size is safe for ``k`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    a group of any size is safe. For lists longer than it does that for, parts of each group are cut first.
     """
     if k < 1:
         raise ValueError(f"a list must have at least one place, not {k}")
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        part = F.pmod(F.xxhash64(item), F.lit(shuffle_partitions(rows.sparkSession)))
+        in_part = F.row_number().over(Window.partitionBy(*groups, part).orderBy(F.desc(score), item))
+        rows = rows.withColumn("rank", in_part).where(F.col("rank") <= k)
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc(score), item))
     return rows.withColumn("rank", place).where(F.col("rank") <= k).withColumn("rank", F.col("rank").cast("long"))
 

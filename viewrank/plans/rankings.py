@@ -80,9 +80,12 @@ def latest_window_top(spark: SparkSession, topics: str, windows: Hopping = RANKI
 
 
 def overall_top_pages(spark: SparkSession, topics: str) -> DataFrame:
-    """Each gender's pages with most view time over the whole history. Views without a time count too."""
+    """Each gender's pages with most view time over the whole history, ordered by gender and page.
+
+    Views without a time count too.
+    """
     views = valid_views(read(spark, topics, "pageviews"), require_time=False)
-    return top_pages_per(enrich(views, read_user_records(spark, topics)), ["gender"])
+    return top_pages_per(enrich(views, read_user_records(spark, topics)), ["gender"]).orderBy(*PAGE)
 
 
 def overall_top_lists(spark: SparkSession, topics: str) -> DataFrame:
