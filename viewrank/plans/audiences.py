@@ -7,6 +7,7 @@ from viewrank.functions.sketches import audience_sketch, merged_audience
 from viewrank.functions.times import HOUR, period_start
 from viewrank.operators.audiences import audience_cube, gender_affinity, listed_page_overlap
 from viewrank.operators.estimates import heavy_hitters, quantiles
+from viewrank.operators.presence import cohort_retention, peak_concurrency
 from viewrank.operators.totals import PAGE, sums_of
 from viewrank.plans.inputs import read_known_views
 from viewrank.sinks.tables import PartitionedTable
@@ -40,6 +41,16 @@ def top_page_audience_overlap(spark: SparkSession, topics: str) -> DataFrame:
     return listed_page_overlap(read_known_views(spark, topics))
 
 
+def concurrent_viewers(spark: SparkSession, topics: str) -> DataFrame:
+    """The most users of each gender who watch at one instant of each minute, if a view lasts its view time."""
+    return peak_concurrency(read_known_views(spark, topics).where("viewtime > 0"))
+
+
+def viewer_retention(spark: SparkSession, topics: str) -> DataFrame:
+    """Of each gender's viewers first seen on a day, the share that watches again on each later day."""
+    return cohort_retention(read_known_views(spark, topics))
+
+
 def heavy_hitter_pages(spark: SparkSession, topics: str) -> DataFrame:
     """The pages with a notable share of a gender's views, in one pass and without counting every rare page."""
     pages = heavy_hitters(read_known_views(spark, topics), ["gender"], "pageid", HEAVY_HITTER_SHARE)
