@@ -19,6 +19,11 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .config("spark.driver.memory", "4g")
+        # The tests run many short jobs: compile quickly, write no checksum files and share generated code.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.sql.maxMetadataStringLength", "1000")
@@ -31,13 +36,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_site() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def test_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_site() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_site(test_data) -> str:
+    return os.path.join(test_data, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_site(test_data) -> str:
+    return os.path.join(test_data, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -3,6 +3,7 @@
 import json
 import shutil
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -10,6 +11,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -73,6 +76,10 @@ class Topics:
         return Settings(**places | {topic: str(self.folder(topic)) for topic in TOPIC_SCHEMAS} | overrides)
 
 
+def data_files(folder) -> list[Path]:
+    return sorted(Path(folder).rglob("*.parquet"))
+
+
 def stored(topics: str, topic: str) -> list[dict]:
     return pq.read_table(f"{topics}/{topic}.parquet").to_pylist()
 
@@ -111,6 +118,28 @@ def assert_same_rows(result: DataFrame, expected: list[dict]) -> None:
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}; {len(missing)} missing: {missing[:3]}"
 
 
+def run_with_crashes(job):
+    """Run to the end, failing each query once after all its writes for a batch but before the commit."""
+    crashed, each_batch = set(), job.each_batch
+
+    def crashing_each_batch(name, rows, handle):
+        def handle_and_crash(batch, batch_id):
+            handle(batch, batch_id)
+            if name not in crashed and batch.count():
+                crashed.add(name)
+                raise RuntimeError("crash made up for the test")
+
+        return each_batch(name, rows, handle_and_crash)
+
+    job.each_batch = crashing_each_batch
+    for _ in range(5):
+        with suppress(StreamingQueryException):
+            job.run_once()
+            assert crashed
+            return
+    pytest.fail("the job kept failing")
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -5,17 +5,40 @@ from operator import itemgetter
 
 import pytest
 
-from tests.support import Topics, assert_same_rows, at, frame, records, registered, sql, stored, tuples, unframe, varint
+from tests.support import (
+    Topics,
+    assert_same_rows,
+    at,
+    data_files,
+    frame,
+    records,
+    registered,
+    run_with_crashes,
+    sql,
+    stored,
+    tuples,
+    unframe,
+    varint,
+)
 from viewrank.functions.avro import write_frame
 from viewrank.plans.inputs import read
 from viewrank.plans.inputs_sql import IS_CLOSED, KNOWN_VIEWS, KNOWN_VIEWS_ON_ARRIVAL, windows
 from viewrank.plans.maintenance import user_frame_ingest
 from viewrank.schemas import VIEW_RECORD
 from viewrank.sources.frames import decode_frames
-from viewrank.sources.registry import TOP_PAGES, USERS, VIEWS, RegisteredSchema, Registry
-from viewrank.streaming.ingest import pageview_frame_ingest
+from viewrank.sources.registry import (
+    TOP_PAGES,
+    USERS,
+    VIEWS,
+    RegisteredSchema,
+    Registry,
+    RegistryService,
+    StoredRegistry,
+)
+from viewrank.streaming.ingest import PageviewIngest, pageview_frame_ingest
 from viewrank.streaming.peaks_sql import PEAK_TOP_PAGES
 from viewrank.streaming.rankings_sql import CLOSED_TOP_PAGES
+from viewrank.streaming.recovery import RecoveringIngest
 from viewrank.streaming.wire import live_peak_pages_service, live_top_pages_service, top_pages_from_frames
 
 WIDE_ID = 2**32 - 2
@@ -102,16 +125,63 @@ def test_only_flat_records_with_the_required_fields_are_usable():
     assert registry.newest_id(TOP_PAGES) is None
 
 
-def test_the_registry_is_fetched_version_by_version():
+def test_the_registry_service_is_asked_again_after_a_failure_and_for_new_versions_only(monkeypatch):
+    address, asked = "https://registry.example.com", []
     answers = {
         "/subjects": ["pageviews-value", "unrelated-value"],
-        "/subjects/pageviews-value/versions": [1, 3],
+        "/subjects/pageviews-value/versions": [1],
         "/subjects/pageviews-value/versions/1": {"id": 1, "schema": REGISTRY[0]["schema_text"]},
         "/subjects/pageviews-value/versions/3": {"id": 9, "schema": REGISTRY[1]["schema_text"]},
     }
-    address = "https://registry.example.com"
-    registry = Registry.fetch(f"{address}/", lambda url: answers[url.removeprefix(address)])
-    assert registry.layouts(VIEWS).keys() == {1, 9}
+
+    def answer(url):
+        asked.append(url.removeprefix(address))
+        if len(asked) == 2:
+            raise TimeoutError("failure made up for the test")
+        return answers[asked[-1]]
+
+    monkeypatch.setattr("viewrank.sources.registry.RETRY_SECONDS", [0])
+    service = RegistryService(f"{address}/", answer)
+    assert service.for_subject(VIEWS).layouts(VIEWS).keys() == {1}
+    answers["/subjects/pageviews-value/versions"].append(3)
+    assert service.for_subject(VIEWS).layouts(VIEWS).keys() == {1, 9}
+    assert asked.count("/subjects/pageviews-value/versions/1") == 1
+
+
+def test_only_the_named_schemas_of_a_large_registry_are_loaded(spark, topics):
+    many = [REGISTRY[0] | {"schema_id": schema_id} for schema_id in range(12_000)]
+    topics.add(registry_schemas=many, pageview_frames=[delivered(frame(11_999)), delivered(frame(12_000))])
+    registry = StoredRegistry(spark, str(topics.folder("registry_schemas")))
+    assert registry.for_frames(read(spark, topics.path, "pageview_frames")).ids() == [11_999]
+
+
+def test_a_schema_that_is_registered_while_the_job_starts_loses_no_frame(spark, topics):
+    class OvertakenIngest(PageviewIngest):
+        def stream(self, topic):
+            topics.add(registry_schemas=REGISTRY, pageview_frames=[delivered(frame(1, 5, "ann", "/"))])
+            return super().stream(topic)
+
+    assert tuples(OvertakenIngest.replay(spark, topics.path), "status") == [("ok",)]
+
+
+def test_held_frames_are_recovered_once_when_their_schema_appears(spark, topics):
+    early = delivered(frame(WIDE_ID, "/new", 1, "bob", 7, "tv"), log_offset=1_000)
+    others = [delivered(payload) for payload in (frame(1, 5, "ann", "/"), frame(WIDE_ID), frame(2), frame(77), b"{}")]
+    job = RecoveringIngest(spark, topics.add(registry_schemas=REGISTRY[:1], pageview_frames=[early, *others]).settings())
+    job.run_once()
+    for file in data_files(topics.folder("pageview_frames")):
+        file.unlink()
+
+    topics.add(registry_schemas=REGISTRY[1:], pageview_frames=[early])
+    run_with_crashes(job)
+    assert tuples(job.result(), "schema_id", "held_in", "released_in", "status", "pageid") == [
+        (2, 1, 2, "rejected", None),
+        (77, 1, None, "waiting", None),
+        (WIDE_ID, 1, 2, "recovered", "/new"),
+        (WIDE_ID, 1, 2, "rejected", None),
+    ]
+    assert tuples(job.views.read(), "pageid") == [("/",), ("/new",)]
+    assert tuples(job.quarantine.read(), "status") == [("bad_body",), ("bad_header",), ("unknown_schema",)]
 
 
 def test_every_raw_view_is_ingested_once_with_its_status(spark, small_site):

@@ -1,12 +1,9 @@
 """A job that is stopped between deliveries, and crashes before it commits, ends where one run would."""
 
-from contextlib import suppress
-
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_users, awkward_views
-from tests.support import assert_same_rows, at, records, sql, stored
+from tests.support import assert_same_rows, at, deletion, records, run_with_crashes, sql, stored, user, view
 from viewrank.plans.inputs_sql import windows
 from viewrank.streaming.ingest import DeduplicatedViews, PageviewIngest
 from viewrank.streaming.ingest_sql import DISTINCT_VIEWS
@@ -18,8 +15,8 @@ from viewrank.streaming.rankings import MinuteFeed, TopPages, TopPagesAsOf
 from viewrank.streaming.rankings_sql import CLOSED_TOP_PAGES, CLOSED_TOP_PAGES_AS_OF, MINUTE_MESSAGES
 from viewrank.streaming.traffic import HourlyTotals, JoinCoverage, ViewerSessions
 from viewrank.streaming.traffic_sql import ENDED_SESSIONS, HOURLY_TOTALS, JOIN_COVERAGE
-from viewrank.streaming.users import UserTable, ViewsAwaitingUsers
-from viewrank.streaming.users_sql import RESCUED_VIEWS, USER_TABLE
+from viewrank.streaming.users import UserActivity, UserTable, ViewsAwaitingUsers
+from viewrank.streaming.users_sql import DAILY_USER_ACTIVITY, RESCUED_VIEWS, USER_TABLE
 from viewrank.streaming.wire import TopPagesFromFrames
 
 # In the middle of a burst, so that windows and visits are open across the stop.
@@ -27,28 +24,6 @@ STOP = at(90_070)
 UNEVEN_TOP_PAGES = CLOSED_TOP_PAGES.replace(windows(), windows(size=25))
 
 
-def run_with_crashes(job):
-    """Run to the end, failing each query once after all its writes for a batch but before the commit."""
-    crashed, each_batch = set(), job.each_batch
-
-    def crashing_each_batch(name, rows, handle):
-        def handle_and_crash(batch, batch_id):
-            handle(batch, batch_id)
-            if name not in crashed and batch.count():
-                crashed.add(name)
-                raise RuntimeError("crash made up for the test")
-
-        return each_batch(name, rows, handle_and_crash)
-
-    job.each_batch = crashing_each_batch
-    for _ in range(3):
-        with suppress(StreamingQueryException):
-            job.run_once()
-            assert crashed
-            return
-    pytest.fail("the job kept failing")
-
-
 def after_two_deliveries(spark, topics, kind, first, second, **settings):
     kind(spark, topics.add(**first).settings(**settings)).run_once()
     job = kind(spark, topics.add(**second).settings(**settings))
@@ -116,6 +91,17 @@ def test_an_older_user_record_neither_overwrites_nor_revives(spark, topics):
     assert_same_rows(after_two_deliveries(spark, topics, UserTable, first, second), sql(topics.path, USER_TABLE))
 
 
+def test_the_user_activity_of_two_days(spark, topics):
+    first = {
+        "user_changes": [user("ann", "A", 0, log_offset=5), user("bob", "A", 0), deletion("eve", 0, log_offset=2_000)],
+        "pageviews": [view("ann", "/", 1, 0), view("joe", "/", 2, 0)],
+    }
+    later = [user("ann", "B", 86_400, log_offset=1), user("eve", "B", 86_400), user("joe", "C", 86_400)]
+    second = {"user_changes": [*later, deletion("bob", 86_400)], "pageviews": [view("joe", "/", 4, 86_400)]}
+    result = after_two_deliveries(spark, topics, UserActivity, first, second, compact_every=1)
+    assert_same_rows(result, sql(topics.path, DAILY_USER_ACTIVITY))
+
+
 @pytest.mark.parametrize("kind, redelivered", [(PageviewIngest, 200), (TopPagesFromFrames, 0)])
 def test_raw_frames(spark, topics, small_site, kind, redelivered):
     earlier, later = split(stored(small_site, "pageview_frames"), "ts")

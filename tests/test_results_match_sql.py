@@ -52,6 +52,8 @@ STATEMENTS = {
     audiences.audience_rollup: audiences_sql.AUDIENCE_ROLLUP,
     audiences.page_gender_affinity: audiences_sql.PAGE_GENDER_AFFINITY,
     audiences.top_page_audience_overlap: audiences_sql.TOP_PAGE_AUDIENCE_OVERLAP,
+    audiences.concurrent_viewers: audiences_sql.CONCURRENT_VIEWERS,
+    audiences.viewer_retention: audiences_sql.VIEWER_RETENTION,
     users.users_latest: users_sql.USERS_LATEST,
     users.user_history: users_sql.USER_HISTORY,
     users.linked_accounts: users_sql.LINKED_ACCOUNTS,
@@ -69,6 +71,7 @@ STATEMENTS = {
     maintenance.late_ranking_corrections: maintenance_sql.LATE_RANKING_CORRECTIONS,
     maintenance.view_validation: maintenance_sql.VIEW_VALIDATION,
     maintenance.deleted_user_erasure: maintenance_sql.DELETED_USER_ERASURE,
+    maintenance.view_reconciliation: maintenance_sql.VIEW_RECONCILIATION,
     ranking_streams.top_pages_stream: ranking_streams_sql.CLOSED_TOP_PAGES,
     ranking_streams.top_pages_as_of_stream: ranking_streams_sql.CLOSED_TOP_PAGES_AS_OF,
     ranking_streams.minute_top_pages_feed: ranking_streams_sql.MINUTE_MESSAGES,
@@ -83,6 +86,7 @@ STATEMENTS = {
     traffic.viewer_sessions_stream: traffic_sql.ENDED_SESSIONS,
     ingest.deduplicated_views_stream: ingest_sql.DISTINCT_VIEWS,
     user_streams.user_table_upsert: user_streams_sql.USER_TABLE,
+    user_streams.user_table_join_stream: user_streams_sql.DAILY_USER_ACTIVITY,
     user_streams.views_awaiting_users_stream: user_streams_sql.RESCUED_VIEWS,
 }
 
@@ -90,6 +94,7 @@ WITH_PATHS_FOR_HOT_KEYS = [
     rankings.top_pages_by_reach,
     rankings.top_pages_without_floods,
     trends.top_ten_share,
+    audiences.concurrent_viewers,
     users.user_history,
     users.linked_accounts,
     users.enriched_views,

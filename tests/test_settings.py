@@ -28,7 +28,7 @@ def test_an_environment_overrides_the_defaults_and_sets_the_broker_options(monke
     # The login is made up for the test.
     monkeypatch.setenv("VIEWRANK_JAAS_CONFIG", "invented login")
     local, production = Settings.load(EXAMPLE, "local"), Settings.load(EXAMPLE, "production")
-    assert (local.table_buckets, local.kafka, production.table_buckets) == (16, None, 1_024)
+    assert (local.batch_files, local.kafka, production.batch_files) == (None, None, 10_000)
     assert "invented login" not in repr(production)
 
     connection = {

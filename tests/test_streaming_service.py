@@ -7,16 +7,16 @@ from datetime import UTC
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.support import at, frame, registered, tuples, user, view
 from viewrank.settings import KafkaSettings, SettingsError
-from viewrank.sources import kafka
-from viewrank.streaming.closing import NEWEST_VIEWS
 from viewrank.streaming.leaderboards import LatestTopPages
 from viewrank.streaming.rankings import TopPages, TopPagesAsOf
 from viewrank.streaming.traffic import ViewerSessions
-from viewrank.streaming.users import ViewsAwaitingUsers
+from viewrank.streaming.users import UserTable, ViewsAwaitingUsers
 from viewrank.streaming.wire import LiveTopPages
 
 MINUTES = {"window_seconds": 60, "advance_seconds": 60}
@@ -55,7 +55,7 @@ def test_a_job_that_starts_on_empty_topics_picks_up_users_from_the_next_run_on(s
 
 
 def test_views_of_unknown_users_close_no_windows(spark, topics):
-    strangers = [view("stranger", "/", 1, 1_000 + n) for n in range(NEWEST_VIEWS)]
+    strangers = [view("stranger", "/", 1, seconds) for seconds in (1_000, 90_000, 200_000)]
     topics.add(user_changes=[user("a", "A")], pageviews=[view("a", "/", 1, 0), view("a", "/", 2, 120), *strangers])
     assert tuples(TopPages.replay(spark, topics.path, **MINUTES), "window_start", "viewtime") == [(at(0), 1)]
 
@@ -80,14 +80,12 @@ def test_a_visit_grows_across_deliveries_and_a_published_one_stays_as_it_is(spar
     ]
 
 
-def test_a_view_is_rescued_once_whichever_topic_lags_and_the_wait_for_a_user_ends(spark, topics):
+def test_a_view_is_rescued_once_whichever_topic_lags(spark, topics):
     job, early = ViewsAwaitingUsers(spark, topics.settings()), view("ann", "/early", 1, 0, log_offset=1_000)
     topics.add(pageviews=[early, view("ann", "/too-early", 1, -1), view("ghost", "/", 1, 0)])
     job.run_once()
     topics.add(user_changes=[user("ann", "FEMALE", 600), user("bob", "MALE", 700)])
     job.run_once()
-    assert job.waiting.read().isEmpty()
-
     topics.add(pageviews=[early, view("ann", "/lagging", 1, 599), view("ann", "/in-time", 1, 600)])
     job.run_once()
     assert tuples(job.result(), "pageid", "gender") == [("/early", "FEMALE"), ("/lagging", "FEMALE")]
@@ -123,6 +121,20 @@ def test_a_running_job_takes_in_views_and_users_and_stops_on_request(spark, topi
     assert tuples(job.result(), "gender", "viewtime") == [("FEMALE", 1), ("FEMALE", 2), ("MALE", 3)]
 
 
+def test_a_job_with_one_query_keeps_it_running(spark, topics):
+    job = UserTable(spark, topics.add(user_changes=[user("ann", "FEMALE")]).settings(trigger_seconds=1))
+    with ThreadPoolExecutor(1) as pool:
+        service = pool.submit(job.serve)
+        try:
+            wait_until(lambda: service.done() or job.users.changes.batch_ids())
+            topics.add(user_changes=[user("ann", "OTHER")])
+            wait_until(lambda: service.done() or len(job.users.changes.batch_ids()) == 2)
+        finally:
+            job.request_stop()
+        service.result(timeout=60)
+    assert tuples(job.result(), "gender") == [("OTHER",)]
+
+
 @pytest.mark.parametrize("stop_seconds", [0, 3])
 def test_a_batch_that_outlasts_the_request_to_stop_is_abandoned_and_redone(spark, topics, stop_seconds):
     class StuckTopPages(TopPages):
@@ -152,26 +164,43 @@ def test_the_live_service_reads_and_sends_broker_records(spark, topics, tmp_path
     }
     broker["pageviews"].append(record(3, None, b"{}", 121))
 
-    def stream_frames(session, _settings, topic):
+    sent, load = [], DataStreamReader.load
+
+    def connector_options(builder):
+        """Take the format and options that the library gives, and leave the builder free for files."""
+        monkeypatch.setattr(builder, "format", lambda self, name: vars(self).update(source=name) or self)
+        monkeypatch.setattr(builder, "options", lambda self, **options: vars(self).update(given=options) or self)
+
+    def read_files(reader):
+        assert reader.source == "kafka"
+        assert reader.given.items() >= {"minPartitions": "6", "maxOffsetsPerTrigger": "9"}.items()
+        topic = reader.given["subscribe"]
         table = pa.Table.from_pylist(broker[topic])
         (tmp_path / topic).mkdir(exist_ok=True)
         pq.write_table(table, tmp_path / topic / "records.parquet")
-        reader = session.readStream.schema(from_arrow_schema(table.schema))
-        return kafka.as_frames(reader.parquet(f"{tmp_path}/{topic}"))
+        return load(reader.schema(from_arrow_schema(table.schema)), f"{tmp_path}/{topic}")
 
-    sent = []
-    monkeypatch.setattr(kafka, "stream_frames", stream_frames)
-    monkeypatch.setattr(kafka, "send", lambda messages, _settings: sent.append(tuples(messages, "key", "value")))
+    connector_options(DataStreamReader)
+    connector_options(DataFrameWriter)
+    monkeypatch.setattr(DataStreamReader, "load", read_files)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda to: sent.append((to.source, to.given["topic"], tuples(to._df))))
     topics.add(
         registry_schemas=[
             registered(1, "pageviews-value", viewtime="long", userid="string", pageid="string"),
             registered(2, "users-value", registertime="long", userid="string", regionid="string", gender="string"),
-            registered(3, "toppages-value", gender="string", pageid="string", distinctusers="long", viewtime="long"),
+            registered(3, "toppages-value", viewtime="long", gender="string", pageid="string", distinctusers="long"),
+            registered(4, "toppages-value", gender="string", pageid="string"),
         ]
     )
-    settings = topics.settings(kafka=KafkaSettings("broker.example.com:9092"), pageview_frames=None, **MINUTES)
-    job = LiveTopPages(spark, settings)
+    kafka = KafkaSettings("broker.example.com:9092", min_partitions=6, batch_offsets=9)
+    job = LiveTopPages(spark, topics.settings(kafka=kafka, pageview_frames=None, **MINUTES))
     job.run_once()
     job.run_once()
-    assert sent == [[("FEMALE", frame(3, "FEMALE", "/", 1, 10))]] * 2
-    assert tuples(job.raw.quarantine.read(), "topic", "payload", "status") == [("pageviews", b"{}", "bad_header")]
+    assert sent == [("kafka", "toppages", [("FEMALE", frame(3, 10, "FEMALE", "/", 1))])] * 2
+    assert tuples(job.quarantine("pageview_frames").read(), "payload", "status") == [(b"{}", "bad_header")]
+
+
+def test_the_live_service_refuses_to_start_without_a_schema_that_it_can_write(spark, topics):
+    topics.add(registry_schemas=[registered(4, "toppages-value", gender="string", pageid="string")])
+    with pytest.raises(SettingsError, match="toppages-value has no schema"):
+        LiveTopPages(spark, topics.settings()).run_once()

@@ -7,29 +7,29 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same_rows, deletion, sql, tuples, user, view
+from tests.support import assert_same_rows, data_files, deletion, sql, tuples, user, view
+from viewrank.operators.fates import view_fates
 from viewrank.operators.ranking import RANKING_SCHEMA
+from viewrank.plans import maintenance
 from viewrank.plans.maintenance import (
+    UnbalancedAudit,
     deleted_user_erasure,
     late_ranking_corrections,
     repair_ranking,
     top_pages_backfill,
+    view_reconciliation,
     view_validation,
 )
 from viewrank.plans.maintenance_sql import TOP_PAGES_BACKFILL
 from viewrank.plans.rankings import top_pages
 from viewrank.plans.rankings_sql import TOP_PAGES
 from viewrank.schemas import SchemaMismatch
-from viewrank.sinks.tables import AppendTable, PartitionedTable, SnapshotTable
+from viewrank.sinks.tables import AppendTable, MergedTable, PartitionedTable, SnapshotTable
 from viewrank.storage import Folder, materialize, scratch_scope
 
 TODAY, TOMORROW = date(2025, 3, 30), date(2025, 3, 31)
 
 
-def data_files(folder):
-    return sorted(Path(folder).rglob("*.parquet"))
-
-
 def test_a_batch_is_appended_once(spark, tmp_path):
     table = AppendTable(Folder(spark, str(tmp_path)), "id bigint")
     for batch_id, value in [(0, 1), (0, 2), (1, 3)]:
@@ -47,6 +47,26 @@ def test_a_snapshot_table_drops_only_old_snapshots_of_its_own(spark, tmp_path):
     assert tuples(table.read()) == [(5,)] and tuples(table.read(before=5)) == [(4,)]
 
 
+def test_a_merged_table_reads_only_its_snapshot_and_the_changes_since(spark, tmp_path):
+    def greatest(rows):
+        return rows.groupBy("key").max("value").toDF("key", "value")
+
+    table = MergedTable(Folder(spark, str(tmp_path)), "key bigint, value bigint", ["key"], greatest, compact_every=2)
+    for batch_id, (key, value) in [(0, (1, 5)), (1, (2, 1)), (2, (1, 3)), (2, (1, 9)), (3, (2, 7))]:
+        table.apply(spark.sql(f"SELECT {key}L AS key, {value}L AS value"), batch_id)
+    assert tuples(table.read()) == [(1, 5), (2, 7)]
+    assert tuples(table.lookup(spark.sql("SELECT 2L AS key"), before=2)) == [(2, 1)]
+    folders = {"/".join(Path(file).parts[-3:-1]) for file in table.read().inputFiles()}
+    assert folders == {"snapshot/batch=2", "changes/batch=3"}
+
+
+def test_many_tasks_write_few_files_per_partition(spark, tmp_path):
+    rows = spark.range(6_400, numPartitions=64).selectExpr("id", "int(id % 4) AS part")
+    PartitionedTable(Folder(spark, f"{tmp_path}/replaced"), "id bigint, part int", "part").replace(rows)
+    AppendTable(Folder(spark, f"{tmp_path}/appended"), "id bigint, part int", "part").append(rows, 0)
+    assert len(data_files(tmp_path / "replaced")) == len(data_files(tmp_path / "appended")) == 4
+
+
 def test_a_folder_that_holds_something_else_is_never_overwritten(spark, tmp_path):
     rows = spark.range(2).selectExpr("id", "0 AS part")
     rows.write.parquet(f"{tmp_path}/theirs", partitionBy="part")
@@ -117,10 +137,43 @@ def test_erasure_empties_a_whole_day_spares_others_and_is_done_once(spark, topic
     assert [row["pageid"] for row in on_disk] == ["/kept"]
 
     files = data_files(output)
-    assert tuples(deleted_user_erasure(spark, topics.path, str(output))) == [(TOMORROW, 0, 1)]
+    assert tuples(deleted_user_erasure(spark, topics.path, str(output))) == [(TODAY, 0, 0), (TOMORROW, 0, 1)]
     assert data_files(output) == files
 
 
+def test_erasure_copies_every_new_row_and_never_an_erased_one(spark, topics, tmp_path):
+    def erase():
+        return tuples(deleted_user_erasure(spark, topics.path, f"{tmp_path}/tables"))
+
+    expiring = data_files(topics.add(pageviews=[view("ann", "/old", 1, 0)]).folder("pageviews"))
+    topics.add(user_changes=[deletion("gone")], pageviews=[view("gone", "/erased", 1, 1)])
+    assert erase() == [(TODAY, 1, 1)]
+
+    for file in expiring:
+        file.unlink()
+    redelivered = view("ann", "/new", 1, 2, log_offset=1_000)
+    topics.add(user_changes=[user("gone", "MALE")], pageviews=[redelivered])
+    assert erase() == [(TODAY, 0, 2)]
+    topics.add(pageviews=[redelivered, view("gone", "/back", 1, 3)])
+    erase()
+    pages = tuples(spark.read.parquet(f"{tmp_path}/tables/view_history"), "pageid")
+    assert pages == [("/back",), ("/new",), ("/new",), ("/old",)]
+
+
+def test_the_audit_is_replaced_and_must_add_up(spark, topics, tmp_path, monkeypatch):
+    expiring = data_files(topics.add(pageviews=[view("ann", "/", 1, 0)]).folder("pageviews"))
+    topics.add(pageviews=[view(None, "/", 1, 86_400)])
+    view_reconciliation(spark, topics.path, f"{tmp_path}/tables")
+    for file in expiring:
+        file.unlink()
+    view_reconciliation(spark, topics.path, f"{tmp_path}/tables")
+    assert tuples(spark.read.parquet(f"{tmp_path}/tables/view_fates"), "fate") == [("invalid",)]
+
+    monkeypatch.setattr(maintenance, "view_fates", lambda views, users: view_fates(views.union(views), users))
+    with pytest.raises(UnbalancedAudit, match="2 fates for 1 views"):
+        view_reconciliation(spark, topics.path)
+
+
 def test_validation_stores_valid_and_invalid_views_apart(spark, topics, tmp_path):
     topics.add(pageviews=[view("", " ", -1, 0, msg_key=None), view(None, None, 1, 0)])
     view_validation(spark, topics.path, f"{tmp_path}/tables")

@@ -10,8 +10,9 @@ from viewrank.streaming.job import StreamJob
 from viewrank.streaming.leaderboards import DecayedTopPages, LatestTopPages, LeaderChanges
 from viewrank.streaming.peaks import PeakChangelog, PeakTopPages
 from viewrank.streaming.rankings import ApproxTopPages, MinuteFeed, TopPages, TopPagesAsOf, top_pages_across_restarts
+from viewrank.streaming.recovery import RecoveringIngest
 from viewrank.streaming.traffic import HourlyTotals, JoinCoverage, ViewerSessions
-from viewrank.streaming.users import UserTable, ViewsAwaitingUsers
+from viewrank.streaming.users import UserActivity, UserTable, ViewsAwaitingUsers, user_table_join_stream
 from viewrank.streaming.wire import LivePeakPages, LiveTopPages, TopPagesFromFrames
 
 
@@ -33,7 +34,6 @@ REPORTS = _by_name(
     rankings.cohort_top_pages,
     rankings.top_pages_by_reach,
     rankings.top_pages_without_floods,
-    top_pages_across_restarts,
     peaks.page_peaks,
     peaks.top_peaks,
     peaks.peak_top_list_updates,
@@ -46,6 +46,8 @@ REPORTS = _by_name(
     audiences.audience_rollup,
     audiences.page_gender_affinity,
     audiences.top_page_audience_overlap,
+    audiences.concurrent_viewers,
+    audiences.viewer_retention,
     audiences.heavy_hitter_pages,
     audiences.viewtime_quantiles,
     users.users_latest,
@@ -75,7 +77,10 @@ TABLE_JOBS = _by_name(
     maintenance.view_validation,
     maintenance.deleted_user_erasure,
     maintenance.user_frame_ingest,
+    maintenance.view_reconciliation,
     audiences.reach_from_hourly_summaries,
+    top_pages_across_restarts,
+    user_table_join_stream,
 )
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
@@ -95,7 +100,9 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
         ViewerSessions,
         DeduplicatedViews,
         PageviewIngest,
+        RecoveringIngest,
         UserTable,
+        UserActivity,
         ViewsAwaitingUsers,
         TopPagesFromFrames,
         LiveTopPages,

@@ -104,13 +104,18 @@ class _Reader:
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), self._data])
         texts = pieces.take(np.arange(0, len(cuts), 2))
 
-        is_ascii = pc.string_is_ascii(texts.view(pa.large_string())).to_numpy(zero_copy_only=False)
-        self.readable[~is_ascii] = [_is_utf8(text) for text in texts.filter(~is_ascii).to_pylist()]
+        self.readable[_not_utf8(texts)] = False
         return texts.take(pa.array(np.arange(len(texts)), mask=~self.readable)).cast(pa.string())
 
 
-def _is_utf8(text: bytes) -> bool:
-    return text.decode(errors="ignore").encode() == text
+def _not_utf8(texts: pa.Array, first: int = 0) -> list[int]:
+    """The places of invalid texts. Arrow checks the whole array, and only a part that fails is halved."""
+    try:
+        texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        half = len(texts) // 2
+        return _not_utf8(texts[:half], first) + _not_utf8(texts[half:], first + half) if half else [first]
+    return []
 
 
 def _varints(numbers: pa.Array) -> pa.Array:

@@ -56,6 +56,11 @@ def period_start(ts: Column | str, length: timedelta) -> Column:
     return from_epoch_micros(period_number(ts, length) * micros(length))
 
 
+def hour_name(ts: Column | str) -> Column:
+    """The clock hour of ``ts`` as text that can name a folder, such as ``2025-03-30T02``."""
+    return F.format_string("%sT%02d", F.to_date(ts).cast("string"), F.hour(ts))
+
+
 def to_instant(ts: Column | str) -> Column:
     """A zoneless UTC timestamp as the ``TIMESTAMP`` that watermarks require."""
     return F.timestamp_micros(epoch_micros(ts))

@@ -75,6 +75,27 @@ def visit_totals(joined_parts: DataFrame) -> DataFrame:
     )
 
 
+def mark_within_reach(views: DataFrame, visits: DataFrame, name: str, gap: timedelta = VISIT_GAP) -> DataFrame:
+    """Add ``name``: whether a view lies in one of its user's ``visits`` or their parts, or at most ``gap`` from it.
+
+    A visit's reach is longer than a slot of length ``gap``, so within a slot it touches the beginning or the end.
+    Two times per user and slot therefore stand for any number of visits.
+    """
+    since, until = F.col("first_ts") - interval(gap), F.col("last_ts") + interval(gap)
+    first_slot = period_number(since, gap)
+    reaches = (
+        visits.withColumn("_slot", F.explode(F.sequence(first_slot, period_number(until, gap))))
+        .groupBy("userid", "_slot")
+        .agg(
+            F.max(F.when(F.col("_slot") > first_slot, until)).alias("_until"),
+            F.min(F.when(F.col("_slot") == first_slot, since)).alias("_since"),
+        )
+    )
+    slotted = views.withColumn("_slot", period_number("ts", gap))
+    reached = F.expr("coalesce(ts <= _until OR ts >= _since, false)").alias(name)
+    return lookup_join(slotted, materialize(reaches), ["userid", "_slot"], "left").select(*views.columns, reached)
+
+
 def _outline(parts: DataFrame, gap: timedelta) -> DataFrame:
     """One span without a page per user and slot of length ``gap``. Parts that end in one slot share a visit."""
     spans = parts.groupBy("userid", "gender", period_number("last_ts", gap).alias("slot"))

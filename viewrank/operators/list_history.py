@@ -23,7 +23,11 @@ PARTS_PER_PERIOD = 40
 
 
 def list_history(
-    offers: DataFrame, step: Sequence[str], item: Sequence[str], k: int = LIST_LENGTH, windows: Hopping = RANKING_WINDOWS
+    offers: DataFrame,
+    step: Sequence[str],
+    item: Sequence[str],
+    k: int = LIST_LENGTH,
+    windows: Hopping = RANKING_WINDOWS,
 ) -> DataFrame:
     """Each gender's top list, as the array ``pages``, after every step that changes it.
 

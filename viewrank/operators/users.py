@@ -23,10 +23,10 @@ def user_records(changes: DataFrame) -> DataFrame:
     )
 
 
-def latest_by_key(rows: DataFrame, key: str, order: Sequence[str] = LOG_ORDER) -> DataFrame:
+def latest_by_key(rows: DataFrame, *key: str, order: Sequence[str] = LOG_ORDER) -> DataFrame:
     """The last row of each key. As an aggregate, it shrinks a busy key before the shuffle."""
-    whole_row = F.struct(*rows.drop(key).columns)
-    return rows.groupBy(key).agg(F.max_by(whole_row, F.struct(*order)).alias("row")).select(key, "row.*")
+    whole_row = F.struct(*rows.drop(*key).columns)
+    return rows.groupBy(*key).agg(F.max_by(whole_row, F.struct(*order)).alias("row")).select(*key, "row.*")
 
 
 def earliest_by_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

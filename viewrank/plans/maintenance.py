@@ -1,24 +1,28 @@
-"""Batch jobs that keep tables: backfill, corrections, validation, erasure and the user lookup table.
+"""Batch jobs that keep tables: backfill, corrections, validation, erasure, reconciliation and the user lookup table.
 
 Each takes the folder for its tables as ``output`` and can be run again on it without harm. Without that
 folder it makes a trial run in scratch space.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrank.functions.times import HOUR, period_start
 from viewrank.functions.windows import RANKING_WINDOWS
+from viewrank.operators.fates import view_fates
 from viewrank.operators.lateness import timely_and_final_totals
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.ranking import LIST_KEY, RANKING_SCHEMA, apply_corrections, corrections, rank_windows, top_k
-from viewrank.operators.totals import MEASURES, hopping_totals
-from viewrank.operators.users import latest_by_key, user_states
+from viewrank.operators.totals import MEASURES, hopping_totals, sums_of
+from viewrank.operators.users import LOG_ORDER, latest_by_key, ranked_users, user_states
 from viewrank.operators.views import is_valid, verdict
 from viewrank.plans.inputs import read, read_known_views, read_user_records
 from viewrank.schemas import PAGE_VIEWS, ddl
-from viewrank.sinks.tables import PartitionedTable, SnapshotTable
+from viewrank.sinks.tables import AppendTable, PartitionedTable, SnapshotTable
 from viewrank.sources.frames import QUARANTINE_SCHEMA, decode_users, unusable, usable
-from viewrank.sources.registry import Registry
+from viewrank.sources.registry import StoredRegistry
 from viewrank.sources.topics import check_topic, topic_path
 from viewrank.storage import materialize, output_folder
 
@@ -30,6 +34,13 @@ HISTORY_SCHEMA = f"{ddl(PAGE_VIEWS)}, arrival_day date"
 USER_LOOKUP_SCHEMA = (
     "msg_key string, userid string, gender string, regionid string, registertime bigint, schema_id bigint"
 )
+AUDIT_SCHEMA = (
+    "log_partition bigint, log_offset bigint, arrived_at timestamp_ntz, viewtime bigint, fate string, arrival_day date"
+)
+
+
+class UnbalancedAudit(RuntimeError):
+    """Views were lost or doubled on their way into the audit table."""
 
 
 def top_pages_backfill(spark: SparkSession, topics: str, output: str | None = None) -> DataFrame:
@@ -80,27 +91,37 @@ def view_validation(spark: SparkSession, topics: str, output: str | None = None)
 def deleted_user_erasure(spark: SparkSession, topics: str, output: str | None = None) -> DataFrame:
     """Keep a copy of the view history by day, erase deleted users' rows from it, and count them per day.
 
-    A day is copied only when the topic holds new rows for it, so erased rows don't return on every run.
+    Rows are copied by their log position, and the positions of erased rows are remembered, so that none comes
+    back even if its user does. The report has every day of the topic, and any older day that lost rows.
     """
     folder = output_folder(spark, output)
     history = PartitionedTable(folder / "view_history", HISTORY_SCHEMA, "arrival_day")
-    copied = SnapshotTable(folder / "copied_days", "arrival_day date, copied bigint")
-
+    erased = AppendTable(folder / "erased_positions", "log_offset bigint, log_partition bigint")
     views = _with_arrival_day(read(spark, topics, "pageviews"))
-    day_sizes = materialize(views.groupBy("arrival_day").count())
-    grown = day_sizes.join(copied.read(), "arrival_day", "left").where("count > coalesce(copied, 0)")
-    if days := history.partitions_of(grown):
-        history.replace(views.where(history.in_partitions(days)))
-        copied.replace(day_sizes.withColumnRenamed("count", "copied"))
+    history.recover()
+    history.upsert(views if history.is_empty() else _uncopied(views, history.read(), erased.read()), LOG_ORDER)
 
     deleted = user_states(read_user_records(spark, topics), "deleted").where("deleted")
-    return erase_users(history, materialize(deleted.select("userid")))
+    report = erase_users(history, materialize(deleted.select("userid")), erased)
+    days = views.select("arrival_day").union(report.where("erased_rows > 0").select("arrival_day")).distinct()
+    return days.join(report, "arrival_day", "left").fillna(0)
+
+
+def _uncopied(views: DataFrame, copied: DataFrame, erased: DataFrame) -> DataFrame:
+    """The views at those log positions that are not erased and have more deliveries than were copied."""
 
+    def counting(rows: DataFrame, each: float) -> DataFrame:
+        return rows.select(*LOG_ORDER, F.lit(each).alias("missing"))
 
-def erase_users(history: PartitionedTable, userids: DataFrame) -> DataFrame:
+    tally = counting(views, 1.0).union(counting(copied, -1.0)).union(counting(erased, -math.inf))
+    positions = tally.groupBy(*LOG_ORDER).agg(*sums_of("missing")).where("missing > 0").drop("missing")
+    return lookup_join(views, materialize(positions), LOG_ORDER)
+
+
+def erase_users(history: PartitionedTable, userids: DataFrame, erased: AppendTable) -> DataFrame:
     """Remove the rows that name one of the distinct ``userids`` as viewer or key, and count them per day.
 
-    Only days that hold such a row are rewritten.
+    Their log positions are first added to ``erased``. Only days that hold such a row are rewritten.
     """
 
     def flagged(views: DataFrame) -> DataFrame:
@@ -112,7 +133,28 @@ def erase_users(history: PartitionedTable, userids: DataFrame) -> DataFrame:
     history.recover()
     counts = (F.count_if("erase").alias("erased_rows"), F.count_if(~F.col("erase")).alias("kept_rows"))
     report = materialize(flagged(history.read()).groupBy("arrival_day").agg(*counts))
-    history.update(report.where("erased_rows > 0"), lambda stored: flagged(stored).where("NOT erase"))
+    affected = report.where("erased_rows > 0")
+    if days := history.partitions_of(affected):
+        erased.append(flagged(history.read().where(history.in_partitions(days))).where("erase"), erased.next_batch())
+        history.update(affected, lambda stored: flagged(stored).where("NOT erase"))
+    return report
+
+
+def view_reconciliation(spark: SparkSession, topics: str, output: str | None = None) -> DataFrame:
+    """Store the fate of every delivered view in an audit table, and count the fates per hour of arrival.
+
+    :raises UnbalancedAudit: if the stored fates don't add up to the rows of the topic.
+    """
+    audit = PartitionedTable(output_folder(spark, output) / "view_fates", AUDIT_SCHEMA, "arrival_day")
+    views = _with_arrival_day(read(spark, topics, "pageviews"))
+    audit.replace(view_fates(views.drop("msg_key"), ranked_users(read_user_records(spark, topics))))
+    audit.update(audit.read().where(~audit.in_partitions(audit.partitions_of(views))), lambda expired: expired.limit(0))
+
+    by_fate = audit.read().groupBy(period_start("arrived_at", HOUR).alias("arrival_hour"), "fate")
+    report = materialize(by_fate.agg(F.count("*").alias("records"), F.zeroifnull(F.sum("viewtime")).alias("viewtime")))
+    audited, delivered = report.agg(F.zeroifnull(F.sum("records"))).first()[0], views.count()
+    if audited != delivered:
+        raise UnbalancedAudit(f"the audit holds {audited} fates for {delivered} views")
     return report
 
 
@@ -122,9 +164,10 @@ def user_frame_ingest(spark: SparkSession, topics: str, output: str | None = Non
     users = SnapshotTable(folder / "users", USER_LOOKUP_SCHEMA)
     quarantine = SnapshotTable(folder / "unusable_user_frames", QUARANTINE_SCHEMA)
 
-    registry = Registry.load(spark, topic_path(topics, "registry_schemas"))
-    decoded = decode_users(read(spark, topics, "user_frames"), registry)
-    records = usable(decoded).select(*users.columns, "log_offset", "log_partition", "deleted")
+    frames = read(spark, topics, "user_frames")
+    registry = StoredRegistry(spark, topic_path(topics, "registry_schemas")).for_frames(frames)
+    decoded = materialize(decode_users(frames, registry))
+    records = usable(decoded).select(*users.columns, *LOG_ORDER, "deleted")
     quarantine.replace(unusable(decoded))
     users.replace(latest_by_key(records, "msg_key").where("NOT deleted"))
     return users.read()

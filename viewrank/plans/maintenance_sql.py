@@ -1,6 +1,6 @@
 """What the table-keeping jobs report, in DuckDB SQL."""
 
-from viewrank.plans.inputs_sql import INPUTS, place_in, windows
+from viewrank.plans.inputs_sql import INPUTS, IS_CLOSED, place_in, windows
 
 TOP_PAGES_BACKFILL = f"""{windows()}
 SELECT window_start, window_end, gender, pageid, distinctusers, viewtime, rank, views FROM ranking"""
@@ -35,3 +35,22 @@ flagged AS (
 SELECT arrived_at::DATE AS arrival_day,
        count(*) FILTER (erased) AS erased_rows, count(*) FILTER (NOT erased) AS kept_rows
 FROM flagged GROUP BY ALL"""
+
+VIEW_RECONCILIATION = f"""{windows()},
+counted AS (SELECT *, {IS_CLOSED} AS is_closed FROM windowed WHERE arrived_at < window_end + INTERVAL 60 SECOND),
+listed AS (
+    SELECT window_start, gender, pageid, true AS is_listed FROM counted WHERE is_closed
+    GROUP BY window_start, gender, pageid QUALIFY {place_in("window_start, gender", "sum(viewtime)")} <= 10
+),
+outcomes AS (
+    SELECT log_partition, log_offset,
+           CASE WHEN bool_or(is_listed) THEN 'published' WHEN bool_and(is_closed) THEN 'unranked' ELSE 'pending' END
+               AS outcome
+    FROM counted LEFT JOIN listed USING (window_start, gender, pageid) GROUP BY ALL
+)
+SELECT date_trunc('hour', v.arrived_at) AS arrival_hour,
+       CASE WHEN v.ts IS NULL OR userid IS NULL OR pageid IS NULL OR viewtime IS NULL THEN 'invalid'
+            WHEN u.profile.gender IS NULL THEN 'no_user' ELSE coalesce(outcome, 'late') END AS fate,
+       count(*) AS records, coalesce(sum(viewtime), 0)::BIGINT AS viewtime
+FROM pageviews v LEFT JOIN outcomes USING (log_partition, log_offset) LEFT JOIN last_records u ON u.msg_key = userid
+GROUP BY ALL"""

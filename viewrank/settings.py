@@ -29,10 +29,13 @@ class KafkaSettings:
     security_protocol: str = "PLAINTEXT"
     sasl_mechanism: str = "PLAIN"
     jaas_config_variable: str = ""
+    batch_offsets: int | None = None
+    min_partitions: int | None = None
     client_properties: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         _require_types(self)
+        _require_positive(self, "batch_offsets", "min_partitions")
         _require(self.bootstrap_servers.strip(), "bootstrap_servers is empty")
         _require(self.acks in ("0", "1", "all"), f"acks must be 0, 1 or all, not {self.acks}")
         _require(
@@ -69,13 +72,15 @@ class Settings:
     list_length: int = 10
     trigger_seconds: int = 60
     stop_seconds: int = 10
-    table_buckets: int = 16
+    batch_files: int | None = None
+    backlog_days: int = 7
+    compact_every: int = 100
     kafka: KafkaSettings | None = None
 
     def __post_init__(self) -> None:
         _require_types(self)
-        for name in ("advance_seconds", "half_life_seconds", "list_length", "trigger_seconds", "table_buckets"):
-            _require(getattr(self, name) > 0, f"{name} must be positive")
+        _require_positive(self, "advance_seconds", "half_life_seconds", "list_length", "trigger_seconds")
+        _require_positive(self, "batch_files", "backlog_days", "compact_every")
         for name in ("grace_seconds", "stop_seconds"):
             _require(getattr(self, name) >= 0, f"{name} must not be negative")
         _require(self.advance_seconds <= self.window_seconds, "advance_seconds exceeds window_seconds")
@@ -122,6 +127,12 @@ def _require(holds: object, problem: str) -> None:
         raise SettingsError(problem)
 
 
+def _require_positive(settings: Any, *names: str) -> None:
+    for name in names:
+        value = getattr(settings, name)
+        _require(value is None or value > 0, f"{name} must be positive")
+
+
 def _require_types(settings: Any) -> None:
     for declared in fields(settings):
         value = getattr(settings, declared.name)

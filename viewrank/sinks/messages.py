@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from viewrank.functions.avro import write_frame
 from viewrank.schemas import TOP_PAGE_RECORD
@@ -12,6 +13,6 @@ def with_record(entries: DataFrame) -> DataFrame:
     return entries.withColumns({"key": F.col("gender"), "value": F.struct(*TOP_PAGE_RECORD.names)})
 
 
-def with_frame(entries: DataFrame, schema_id: int | None) -> DataFrame:
-    """Add ``key`` and ``value``, the output record as a frame; the value is null without a schema id."""
-    return entries.withColumns({"key": F.col("gender"), "value": write_frame(TOP_PAGE_RECORD, schema_id)})
+def with_frame(entries: DataFrame, schema_id: int | None, record: StructType = TOP_PAGE_RECORD) -> DataFrame:
+    """Add ``key`` and ``value``, the fields of ``record`` as a frame; the value is null without a schema id."""
+    return entries.withColumns({"key": F.col("gender"), "value": write_frame(record, schema_id)})

@@ -3,12 +3,14 @@
 Each table has one writer, and lies on a file system with atomic renames, as streaming checkpoints do.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewrank.operators.lookup import fits_broadcast
+from viewrank.sources.topics import stream_topic
 from viewrank.storage import Folder, WorkFolder, materialize
 
 
@@ -20,15 +22,20 @@ class _Table:
         self.columns = StructType.fromDDL(schema).names
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The days or buckets that ``rows`` fall in, as they are spelled in folder names."""
+        """The days or hours that ``rows`` fall in, as they are spelled in folder names."""
         return [row[0] for row in rows.select(self.partition).distinct().select(self._spelling()).collect()]
 
     def in_partitions(self, partitions: Sequence[str]) -> Column:
         """A filter on literals, so that the files of other partitions are never opened."""
         return self._spelling().isin(list(partitions))
 
-    def _load(self, folder: Folder, schema: str | None = None) -> DataFrame:
-        return folder.spark.read.schema(schema or self.schema).parquet(folder.path)
+    def _load(self, folder: Folder) -> DataFrame:
+        return folder.spark.read.schema(self.schema).parquet(folder.path)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The table's columns, gathered by partition, so that not every task writes a file into every partition."""
+        rows = rows.select(self.columns)
+        return rows.hint("rebalance", self.partition) if self.partition else rows
 
     def _empty(self) -> DataFrame:
         return self.folder.spark.createDataFrame([], self.schema).limit(0)
@@ -52,10 +59,13 @@ class _BatchTable(_Table):
         A repeated batch is still computed: that is what commits the state of its streaming query.
         """
         draft, target = WorkFolder(self.folder, "_draft"), self.folder / f"batch={batch_id}"
-        rows.select(self.columns).write.parquet(draft.path, partitionBy=self.partition)
+        self._arranged(rows).write.parquet(draft.path, partitionBy=self.partition)
         if target.exists():
             draft.discard()
             return None
+        # A reader of a few partitions finds their batches here, and need not list all others.
+        for name in draft.names(f"{self.partition}="):
+            (self.folder / f"_batches/{name}/{batch_id}").create()
         draft.move_to(target)
         return draft
 
@@ -76,27 +86,44 @@ class AppendTable(_BatchTable):
     def matching(self, rows: DataFrame, key: Sequence[str], before: int) -> DataFrame:
         """The rows of earlier batches that share a key with ``rows``.
 
-        Rows with one key must share a partition; only the partitions of ``rows`` are searched. A small
-        batch is broadcast by adaptive execution, so the stored rows are then not even shuffled.
+        Rows with one key must share a partition; only the partitions of ``rows`` are searched.
         """
         if before == 0:
             return self._empty()
-        stored = self.read(before)
-        if self.partition:
-            stored = stored.where(self.in_partitions(self.partitions_of(rows)))
-        return stored.join(rows.select(*key).distinct(), list(key), "left_semi")
+        return with_keys_of(self.read_partitions(self.partitions_of(rows), before), rows, key)
+
+    def partitions(self) -> list[str]:
+        """The partitions that any batch has rows in."""
+        return [name.partition("=")[2] for name in (self.folder / "_batches").names(f"{self.partition}=")]
+
+    def read_partitions(self, partitions: Iterable[str], before: int) -> DataFrame:
+        """The rows that the batches before a given one have in some partitions."""
+        names = [f"{self.partition}={value}" for value in partitions]
+        holders = ((name, int(batch)) for name in names for batch in (self.folder / f"_batches/{name}").names(""))
+        return self._read_folders(f"batch={batch}/{name}" for name, batch in holders if batch < before)
+
+    def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some batches, each with the number of its ``batch``. No other folder is listed."""
+        return self._read_folders((f"batch={batch_id}" for batch_id in batch_ids), "batch")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the batches before a given one."""
-        if not self.folder.exists():
-            return self._empty()
-        rows = self._load(self.folder, f"{self.schema}, batch bigint")
-        return (rows if before is None else rows.where(F.col("batch") < before)).select(self.columns)
+        return self._read_folders([""]) if before is None else self.read_batches(range(before)).drop("batch")
+
+    def next_batch(self) -> int:
+        """The id of the next batch of a table that takes every batch."""
+        return self.folder.count_numbered("batch=")
 
     def stream(self) -> DataFrame:
-        """The rows of an unpartitioned table as the source of another streaming query."""
-        reader = self.folder.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.create().path)
+        """The rows, without their partition column, as the source of another streaming query."""
+        rows = stream_topic(self.folder.spark, self.folder.create().path, self.schema)
+        return rows.drop(self.partition) if self.partition else rows
+
+    def _read_folders(self, names: Iterable[str], *more: str) -> DataFrame:
+        reader = self.folder.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder.path)
+        paths = [folder.path for name in names if (folder := self.folder / name).exists()]
+        rows = reader.parquet(*paths) if paths else self._empty().withColumn("batch", F.lit(None).cast("long"))
+        return rows.select(*self.columns, *more)
 
 
 class SnapshotTable(_BatchTable):
@@ -123,6 +150,46 @@ class SnapshotTable(_BatchTable):
         return self.read_batch(ids[-1]) if ids else self._empty()
 
 
+class MergedTable:
+    """A table by key that is kept as a ``snapshot`` and the ``changes`` since, so a batch writes only its own keys.
+
+    :param merge: reduces any rows of a key to those that count. Merging its result with any of them changes nothing.
+    :param compact_every: the number of batches after which the changes are folded into a new snapshot.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        compact_every: int,
+    ) -> None:
+        self.changes = AppendTable(folder / "changes", schema)
+        self._snapshot = SnapshotTable(folder / "snapshot", schema)
+        self._key, self._merge, self._compact_every = key, merge, compact_every
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch of rows into the table, once however often it is repeated."""
+        self.changes.append(self._merge(rows.select(self.changes.columns)), batch_id)
+        if batch_id - max(self._snapshot.batch_ids(), default=0) >= self._compact_every:
+            self._snapshot.replace(self.read(before=batch_id + 1), batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before a given batch."""
+        return self._merge(self._unmerged(before))
+
+    def lookup(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Like :meth:`read`, for the keys of ``rows`` only. All others are dropped as the files are scanned."""
+        return self._merge(with_keys_of(self._unmerged(before), rows, self._key))
+
+    def _unmerged(self, before: int | None) -> DataFrame:
+        snapshots = [batch_id for batch_id in self._snapshot.batch_ids() if before is None or batch_id < before]
+        first = snapshots[-1] + 1 if snapshots else 0
+        end = max(self.changes.batch_ids(), default=-1) + 1 if before is None else before
+        return self._snapshot.read(before=first).union(self.changes.read_batches(range(first, end)).drop("batch"))
+
+
 class PartitionedTable(_Table):
     """An ordinary partitioned table that is changed by replacing whole partitions."""
 
@@ -130,14 +197,18 @@ class PartitionedTable(_Table):
         super().__init__(folder, schema, partition)
 
     def read(self) -> DataFrame:
-        return self._load(self.folder).select(self.columns) if self._has_rows() else self._empty()
+        return self._empty() if self.is_empty() else self._load(self.folder).select(self.columns)
+
+    def is_empty(self) -> bool:
+        """Whether no partition was ever written."""
+        return not self.folder.names(f"{self.partition}=")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and leave all others alone.
 
         :raises FileExistsError: if the folder holds partitions that were not written as this table.
         """
-        if self.folder.read_note("_schema") is None and not self._has_rows():
+        if self.folder.read_note("_schema") is None and self.is_empty():
             self.folder.write_note("_schema", self.schema)
         if self.folder.read_note("_schema") != self.schema:
             raise FileExistsError(f"{self.folder.path} holds another table")
@@ -155,7 +226,7 @@ class PartitionedTable(_Table):
         if partitions := self.partitions_of(affected):
             journal = WorkFolder(self.folder, "_journal")
             rows = change(self.read().where(self.in_partitions(partitions)))
-            rows.select(self.columns).write.parquet((journal / "rows").path, partitionBy=self.partition)
+            self._arranged(rows).write.parquet((journal / "rows").path, partitionBy=self.partition)
             journal.write_note("ready", "\n".join(f"{self.partition}={value}" for value in partitions))
             self._apply(journal)
             journal.discard()
@@ -163,11 +234,11 @@ class PartitionedTable(_Table):
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Update the partitions that ``rows`` fall in to ``combine(their stored rows, rows)``."""
         self.recover()
-        if self._has_rows():
+        if self.is_empty():
+            self.replace(rows)
+        else:
             saved = materialize(rows)
             self.update(saved, lambda stored: combine(stored, saved))
-        else:
-            self.replace(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Store ``rows`` in place of those with the same key. Rows with one key must share a partition."""
@@ -181,7 +252,7 @@ class PartitionedTable(_Table):
                 self._apply(journal)
 
     def _overwrite(self, rows: DataFrame) -> None:
-        writer = rows.select(self.columns).write.option("partitionOverwriteMode", "dynamic")
+        writer = self._arranged(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.path, mode="overwrite", partitionBy=self.partition)
 
     def _apply(self, journal: Folder) -> None:
@@ -192,10 +263,8 @@ class PartitionedTable(_Table):
                 self._empty().drop(self.partition).write.parquet((self.folder / name).path, mode="overwrite")
         journal.write_note("applied", "")
 
-    def _has_rows(self) -> bool:
-        return bool(self.folder.names(f"{self.partition}="))
-
 
-def bucket_of(key: Sequence[str], buckets: int) -> Column:
-    """The partition of a row in a table that is divided by a hash of its key."""
-    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+def with_keys_of(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that share a key with ``rows``. If those keys are few, no stored row is shuffled."""
+    keys = materialize(rows.select(*key).distinct())
+    return stored.join(F.broadcast(keys) if fits_broadcast(keys) else keys, list(key), "left_semi")

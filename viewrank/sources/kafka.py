@@ -26,7 +26,9 @@ def connection_options(kafka: KafkaSettings) -> dict[str, str]:
 
 def source_options(kafka: KafkaSettings, topic: str) -> dict[str, str]:
     """Options that read a topic from its beginning on a job's first start."""
-    return connection_options(kafka) | {"subscribe": topic, "startingOffsets": "earliest"}
+    bounds = {"maxOffsetsPerTrigger": kafka.batch_offsets, "minPartitions": kafka.min_partitions}
+    chosen = {name: str(value) for name, value in bounds.items() if value}
+    return connection_options(kafka) | {"subscribe": topic, "startingOffsets": "earliest"} | chosen
 
 
 def sink_options(kafka: KafkaSettings) -> dict[str, str]:

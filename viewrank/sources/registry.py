@@ -1,21 +1,27 @@
-"""A read-only copy of the schema registry. The library never registers a schema."""
+"""Reading the schema registry. The library never registers a schema."""
 
 import json
+import logging
+import time
 from collections.abc import Callable, Iterable
+from http.client import HTTPException
 from typing import Any, NamedTuple
 from urllib.parse import quote
 from urllib.request import urlopen
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewrank import schemas
+from viewrank.functions.avro import frame_schema_id
 from viewrank.sources.topics import read_topic
 
-# Schemas become literals of the query plan; a registry beyond this size is refused, not cut short.
-MAX_SCHEMAS = 10_000
+log = logging.getLogger(__name__)
+
 REQUEST_TIMEOUT_SECONDS = 30
+# The pauses after which a failed request is tried again.
+RETRY_SECONDS = (1, 2, 4, 8, 16, 32, 64)
 
 Layout = dict[str, str]
 
@@ -49,33 +55,13 @@ def _get_json(url: str) -> Any:
 
 
 class Registry:
-    """The schemas registered for the page-view, user and ranking topics."""
+    """Some registered schemas, as they were at one moment."""
 
     def __init__(self, registered: Iterable[RegisteredSchema]) -> None:
         self._schemas = list(registered)
-        if len(self._schemas) > MAX_SCHEMAS:
-            raise ValueError(f"the registry holds more than {MAX_SCHEMAS} schemas for these topics")
-
-    @classmethod
-    def load(cls, spark: SparkSession, location: str) -> "Registry":
-        """Read the registry from the URL of its service or from the path of a stored copy."""
-        if is_url(location):
-            return cls.fetch(location)
-        stored = read_topic(spark, location, schemas.REGISTRY).where(F.col("subject").isin(_SUBJECT_NAMES))
-        rows = stored.select(*RegisteredSchema._fields).take(MAX_SCHEMAS + 1)
-        return cls(RegisteredSchema(*row) for row in rows)
-
-    @classmethod
-    def fetch(cls, url: str, get_json: Callable[[str], Any] = _get_json) -> "Registry":
-        """Read every version of the three subjects through the registry's REST interface."""
-        subjects = f"{url.rstrip('/')}/subjects"
-        registered = []
-        for name in set(_SUBJECT_NAMES).intersection(get_json(subjects)):
-            versions = f"{subjects}/{quote(name)}/versions"
-            for version in get_json(versions):
-                found = get_json(f"{versions}/{version}")
-                registered.append(RegisteredSchema(found["id"], name, found["schema"]))
-        return cls(registered)
+
+    def ids(self) -> list[int]:
+        return [schema.schema_id for schema in self._schemas]
 
     def layouts(self, subject: Subject) -> dict[int, Layout]:
         """Field names and types, in wire order, of each usable schema of a subject, by schema id.
@@ -90,6 +76,74 @@ class Registry:
         """The id that heads the frames written for a subject; None if it has no schema."""
         return max((s.schema_id for s in self._schemas if s.subject == subject.name), default=None)
 
+    def newest_writable(self, subject: Subject) -> tuple[int, StructType] | None:
+        """The newest schema with just the subject's own fields: its id, and those fields in its order."""
+        fitting = {key: layout for key, layout in self.layouts(subject).items() if len(layout) == len(subject.record)}
+        if not fitting:
+            return None
+        return max(fitting), StructType([subject.record[name] for name in fitting[max(fitting)]])
+
+
+class StoredRegistry:
+    """A stored copy of the registry, which is read afresh for every question."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+
+    def for_frames(self, frames: DataFrame) -> Registry:
+        """The schemas that ``frames`` name, under whatever subject."""
+        named = frames.select(frame_schema_id("payload").alias("schema_id")).distinct()
+        return self._collect(self._read().join(named, "schema_id", "left_semi"))
+
+    def for_subject(self, subject: Subject) -> Registry:
+        return self._collect(self._read().where(F.col("subject") == subject.name))
+
+    def _read(self) -> DataFrame:
+        return read_topic(self._spark, self._path, schemas.REGISTRY)
+
+    def _collect(self, rows: DataFrame) -> Registry:
+        return Registry(RegisteredSchema(*row) for row in rows.select(*RegisteredSchema._fields).collect())
+
+
+class RegistryService:
+    """The registry's REST interface. Every question lists the versions afresh, but each is fetched only once."""
+
+    def __init__(self, url: str, get_json: Callable[[str], Any] = _get_json) -> None:
+        self._subjects, self._get_json = f"{url.rstrip('/')}/subjects", get_json
+        self._fetched: dict[str, RegisteredSchema] = {}
+
+    def for_frames(self, _frames: DataFrame) -> Registry:
+        """All schemas of the three subjects. Unlike asking id by id, that takes no longer for damaged frames."""
+        return self._refreshed(_SUBJECT_NAMES)
+
+    def for_subject(self, subject: Subject) -> Registry:
+        return self._refreshed([subject.name])
+
+    def _refreshed(self, names: Iterable[str]) -> Registry:
+        for name in set(names).intersection(self._get(self._subjects)):
+            versions = f"{self._subjects}/{quote(name)}/versions"
+            for url in {f"{versions}/{version}" for version in self._get(versions)} - self._fetched.keys():
+                found = self._get(url)
+                self._fetched[url] = RegisteredSchema(found["id"], name, found["schema"])
+        return Registry(self._fetched.values())
+
+    def _get(self, url: str) -> Any:
+        for pause in RETRY_SECONDS:
+            try:
+                return self._get_json(url)
+            except (OSError, HTTPException) as error:
+                log.warning("the registry did not answer (%s); trying again in %d s", error, pause)
+                time.sleep(pause)
+        return self._get_json(url)
+
+
+def open_registry(spark: SparkSession, location: str) -> StoredRegistry | RegistryService:
+    """The registry at the URL of its service, or at the path of a stored copy.
+
+    Ask it only once the frames are at hand: a sender registers its schema before it uses it.
+    """
+    return RegistryService(location) if is_url(location) else StoredRegistry(spark, location)
+
 
 def _layout(schema_text: str) -> Layout:
     """The fields of a flat record of longs and strings; none for any other text."""

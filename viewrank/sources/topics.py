@@ -1,30 +1,33 @@
 """Topics stored as Parquet, read in batch or as streams, always with their declared schemas."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from viewrank.schemas import require_fit
 from viewrank.storage import Folder
 
+# By default Spark passes over a file dated a week before the newest, as restored or moved files often are.
+ANY_FILE_AGE = "10000000d"
+
 
 def topic_path(folder: str, topic: str) -> str:
     """Where a folder of topics keeps one of them, as a single file or as a folder of files."""
     return f"{str(folder).rstrip('/')}/{topic}.parquet"
 
 
-def read_topic(spark: SparkSession, path: str, schema: StructType | str, since: datetime | None = None) -> DataFrame:
-    """The records that are stored now, or only those in files written ``since`` a UTC time."""
-    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-    if since:
-        reader = reader.options(modifiedAfter=f"{since:%Y-%m-%dT%H:%M:%S}", timeZone="UTC")
-    return reader.parquet(path)
+def read_topic(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The records that are stored now."""
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
 
+def stream_topic(spark: SparkSession, path: str, schema: StructType | str, batch_files: int | None = None) -> DataFrame:
+    """The records that are stored now, followed by those of every file added later, however old its date.
 
-def stream_topic(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The records that are stored now, followed by those of every file added later."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    :param batch_files: the most files that one micro-batch takes.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    if batch_files:
+        reader = reader.option("maxFilesPerTrigger", batch_files)
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         parent, separator, name = path.rpartition("/")

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
+    def matches_anything(self) -> bool:
+        """Like :meth:`exists`, for a path that may be a pattern."""
+        return bool(self._files.globStatus(self._handle))
+
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
@@ -64,6 +70,13 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
+    def count_numbered(self, prefix: str = "") -> int:
+        """The number of entries that are named by ``prefix`` and 0, 1, 2 and so on, found without listing them."""
+        limit = 1
+        while (self / f"{prefix}{limit - 1}").exists():
+            limit *= 2
+        return bisect_left(range(limit), True, limit // 2, key=lambda number: not (self / f"{prefix}{number}").exists())
+
 
 class WorkFolder(Folder):
     """A folder under a fresh random name. Being this run's own, it is the only kind that is deleted."""
@@ -117,6 +130,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` kept by the executors for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -124,5 +146,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="viewrank-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="viewrank-")

@@ -1,10 +1,11 @@
-"""Two ways to keep event-time windows open on a stream and to let each go once, as ranged rows.
+"""Two ways to let each event-time window go once, as ranged rows.
 
 A window closes when the newest view is at least ``grace`` past its end. A delivery is judged by the views
 before it, and a late view still counts in those of its windows that are open. Both ways agree row for row.
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import NamedTuple
@@ -12,119 +13,131 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.functions.times import HOUR, from_instant, micros, period_number, to_instant
+from viewrank.functions.times import DAY, from_instant, interval, micros, period_number, to_instant
 from viewrank.functions.windows import Hopping
 from viewrank.operators.lateness import first_open_window
 from viewrank.operators.totals import sums_of, with_window_range, within_windows
-from viewrank.schemas import ddl
 from viewrank.sinks.tables import AppendTable
-from viewrank.storage import Folder, materialize
+from viewrank.storage import Folder
+
+
+def watermarked(
+    views: DataFrame,
+    first_open: int | None,
+    windows: Hopping,
+    grace: timedelta,
+    keys: Sequence[str],
+    extra_aggregates: Sequence[Column] = (),
+) -> DataFrame:
+    """A stream's windows from ``first_open`` on as a watermarked aggregate, with a state row per window and keys."""
+    if first_open is not None:
+        views = views.where(F.col("ts") >= windows.start(first_open))
+    number = windows.number(from_instant("window.start"))
+    closed = (
+        views.withColumn("event_time", to_instant("ts"))
+        .withWatermark("event_time", f"{micros(grace)} microseconds")
+        .groupBy(windows.grouping("event_time"), *keys)
+        .agg(F.count("*").alias("views"), *sums_of("viewtime"), *extra_aggregates)
+        .withColumns({"first_window": number, "last_window": number})
+    )
+    return within_windows(closed.drop("window"), first=first_open)
+
+
+class Closing(NamedTuple):
+    """The decision to close windows, which is noted before it is carried out.
+
+    It covers the stored batches from ``first_batch`` to before ``end_batch``; those from ``next_batch`` on still
+    hold views of open windows. Each step publishes the windows from one of the ``bounds`` to before the next.
+    """
 
-# The newest view that survives the user join is first sought among this many, and only then among all.
-NEWEST_VIEWS = 100
+    first_batch: int = 0
+    end_batch: int = 0
+    next_batch: int = 0
+    first_step: int = 0
+    bounds: Sequence[int | None] = (None,)
 
+    @property
+    def first_open(self) -> int | None:
+        return self.bounds[-1]
 
-class Feed(NamedTuple):
-    """A stream of views, a way to read those stored so far as a batch, and the join that both still need."""
+    @property
+    def next_step(self) -> int:
+        return self.first_step + len(self.bounds) - 1
 
-    arriving: DataFrame
-    read_stored: Callable[[], DataFrame]
-    enrich: Callable[[DataFrame], DataFrame] = lambda views: views
 
+class HeldViews:
+    """Open windows as their views, stored by day.
 
-class Watermarked:
-    """Open windows as a watermarked aggregate, with one state row per window and ``keys``.
+    Storing and closing are separate, so a delivery may take any number of batches, in any order, before one of
+    its views is late. That is how a job gets through a backlog of months. It is also faster than the state store
+    where hours of views wait, as a view is stored once instead of once per window.
 
-    On its first start a job may face months of stored views. Nearly all of their windows are closed
-    already, and would enter the state store only to be evicted by the next batch. The stream therefore
-    routes those windows, the *backlog*, around the aggregate, and the first micro-batch lets them go.
+    :param enrich: the join that stored views still need when their windows close.
     """
 
     def __init__(
-        self,
-        feed: Feed,
-        state: Folder,
-        windows: Hopping,
-        grace: timedelta,
-        keys: Sequence[str],
-        extra_aggregates: Sequence[Column] = (),
+        self, state: Folder, schema: str, windows: Hopping, grace: timedelta, enrich: Callable[[DataFrame], DataFrame]
     ) -> None:
-        self._first_live = _settle(state, "first_live_window", lambda: _end_of_backlog(feed, windows, grace))
-        early = feed.arriving.where(F.col("ts") < windows.end(windows.start(self._first_live - 1)))
-        backlog = within_windows(with_window_range(feed.enrich(early), windows), last=self._first_live - 1)
-
-        number = windows.number(from_instant("window.start"))
-        live = (
-            feed.enrich(feed.arriving.where(F.col("ts") >= windows.start(self._first_live)))
-            .withColumn("event_time", to_instant("ts"))
-            .withWatermark("event_time", f"{micros(grace)} microseconds")
-            .groupBy(windows.grouping("event_time"), *keys)
-            .agg(F.count("*").alias("views"), *sums_of("viewtime"), *extra_aggregates)
-            .where(number >= self._first_live)
-            .withColumns({"first_window": number, "last_window": number})
-        )
-        self.stream = backlog.drop("ts").unionByName(live.drop("window"), allowMissingColumns=True)
-
-    def newly_closed(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """The ranged rows of the windows that a batch of :attr:`stream` closes, if it closes any."""
-        if batch_id == 0:
-            return batch
-        # The backlog's windows are published, so views that reach them now are late.
-        closed = materialize(batch.where(F.col("first_window") >= self._first_live))
-        return None if closed.isEmpty() else closed
-
-
-class HeldViews:
-    """Open windows as their views, filed in a table by the hour.
-
-    Where hours of views wait, through a long grace or rare runs, this is several times faster: a view is
-    stored once instead of once per window, and a batch reads only the views whose windows it closes.
-    """
-
-    def __init__(self, feed: Feed, state: Folder, windows: Hopping, grace: timedelta) -> None:
-        self.stream = feed.enrich(feed.arriving)
-        self._windows, self._grace = windows, grace
-        self._progress = state / "first_open_window"
-        self._held = AppendTable(state / "held_views", f"{ddl(self.stream.schema)}, hour bigint", "hour")
-
-    def newly_closed(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
-        """The ranged rows of the windows that a batch of :attr:`stream` closes, if it closes any."""
-        windows = self._windows
-        was_open = json.loads(self._progress.read_note(str(batch_id - 1))) if batch_id else None
-        now_open = _settle(self._progress, str(batch_id), lambda: _first_open(batch, windows, self._grace, was_open))
-        if now_open is None:
-            return None
-        waiting = batch.where(F.col("ts") >= windows.start(now_open))
-        self._held.append(waiting.withColumn("hour", period_number("ts", HOUR)), batch_id)
-        if now_open == was_open:
-            return None
-
+        self.table = AppendTable(state / "held_views", f"{schema}, day bigint", "day")
+        self._closings, self._published = state / "closings", state / "published_steps"
+        self._windows, self._grace, self._enrich = windows, grace, enrich
+
+    def hold(self, views: DataFrame, batch_id: int) -> None:
+        self.table.append(views.withColumn("day", period_number("ts", DAY)), batch_id)
+
+    def last_closing(self) -> Closing:
+        noted = self._closings.count_numbered()
+        return Closing(*json.loads(self._closings.read_note(str(noted - 1)))) if noted else Closing()
+
+    def close(self, step_days: int) -> None:
+        """Decide to close all that the views stored so far close. The last closing must be published by now."""
+        last, end_batch = self.last_closing(), self.table.next_batch()
+        batches = range(last.next_batch, end_batch)
+        first_day = -math.inf if last.first_open is None else last.first_open * self._windows.advance // DAY
+        days = sorted(day for day in map(int, self.table.partitions()) if day >= first_day)
+
+        bounds = [last.first_open]
+        if (first_open := self._first_open(self.table.read_batches(batches), days, last.first_open)) is not None:
+            starts = (day * DAY // self._windows.advance for day in days[step_days::step_days])
+            bounds += [*(start for start in starts if start < first_open), first_open]
+        elif end_batch == last.end_batch:
+            return
+
+        def waits(batch_id: int) -> bool:
+            return not self._in_windows(self.table.read_batch(batch_id), bounds[-1], None).isEmpty()
+
+        closing = Closing(batches.start, end_batch, next(filter(waits, batches), end_batch), last.next_step, bounds)
+        self._closings.write_note(str(self._closings.count_numbered()), json.dumps(closing))
+
+    def unpublished_steps(self) -> range:
+        return range(self._published.count_numbered(), self.last_closing().next_step)
+
+    def publish(self, step: int, store: Callable[[DataFrame, int], None]) -> None:
+        """Hand ``store`` the ranged rows of the next unpublished step, and note that it is done."""
+        closing = self.last_closing()
+        first, end = closing.bounds[step - closing.first_step :][:2]
+        stored = self.table.read_batches(range(closing.first_batch, closing.end_batch))
+        views = self._enrich(self._in_windows(stored, first, end).drop("batch", "day"))
+        store(within_windows(with_window_range(views, self._windows), first, end - 1), step)
+        (self._published / str(step)).create()
+
+    def _first_open(self, views: DataFrame, days: Sequence[int], was_open: int | None) -> int | None:
+        """The first window that the newest enriched view leaves open, if that view closes any more."""
         if was_open is not None:
-            batch = batch.unionByName(self._held_for(was_open, now_open - 1, before=batch_id))
-        return within_windows(with_window_range(batch, windows), first=was_open, last=now_open - 1)
-
-    def _held_for(self, first: int, last: int, before: int) -> DataFrame:
-        """Earlier batches' views in a range of windows. The hour prunes folders, and the time their files."""
-        since, until = self._windows.start(first), self._windows.end(self._windows.start(last))
-        in_hours = F.col("hour").between(period_number(since, HOUR), period_number(until, HOUR))
-        return self._held.read(before).where(in_hours & F.col("ts").between(since, until)).drop("hour")
-
-
-def _settle(folder: Folder, name: str, decide: Callable[[], int | None]) -> int | None:
-    """A number that is decided once and noted, so that a repeated run or batch finds the same."""
-    if folder.read_note(name) is None:
-        folder.write_note(name, json.dumps(decide()))
-    return json.loads(folder.read_note(name))
-
-
-def _first_open(views: DataFrame, windows: Hopping, grace: timedelta, at_least: int | None = None) -> int | None:
-    """The number of the first window that the newest of ``views`` leaves open."""
-    return views.agg(F.greatest(first_open_window(F.max("ts"), grace, windows), F.lit(at_least))).first()[0]
-
-
-def _end_of_backlog(feed: Feed, windows: Hopping, grace: timedelta) -> int:
-    stored = feed.read_stored()
-    for views in (stored.orderBy(F.desc("ts")).limit(NEWEST_VIEWS), stored):
-        if (number := _first_open(feed.enrich(views), windows, grace)) is not None:
-            return number
-    return 0
+            views = views.where(F.col("ts") >= self._windows.end(self._windows.start(was_open)) + interval(self._grace))
+        for day in reversed(days):
+            enriched = self._enrich(views.where(F.col("day") == day))
+            (number,) = enriched.agg(first_open_window(F.max("ts"), self._grace, self._windows)).first()
+            if number is not None:
+                return number
+        return None
+
+    def _in_windows(self, views: DataFrame, first: int | None, end: int | None) -> DataFrame:
+        """The views in the windows from ``first`` to before ``end``. The day prunes folders, and the time files."""
+        if first is not None:
+            since = self._windows.start(first)
+            views = views.where((F.col("day") >= period_number(since, DAY)) & (F.col("ts") >= since))
+        if end is not None:
+            until = self._windows.end(self._windows.start(end - 1))
+            views = views.where((F.col("day") <= period_number(until, DAY)) & (F.col("ts") < until))
+        return views

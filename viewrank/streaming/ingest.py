@@ -1,8 +1,8 @@
 """Jobs that turn at-least-once topics into clean tables.
 
 A copy may arrive at any distance from its original, so no watermark could ever clear the state of
-``dropDuplicates``. The output table is the memory instead: copies share a day, and a delivery is compared
-only with the days that it touches.
+``dropDuplicates``. The output table is the memory instead: copies share an hour, and a delivery is compared
+only with the hours that it touches.
 """
 
 from collections.abc import Iterator
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from viewrank.functions.times import hour_name
 from viewrank.operators.users import LOG_ORDER
 from viewrank.operators.views import REQUIRED_FIELDS, valid_views
 from viewrank.schemas import PAGE_VIEWS, ddl
 from viewrank.sinks.tables import AppendTable
 from viewrank.sources.frames import OK, QUARANTINE_SCHEMA, decode_views, unusable, usable
-from viewrank.sources.registry import Registry
+from viewrank.sources.registry import RegistryService, StoredRegistry, open_registry
+from viewrank.storage import cached
 from viewrank.streaming.job import StreamJob
 from viewrank.streaming.views import VIEW_SCHEMA
 
@@ -27,20 +29,19 @@ class DeduplicatedViews(StreamJob):
 
     name = "deduplicated_views"
     inputs = ("pageviews",)
-    holds_lookups = False
 
     @cached_property
     def views(self) -> AppendTable:
-        return AppendTable(self.output / "views", f"{VIEW_SCHEMA}, day date", "day")
+        return AppendTable(self.output / "views", f"{VIEW_SCHEMA}, hour string", "hour")
 
     def queries(self) -> Iterator[DataStreamWriter]:
         yield self.each_batch("views", valid_views(self.stream("pageviews")).select(*REQUIRED_FIELDS), self._store)
 
     def result(self) -> DataFrame:
-        return self.views.read().drop("day")
+        return self.views.read().drop("hour")
 
     def _store(self, views: DataFrame, batch_id: int) -> None:
-        self.views.append_unseen(views.distinct().withColumn("day", F.to_date("ts")), REQUIRED_FIELDS, batch_id)
+        self.views.append_unseen(views.distinct().withColumn("hour", hour_name("ts")), REQUIRED_FIELDS, batch_id)
 
 
 class PageviewIngest(StreamJob):
@@ -49,23 +50,30 @@ class PageviewIngest(StreamJob):
     name = "pageview_ingest"
     inputs = ("pageview_frames", "registry_schemas")
 
+    @cached_property
+    def registry(self) -> StoredRegistry | RegistryService:
+        return open_registry(self.spark, self.settings.registry_schemas)
+
     @cached_property
     def views(self) -> AppendTable:
-        return AppendTable(self.output / "views", f"{ddl(PAGE_VIEWS)}, arrival_day date", "arrival_day")
+        return AppendTable(self.output / "views", f"{ddl(PAGE_VIEWS)}, arrival_hour string", "arrival_hour")
 
     @cached_property
     def quarantine(self) -> AppendTable:
-        return AppendTable(self.output / "quarantine", f"{QUARANTINE_SCHEMA}, arrival_day date", "arrival_day")
+        return AppendTable(self.output / "quarantine", f"{QUARANTINE_SCHEMA}, arrival_hour string", "arrival_hour")
 
     def queries(self) -> Iterator[DataStreamWriter]:
-        registry = Registry.load(self.spark, self.settings.registry_schemas)
+        yield self.each_batch("frames", self.stream("pageview_frames"), self.take)
 
-        def store(frames: DataFrame, batch_id: int) -> None:
-            decoded = decode_views(frames, registry).withColumn("arrival_day", F.to_date("arrived_at"))
-            self.views.append_unseen(usable(decoded).distinct(), LOG_ORDER, batch_id)
-            self.quarantine.append_unseen(unusable(decoded).distinct(), LOG_ORDER, batch_id)
+    def take(self, frames: DataFrame, batch_id: int) -> None:
+        with cached(decode_views(frames, self.registry.for_frames(frames)).distinct()) as decoded:
+            self.store(decoded, batch_id)
 
-        yield self.each_batch("frames", self.stream("pageview_frames"), store)
+    def store(self, decoded: DataFrame, batch_id: int) -> None:
+        """Append those of some distinct decoded frames that are not stored yet."""
+        decoded = decoded.withColumn("arrival_hour", hour_name("arrived_at"))
+        self.views.append_unseen(usable(decoded), LOG_ORDER, batch_id)
+        self.quarantine.append_unseen(unusable(decoded), LOG_ORDER, batch_id)
 
     def result(self) -> DataFrame:
         typed = self.views.read().withColumn("status", F.lit(OK))

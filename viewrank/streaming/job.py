@@ -4,8 +4,10 @@ import json
 import logging
 import threading
 import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import ExitStack
 from functools import reduce
 from typing import Any, ClassVar
@@ -18,7 +20,7 @@ from viewrank.schemas import TOPIC_SCHEMAS
 from viewrank.session import session_defaults
 from viewrank.settings import Settings, SettingsError
 from viewrank.sources.registry import is_url
-from viewrank.sources.topics import read_topic, stream_topic, topic_path
+from viewrank.sources.topics import stream_topic, topic_path
 from viewrank.storage import Folder, scratch_folder, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -41,8 +43,10 @@ class StreamJob(ABC):
     inputs: tuple[str, ...] = ("pageviews", "user_changes")
     # The settings that give the saved state its meaning. They cannot change once the job has run.
     pinned_settings: ClassVar[tuple[str, ...]] = ()
-    # Whether the queries hold a copy of the users or the registry, which only a restart refreshes.
-    holds_lookups: ClassVar[bool] = True
+    # Whether each query must have caught up before the next starts, so that a service runs them again and again.
+    runs_in_turns: ClassVar[bool] = False
+    # Whether a delivery means something as a whole, so that ``batch_files`` must not divide it.
+    whole_deliveries: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark = spark
@@ -50,7 +54,7 @@ class StreamJob(ABC):
         for topic in self.inputs:
             if not (location := getattr(settings, topic)):
                 raise SettingsError(f"{self.name} needs a location for {topic}")
-            if not is_url(location) and not Folder(spark, location).exists():
+            if not is_url(location) and not Folder(spark, location).matches_anything():
                 raise SettingsError(f"{topic} is not found at {location}")
         self.output = Folder(spark, settings.output) / self.name
         self.state = Folder(spark, settings.state) / self.name
@@ -67,7 +71,7 @@ class StreamJob(ABC):
     @classmethod
     def replay(cls, spark: SparkSession, topics: str, **settings: Any) -> DataFrame:
         """Run the job once over a folder of topics, with fresh output and state in scratch space."""
-        job = cls(spark, trial_settings(spark, topics, **settings))
+        job = cls(spark, folder_settings(topics, scratch_folder(spark, "stream"), **settings))
         job.run_once()
         return job.result()
 
@@ -84,7 +88,7 @@ class StreamJob(ABC):
         """Catch up, then publish every ``trigger_seconds`` of the wall clock until asked to stop."""
         period = self.settings.trigger_seconds
         self.run_once()
-        if self.holds_lookups:
+        if self.runs_in_turns:
             while not self._stop.wait(period - time.time() % period):
                 self.run_once()
         elif not self._stop.is_set():
@@ -94,11 +98,9 @@ class StreamJob(ABC):
         """Make the job return, from any thread. A batch still unfinished after ``stop_seconds`` is redone later."""
         self._stop.set()
 
-    def read(self, topic: str, **filters: Any) -> DataFrame:
-        return read_topic(self.spark, getattr(self.settings, topic), TOPIC_SCHEMAS[topic], **filters)
-
     def stream(self, topic: str) -> DataFrame:
-        return stream_topic(self.spark, getattr(self.settings, topic), TOPIC_SCHEMAS[topic])
+        batch_files = None if self.whole_deliveries else self.settings.batch_files
+        return stream_topic(self.spark, getattr(self.settings, topic), TOPIC_SCHEMAS[topic], batch_files)
 
     def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
         """A checkpointed query that hands each micro-batch to ``handle``, perhaps again after a failure."""
@@ -110,6 +112,29 @@ class StreamJob(ABC):
         writer = rows.writeStream.queryName(f"{self.name}.{name}").foreachBatch(handle_and_tidy)
         return writer.option("checkpointLocation", (self.state / "checkpoints" / name).path)
 
+    def run_unless_stopped(self, work: Callable[[], None]) -> bool:
+        """Do batch work between two queries, which a request to stop ends like a batch. Tell whether it finished."""
+        context, tag = self.spark.sparkContext, uuid.uuid4().hex
+
+        def tagged_work() -> None:
+            context.addJobTag(tag)
+            context.setInterruptOnCancel(True)
+            with scratch_scope():
+                work()
+
+        if self._stop.is_set():
+            return False
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(tagged_work)
+            while not (running.done() or self._stop.is_set()):
+                wait([running], POLL_SECONDS)
+            if wait([running], self.settings.stop_seconds).done:
+                running.result()
+                return True
+            while not wait([running], POLL_SECONDS).done:
+                context.cancelJobsWithTag(tag)
+        return running.exception() is None
+
     def _claim_state(self) -> None:
         """Refuse state that other settings wrote, and output whose state is gone: either would lose rows."""
         pinned = {name: getattr(self.settings, name) for name in self.pinned_settings}
@@ -148,8 +173,7 @@ def together(**topics: DataFrame) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)
 
 
-def trial_settings(spark: SparkSession, topics: str, **overrides: Any) -> Settings:
-    """Settings that read a folder of topics and write to fresh scratch space."""
-    work = scratch_folder(spark, "stream")
+def folder_settings(topics: str, work: Folder, **overrides: Any) -> Settings:
+    """Settings that read a folder of topics and keep their output and state in ``work``."""
     inputs = {name: topic_path(topics, name) for name in TOPIC_SCHEMAS}
     return Settings(output=(work / "output").path, state=(work / "state").path, **(inputs | overrides))

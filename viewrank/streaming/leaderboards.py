@@ -1,20 +1,19 @@
 """Small tables that say who leads now, and alerts when that changes."""
 
-from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from viewrank.operators.decay import SCORE_SCHEMA, as_scores, decayed_scores
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.ranking import RANKING_SCHEMA, newest_lists, rank_windows, top_k
 from viewrank.operators.totals import PAGE, RANKING_MEASURES
 from viewrank.operators.trends import leader_changes
-from viewrank.sinks.tables import AppendTable, SnapshotTable
+from viewrank.operators.users import latest_by_key
+from viewrank.sinks.tables import AppendTable, MergedTable, SnapshotTable
 from viewrank.storage import materialize
-from viewrank.streaming.views import ViewJob
+from viewrank.streaming.views import ViewJob, with_gender
 from viewrank.streaming.windows import WindowJob
 
 ALERT_SCHEMA = "window_start timestamp_ntz, gender string, pageid string, viewtime bigint, previous_pageid string"
@@ -78,25 +77,33 @@ class DecayedTopPages(ViewJob):
     pinned_settings = ("half_life_seconds",)
 
     @cached_property
-    def scores(self) -> SnapshotTable:
-        return SnapshotTable(self.state / "scores", SCORE_SCHEMA)
+    def scores(self) -> MergedTable:
+        def newest(versions: DataFrame) -> DataFrame:
+            return latest_by_key(versions, *PAGE, order=["version"])
+
+        schema = f"{SCORE_SCHEMA}, version bigint"
+        return MergedTable(self.state / "scores", schema, PAGE, newest, self.settings.compact_every)
 
     @cached_property
     def leaderboard(self) -> SnapshotTable:
-        return SnapshotTable(self.output / "leaderboard", "gender string, pageid string, score double, rank bigint")
-
-    def queries(self) -> Iterator[DataStreamWriter]:
-        views = self.load_users().join(self.arriving_views().where("viewtime > 0"))
-        yield self.each_batch("scores", as_scores(views), self._refresh)
+        return SnapshotTable(self.output / "leaderboard", f"{SCORE_SCHEMA}, rank bigint")
+
+    def take(self, views: DataFrame, batch_id: int) -> None:
+        half_life = self.settings.half_life
+        scores = decayed_scores(as_scores(with_gender(views.where("viewtime > 0"), self.users)), half_life)
+        if batch_id > 0:
+            stored = self.scores.lookup(scores, before=batch_id).drop("version")
+            scores = decayed_scores(scores.unionByName(stored), half_life)
+        self.scores.apply(scores.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
+
+        # All scores fade alike, so only a page with new views can enter a list.
+        touched = self.scores.changes.read_batch(batch_id).drop("version")
+        listed = self.leaderboard.read(before=batch_id).drop("rank").join(touched, list(PAGE), "left_anti")
+        contenders = decayed_scores(touched.unionByName(listed), half_life)
+        self.leaderboard.replace(top_k(contenders, ["gender"], self.settings.list_length, score="score"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.leaderboard.read()
-
-    def _refresh(self, delivered: DataFrame, batch_id: int) -> None:
-        scores = decayed_scores(delivered.unionByName(self.scores.read(before=batch_id)), self.settings.half_life)
-        self.scores.replace(scores, batch_id)
-        leaders = top_k(self.scores.read_batch(batch_id), ["gender"], self.settings.list_length, score="score")
-        self.leaderboard.replace(leaders, batch_id)
+        return self.leaderboard.read().drop("as_of")
 
 
 def latest_top_pages_stream(spark: SparkSession, topics: str) -> DataFrame:

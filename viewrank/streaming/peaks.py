@@ -2,18 +2,18 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewrank.operators.peaks import peaks, running_peaks
 from viewrank.operators.ranking import top_k
-from viewrank.operators.totals import MEASURES
+from viewrank.operators.totals import MEASURES, PAGE
 from viewrank.schemas import TOP_PAGE_RECORD
 from viewrank.sinks.messages import with_record
-from viewrank.sinks.tables import AppendTable, SnapshotTable
-from viewrank.streaming.closing import Feed, HeldViews
+from viewrank.sinks.tables import AppendTable, MergedTable, SnapshotTable
+from viewrank.storage import materialize
 from viewrank.streaming.windows import WindowJob
 
 PEAK_SCHEMA = "gender string, pageid string, distinctusers bigint, views bigint, viewtime bigint"
@@ -31,6 +31,11 @@ class PeakTopPages(WindowJob):
     name = "peak_top_pages"
     pinned_settings = ("window_seconds", "advance_seconds", "peak_retention_seconds", "list_length")
     measures = MEASURES
+    holds_views = True
+
+    @property
+    def grace(self) -> timedelta:
+        return timedelta(seconds=self.settings.peak_retention_seconds) - self.windows.size
 
     @cached_property
     def closed_totals(self) -> AppendTable:
@@ -50,10 +55,6 @@ class PeakTopPages(WindowJob):
         all_time = peaks(self.closed_totals.stream(), MEASURES)
         yield self.each_batch("peaks", all_time, self._update_lists).outputMode("update")
 
-    def open_windows(self, feed: Feed) -> HeldViews:
-        grace = timedelta(seconds=self.settings.peak_retention_seconds) - self.windows.size
-        return HeldViews(feed, self.state, self.windows, grace)
-
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         self.closed_totals.append(peaks(totals, MEASURES), batch_id)
 
@@ -76,15 +77,17 @@ class PeakChangelog(WindowJob):
         return AppendTable(self.output / "changelog", f"window_start timestamp_ntz, {RECORD_SCHEMA}")
 
     @cached_property
-    def records(self) -> SnapshotTable:
-        return SnapshotTable(self.state / "records", RECORD_SCHEMA)
+    def records(self) -> MergedTable:
+        highest = partial(peaks, measures=self.measures)
+        return MergedTable(self.state / "records", RECORD_SCHEMA, PAGE, highest, self.settings.compact_every)
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
-        standing = self.records.read(before=batch_id)
-        raised = running_peaks(totals.unionByName(standing, allowMissingColumns=True), self.measures)
+        if batch_id > 0:
+            totals = materialize(totals)
+            totals = totals.unionByName(self.records.lookup(totals, before=batch_id), allowMissingColumns=True)
+        raised = running_peaks(totals, self.measures)
         self.changelog.append(raised.where("is_record AND window_start IS NOT NULL"), batch_id)
-        broken = self.changelog.read_batch(batch_id).drop("window_start")
-        self.records.replace(peaks(standing.union(broken), self.measures), batch_id)
+        self.records.apply(self.changelog.read_batch(batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.changelog.read()

@@ -1,27 +1,24 @@
 """The main job, which ranks each gender's pages in every closed window, and its variants."""
 
-from collections.abc import Iterator
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from viewrank.functions.sketches import audience_sketch
 from viewrank.functions.times import MINUTE
 from viewrank.functions.windows import Hopping
 from viewrank.operators.ranking import LIST_KEY, RANKING_SCHEMA, nest_lists, rank_windows
 from viewrank.operators.totals import PAGE, RANKING_MEASURES, sketched_totals
-from viewrank.schemas import PAGE_VIEWS
+from viewrank.plans.inputs import read
 from viewrank.settings import Settings
 from viewrank.sinks.tables import AppendTable
-from viewrank.sources.topics import read_topic, topic_path
-from viewrank.storage import scratch_folder
-from viewrank.streaming.closing import Feed, Watermarked
-from viewrank.streaming.job import trial_settings
-from viewrank.streaming.views import ArrivalLookup, split_topics, views_and_users
-from viewrank.streaming.windows import WindowJob
+from viewrank.storage import output_folder
+from viewrank.streaming.closing import watermarked
+from viewrank.streaming.deliveries import DailyDeliveries
+from viewrank.streaming.job import folder_settings
+from viewrank.streaming.windows import AsOfWindowJob, WindowJob
 
 MINUTE_MESSAGE_SCHEMA = (
     "key string, window_end timestamp_ntz, gender string, "
@@ -46,25 +43,10 @@ class TopPages(WindowJob):
         return self.ranking.read().select(window_start, self.windows.end().alias("window_end"), *others)
 
 
-class TopPagesAsOf(TopPages):
+class TopPagesAsOf(AsOfWindowJob, TopPages):
     """The main job over both streams: a view keeps the gender that its user had when it arrived."""
 
     name = "top_pages_as_of"
-    holds_lookups = False
-
-    @cached_property
-    def lookup(self) -> ArrivalLookup:
-        return ArrivalLookup(self.state)
-
-    def queries(self) -> Iterator[DataStreamWriter]:
-        yield self.each_batch("lookup", views_and_users(self), self._look_up)
-        yield from super().queries()
-
-    def feed(self) -> Feed:
-        return Feed(self.lookup.views.stream(), self.lookup.views.read)
-
-    def _look_up(self, batch: DataFrame, batch_id: int) -> None:
-        self.lookup.take(*split_topics(batch), batch_id)
 
 
 class ApproxTopPages(TopPages):
@@ -72,16 +54,15 @@ class ApproxTopPages(TopPages):
 
     name = "approx_top_pages"
 
-    def open_windows(self, feed: Feed) -> Watermarked:
-        audience = audience_sketch().alias("audience")
-        return Watermarked(feed, self.state, self.windows, self.settings.grace, PAGE, [audience])
+    def open_windows(self, views: DataFrame, first_open: int) -> DataFrame:
+        return watermarked(views, first_open, self.windows, self.grace, PAGE, [audience_sketch().alias("audience")])
 
     def totals(self, closed: DataFrame) -> DataFrame:
         return sketched_totals(closed, self.windows)
 
 
 class DailyTopPages(TopPages):
-    """One day's run of the main job: it knows the users up to that ``day``, and stamps what it closes."""
+    """One day's run of the main job, which stamps what it closes with that ``day``."""
 
     name = "daily_top_pages"
 
@@ -93,9 +74,6 @@ class DailyTopPages(TopPages):
     def ranking(self) -> AppendTable:
         return AppendTable(self.output / "ranking", f"{RANKING_SCHEMA}, closed_on date")
 
-    def user_records(self) -> DataFrame:
-        return super().user_records().where(F.to_date("arrived_at") <= F.lit(self.day))
-
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         super().publish(totals.withColumn("closed_on", F.lit(self.day)), batch_id)
 
@@ -139,19 +117,20 @@ def minute_top_pages_feed(spark: SparkSession, topics: str) -> DataFrame:
     return MinuteFeed.replay(spark, topics)
 
 
-def top_pages_across_restarts(spark: SparkSession, topics: str) -> DataFrame:
-    """Deliver the views day by day as they arrived, and restart the main job from its checkpoint for each.
+def top_pages_across_restarts(spark: SparkSession, topics: str, output: str | None = None) -> DataFrame:
+    """Deliver both topics day by day as they arrived, and restart the main job for each day that has views.
 
-    Open windows are carried over, the users are read afresh, and views for published windows are dropped.
+    Open windows are carried over, the users are brought up to date, and views for published windows are dropped.
+    Called again with the same ``output``, it goes on with the records that it has not delivered yet.
     """
-    work = scratch_folder(spark, "deliveries")
-    waiting, inbox = work / "waiting", (work / "inbox").create()
-    views = read_topic(spark, topic_path(topics, "pageviews"), PAGE_VIEWS)
-    views.withColumn("day", F.to_date("arrived_at")).write.parquet(waiting.path, partitionBy="day")
-
-    settings = trial_settings(spark, topics, pageviews=inbox.path, hold_views=True)
-    for name in waiting.names("day="):
-        day = name.removeprefix("day=")
-        (waiting / name).move_to(inbox / day)
-        DailyTopPages(spark, settings, date.fromisoformat(day)).run_once()
+    work = output_folder(spark, output)
+    deliveries = DailyDeliveries(
+        work / "inbox",
+        pageviews=read(spark, topics, "pageviews").drop("msg_key"),
+        user_changes=read(spark, topics, "user_changes").drop("ts"),
+    )
+    settings = folder_settings(topics, work, **deliveries.locations, hold_views=True)
+    for delivery in deliveries:
+        if "pageviews" in delivery.topics:
+            DailyTopPages(spark, settings, delivery.day).run_once()
     return DailyTopPages(spark, settings, date.max).ranking.read()

@@ -1,22 +1,19 @@
 """Running accounts of the traffic: hourly totals, the coverage of the user join, and visits."""
 
-from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from viewrank.functions.times import HOUR, MINUTE, interval, period_start
+from viewrank.functions.times import DAY, HOUR, MINUTE, hour_name, interval, period_number, period_start
 from viewrank.functions.windows import Hopping
-from viewrank.operators.journeys import VISIT_GAP, as_visit_parts, join_visit_parts, visit_totals
+from viewrank.operators.journeys import VISIT_GAP, as_visit_parts, join_visit_parts, mark_within_reach, visit_totals
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.totals import MEASURES, PAGE, group_totals, sums_of
 from viewrank.operators.views import newest_time
-from viewrank.sinks.tables import AppendTable, PartitionedTable, SnapshotTable
+from viewrank.sinks.tables import AppendTable, PartitionedTable, SnapshotTable, with_keys_of
 from viewrank.storage import materialize
-from viewrank.streaming.closing import Feed
-from viewrank.streaming.views import ViewJob
+from viewrank.streaming.views import ViewJob, with_gender
 from viewrank.streaming.windows import WindowJob
 
 HOUR_KEY = ("hour_start", *PAGE)
@@ -31,7 +28,7 @@ VISIT_SCHEMA = "userid string, first_ts timestamp_ntz, last_ts timestamp_ntz, ge
 class HourlyTotals(ViewJob):
     """Keep a table of totals per hour, gender and page current, without waiting for hours to close.
 
-    Any hour can still change, so its viewers must be remembered for ever. They are kept in a table by day
+    Any hour can still change, so its viewers must be remembered for ever. They are kept in a table by hour
     rather than in the state store, and a delivery recounts just the hours and pages that it touches.
     """
 
@@ -39,30 +36,27 @@ class HourlyTotals(ViewJob):
 
     @cached_property
     def viewers(self) -> AppendTable:
-        return AppendTable(self.state / "viewers", f"{HOUR_SCHEMA}, userid string, day date", "day")
+        return AppendTable(self.state / "viewers", f"{HOUR_SCHEMA}, userid string, hour string", "hour")
 
     @cached_property
     def totals(self) -> PartitionedTable:
-        return PartitionedTable(self.output / "totals", f"{HOUR_SCHEMA}, distinctusers bigint, day date", "day")
+        return PartitionedTable(self.output / "totals", f"{HOUR_SCHEMA}, distinctusers bigint, hour string", "hour")
 
-    def queries(self) -> Iterator[DataStreamWriter]:
-        views = self.load_users().join(self.arriving_views())
-        dated = views.withColumns({"day": F.to_date("ts"), "hour_start": period_start("ts", HOUR)})
-        yield self.each_batch("totals", dated, self._recount)
-
-    def result(self) -> DataFrame:
-        return self.totals.read().drop("day")
-
-    def _recount(self, views: DataFrame, batch_id: int) -> None:
-        self.viewers.append(group_totals(views, ["day", *HOUR_KEY, "userid"], ["views", "viewtime"]), batch_id)
+    def take(self, views: DataFrame, batch_id: int) -> None:
+        hours = {"hour": hour_name("ts"), "hour_start": period_start("ts", HOUR)}
+        views = with_gender(views, self.users).withColumns(hours)
+        self.viewers.append(group_totals(views, ["hour", *HOUR_KEY, "userid"], ["views", "viewtime"]), batch_id)
         delivered = self.viewers.read_batch(batch_id)
         changed = (
             delivered.unionByName(self.viewers.matching(delivered, HOUR_KEY, before=batch_id))
-            .groupBy("day", *HOUR_KEY)
+            .groupBy("hour", *HOUR_KEY)
             .agg(*sums_of("views", "viewtime"), F.count_distinct("userid").alias("distinctusers"))
         )
         self.totals.upsert(changed, HOUR_KEY)
 
+    def result(self) -> DataFrame:
+        return self.totals.read().drop("hour")
+
 
 class JoinCoverage(WindowJob):
     """Append, per closed clock minute, how much traffic the user join keeps and how much it discards."""
@@ -72,21 +66,17 @@ class JoinCoverage(WindowJob):
     windows = Hopping.tumbling(MINUTE)
     by = ("matched",)
     measures = MEASURES
+    held_schema = "ts timestamp_ntz, viewtime bigint, matched boolean, userid string"
 
     @cached_property
     def coverage(self) -> AppendTable:
         return AppendTable(self.output / "coverage", COVERAGE_SCHEMA)
 
-    def feed(self) -> Feed:
-        users = self.load_users()
-
-        def classified(views: DataFrame) -> DataFrame:
-            # Matched users are not counted, so all their views share one row of state.
-            return users.join(views, "left").selectExpr(
-                "ts", "viewtime", "gender IS NOT NULL AS matched", "if(gender IS NULL, userid, NULL) AS userid"
-            )
-
-        return Feed(self.arriving_views(), self.stored_views, classified)
+    def on_arrival(self, views: DataFrame) -> DataFrame:
+        # Matched users are not counted, so all their views share one row of state.
+        return with_gender(views, self.users, "left").selectExpr(
+            "ts", "viewtime", "gender IS NOT NULL AS matched", "if(gender IS NULL, userid, NULL) AS userid"
+        )
 
     def publish(self, totals: DataFrame, batch_id: int) -> None:
         minutes = totals.groupBy("window_start").agg(
@@ -106,39 +96,50 @@ class ViewerSessions(ViewJob):
 
     ``session_window`` would bring all of a crawler's views to one task, and all its pages into one state
     row. Open visits are therefore carried over as a table with one row per visit and page. A view is
-    late, and dropped, if a visit ending with it would already have been published.
+    dropped only if it belongs to a published visit and to no open one.
     """
 
     name = "viewer_sessions"
     pinned_settings = ("grace_seconds",)
+    whole_deliveries = True
 
     @cached_property
     def sessions(self) -> AppendTable:
-        return AppendTable(self.output / "sessions", f"{VISIT_SCHEMA}, pages bigint, viewtime bigint")
+        schema = f"{VISIT_SCHEMA}, pages bigint, viewtime bigint, last_day bigint"
+        return AppendTable(self.output / "sessions", schema, "last_day")
 
     @cached_property
     def open_parts(self) -> SnapshotTable:
         return SnapshotTable(self.state / "open_visits", f"{VISIT_SCHEMA}, pageid string, viewtime bigint")
 
-    def queries(self) -> Iterator[DataStreamWriter]:
-        yield self.each_batch("sessions", as_visit_parts(self.load_users().join(self.arriving_views())), self._advance)
-
-    def result(self) -> DataFrame:
-        return self.sessions.read()
-
-    def _advance(self, delivered: DataFrame, batch_id: int) -> None:
-        carried = self.open_parts.read(before=batch_id)
-        in_time = delivered.where(~self._has_ended(carried))
-        parts = materialize(join_visit_parts(in_time.unionByName(carried)))
-        has_ended = self._has_ended(parts)
-        self.sessions.append(visit_totals(parts).where(has_ended), batch_id)
+    def take(self, views: DataFrame, batch_id: int) -> None:
+        views, carried = with_gender(views, self.users), self.open_parts.read(before=batch_id)
+        if batch_id > 0:
+            views = self._without_published(materialize(views), carried, batch_id)
+        parts = materialize(join_visit_parts(as_visit_parts(views).unionByName(carried)))
+        has_ended = F.col("last_ts") <= self._cutoff(parts)
+        ended = visit_totals(parts).where(has_ended)
+        self.sessions.append(ended.withColumn("last_day", period_number("last_ts", DAY)), batch_id)
         open_visits = materialize(parts.where(~has_ended).select("userid", "first_ts").distinct())
         self.open_parts.replace(lookup_join(parts, open_visits, ["userid", "first_ts"]), batch_id)
 
-    def _has_ended(self, parts: DataFrame) -> Column:
-        """Whether a visit with this ``last_ts`` is over by the newest of ``parts``, which itself stays open."""
-        cutoff = newest_time(parts, "last_ts") - interval(VISIT_GAP + self.settings.grace)
-        return F.coalesce(F.col("last_ts") <= cutoff, F.lit(False))
+    def result(self) -> DataFrame:
+        return self.sessions.read().drop("last_day")
+
+    def _without_published(self, views: DataFrame, carried: DataFrame, batch_id: int) -> DataFrame:
+        """Drop the views of published visits. Those are sought only for the users and days of old views."""
+        old = views.where(F.col("ts") <= self._cutoff(carried) + interval(VISIT_GAP))
+        (first_day,) = old.agg(period_number(F.min("ts") - interval(VISIT_GAP), DAY)).first()
+        if first_day is None:
+            return views
+        days = [day for day in self.sessions.partitions() if int(day) >= first_day]
+        published = with_keys_of(self.sessions.read_partitions(days, before=batch_id), old, ["userid"])
+        marked = mark_within_reach(mark_within_reach(views, published, "published"), carried, "open")
+        return marked.where("open OR NOT published").drop("published", "open")
+
+    def _cutoff(self, parts: DataFrame) -> Column:
+        """The ``last_ts`` up to which a visit is over by the newest of ``parts``, which itself stays open."""
+        return newest_time(parts, "last_ts") - interval(VISIT_GAP + self.settings.grace)
 
 
 def hourly_totals_stream(spark: SparkSession, topics: str) -> DataFrame:

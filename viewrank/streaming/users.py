@@ -2,114 +2,165 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from viewrank.functions.times import interval
+from viewrank.functions.times import hour_name, interval
 from viewrank.operators.lookup import lookup_join
-from viewrank.operators.users import LOG_ORDER, earliest_by_key, latest_by_key, user_records
-from viewrank.operators.views import newest_time
-from viewrank.sinks.tables import AppendTable, PartitionedTable, SnapshotTable, bucket_of
-from viewrank.storage import materialize
-from viewrank.streaming.job import StreamJob
-from viewrank.streaming.views import VIEW_SCHEMA, split_topics, views_and_users
-
-# How long after a view its user's first record may still arrive.
+from viewrank.operators.totals import MEASURES, group_totals, sums_of
+from viewrank.operators.users import LOG_ORDER, earliest_by_key, user_records
+from viewrank.operators.views import REQUIRED_FIELDS, VIEW_COLUMNS, valid_views
+from viewrank.plans.inputs import read
+from viewrank.sinks.tables import AppendTable, MergedTable
+from viewrank.storage import cached, materialize, output_folder
+from viewrank.streaming.deliveries import DailyDeliveries
+from viewrank.streaming.job import StreamJob, folder_settings, together
+from viewrank.streaming.views import GENDER_SCHEMA, VIEW_SCHEMA, current_users, split_topics, with_gender
+
+# How long after a view its user's first record may still arrive. It must be less than an hour.
 USER_WAIT = timedelta(minutes=10)
 
 USER_TABLE_SCHEMA = (
     "msg_key string, userid string, gender string, regionid string, registertime bigint, "
-    "log_offset bigint, log_partition bigint, deleted boolean, bucket int"
+    "log_offset bigint, log_partition bigint, deleted boolean"
 )
 LOGGED_VIEW_SCHEMA = f"log_partition bigint, log_offset bigint, {VIEW_SCHEMA}"
 FIRST_RECORD_SCHEMA = "gender string, user_arrived_at timestamp_ntz"
+ACTIVITY_COUNTS = ["users", "gained", "lost", "views", "viewtime", "distinctusers"]
 
 
 class UserTable(StreamJob):
-    """Merge each delivery of user changes into a table of current users.
-
-    Deletes stay in the table as tombstones, so that an older record arriving later cannot revive a user.
-    """
+    """Merge each delivery of user changes into a table of current users."""
 
     name = "user_table"
     inputs = ("user_changes",)
-    pinned_settings = ("table_buckets",)
-    holds_lookups = False
 
     @cached_property
-    def users(self) -> PartitionedTable:
-        return PartitionedTable(self.output / "users", USER_TABLE_SCHEMA, "bucket")
+    def users(self) -> MergedTable:
+        return current_users(self.output / "users", USER_TABLE_SCHEMA, self.settings.compact_every)
 
     def queries(self) -> Iterator[DataStreamWriter]:
-        records = user_records(self.stream("user_changes")).drop("arrived_at")
-        bucket = bucket_of(["msg_key"], self.settings.table_buckets)
-        yield self.each_batch("users", records.withColumn("bucket", bucket), self._merge)
+        yield self.each_batch("users", user_records(self.stream("user_changes")).drop("arrived_at"), self.users.apply)
 
     def result(self) -> DataFrame:
-        return self.users.read().where("NOT deleted").drop("log_partition", "deleted", "bucket")
+        return self.users.read().where("NOT deleted").drop("log_partition", "deleted")
+
 
-    def _merge(self, records: DataFrame, _batch_id: int) -> None:
-        def current(rows: DataFrame) -> DataFrame:
-            return latest_by_key(rows, "msg_key").hint("rebalance", "bucket")
+class UserActivity(StreamJob):
+    """Keep the user table, append the views joined to it, and report each gender's users and views per delivery."""
 
-        self.users.merge(current(records), lambda stored, new: current(stored.unionByName(new)))
+    name = "user_activity"
+    whole_deliveries = True
+
+    @cached_property
+    def users(self) -> MergedTable:
+        return current_users(self.output / "users", GENDER_SCHEMA, self.settings.compact_every)
+
+    @cached_property
+    def views(self) -> AppendTable:
+        return AppendTable(self.output / "views", f"{VIEW_SCHEMA}, gender string")
+
+    @cached_property
+    def report(self) -> AppendTable:
+        counts = ", ".join(f"{name} bigint" for name in ACTIVITY_COUNTS)
+        return AppendTable(self.output / "report", f"day date, gender string, {counts}")
+
+    def queries(self) -> Iterator[DataStreamWriter]:
+        views = self.stream("pageviews").drop("msg_key", *LOG_ORDER)
+        yield self.each_batch("activity", together(pageviews=views, users=self.stream("user_changes")), self._take)
+
+    def result(self) -> DataFrame:
+        return self.report.read()
+
+    def _take(self, delivery: DataFrame, batch_id: int) -> None:
+        last_report = self.report.read_batches([batch_id - 1]).where("users > 0")
+        counts = last_report.withColumns({name: F.lit(0) for name in ACTIVITY_COUNTS if name != "users"})
+        with cached(delivery):
+            day, has_views = delivery.selectExpr("string(date(max(arrived_at)))", "any(topic = 'pageviews')").first()
+            views, changes = split_topics(delivery)
+            counts = counts.unionByName(self._apply(user_records(changes), batch_id), allowMissingColumns=True)
+            if has_views:
+                self.views.append(with_gender(valid_views(views).select(*REQUIRED_FIELDS), self.users), batch_id)
+                activity = group_totals(self.views.read_batch(batch_id), ["gender"], MEASURES)
+                counts = counts.unionByName(activity, allowMissingColumns=True)
+        totals = counts.groupBy("gender").agg(*sums_of(*ACTIVITY_COUNTS)).fillna(0)
+        self.report.append(totals.withColumn("day", F.lit(day).cast("date")), batch_id)
+
+    def _apply(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """Merge records into the table, and return a row for each gender that one of their users gains or loses."""
+        self.users.apply(records, batch_id)
+        delivered = self.users.changes.read_batch(batch_id)
+        stored = self.users.lookup(delivered, before=batch_id).withColumn("old", F.col("gender"))
+        moves = (
+            delivered.unionByName(stored, allowMissingColumns=True)
+            .groupBy("msg_key")
+            .agg(F.max("old").alias("old"), F.max_by("gender", F.struct(*LOG_ORDER)).alias("new"))
+            .where("NOT old <=> new")
+        )
+        sides = moves.selectExpr("stack(2, new, 1L, 1L, 0L, old, -1L, 0L, 1L) AS (gender, users, gained, lost)")
+        return sides.where("gender IS NOT NULL")
 
 
 class ViewsAwaitingUsers(StreamJob):
     """Append the views that arrived shortly before their user's first record, with that record's gender.
 
-    A stream-stream join would hold every view in state, keyed by a user who may be a crawler. Here only
-    the views of users without any record wait, in a table, until the user topic has moved past their time.
+    A stream-stream join would hold every view in state, keyed by a user who may be a crawler, and would need to
+    know how far each partition of the user topic lags. Here only the views that came before any record of their
+    user wait, in a table by the hour. A new first record looks at the hours just before it, however late it comes.
     """
 
     name = "views_awaiting_users"
-    holds_lookups = False
+    whole_deliveries = True
 
     @cached_property
-    def first_records(self) -> AppendTable:
-        return AppendTable(self.state / "first_records", f"userid string, {FIRST_RECORD_SCHEMA}")
+    def first_records(self) -> MergedTable:
+        schema = f"userid string, {FIRST_RECORD_SCHEMA}, log_offset bigint, log_partition bigint"
+        earliest = partial(earliest_by_key, key="userid", order=["user_arrived_at", *LOG_ORDER])
+        return MergedTable(self.state / "first_records", schema, ["userid"], earliest, self.settings.compact_every)
 
     @cached_property
-    def waiting(self) -> SnapshotTable:
-        return SnapshotTable(self.state / "waiting_views", f"{LOGGED_VIEW_SCHEMA}, arrived_at timestamp_ntz")
+    def waiting(self) -> AppendTable:
+        schema = f"{LOGGED_VIEW_SCHEMA}, arrived_at timestamp_ntz, arrival_hour string"
+        return AppendTable(self.state / "waiting_views", schema, "arrival_hour")
 
     @cached_property
     def rescued(self) -> AppendTable:
-        schema = f"{LOGGED_VIEW_SCHEMA}, {FIRST_RECORD_SCHEMA}, arrival_day date"
-        return AppendTable(self.output / "rescued_views", schema, "arrival_day")
+        schema = f"{LOGGED_VIEW_SCHEMA}, {FIRST_RECORD_SCHEMA}, arrival_hour string"
+        return AppendTable(self.output / "rescued_views", schema, "arrival_hour")
 
     def queries(self) -> Iterator[DataStreamWriter]:
-        yield self.each_batch("rescue", views_and_users(self), self._rescue)
+        views = valid_views(self.stream("pageviews")).select(*VIEW_COLUMNS, "arrived_at")
+        records = user_records(self.stream("user_changes"))
+        keyed = records.selectExpr("msg_key AS userid", "gender", "arrived_at AS user_arrived_at", *LOG_ORDER)
+        both = together(pageviews=views.withColumn("arrival_hour", hour_name("arrived_at")), users=keyed)
+        yield self.each_batch("rescue", both, self._rescue)
 
     def result(self) -> DataFrame:
-        return self.rescued.read().drop("arrival_day")
+        return self.rescued.read().drop("arrival_hour")
 
-    def _rescue(self, batch: DataFrame, batch_id: int) -> None:
-        delivered, records = split_topics(batch)
-        first_records = self._learn_users(records, batch_id)
-        pending = delivered.select(self.waiting.columns).union(self.waiting.read(before=batch_id))
-        views = lookup_join(pending, first_records, ["userid"], "left")
+    def _rescue(self, delivery: DataFrame, batch_id: int) -> None:
+        delivery = materialize(delivery)
+        delivered, records = split_topics(delivery)
+        self.first_records.apply(records, batch_id)
+        firsts = materialize(self.first_records.lookup(delivery, before=batch_id + 1))
+
+        def with_first_record(views: DataFrame) -> DataFrame:
+            return lookup_join(views.select(self.waiting.columns), firsts.drop(*LOG_ORDER), ["userid"], "left")
 
         arrived, user_arrived = F.col("arrived_at"), F.col("user_arrived_at")
-        deadline = arrived + interval(USER_WAIT)
-        user_clock = newest_time(first_records, "user_arrived_at") - interval(self.settings.grace)
-        is_rescued = F.col("gender").isNotNull() & (user_arrived > arrived) & (user_arrived <= deadline)
-        still_waits = user_arrived.isNull() & F.coalesce(user_clock <= deadline, F.lit(True))
-
-        kept = materialize(views.where(is_rescued | still_waits).distinct())
-        rescued = kept.where(is_rescued).withColumn("arrival_day", F.to_date(arrived))
-        self.rescued.append_unseen(rescued, LOG_ORDER, batch_id)
-        self.waiting.replace(kept.where(still_waits), batch_id)
-
-    def _learn_users(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Store the first records of new users, and return those of all users so far."""
-        keyed = records.selectExpr("msg_key AS userid", "gender", "arrived_at AS user_arrived_at", *LOG_ORDER)
-        earliest = earliest_by_key(keyed, "userid", ["user_arrived_at", *LOG_ORDER])
-        self.first_records.append_unseen(earliest, ["userid"], batch_id)
-        return self.first_records.read(before=batch_id + 1)
+        is_early = user_arrived.isNull() | (user_arrived > arrived)
+        self.waiting.append(with_first_record(delivered).where(is_early), batch_id)
+
+        new_firsts = firsts.join(records, ["userid", *LOG_ORDER], "left_semi")
+        hours = F.explode(F.array(hour_name(user_arrived - interval(USER_WAIT)), hour_name(user_arrived)))
+        awaited = self.waiting.partitions_of(new_firsts.select(hours.alias("arrival_hour"))) if batch_id else []
+        views = self.waiting.read_batch(batch_id).union(self.waiting.read_partitions(awaited, before=batch_id))
+        in_time = (user_arrived > arrived) & (user_arrived <= arrived + interval(USER_WAIT))
+        rescued = with_first_record(views).where(F.col("gender").isNotNull() & in_time)
+        self.rescued.append_unseen(rescued.distinct(), LOG_ORDER, batch_id)
 
 
 def user_table_upsert(spark: SparkSession, topics: str) -> DataFrame:
@@ -117,6 +168,19 @@ def user_table_upsert(spark: SparkSession, topics: str) -> DataFrame:
     return UserTable.replay(spark, topics)
 
 
+def user_table_join_stream(spark: SparkSession, topics: str, output: str | None = None) -> DataFrame:
+    """Deliver both topics day by day, and report each gender's user base, its changes and its views on each day.
+
+    Called again with the same ``output``, it goes on with the records that it has not delivered yet.
+    """
+    work = output_folder(spark, output)
+    deliveries = DailyDeliveries(work / "inbox", **{name: read(spark, topics, name) for name in UserActivity.inputs})
+    job = UserActivity(spark, folder_settings(topics, work, **deliveries.locations))
+    for _ in deliveries:
+        job.run_once()
+    return job.result()
+
+
 def views_awaiting_users_stream(spark: SparkSession, topics: str) -> DataFrame:
     """Stream both topics, and rescue the views whose user's first record came within ten minutes after them."""
     return ViewsAwaitingUsers.replay(spark, topics)

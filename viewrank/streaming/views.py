@@ -1,63 +1,64 @@
-"""The stream that most jobs start from: valid page views with the gender of their user."""
+"""The stream that most jobs start from: valid page views, and the users that give them a gender."""
 
-from datetime import UTC, datetime
+from abc import abstractmethod
+from collections.abc import Iterator
+from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from viewrank.operators.lookup import Lookup
-from viewrank.operators.users import LOG_ORDER, enrich_on_arrival, ranked_users, user_records
-from viewrank.operators.views import REQUIRED_FIELDS, VIEW_COLUMNS, valid_views
-from viewrank.sinks.tables import AppendTable
+from viewrank.operators.lookup import is_small, lookup_join
+from viewrank.operators.users import latest_by_key, user_records
+from viewrank.operators.views import REQUIRED_FIELDS, valid_views
+from viewrank.sinks.tables import MergedTable
 from viewrank.storage import Folder, materialize
-from viewrank.streaming.job import StreamJob, together
+from viewrank.streaming.job import StreamJob
 
 VIEW_SCHEMA = "ts timestamp_ntz, userid string, pageid string, viewtime bigint"
-GENDER_LOG_SCHEMA = "msg_key string, log_offset bigint, log_partition bigint, arrived_at timestamp_ntz, gender string"
+GENDER_SCHEMA = "msg_key string, log_offset bigint, log_partition bigint, gender string"
 
 
 class ViewJob(StreamJob):
-    """A job that joins the stream of views to the users as they stand at the start of each run."""
+    """A job that first merges the new user changes into its table of users, and then takes the new views."""
 
-    _previous_start: datetime | None = None
+    runs_in_turns = True
 
-    def arriving_views(self) -> DataFrame:
-        return valid_views(self.stream("pageviews")).select(*REQUIRED_FIELDS)
+    @cached_property
+    def users(self) -> MergedTable:
+        return current_users(self.state / "users", GENDER_SCHEMA, self.settings.compact_every)
 
-    def stored_views(self, since: datetime | None = None) -> DataFrame:
-        """The rows of :meth:`arriving_views` that are there already, as a batch."""
-        return valid_views(self.read("pageviews", since=since)).select(*REQUIRED_FIELDS)
+    def queries(self) -> Iterator[DataStreamWriter]:
+        yield self.user_query()
+        yield self.view_query()
 
-    def user_records(self) -> DataFrame:
-        return user_records(self.read("user_changes"))
+    def user_query(self) -> DataStreamWriter:
+        records = user_records(self.stream("user_changes")).select(self.users.changes.columns)
+        return self.each_batch("users", records, self.users.apply)
 
-    def load_users(self) -> Lookup:
-        """The current users, loaded before the first view. Hot ones are sought among the newly arrived views."""
-        since, self._previous_start = self._previous_start, datetime.now(UTC)
-        return Lookup(materialize(ranked_users(self.user_records())), ["userid"], traffic=self.stored_views(since))
+    def view_query(self) -> DataStreamWriter:
+        views = valid_views(self.stream("pageviews")).select(*REQUIRED_FIELDS, "arrived_at")
+        return self.each_batch("views", views, self.take)
 
+    @abstractmethod
+    def take(self, views: DataFrame, batch_id: int) -> None:
+        """Store what follows from a batch of valid views, perhaps again after a failure."""
 
-def views_and_users(job: StreamJob) -> DataFrame:
-    """The valid views and the users' genders as one stream, with no columns that the joins don't need."""
-    views = valid_views(job.stream("pageviews")).select(*VIEW_COLUMNS, "arrived_at")
-    records = user_records(job.stream("user_changes")).select("msg_key", *LOG_ORDER, "arrived_at", "gender")
-    return together(pageviews=views, users=records)
 
-
-def split_topics(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The page views and the user records of a delivery that holds both."""
-    return batch.where("topic = 'pageviews'"), batch.where("topic = 'users'")
+def current_users(folder: Folder, schema: str, compact_every: int) -> MergedTable:
+    """The last record of every user. Deletes stay as tombstones, so that an older record cannot revive anyone."""
+    return MergedTable(folder, schema, ["msg_key"], lambda rows: latest_by_key(rows, "msg_key"), compact_every)
 
 
-class ArrivalLookup:
-    """Gives each delivered view, for good, the gender that its user had when it arrived."""
+def with_gender(views: DataFrame, users: MergedTable, how: str = "inner") -> DataFrame:
+    """Join views to the current gender of their users. Of a large table only those users are merged and joined."""
+    known = users.read()
+    if not is_small(known):
+        views = materialize(views)
+        known = materialize(users.lookup(views.selectExpr("userid AS msg_key")))
+    genders = known.where("gender IS NOT NULL").selectExpr("msg_key AS userid", "gender")
+    return lookup_join(views, genders, ["userid"], how)
 
-    def __init__(self, state: Folder) -> None:
-        self.views = AppendTable(state / "views_with_gender", f"{VIEW_SCHEMA}, gender string")
-        self._log = AppendTable(state / "user_records", GENDER_LOG_SCHEMA)
 
-    def take(self, views: DataFrame, records: DataFrame, batch_id: int) -> None:
-        """Take in one delivery of both topics, the user records first."""
-        self._log.append(records, batch_id)
-        earlier = self._log.matching(views.selectExpr("userid AS msg_key"), ["msg_key"], before=batch_id)
-        known = self._log.read_batch(batch_id).unionByName(earlier)
-        self.views.append(enrich_on_arrival(views.select("arrived_at", *REQUIRED_FIELDS), known), batch_id)
+def split_topics(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The page views and the user records of a delivery that holds both."""
+    return batch.where("topic = 'pageviews'"), batch.where("topic = 'users'")

@@ -2,6 +2,8 @@
 
 from abc import abstractmethod
 from collections.abc import Iterator, Sequence
+from datetime import timedelta
+from functools import cached_property, partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -9,40 +11,66 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from viewrank.functions.windows import Hopping
 from viewrank.operators.totals import PAGE, RANKING_MEASURES, range_totals
-from viewrank.streaming.closing import Feed, HeldViews, Watermarked
-from viewrank.streaming.views import ViewJob
+from viewrank.operators.users import enrich_on_arrival
+from viewrank.sinks.tables import MergedTable
+from viewrank.storage import materialize
+from viewrank.streaming.closing import HeldViews, watermarked
+from viewrank.streaming.views import GENDER_SCHEMA, VIEW_SCHEMA, ViewJob, with_gender
 
 
 class WindowJob(ViewJob):
-    """Join the views to their users, wait for each window to close, total it, and :meth:`publish` it."""
+    """Join the views to their users, wait for each window to close, total it, and :meth:`publish` it.
+
+    All that a job finds on its first run is its *backlog*. Nearly all of those windows are closed already, so they
+    are published straight from the stored views, some days at a time. Later windows pass through a watermarked
+    aggregate, unless the job goes on to hold views.
+    """
 
     pinned_settings = ("window_seconds", "advance_seconds", "grace_seconds", "hold_views")
     by: ClassVar[Sequence[str]] = PAGE
     measures: ClassVar[Sequence[str]] = RANKING_MEASURES
+    held_schema: ClassVar[str] = f"{VIEW_SCHEMA}, gender string"
 
     @property
     def windows(self) -> Hopping:
         return self.settings.windows
 
+    @property
+    def grace(self) -> timedelta:
+        return self.settings.grace
+
+    @property
+    def holds_views(self) -> bool:
+        return self.settings.hold_views
+
+    @cached_property
+    def held(self) -> HeldViews:
+        return HeldViews(self.state, self.held_schema, self.windows, self.grace, self.on_closing)
+
     def queries(self) -> Iterator[DataStreamWriter]:
-        open_windows = self.open_windows(self.feed())
+        yield from super().queries()
+        self._publish_held()
+        if not self._stop.is_set() and (self.holds_views or self.held.last_closing().first_open is None):
+            self.held.close(self.settings.backlog_days)
+            self._publish_held()
+        if not self._stop.is_set() and self.held.table.next_batch() > self.held.last_closing().end_batch:
+            yield self._watermarked_query()
 
-        def hand_on(batch: DataFrame, batch_id: int) -> None:
-            if (closed := open_windows.newly_closed(batch, batch_id)) is not None:
-                self.publish(self.totals(closed), batch_id)
+    def take(self, views: DataFrame, batch_id: int) -> None:
+        self.held.hold(self.on_arrival(views), batch_id)
 
-        yield self.each_batch("windows", open_windows.stream, hand_on).outputMode("append")
+    def on_arrival(self, views: DataFrame) -> DataFrame:
+        """Delivered views as they are stored, in :attr:`held_schema`."""
+        return with_gender(views, self.users)
 
-    def feed(self) -> Feed:
-        """The views to count. Once enriched, they have ``ts``, ``userid``, ``viewtime`` and :attr:`by`."""
-        return Feed(self.arriving_views(), self.stored_views, self.load_users().join)
+    def on_closing(self, views: DataFrame) -> DataFrame:
+        """Stored views as they are counted, with ``ts``, ``userid``, ``viewtime`` and :attr:`by`."""
+        return views
 
-    def open_windows(self, feed: Feed) -> Watermarked | HeldViews:
+    def open_windows(self, views: DataFrame, first_open: int) -> DataFrame:
         """With a state row per user, exact audiences need no growing set, and no page is a hot key."""
-        if self.settings.hold_views:
-            return HeldViews(feed, self.state, self.windows, self.settings.grace)
         keys = [*self.by, "userid"] if "distinctusers" in self.measures else self.by
-        return Watermarked(feed, self.state, self.windows, self.settings.grace, keys)
+        return watermarked(views, first_open, self.windows, self.grace, keys)
 
     def totals(self, closed: DataFrame) -> DataFrame:
         """The :attr:`measures` per ``window_start`` and group, from a batch of ranged rows."""
@@ -50,7 +78,46 @@ class WindowJob(ViewJob):
 
     @abstractmethod
     def publish(self, totals: DataFrame, batch_id: int) -> None:
-        """Store what follows from the totals of newly closed windows, reading them exactly once.
+        """Store what follows from the totals of newly closed windows, perhaps again after a failure.
 
-        A window closes whole, and never before an earlier one.
+        A window closes whole, and never before an earlier one. The ids rise, with gaps.
         """
+
+    def _publish_closed(self, closed: DataFrame, batch_id: int) -> None:
+        self.publish(self.totals(closed), batch_id)
+
+    def _publish_held(self) -> None:
+        for step in self.held.unpublished_steps():
+            self.run_unless_stopped(partial(self.held.publish, step, self._publish_closed))
+
+    def _watermarked_query(self) -> DataStreamWriter:
+        backlog = self.held.last_closing()
+
+        def hand_on(batch: DataFrame, batch_id: int) -> None:
+            if not (closed := materialize(batch)).isEmpty():
+                self._publish_closed(closed, backlog.next_step + batch_id)
+
+        closing = self.open_windows(self.held.table.stream(), backlog.first_open)
+        return self.each_batch("windows", closing, hand_on).outputMode("append")
+
+
+class AsOfWindowJob(WindowJob):
+    """A window job in which a view has the gender that its user had when it arrived.
+
+    The user topic may lag behind the views, so views are held as they came and looked up when their windows close.
+    """
+
+    held_schema = f"{VIEW_SCHEMA}, arrived_at timestamp_ntz"
+    holds_views = True
+
+    @cached_property
+    def users(self) -> MergedTable:
+        """Every version of every user, as a late view may ask for any."""
+        schema = f"{GENDER_SCHEMA}, arrived_at timestamp_ntz"
+        return MergedTable(self.state / "users", schema, ["msg_key"], lambda rows: rows, self.settings.compact_every)
+
+    def on_arrival(self, views: DataFrame) -> DataFrame:
+        return views
+
+    def on_closing(self, views: DataFrame) -> DataFrame:
+        return enrich_on_arrival(views, materialize(self.users.lookup(views.selectExpr("userid AS msg_key"))))

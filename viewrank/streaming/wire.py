@@ -1,7 +1,6 @@
 """The ranking from wire to wire: raw frames in, framed messages out."""
 
-from collections.abc import Callable, Iterator
-from datetime import datetime
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,115 +8,85 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewrank.operators.ranking import rank_windows
+from viewrank.operators.views import REQUIRED_FIELDS
 from viewrank.settings import SettingsError
 from viewrank.sinks.messages import with_frame
 from viewrank.sinks.tables import AppendTable, SnapshotTable
 from viewrank.sources import kafka
 from viewrank.sources.frames import QUARANTINE_SCHEMA, decode_users, decode_views, unusable, usable
-from viewrank.sources.registry import TOP_PAGES, Registry
-from viewrank.sources.topics import read_topic
-from viewrank.storage import materialize
-from viewrank.streaming.closing import Feed
-from viewrank.streaming.job import StreamJob, together
+from viewrank.sources.registry import TOP_PAGES, RegistryService, StoredRegistry, open_registry
+from viewrank.storage import cached
 from viewrank.streaming.leaderboards import LatestTopPages
 from viewrank.streaming.peaks import PeakTopPages
-from viewrank.streaming.views import GENDER_LOG_SCHEMA, VIEW_SCHEMA, ArrivalLookup, split_topics
-from viewrank.streaming.windows import WindowJob
+from viewrank.streaming.views import ViewJob
+from viewrank.streaming.windows import AsOfWindowJob, WindowJob
 
 RAW_INPUTS = ("pageview_frames", "user_frames", "registry_schemas")
 
 
-class RawTopics:
-    """Decodes a job's two raw topics by the registry as it is now, and sets bad frames aside."""
+class RawTopicsJob(ViewJob):
+    """A job that decodes its views and user changes from the raw topics, and sets bad frames aside."""
 
-    def __init__(self, job: StreamJob) -> None:
-        self._job = job
-        self.registry = Registry.load(job.spark, job.settings.registry_schemas)
-        self.quarantine = AppendTable(job.output / "quarantine", f"topic string, {QUARANTINE_SCHEMA}")
+    inputs = RAW_INPUTS
 
-    def query(self, take: Callable[[DataFrame, DataFrame, int], None]) -> DataStreamWriter:
-        """A query that decodes each frame once, and hands ``take`` the usable views and user records."""
+    @cached_property
+    def registry(self) -> StoredRegistry | RegistryService:
+        return open_registry(self.spark, self.settings.registry_schemas)
 
-        def decode(frames: DataFrame, batch_id: int) -> None:
-            view_frames, user_frames = split_topics(frames)
-            views, users = decode_views(view_frames, self.registry), decode_users(user_frames, self.registry)
-            decoded = materialize(views.unionByName(users, allowMissingColumns=True))
-            self.quarantine.append(unusable(decoded), batch_id)
-            take(*split_topics(usable(decoded)), batch_id)
+    def quarantine(self, topic: str) -> AppendTable:
+        return AppendTable(self.output / "quarantine" / topic, QUARANTINE_SCHEMA)
 
-        both = together(pageviews=self._job.stream("pageview_frames"), users=self._job.stream("user_frames"))
-        return self._job.each_batch("decode", both, decode)
+    def user_query(self) -> DataStreamWriter:
+        return self._decoding("user_frames", decode_users, self.users.apply)
 
-    def encode(self, entries: DataFrame) -> DataFrame:
-        """Add the ``key`` and the framed ``value`` of each list entry."""
-        return with_frame(entries, self.registry.newest_id(TOP_PAGES))
+    def view_query(self) -> DataStreamWriter:
+        def take(views: DataFrame, batch_id: int) -> None:
+            self.take(views.select(*REQUIRED_FIELDS, "arrived_at"), batch_id)
 
+        return self._decoding("pageview_frames", decode_views, take)
 
-class TopPagesFromFrames(WindowJob):
-    """The main job over the raw topics. Each list entry is appended once as a frame keyed by its gender."""
+    def _decoding(self, topic: str, decode: Callable, take: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        def decode_once(frames: DataFrame, batch_id: int) -> None:
+            with cached(decode(frames, self.registry.for_frames(frames))) as decoded:
+                self.quarantine(topic).append(unusable(decoded), batch_id)
+                take(usable(decoded), batch_id)
 
-    name = "top_pages_from_frames"
-    inputs = RAW_INPUTS
-    raw: RawTopics
+        return self.each_batch(topic, self.stream(topic), decode_once)
 
-    @cached_property
-    def views(self) -> AppendTable:
-        return AppendTable(self.state / "views", VIEW_SCHEMA)
 
-    @cached_property
-    def users(self) -> AppendTable:
-        return AppendTable(self.state / "user_records", GENDER_LOG_SCHEMA)
+class TopPagesFromFrames(RawTopicsJob, WindowJob):
+    """The main job over the raw topics. Each list entry is appended once as a frame keyed by its gender."""
+
+    name = "top_pages_from_frames"
 
     @cached_property
     def messages(self) -> AppendTable:
         schema = "key string, value binary, window_start timestamp_ntz, rank bigint, pageid string"
         return AppendTable(self.output / "messages", schema)
 
-    def queries(self) -> Iterator[DataStreamWriter]:
-        self.raw = RawTopics(self)
-        yield self.raw.query(self._store)
-        yield from super().queries()
-
-    def arriving_views(self) -> DataFrame:
-        return self.views.stream()
-
-    def stored_views(self, since: datetime | None = None) -> DataFrame:
-        return read_topic(self.spark, self.views.folder.create().path, VIEW_SCHEMA, since)
-
-    def user_records(self) -> DataFrame:
-        return self.users.read()
-
     def publish(self, totals: DataFrame, batch_id: int) -> None:
-        self.messages.append(self.raw.encode(rank_windows(totals, self.settings.list_length)), batch_id)
+        schema_id = self.registry.for_subject(TOP_PAGES).newest_id(TOP_PAGES)
+        self.messages.append(with_frame(rank_windows(totals, self.settings.list_length), schema_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.messages.read().selectExpr(
             "window_start", "key AS gender", "rank", "pageid", "hex(value) AS payload_hex"
         )
 
-    def _store(self, views: DataFrame, records: DataFrame, batch_id: int) -> None:
-        self.users.append(records, batch_id)
-        self.views.append(views, batch_id)
-
 
-class LiveService(WindowJob):
-    """Look each raw view's user up on arrival, and send the whole ``leaderboard`` after each run.
+class LiveService(RawTopicsJob, AsOfWindowJob):
+    """Give each raw view its user's gender on arrival, and send the whole ``leaderboard`` after each run.
 
     With ``kafka`` settings it reads and sends through the broker; without, it reads the stored raw topics.
     Either way the table ``outbox`` holds the messages that went out last.
     """
 
     leaderboard: SnapshotTable
-    raw: RawTopics
 
     @property
     def inputs(self) -> tuple[str, ...]:
         return ("registry_schemas",) if self.settings.kafka else RAW_INPUTS
 
-    @cached_property
-    def lookup(self) -> ArrivalLookup:
-        return ArrivalLookup(self.state)
-
     @cached_property
     def outbox(self) -> SnapshotTable:
         return SnapshotTable(self.output / "outbox", f"{self.leaderboard.schema}, key string, value binary")
@@ -128,19 +97,11 @@ class LiveService(WindowJob):
         names = {"pageview_frames": broker.pageviews_topic, "user_frames": broker.users_topic}
         return kafka.stream_frames(self.spark, broker, names[topic])
 
-    def queries(self) -> Iterator[DataStreamWriter]:
-        self.raw = RawTopics(self)
-        if self.settings.kafka and self.raw.registry.newest_id(TOP_PAGES) is None:
-            raise SettingsError(f"the registry has no schema for {TOP_PAGES.name}")
-        yield self.raw.query(self.lookup.take)
-        yield from super().queries()
-
-    def feed(self) -> Feed:
-        return Feed(self.lookup.views.stream(), self.lookup.views.read)
-
     def run_once(self) -> None:
+        if not (output_schema := self.registry.for_subject(TOP_PAGES).newest_writable(TOP_PAGES)):
+            raise SettingsError(f"{TOP_PAGES.name} has no schema with just {', '.join(TOP_PAGES.record.names)}")
         super().run_once()
-        self.outbox.replace(self.raw.encode(self.leaderboard.read()))
+        self.outbox.replace(with_frame(self.leaderboard.read(), *output_schema))
         if self.settings.kafka:
             in_order = self.outbox.read().repartition("key").sortWithinPartitions("key", "rank")
             kafka.send(in_order, self.settings.kafka)
