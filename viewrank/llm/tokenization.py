@@ -1,13 +1,15 @@
 """Token ids of whole texts from a ``tokenizers`` file.
 
 The library spends most of its time on words that it has seen before. Most tokenizers never merge across the
-start of a word, so texts are cut there, and only pieces that a worker does not remember go to the library.
+edges of a word, so texts are cut there, and only pieces that a worker does not remember go to the library.
 A tokenizer that gives other ids for a probe text when it is cut like that gets every text in one piece.
 """
 
 import os
+import string
 from dataclasses import dataclass
 from itertools import chain, product
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -19,13 +21,13 @@ from viewrank.llm.arrays import Ragged, ranges
 from viewrank.llm.jobs import PerWorker
 from viewrank.llm.words import Spans, hash_spans, is_any_of
 
-# A worker remembers pieces by their 64-bit hashes, in 64 MB of slots and 32 MB of ids.
+# A worker remembers pieces by their 64-bit hashes, in 64 MB of slots and 64 MB of ids.
 CACHE_SLOTS = 1 << 22
-CACHE_IDS = 1 << 23
+CACHE_IDS = 1 << 24
 SLOT = np.dtype([("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
 # Control characters, the space, and the first bytes of all other white space in UTF-8.
 MAY_BEGIN_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
-PROBE_WORDS = ["of", "the", "The", "it's", "12", "end.", "),", "été", "\u0301x", "語"]
+PROBE_WORDS = ["of", "the", "The", "it's", "12", "end.", "so,", "U.S.", "),", "été", "\u0301x", "語"]
 PROBE_GAPS = [" ", "  ", "   ", "\n", "\n\n", " \n", "\n ", "\t ", "\r\n", "\u00a0 "]
 
 
@@ -61,11 +63,16 @@ class Encoder:
         self._end_id = vocabulary.end_id
         added = tokenizer.get_added_tokens_decoder().values()
         self._no_word_start = MAY_BEGIN_SPACE + b"".join(token.content.encode()[:1] for token in added)
+        self._marks = bytes(mark for mark in b".," if not any(chr(mark) in token.content for token in added))
         self._forget()
 
         probe = ["".join(parts) for parts in product(PROBE_WORDS, PROBE_GAPS, PROBE_WORDS)]
         spans_gaps = any(token.rstrip or token.content.split() != [token.content] for token in added)
-        self._may_cut = not spans_gaps and all(map(np.array_equal, self._by_piece(pa.array(probe)), self._whole(probe)))
+        capitalised = [f" {letter}x" for letter in string.ascii_uppercase]
+        self._ignores_capitals = not any(token.content[0].isalpha() for token in added) and _same(
+            self._whole(capitalised), self._whole([word.lower() for word in capitalised])
+        )
+        self._may_cut = not spans_gaps and _same(self._by_piece(pa.array(probe)), self._whole(probe))
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids and then the end id, as little-endian unsigned 32-bit integers."""
@@ -73,15 +80,16 @@ class Encoder:
         return ids.ended_by(self._end_id)
 
     def _whole(self, texts: list[str]) -> Ragged:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return Ragged.from_lengths(np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64))
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(map(attrgetter("ids"), encodings)), "<u4")
+        return Ragged.from_lengths(ids, np.fromiter(map(len, encodings), np.int64))
 
     def _by_piece(self, texts: pa.Array) -> Ragged:
         if self._used > CACHE_IDS:
             self._forget()
         data = Ragged.from_bytes(texts)
         pieces = self._cut(data)
-        hashes = hash_spans(data.values, pieces)
+        hashes = hash_spans(_without_capitals(data.values) if self._ignores_capitals else data.values, pieces)
         found = self._slots.take(hashes.view(np.int64) & (CACHE_SLOTS - 1))
         unknown = np.flatnonzero(found["hash"] != hashes)
         new, first, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
@@ -93,10 +101,11 @@ class Encoder:
         return Ragged(self._ids[places.values], places.offsets[pieces.offsets])
 
     def _cut(self, texts: Ragged) -> Spans:
-        """Pieces that begin with a text, or with the space or line break directly before a word."""
+        """Pieces that begin with a text, the space or line break before a word, or the stop or comma after one."""
         data = texts.values
         begins = np.zeros(len(data) + 1, bool)
         begins[:-2] = is_any_of(data[:-1], b" \n") & ~is_any_of(data[1:], self._no_word_start)
+        begins[1:-1] |= is_any_of(data[:-1], string.ascii_letters.encode()) & is_any_of(data[1:], self._marks)
         begins[texts.offsets] = True
         bounds = np.flatnonzero(begins)
         return Spans(bounds[:-1], bounds[1:], np.searchsorted(bounds, texts.offsets))
@@ -116,3 +125,15 @@ class Encoder:
         self._slots = np.zeros(CACHE_SLOTS, SLOT)
         self._ids = np.zeros(CACHE_IDS, "<u4")
         self._used = 0
+
+
+def _without_capitals(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case directly after a space."""
+    capitals = np.flatnonzero((data[:-1] == ord(" ")) & is_any_of(data[1:], string.ascii_uppercase.encode())) + 1
+    lowered = data.copy()
+    lowered[capitals] += ord("a") - ord("A")
+    return lowered
+
+
+def _same(one: Ragged, other: Ragged) -> bool:
+    return all(map(np.array_equal, one, other))
