@@ -23,11 +23,12 @@ ROLES = ["system", "user", "assistant"]
 STATES = 2 * len(ROLES)
 START = STATES
 
-# "Name:", "**Name:**", "### Name:", "[Name]" or "<Name>", perhaps after a time of day.
+# "Name:", "**Name:**", "### Name:", "[Name]", "<Name>" or "<|role|>", perhaps after a time of day.
 NAME = r"\p{L}[\p{L}\p{N}_-]{0,23}"
 MARKER = (
     r"^\s*(?:\[?\d{1,2}:\d\d(?::\d\d)?\]?\s+)?"
-    rf"(?:\[{NAME}\]:?|<\|?{NAME}\|?>:?|(?:#{{1,4}}\s*|\*\*)?{NAME}(?:\*\*)?:(?:\*\*)?)(?:\s|$)"
+    rf"(?:(?:#{{1,4}}\s*|\*\*)?{NAME}(?:\*\*)?:(?:\*\*)?|\[{NAME}\]:?|<{NAME}>:?|<\|(?:{'|'.join(ROLES)})\|>)"
+    r"(?:\s|$)"
 )
 CONVENTIONAL_NAMES = {
     "system": ["system", "instructions", "context"],
@@ -95,7 +96,7 @@ def parse_transcripts(
     without the marker and outer white space. Rows are parsed one by one, so repeated rows stay and the other
     columns may hold anything. A null or blank text has no turns and renders as an empty string.
     """
-    lined = transcripts.select(F.struct("*").alias("row"), _lines().alias("lines"))
+    lined = transcripts.drop("turns", "rendered").select(F.struct("*").alias("row"), _lines().alias("lines"))
     decoded = lined.withColumn("states", _best_states(model, _features(F.col("lines"))))
     opens = F.transform("states", lambda state, line: F.when(state % 2 == 0, line))
     bounded = decoded.withColumn("bounds", F.array_append(F.array_compact(opens), F.size("lines")))
@@ -110,8 +111,7 @@ def parse_transcripts(
         )
 
     parsed = bounded.select("row", F.transform(F.slice("bounds", 1, F.size("bounds") - 1), turn).alias("turns"))
-    row = F.col("row").withField("turns", F.col("turns")).withField("rendered", render_turns(F.col("turns"), template))
-    return parsed.select(F.inline(F.array(row)))
+    return parsed.select("row.*", "turns", render_turns(F.col("turns"), template).alias("rendered"))
 
 
 def render_turns(turns: Column, template: ChatTemplate = ChatTemplate()) -> Column:
