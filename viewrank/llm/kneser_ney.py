@@ -9,6 +9,7 @@ The test counts documents, as a topic repeats its words. A word must also pass i
 that near copies of one text make none of its words look telling.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -109,7 +110,9 @@ def _shared_counts(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
     sizes = [*sample.agg(tally("texts", rows(F.lit(True)))).first(), *pairs.agg(summed("tokens"), contexts).first()]
     _, token_share, context_share = shares = [(size.toxic + 1) / (sum(size) + 2) for size in sizes]
 
-    is_telling = F.least(_evidence("texts", shares), _evidence("contexts", shares)) >= WORD_EVIDENCE
+    # A larger sample holds more coincidences, and can afford to ask for more.
+    word_evidence = max(WORD_EVIDENCE, 2 * math.log(1 + min(sizes[0])))
+    is_telling = F.least(_evidence("texts", shares), _evidence("contexts", shares)) >= word_evidence
     words = materialize(pairs.groupBy("word").agg(summed("texts"), contexts).withColumn("telling", is_telling))
     flagged = pairs.join(F.broadcast(words.where("telling").select("word", "telling")), "word", "left")
     is_telling_pair = _evidence("pair_texts", shares) >= PAIR_EVIDENCE

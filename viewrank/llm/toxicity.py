@@ -1,6 +1,7 @@
 """Scoring toxicity by how much likelier a text is, per token, under a toxic language model than an ordinary one."""
 
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,18 +17,20 @@ from viewrank.storage import materialize, scratch_scope
 
 # One sampled document in so many is held back to calibrate the score.
 CALIBRATION_EVERY = 4
-# What calibration starts from, and keeps without evidence: even odds at a gain of 0.04 per token.
-PRIOR_LINE = np.array([100.0, -4.0])
-PRIOR_SPREAD = np.array([100.0, 2.0])
-NEWTON_STEPS = 50
+# The gain per token that gives even odds until there is evidence of both classes, and how far off that may be.
+PRIOR_GAIN = 0.04
+PRIOR_SPREAD = 0.02
+SLOPES = [100.0, 50.0, 25.0, 10.0]
+# The share of labels that are taken to be wrong, so that a few of those do not flatten the curve.
+LABEL_NOISE = 0.02
 
 
 class ToxicityModel(NamedTuple):
-    """Both language models, and the line that turns the gain per token into log odds."""
+    """Both language models, and their calibration: the log odds are ``slope * (gain per token - even_gain)``."""
 
     tables: BigramTables
-    slope: float
-    intercept: float
+    slope: float = SLOPES[0]
+    even_gain: float = PRIOR_GAIN
 
 
 def fit_toxicity(
@@ -43,7 +46,7 @@ def fit_toxicity(
     """
     with scratch_scope():
         sample = materialize(_sample(document_texts(docs), labels, class_documents, class_bytes))
-        trial = ToxicityModel(fit_bigrams(sample.where(~F.col("held_back"))), *PRIOR_LINE)
+        trial = ToxicityModel(fit_bigrams(sample.where(~F.col("held_back"))))
         held_back = sample.where("held_back").select("toxic", _judgement(trial, sample).getField("gain").alias("gain"))
         toxic, gain = (column.to_numpy() for column in held_back.toArrow().sort_by("gain").columns)
         return ToxicityModel(fit_bigrams(sample), *_calibrate(gain, toxic))
@@ -64,21 +67,21 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5)
 
 
 def _judgement(model: ToxicityModel, docs: DataFrame) -> Column:
-    tables, slope, intercept = model
+    tables, slope, even_gain = model
     scorer = PerWorker(docs.sparkSession, tuple(tables), lambda arrays: BigramScorer(BigramTables(*arrays)))
 
     @F.arrow_udf("score double, ordinary double, toxic double, gain double")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in text_slices(pa.record_batch({"text": texts}) for texts in batches):
             ordinary, toxic = scorer.get().mean_log_likelihoods(batch["text"])
-            columns = [_logistic(slope * (toxic - ordinary) + intercept), ordinary, toxic, toxic - ordinary]
+            columns = [_logistic(slope * (toxic - ordinary - even_gain)), ordinary, toxic, toxic - ordinary]
             yield pa.StructArray.from_arrays(columns, ["score", *CLASSES, "gain"])
 
     return judge(F.make_valid_utf8(F.col("text").cast("string")))
 
 
 def _sample(docs: DataFrame, labels: DataFrame, class_documents: int, class_bytes: int) -> DataFrame:
-    """The ``text`` and ``toxic`` of the drawn documents, and whether each is ``held_back``. No other text is shuffled."""
+    """The ``text`` and ``toxic`` of the drawn documents, and whether each is ``held_back``. No text is shuffled."""
     marked = labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("boolean"))
     sized = docs.select("doc_id", F.xxhash64("text").alias("draw"), F.zeroifnull(F.octet_length("text")).alias("bytes"))
     texts = sized.where(F.col("bytes") <= class_bytes).join(marked, "doc_id").groupBy("draw", "bytes")
@@ -95,20 +98,18 @@ def _sample(docs: DataFrame, labels: DataFrame, class_documents: int, class_byte
 
 
 def _calibrate(gain: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """The most probable slope and intercept of a logistic regression, by Newton steps that are halved as needed."""
-    inputs, precision = np.column_stack([gain, np.ones(len(gain))]), PRIOR_SPREAD**-2
-
-    def loss(line: np.ndarray) -> float:
-        surprise = np.logaddexp(0, np.where(toxic, -1, 1) * (inputs @ line)).sum()
-        return surprise + precision @ (line - PRIOR_LINE) ** 2 / 2
-
-    line = PRIOR_LINE
-    for _ in range(NEWTON_STEPS):
-        chance = _logistic(inputs @ line)
-        slope = inputs.T @ (chance - toxic) + precision * (line - PRIOR_LINE)
-        step = np.linalg.solve(inputs.T * (chance * (1 - chance)) @ inputs + np.diag(precision), slope)
-        line = min((line - step / 2**halvings for halvings in range(12)), key=loss)
-    return float(line[0]), float(line[1])
+    """The most probable slope and gain of even odds on a grid."""
+    if toxic.all() or not toxic.any():
+        return SLOPES[0], PRIOR_GAIN
+
+    def log_posterior(curve: tuple[float, float]) -> float:
+        slope, even_gain = curve
+        agreement = _logistic(np.where(toxic, slope, -slope) * (gain - even_gain))
+        log_prior = -(((even_gain - PRIOR_GAIN) / PRIOR_SPREAD) ** 2) / 2
+        return log_prior + np.log(LABEL_NOISE + (1 - 2 * LABEL_NOISE) * agreement).sum()
+
+    between_classes = np.linspace(np.median(gain[~toxic]), np.median(gain[toxic]), 200).tolist()
+    return max(product(SLOPES, [PRIOR_GAIN, *between_classes]), key=log_posterior)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
