@@ -15,7 +15,7 @@ LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``doc_id`` named by stored ``links`` (``left``, ``right``), with the least id it reaches as ``component_id``.
+    """Each ``doc_id`` in stored ``links`` (``left``, ``right``), with the least id it reaches as ``component_id``.
 
     Every task contracts a bounded share of the links to stars around their least ids. Where a document lies in
     several stars their centres are linked, and that much smaller graph is solved in the same way. Links are
@@ -31,8 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     dealt = links.repartitionByRange(tasks, F.when(draw < 0, F.col("left")).otherwise(F.col("right")), draw)
     stars = materialize(dealt.mapInArrow(_contract, "doc_id long, component_id long"))
     least = materialize(stars.groupBy("doc_id").agg(F.min("component_id").alias("centre")))
-    bridges = lookup_join(stars, least, ["doc_id"]).where("component_id != centre")
-    centres = connected_components(materialize(bridges.select("centre", "component_id").distinct().toDF(*links.columns)))
+    bridges = lookup_join(stars, least, ["doc_id"]).where("component_id != centre").drop("doc_id")
+    centres = connected_components(materialize(bridges.distinct().toDF("left", "right")))
     merged = lookup_join(least, centres.withColumnRenamed("doc_id", "centre"), ["centre"], "left")
     return materialize(merged.select("doc_id", F.coalesce("component_id", "centre").alias("component_id")))
 

@@ -57,9 +57,9 @@ def byte_grams(depth: int, texts: pa.Array) -> Ragged:
     """For every byte and the end of each text: the ``depth`` bytes before it and itself, as a little-endian number."""
     data = Ragged.from_bytes(pc.ascii_lower(texts))
     edged = np.insert(data.values, np.repeat(data.offsets, depth + 1), EDGE)
-    grams = Ragged(eight_bytes(edged)[1 : len(edged) - depth], data.offsets + (depth + 1) * np.arange(len(data.offsets)))
-    beyond_end = (grams.offsets[1:, None] - np.arange(1, depth + 1)).ravel()
-    return Ragged.from_lengths(np.delete(grams.values & LOW_BYTES[depth + 1], beyond_end), data.lengths() + 1)
+    grams = eight_bytes(edged)[1 : len(edged) - depth] & LOW_BYTES[depth + 1]
+    beyond_end = np.cumsum(data.lengths() + depth + 1)[:, None] - np.arange(1, depth + 1)
+    return Ragged.from_lengths(np.delete(grams, beyond_end.ravel()), data.lengths() + 1)
 
 
 def gram_scores(grams: DataFrame, depth: int) -> DataFrame:
