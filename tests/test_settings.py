@@ -40,7 +40,8 @@ def test_an_environment_overrides_the_defaults_and_sets_the_broker_options(monke
     }
     reading = {"subscribe": "users", "startingOffsets": "earliest"}
     sending = {"topic": "toppages", "kafka.acks": "all", "kafka.client.id": "viewrank"}
-    assert source_options(production.kafka, "users") == connection | reading
+    bounds = {"maxOffsetsPerTrigger": "500000000", "minPartitions": "2000"}
+    assert source_options(production.kafka, "users") == connection | reading | bounds
     assert sink_options(production.kafka) == connection | sending
 
 

@@ -45,11 +45,11 @@ class HotKeys:
         The salt comes from a row's input partition: it is the same when a lost task is run again, and unlike
         a hash of the row's values it also separates exact copies.
         """
-        return rows.withColumn("_salt", F.spark_partition_id() % self._piece_count())
+        return rows.withColumn("_salt", F.spark_partition_id() % self.piece_count())
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each hot key's rows with every ``_salt`` that :meth:`spread` gives to that key."""
-        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
+        return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), self.piece_count() - 1)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of skewed ``rows`` to a table with few rows per key."""
@@ -57,6 +57,9 @@ class HotKeys:
             return rows.join(table, self._keys, how)
         return self.spread(rows).join(self.replicate(table), [*self._keys, "_salt"], how).drop("_salt")
 
-    def _piece_count(self) -> Column:
+    def piece_count(self) -> Column:
+        """The number of pieces of a row's key: 1 unless it is hot."""
+        if not self:
+            return F.lit(1)
         entries = ", ".join(f"{key}L, {pieces}" for key, pieces in self._pieces.items())
         return F.when(self.includes_row(), F.expr(f"map({entries})")[F.xxhash64(*self._keys)]).otherwise(1)

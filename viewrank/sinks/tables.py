@@ -63,9 +63,10 @@ class _BatchTable(_Table):
         if target.exists():
             draft.discard()
             return None
-        # A reader of a few partitions finds their batches here, and need not list all others.
-        for name in draft.names(f"{self.partition}="):
-            (self.folder / f"_batches/{name}/{batch_id}").create()
+        if self.partition:
+            # A reader of a few partitions finds their batches here, and need not list all others.
+            for name in draft.names(f"{self.partition}="):
+                (self.folder / f"_batches/{name}/{batch_id}").create()
         draft.move_to(target)
         return draft
 

@@ -145,6 +145,7 @@ class StreamJob(ABC):
             self.state.write_note("settings.json", json.dumps(pinned))
         elif json.loads(saved) != pinned:
             raise SettingsError(f"the state in {self.state.path} needs the settings {saved}")
+        self.output.create()
 
     def _run(self, writers: Iterable[DataStreamWriter], **trigger: Any) -> None:
         with ExitStack() as cleanup:
