@@ -1,10 +1,9 @@
 """Dealing documents into shards that are even in bytes, tokens and rows at once.
 
 This is vector bin packing by the dot-product rule (Panigrahy et al., "Heuristics for vector bin packing", 2011):
-groups are taken from the largest down, and each goes to the shard whose residual capacity has the highest dot
-product with its load. To do that in parallel, groups are hashed into *lanes* of bounded size, and each lane gets
-its share of every shard's capacity. Groups too heavy for a lane to even out are placed beforehand in the same
-way, and the lanes share what those leave.
+each group goes to the shard whose residual capacity has the highest dot product with its load. To do that in
+parallel, groups are hashed into *lanes* of bounded size, and each lane gets its share of every shard's capacity.
+Groups too heavy for a lane to even out are placed beforehand in the same way, and the lanes share what those leave.
 """
 
 import math
@@ -68,7 +67,7 @@ def place_by_dot_product(loads: np.ndarray, capacity: np.ndarray, preference: np
     demands = loads / np.maximum(loads.sum(axis=0), 1)
     room = (capacity / capacity.sum(axis=0))[preference]
     chosen = np.empty(len(loads), np.int32)
-    for number in np.argsort(-demands.sum(axis=1), kind="stable"):
+    for number in _placing_order(demands.sum(axis=1), len(room)):
         demand = demands[number]
         fits = room[:, 0] >= demand[0]
         best = np.where(fits, room @ demand, -np.inf).argmax() if fits.any() else room[:, 0].argmax()
@@ -77,6 +76,17 @@ def place_by_dot_product(loads: np.ndarray, capacity: np.ndarray, preference: np
     return chosen
 
 
+def _placing_order(weights: np.ndarray, shards: int) -> np.ndarray:
+    """The heaviest groups, then most others as they come, then a reserve of every weight from heavy to light.
+
+    Sorting all would bring groups of one shape together, and among those no choice can correct a shard that is
+    long in one load and short in another.
+    """
+    heaviest, others = np.split(np.argsort(-weights, kind="stable"), [4 * shards])
+    in_reserve = np.arange(len(others)) % max(1, len(others) // (16 * shards)) == 0
+    return np.concatenate([heaviest, np.sort(others[~in_reserve]), others[in_reserve]])
+
+
 def _summed_loads() -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in LOADS]
 
