@@ -1,10 +1,10 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
-Items are searched through windows about as long as they are. Documents are cut into such windows at a stride of
-a quarter of their size and items at every word, so each copy of an item holds a window equal to one of the
-item's. Windows match if their SimHash fingerprints lie within a Hamming radius, and the block index misses no
-such pair. A match tells where in the document the item would begin. That stretch, exactly as long as the item, is
-then verified on its weighted word shingles.
+Items are searched through windows about as long as they are, or of 32 words if they are longer. Documents are cut
+into such windows at a stride of a quarter of their size and items at every word, so each copy of an item holds a
+window equal to one of the item's. Windows match if their SimHash fingerprints lie within a Hamming radius, and the
+block index misses no such pair. A match tells where in the document the item would begin. That stretch, exactly as
+long as the item, is then verified on its weighted word shingles.
 """
 
 import math

@@ -37,7 +37,9 @@ def repeated_spans(docs: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray]
     repeated = F.col("settled") | F.lag("start").over(rivals).isNotNull()
     if with_first:
         repeated |= F.lead("start").over(rivals).isNotNull()
-    repeats = docs.mapInArrow(contend, SCHEMA).withColumn("repeated", repeated).where("repeated")
+    # In a fixed order, a task that is run again settles the same occurrences and sends them to the same places.
+    occurrences = docs.sortWithinPartitions("doc_id").mapInArrow(contend, SCHEMA)
+    repeats = occurrences.withColumn("repeated", repeated).where("repeated")
     spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     return spans.select("doc_id", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
 
