@@ -11,7 +11,7 @@ from duckdb import connect
 from tests.llm import brute_force
 from tests.llm.corpus import by_id
 from tests.llm.test_tokens import library_ids, library_tokenizer
-from tests.support import records, tuples
+from tests.support import assert_survives_lost_shuffles, records, tuples
 from viewrank.llm import queries
 from viewrank.llm.queries_sql import NEAR_DUPLICATE_GROUPS
 
@@ -76,3 +76,8 @@ def test_the_language_models_learn_without_the_held_out_fold(spark, small_site,
         assert row["held_out"] == (fold(doc_id) == 1) and row["train_tokens"] == train_tokens
         assert row["held_out"] or row["n_known"] == row["n_tokens"]
     assert np.median([row["bits_per_byte"] for row in found.values() if row["held_out"]]) < 3
+
+
+@pytest.mark.parametrize("query", [queries.texts_without_repeats, queries.packed_sequences])
+def test_results_that_are_not_stored_survive_the_loss_of_shuffle_output(spark, small_site, as_if_huge, query):
+    assert_survives_lost_shuffles(query(spark, small_site))
