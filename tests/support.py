@@ -140,6 +140,23 @@ def run_with_crashes(job):
     pytest.fail("the job kept failing")
 
 
+def assert_survives_lost_shuffles(result: DataFrame) -> None:
+    """The rows are the same when the first task of every shuffle has to be run again."""
+    environment = result.sparkSession.sparkContext._jsc.sc().env()
+    outputs, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+
+    def shuffles():
+        return set(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))
+
+    earlier = shuffles()
+    undisturbed = records(result)
+    assert (own := shuffles() - earlier)
+    for shuffle in own:
+        outputs.unregisterMapOutput(shuffle, 0, executor)
+    assert_same_rows(result, undisturbed)
+    assert any(outputs.findMissingPartitions(shuffle).get().isEmpty() for shuffle in own)
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

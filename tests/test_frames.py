@@ -167,7 +167,8 @@ def test_a_schema_that_is_registered_while_the_job_starts_loses_no_frame(spark,
 def test_held_frames_are_recovered_once_when_their_schema_appears(spark, topics):
     early = delivered(frame(WIDE_ID, "/new", 1, "bob", 7, "tv"), log_offset=1_000)
     others = [delivered(payload) for payload in (frame(1, 5, "ann", "/"), frame(WIDE_ID), frame(2), frame(77), b"{}")]
-    job = RecoveringIngest(spark, topics.add(registry_schemas=REGISTRY[:1], pageview_frames=[early, *others]).settings())
+    topics.add(registry_schemas=REGISTRY[:1], pageview_frames=[early, *others])
+    job = RecoveringIngest(spark, topics.settings())
     job.run_once()
     for file in data_files(topics.folder("pageview_frames")):
         file.unlink()

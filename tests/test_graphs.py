@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, deletion, sql, tuples, user, view
+from viewrank.operators.page_rank import page_rank
 from viewrank.plans.inputs_sql import INPUTS
 from viewrank.plans.journeys import page_flow_rank
 from viewrank.plans.journeys_sql import MOVE_SHARES
@@ -32,3 +33,9 @@ def test_page_rank_is_the_limit_of_the_walk(spark, topics, small_site):
     limit = np.linalg.matrix_power(step, 256)[0]
 
     assert dict(tuples(page_flow_rank(spark, topics.path))) == pytest.approx(dict(zip(pages, limit)), rel=1e-8)
+
+
+def test_page_rank_refuses_shares_that_are_not_numbers(spark):
+    shares = spark.sql("SELECT '/' AS pageid, '/' AS next_pageid, double('NaN') AS share")
+    with pytest.raises(ValueError, match="cannot settle"):
+        page_rank(shares.select("pageid"), shares)

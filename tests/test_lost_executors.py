@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_same_rows, records
+from tests.support import assert_survives_lost_shuffles
 from viewrank.operators.journeys import as_visit_parts, join_visit_parts
 from viewrank.plans.audits import window_totals_with_grace
 from viewrank.plans.inputs import read_known_views
@@ -15,17 +15,4 @@ def visit_parts(spark, topics):
 
 @pytest.mark.parametrize("query", [enriched_views, enriched_views_as_of, window_totals_with_grace, visit_parts])
 def test_salted_results_stay_whole_when_part_of_every_shuffle_is_lost(spark, awkward_site, as_if_huge, query):
-    environment = spark.sparkContext._jsc.sc().env()
-    outputs, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
-
-    def shuffles():
-        return set(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))
-
-    result = query(spark, awkward_site)
-    earlier = shuffles()
-    undisturbed = records(result)
-    assert (own := shuffles() - earlier)
-    for shuffle in own:
-        outputs.unregisterMapOutput(shuffle, 0, executor)
-    assert_same_rows(result, undisturbed)
-    assert any(outputs.findMissingPartitions(shuffle).get().isEmpty() for shuffle in own)
+    assert_survives_lost_shuffles(query(spark, awkward_site))

@@ -6,7 +6,6 @@ in short cycles, one Spark job each, and every cycle starts from the blend of th
 has the least residual (reduced rank extrapolation). That saves about three steps in four.
 """
 
-import math
 from itertools import combinations_with_replacement, count
 
 import numpy as np
@@ -41,6 +40,8 @@ def page_rank(pages: DataFrame, shares: DataFrame, damping: float = DAMPING) ->
     # Numbers shuffle and hash far more cheaply than paths. Once stored, they cannot change on a retry.
     nodes = materialize(pages.withColumn("node", F.monotonically_increasing_id()))
     links = materialize(_numbered_links(nodes, shares, damping))
+    if not links.where(~F.col("weight").between(0, 1)).isEmpty():
+        raise ValueError("the walk cannot settle unless every share is a number from 0 to 1")
     hubs = HotKeys(links, ["node"])
     strategy = "shuffle_hash" if nodes.count() <= HASHED_NODES * shuffle_partitions(pages.sparkSession) else "merge"
 
@@ -52,8 +53,6 @@ def page_rank(pages: DataFrame, shares: DataFrame, damping: float = DAMPING) ->
         residual = " + ".join(f"{weight:.17e} * {change}" for weight, change in zip(weights, _CHANGES))
         scores = iterates.selectExpr("node", f"greatest({blend}, 1) AS x0")
         worst, total = iterates.selectExpr(f"max(abs({residual}))", f"sum(greatest({blend}, 1))").first()
-        if worst is not None and math.isnan(worst):
-            raise ValueError("the walk cannot settle, as a share is not a finite number")
         if worst is None or worst < TOLERANCE:
             return scores.join(nodes, "node").select("pageid", (F.col("x0") / total).alias("score"))
 

@@ -89,7 +89,7 @@ def range_totals(
 
 def sketched_totals(ranged: DataFrame, windows: Hopping, by: Sequence[str] = PAGE) -> DataFrame:
     """Exact view time and estimated distinct users of ranged rows with a ``userid`` or an ``audience`` sketch."""
-    audience = F.hll_union(audience_sketch(), F.hll_union_agg("audience"))
+    audience = F.hll_union_agg("audience") if "audience" in ranged.columns else audience_sketch()
     ranges = ranged.groupBy("first_window", "last_window", *by).agg(audience.alias("audience"), *sums_of("viewtime"))
     return (
         each_window(ranges, windows)
