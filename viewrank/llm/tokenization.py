@@ -3,9 +3,11 @@
 The library spends most of its time on words that it has seen before. Most tokenizers never merge across the
 edges of a word, so texts are cut there, and only pieces that a worker does not remember go to the library.
 A tokenizer that gives other ids for a probe text when it is cut like that gets every text in one piece.
+Likewise a plain word goes straight to the library's model, if a probe shows that this gives the same ids.
 """
 
 import os
+import re
 import string
 from dataclasses import dataclass
 from itertools import chain, product
@@ -14,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -27,6 +30,8 @@ CACHE_IDS = 1 << 24
 SLOT = np.dtype([("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
 # Control characters, the space, and the first bytes of all other white space in UTF-8.
 MAY_BEGIN_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+# The letters of plain words: Latin and Cyrillic, without the dotted capital I, whose lower case is two characters.
+LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ſЀ-џ]"
 PROBE_WORDS = ["of", "the", "The", "it's", "12", "end.", "so,", "U.S.", "),", "été", "\u0301x", "語"]
 PROBE_GAPS = [" ", "  ", "   ", "\n", "\n\n", " \n", "\n ", "\t ", "\r\n", "\u00a0 "]
 
@@ -66,12 +71,14 @@ class Encoder:
         self._marks = bytes(mark for mark in b".," if not any(chr(mark) in token.content for token in added))
         self._forget()
 
+        adds_words = any(token.content[0].isalpha() for token in added)
+        upper, lower = ([f" {letter}x" for letter in case] for case in (string.ascii_uppercase, string.ascii_lowercase))
+        self._ignores_capitals = not adds_words and _same(self._whole(upper), self._whole(lower))
+        plain = _PlainWords(tokenizer)
+        is_alike = not adds_words and _same(plain.encode(plain.probe), self._whole(plain.probe))
+        self._plain_words = plain.encode if is_alike else self._whole
         probe = ["".join(parts) for parts in product(PROBE_WORDS, PROBE_GAPS, PROBE_WORDS)]
         spans_gaps = any(token.rstrip or token.content.split() != [token.content] for token in added)
-        capitalised = [f" {letter}x" for letter in string.ascii_uppercase]
-        self._ignores_capitals = not any(token.content[0].isalpha() for token in added) and _same(
-            self._whole(capitalised), self._whole([word.lower() for word in capitalised])
-        )
         self._may_cut = not spans_gaps and _same(self._by_piece(pa.array(probe)), self._whole(probe))
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -96,7 +103,7 @@ class Encoder:
         starts, ends = pieces.starts[unknown[first]], pieces.ends[unknown[first]]
         places = ranges(starts, ends - starts)
         strings = Ragged(data.values[places.values], places.offsets).to_binary().cast(pa.string())
-        found[unknown] = self._remember(new, self._whole(strings.to_numpy(zero_copy_only=False).tolist()))[which]
+        found[unknown] = self._learn(new, strings)[which]
         places = ranges(found["start"], found["length"])
         return Ragged(self._ids[places.values], places.offsets[pieces.offsets])
 
@@ -110,6 +117,14 @@ class Encoder:
         bounds = np.flatnonzero(begins)
         return Spans(bounds[:-1], bounds[1:], np.searchsorted(bounds, texts.offsets))
 
+    def _learn(self, hashes: np.ndarray, pieces: pa.Array) -> np.ndarray:
+        """Have the library encode new pieces, and return their slots."""
+        is_plain = pc.match_substring_regex(pieces, f"^ {LETTER}+$").to_numpy(zero_copy_only=False)
+        texts, slots = pieces.to_numpy(zero_copy_only=False), np.empty(len(hashes), SLOT)
+        for chosen, encode in ((is_plain, self._plain_words), (~is_plain, self._whole)):
+            slots[chosen] = self._remember(hashes[chosen], encode(texts[chosen].tolist()))
+        return slots
+
     def _remember(self, hashes: np.ndarray, ids: Ragged) -> np.ndarray:
         end = self._used + len(ids.values)
         if end > len(self._ids):
@@ -127,6 +142,31 @@ class Encoder:
         self._used = 0
 
 
+class _PlainWords:
+    """Encodes a space and letters by the model alone, which takes a third of the time of the whole pipeline.
+
+    The tokenizer's own normalizer and pre-tokenizer are asked once how the model is to see each letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        def as_seen(text: str) -> str:
+            text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer is not None else text
+            return tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0] if tokenizer.pre_tokenizer is not None else text
+
+        letters, space = re.findall(LETTER, "".join(map(chr, range(0x500)))), as_seen(" a")[:-1]
+        spelling = {letter: as_seen(f" {letter}").removeprefix(space) for letter in letters}
+        self._spelling = str.maketrans(spelling | {" ": space})
+        self._tokenize = tokenizer.model.tokenize
+        self.probe = [f" {word}" for letter in letters for word in (letter, 2 * letter, f"the{letter}ing")]
+
+    def encode(self, words: list[str]) -> Ragged:
+        ids, offsets, id_of = [], [0], attrgetter("id")
+        for word in words:
+            ids += map(id_of, self._tokenize(word.translate(self._spelling)))
+            offsets.append(len(ids))
+        return Ragged(np.array(ids, "<u4"), np.array(offsets))
+
+
 def _without_capitals(data: np.ndarray) -> np.ndarray:
     """The bytes with A to Z in lower case directly after a space."""
     capitals = np.flatnonzero((data[:-1] == ord(" ")) & is_any_of(data[1:], string.ascii_uppercase.encode())) + 1
