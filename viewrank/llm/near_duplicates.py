@@ -23,6 +23,7 @@ from viewrank.llm.documents import document_texts, join_by_id, one_row_per_id
 from viewrank.llm.jobs import materialize_result
 from viewrank.llm.minhash import SIGNATURE_TYPE, MinHashRule, PairTests, signatures
 from viewrank.llm.words import shingle_sets, text_slices
+from viewrank.operators.hot_keys import HotKeys
 from viewrank.operators.lookup import lookup_join
 from viewrank.storage import materialize
 
@@ -88,13 +89,16 @@ def _bucket_members(signed: DataFrame, rule: MinHashRule) -> DataFrame:
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * band_bytes + 1, band_bytes))
     banded = signed.withColumn("band", F.explode(F.lit(list(range(bands)))))
     entries = banded.select(bucket.alias("bucket"), "band", "doc_id", "n_shingles")
-    shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
+    # A hot bucket is known to be shared, so it can be counted in pieces. Its size only steers the choice of pivots.
+    hot = HotKeys(entries, ["bucket"])
+    size = F.count("*").over(Window.partitionBy("bucket", "_salt")) * hot.piece_count()
+    shared = hot.spread(entries).withColumn("size", size).where("size > 1")
 
-    mates = F.sum("count").over(Window.partitionBy("doc_id"))
-    members = materialize(lookup_join(entries, shared, ["bucket"]).withColumn("mates", mates))
+    mates = F.sum("size").over(Window.partitionBy("doc_id"))
+    members = materialize(shared.select(*entries.columns, mates.alias("mates")))
     pivot = F.max_by("doc_id", F.struct("mates", F.bitwise_not("doc_id")))
     pivots = materialize(members.groupBy("bucket").agg(pivot.alias("pivot")))
-    return lookup_join(members, pivots, ["bucket"]).drop("count", "mates")
+    return lookup_join(members, pivots, ["bucket"]).drop("mates")
 
 
 def _pivot_groups(members: DataFrame) -> DataFrame:
