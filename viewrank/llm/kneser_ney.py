@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from viewrank.llm.arrays import Ragged, mix
 from viewrank.llm.words import ODD_MULTIPLIER, text_slices, word_hashes
+from viewrank.operators.lookup import lookup_join
 from viewrank.storage import materialize
 
 CLASSES = ["ordinary", "toxic"]
@@ -74,7 +75,7 @@ def fit_bigrams(sample: DataFrame) -> BigramTables:
     totals = [F.sum(name).alias(f"{name}_total") for name in CLASSES]
     freed = [F.sum(F.col(name) - after_discount(name)).alias(f"{name}_freed") for name in CLASSES]
     histories = materialize(pairs.groupBy("previous").agg(*totals, *freed))
-    discounted = pairs.join(F.broadcast(histories), "previous").select(
+    discounted = lookup_join(pairs, histories, ["previous"]).select(
         "pair", *(F.zeroifnull(F.try_divide(after_discount(name), f"{name}_total")) for name in CLASSES)
     )
 
