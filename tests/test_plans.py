@@ -8,7 +8,8 @@ from tests.support import assert_same_rows, physical_plan, records, tuples
 from viewrank.operators.hot_keys import HotKeys
 from viewrank.operators.offsets import offset_coverage
 from viewrank.operators.ordered import KeyOrder, following, previous, running_max, running_sum, tied_rank
-from viewrank.operators.ranking import top_k
+from viewrank.operators.ranking import top_k, top_scores
+from viewrank.plans.audits import window_totals_with_grace
 from viewrank.plans.rankings import overall_top_pages, top_pages
 
 
@@ -81,3 +82,15 @@ def test_a_very_long_list_is_cut_in_parts_first(skewed):
 def test_the_overall_ranking_comes_ordered_by_gender_and_page(spark, small_site):
     pages = [(row.gender, row.pageid) for row in overall_top_pages(spark, small_site).collect()]
     assert pages == sorted(pages)
+
+
+@pytest.mark.parametrize("k", [1, 10, 50])
+def test_the_top_scores_have_the_ranks_of_their_tied_rows(skewed, k):
+    plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc("value")))
+    expected = skewed.select("key", "value", plain.alias("rank")).where(F.col("rank") <= k).distinct()
+    assert tuples(top_scores(skewed, ["key"], "value", k)) == tuples(expected)
+
+
+def test_stream_time_does_not_repeat_the_user_join(spark, awkward_site, as_if_huge):
+    plan = physical_plan(window_totals_with_grace(spark, awkward_site))
+    assert "_stretch" in plan and "user_changes" not in plan

@@ -52,6 +52,16 @@ def top_pages_per(
     return top_k(group_totals(views, [*groups, "pageid"], measures), groups)
 
 
+def top_scores(rows: DataFrame, groups: Sequence[str], score: str, k: int = LIST_LENGTH) -> DataFrame:
+    """Each group's values of ``score`` whose ``rank``, one more than the rows with a greater one, is at most ``k``.
+
+    Tied rows are only counted, so a group gives at most ``k`` rows however many of its rows tie.
+    """
+    best = top_k(rows.groupBy(*groups, score).count(), groups, k, score, item="count")
+    above = F.sum("count").over(Window.partitionBy(*groups).orderBy(F.desc(score))) - F.col("count")
+    return best.select(*groups, score, (above + 1).alias("rank")).where(F.col("rank") <= k)
+
+
 def with_tied_ranks(rows: DataFrame, groups: Sequence[str], **scores: str) -> DataFrame:
     """Add named ranks: one more than the number of the group's rows with a greater integer score.
 

@@ -10,7 +10,9 @@ from viewrank.operators.floods import flooded_windows
 from viewrank.operators.lateness import grace_losses, totals_with_grace, with_stream_time
 from viewrank.operators.offsets import offset_coverage
 from viewrank.operators.ranking import ENTRY_KEY
+from viewrank.operators.views import VIEW_COLUMNS
 from viewrank.plans.inputs import read, read_known_views, read_valid_views
+from viewrank.storage import materialize
 
 # From no grace at all to the one that holds a window open for a day from its start.
 CANDIDATE_GRACE_SECONDS = (0, 10, 60, 600, 3_600, 86_340)
@@ -66,5 +68,7 @@ def grace_loss_profile(
 
 def window_totals_with_grace(spark: SparkSession, topics: str) -> DataFrame:
     """What each window accepts, and what comes too late, when every log partition is read in offset order."""
-    totals = totals_with_grace(with_stream_time(read_known_views(spark, topics)), "stream_time")
+    # Stream time takes up to three passes over the views, and none of them should repeat the user join.
+    views = materialize(read_known_views(spark, topics).select("gender", *VIEW_COLUMNS))
+    totals = totals_with_grace(with_stream_time(views), "stream_time")
     return totals.select(*ENTRY_KEY, "views", "viewtime", "distinctusers", "late_views")

@@ -9,7 +9,15 @@ from viewrank.functions.times import DAY, HOUR, period_number, period_start
 from viewrank.functions.windows import RANKING_WINDOWS, Hopping
 from viewrank.operators.floods import flooded_windows, totals_without_floods
 from viewrank.operators.lookup import lookup_join
-from viewrank.operators.ranking import LIST_KEY, LIST_LENGTH, nest_lists, rank_windows, top_pages_per, with_tied_ranks
+from viewrank.operators.ranking import (
+    LIST_KEY,
+    LIST_LENGTH,
+    nest_lists,
+    rank_windows,
+    top_pages_per,
+    top_scores,
+    with_tied_ranks,
+)
 from viewrank.operators.totals import (
     MEASURES,
     PAGE,
@@ -118,11 +126,18 @@ def cohort_top_pages(spark: SparkSession, topics: str) -> DataFrame:
 
 
 def top_pages_by_reach(spark: SparkSession, topics: str) -> DataFrame:
-    """The daily ranking by audience instead of view time, with all ties and each page's rank by view time."""
-    views = read_known_views(spark, topics)
+    """The daily ranking by audience instead of view time, with all ties and each page's rank by view time.
+
+    Only pages with as much view time as some listed page can affect that second rank, so no others are sorted.
+    """
+    views, daily = read_known_views(spark, topics), ["day", "gender"]
     totals = materialize(group_totals(views, [F.to_date("ts").alias("day"), *PAGE], RANKING_MEASURES))
-    ranked = with_tied_ranks(totals, ["day", "gender"], rank="distinctusers", viewtime_rank="viewtime")
-    return ranked.where(F.col("rank") <= LIST_LENGTH)
+    ranks = materialize(top_scores(totals, daily, "distinctusers"))
+    placed, is_listed = lookup_join(totals, ranks, [*daily, "distinctusers"], "left"), F.col("rank").isNotNull()
+    least = materialize(placed.where(is_listed).groupBy(*daily).agg(F.min("viewtime").alias("least_listed")))
+    contenders = materialize(lookup_join(placed, least, daily).where("viewtime >= least_listed"))
+    ranked = with_tied_ranks(contenders, daily, viewtime_rank="viewtime")
+    return ranked.where(is_listed).select(*totals.columns, "rank", "viewtime_rank")
 
 
 def top_pages_without_floods(spark: SparkSession, topics: str) -> DataFrame:
