@@ -23,7 +23,7 @@ from viewrank.llm.tokenization import Vocabulary, shared_encoder
 from viewrank.llm.words import text_slices
 
 # The text of an average lane. A document counts for some bytes besides its text, which bounds the rows too.
-LANE_BYTES = 24 << 20
+LANE_BYTES = 12 << 20
 DOCUMENT_BYTES = 256
 WINDOWS_PER_BATCH = 256
 ID_BYTES = 4

@@ -24,8 +24,8 @@ from viewrank.llm.arrays import Ragged, ranges
 from viewrank.llm.jobs import PerWorker
 from viewrank.llm.words import Spans, hash_spans, is_any_of
 
-# A worker remembers pieces by their 64-bit hashes, in 64 MB of slots and 64 MB of ids.
-CACHE_SLOTS = 1 << 22
+# A worker remembers pieces by their 64-bit hashes, in 32 MB of slots and 64 MB of ids.
+CACHE_SLOTS = 1 << 21
 CACHE_IDS = 1 << 24
 SLOT = np.dtype([("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
 # Control characters, the space, and the first bytes of all other white space in UTF-8.
