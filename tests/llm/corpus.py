@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 SYLLABLES = ["ka", "lo", "mi", "ne", "su", "ta", "ri", "é", "zu", "po", "vin", "dar"]
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = "count digest group key kept lane rank row score settled shard size start starts tokens words".split()
+CLASHING_NAMES = "count digest group key kept kind lane rank repeats row score shard size start tokens words".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,24 @@ def test_all_occurrences_but_the_first_go(spark, monkeypatch, rule, separator):
         assert row["text"] == text and row["removed_chars"] == len(texts[doc_id] or "") - len(text or "")
 
 
+@pytest.mark.parametrize("passage_words", [1, 9])
+def test_anchors_that_stand_in_many_different_stretches_lose_no_repeat(spark, monkeypatch, passage_words):
+    monkeypatch.setattr(words, "SLICE_BYTES", 500)
+    monkeypatch.setattr(occurrences, "HELD_OCCURRENCES", 100)
+    chance = random.Random(2)
+    texts = {doc_id: " ".join(chance.choices("abc", k=chance.randint(0, 60))) for doc_id in range(200)}
+    found = by_id(remove_repeats(documents(spark, texts), RepeatRule(passage_words=passage_words)))
+    expected = brute_force.words_without_repeats(texts, passage=passage_words)
+    assert {doc_id: row["text"].split() for doc_id, row in found.items()} == expected
+
+
+def test_a_task_sends_two_contenders_for_an_anchor_that_is_on_every_page():
+    rows = np.zeros(1_000, occurrences.OCCURRENCE)
+    rows["digest"], rows["check"], rows["doc_id"], rows["end"] = -1, np.arange(1_000) // 2, np.arange(1_000), 1
+    sent = np.concatenate(list(occurrences._settle_locally([rows], with_variants=True)))
+    assert np.bincount(sent["kind"]).tolist() == [2, 500, 498] and (sent["digest"] == -1).sum() == 2
+
+
 def test_the_best_ranked_occurrence_stays_and_cuts_leave_tidy_lines(spark):
     texts = {1: f"é\n{FOOTER}\n\nend", 2: f"{FOOTER}\nrest", 3: f"rest\n{FOOTER}\n"}
     texts |= {4: f"{FOOTER}\n{FOOTER}", 5: FOOTER}

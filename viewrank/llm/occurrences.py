@@ -1,62 +1,82 @@
-"""Finding the occurrences of a digest that are not its first, in one shuffle that no digest can overload.
+"""Finding the occurrences of a text that are not its first, in one shuffle that no text can overload.
+
+Occurrences are equal if they agree in ``digest`` and ``check``, and all but the first of them are *repeats*. Those
+that are no repeats but share their ``digest`` with an unequal occurrence are *variants*.
 
 An occurrence that loses to another in the same task is *settled*: it is a repeat whatever the other tasks hold.
-Only the winners meet by digest, so a line that is on every page sends one contender per task.
+Only the winners meet by digest, so a line that is on every page sends one contender per task. Likewise two
+variants are enough to tell all other tasks that a digest has several, and any further ones are settled.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.llm.words import text_slices
 
-# ``check`` is the second half of a 128-bit digest. ``start`` and ``end`` are positions in the document.
+OPEN, REPEAT, VARIANT = range(3)
+# ``start`` and ``end`` are positions in the document.
 OCCURRENCE = np.dtype(
-    [("digest", "i8"), ("check", "i8"), ("rank", "f8"), ("doc_id", "i8"), ("start", "i4"), ("end", "i4")]
+    {"names": ["digest", "check", "rank", "doc_id", "start", "end", "kind"], "formats": "i8 i8 f8 i8 i4 i4 i1".split()},
+    align=True,
 )
-SCHEMA = "digest long, check long, rank double, doc_id long, start int, end int, settled boolean"
+SCHEMA = "digest long, check long, rank double, doc_id long, start int, end int, kind byte"
 HELD_OCCURRENCES = 1 << 18
 
 
-def repeated_spans(docs: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray], with_first: bool) -> DataFrame:
-    """The ``starts`` and ``ends`` of each document's repeats, in any order. Spans that touch may be joined.
+def repeated_spans(docs: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray], with_variants: bool) -> DataFrame:
+    """Each document's ``repeats`` as a list of ``start`` and ``end``, in any order. Spans that touch may be joined.
 
-    :param find: the occurrences in a slice of ``docs``. They are ordered by rank, document and start.
-    :param with_first: also return the first occurrence of every digest that has more than one.
+    :param find: the occurrences in a slice of ``docs``, open or known to be repeats. They are ordered by rank,
+        document and start.
+    :param with_variants: also return its ``variants``, in the same form.
     """
 
     def contend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, settled in _settle_locally(map(find, text_slices(batches)), with_first):
-            columns = {name: rows[name] for name in OCCURRENCE.names}
-            yield pa.record_batch({**columns, "settled": np.full(len(rows), settled)})
-
-    rivals = Window.partitionBy("digest", "check").orderBy("rank", "doc_id", "start")
-    repeated = F.col("settled") | F.lag("start").over(rivals).isNotNull()
-    if with_first:
-        repeated |= F.lead("start").over(rivals).isNotNull()
+        for rows in _settle_locally(map(find, text_slices(batches)), with_variants):
+            yield pa.record_batch({name: rows[name] for name in OCCURRENCE.names})
+
+    def spans_of(wanted: int) -> Column:
+        return F.collect_list(F.when(F.col("kind") == wanted, F.struct("start", "end")))
+
+    rivals = Window.partitionBy("digest").orderBy("check", "rank", "doc_id", "start")
+    kind = F.when(F.col("kind") != OPEN, F.col("kind")).when(F.lag("check").over(rivals) == F.col("check"), REPEAT)
+    spans = [spans_of(REPEAT).alias("repeats")]
+    if with_variants:
+        all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        kind = kind.when(F.min("check").over(all_rivals) != F.max("check").over(all_rivals), VARIANT)
+        spans.append(spans_of(VARIANT).alias("variants"))
     # In a fixed order, a task that is run again settles the same occurrences and sends them to the same places.
     occurrences = docs.sortWithinPartitions("doc_id").mapInArrow(contend, SCHEMA)
-    repeats = occurrences.withColumn("repeated", repeated).where("repeated")
-    spans = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return spans.select("doc_id", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
+    return occurrences.withColumn("kind", kind).where(F.col("kind").isNotNull()).groupBy("doc_id").agg(*spans)
 
 
-def _settle_locally(found: Iterable[np.ndarray], with_first: bool) -> Iterator[tuple[np.ndarray, bool]]:
-    """Occurrences, and whether they are settled. A winner is held back for as long as it keeps meeting rivals."""
+def _settle_locally(found: Iterable[np.ndarray], with_variants: bool) -> Iterator[np.ndarray]:
+    """The occurrences, settled where possible. A winner is held back for as long as it keeps meeting rivals."""
     winners = np.empty(0, OCCURRENCE)
     for arrived in _gathered(found):
         rows = np.concatenate([winners, arrived])
-        order = np.lexsort([rows[name] for name in ("start", "doc_id", "rank", "digest")])
-        same = (np.diff(rows["digest"][order]) == 0) & (np.diff(rows["check"][order]) == 0)
-        loses, wins = np.zeros((2, len(rows)), bool)
-        loses[order[1:][same]] = wins[order[:-1][same]] = True
-        winners = rows[wins & ~loses]
-        yield _joined(rows[loses | wins if with_first else loses]), True
-        yield rows[~(loses | wins)], False
-    yield winners, False
+        digest, kind = rows["digest"], rows["kind"]
+        contested = np.flatnonzero(_is_shared(digest) & (kind == OPEN))
+        keys = [rows[name][contested] for name in ("start", "doc_id", "rank", "check", "digest")]
+        order = contested[np.lexsort(keys)]
+        kind[order[1:][(np.diff(digest[order]) == 0) & (np.diff(rows["check"][order]) == 0)]] = REPEAT
+        if with_variants:
+            order = order[kind[order] == OPEN]
+            kind[order[2:][digest[order[2:]] == digest[order[:-2]]]] = VARIANT
+        winners = rows[contested[kind[contested] == OPEN]]
+        is_alone = kind == OPEN
+        is_alone[contested] = False
+        yield from (_joined(rows[kind == REPEAT]), _joined(rows[kind == VARIANT]), rows[is_alone])
+    yield winners
+
+
+def _is_shared(values: np.ndarray) -> np.ndarray:
+    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[which] > 1
 
 
 def _gathered(found: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -5,8 +5,10 @@ begin and end inside a line. Units are normalised to their words in lower case a
 the whole corpus. The earliest occurrence of each stays, and the words of all others go.
 
 There is a passage at every word, too many to shuffle. But equal passages have the same *anchor*, the short run of
-words with the least hash in them, and neighbouring passages mostly share theirs. So anchors are grouped first,
-and only passages with a repeated anchor become units. The result is that of grouping them all.
+words with the least hash in them, and neighbouring passages mostly share theirs. So the *stretches* that they
+cover together are grouped first, by anchor. A stretch that equals an earlier one goes as a whole. Single passages
+become units only where unequal stretches share an anchor, as at the edges of a copy. The result is that of
+grouping them all.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from viewrank.llm.arrays import Ragged, mix, ranges, run_bounds
 from viewrank.llm.documents import document_texts
-from viewrank.llm.occurrences import OCCURRENCE, repeated_spans
+from viewrank.llm.occurrences import OCCURRENCE, REPEAT, repeated_spans
 from viewrank.llm.words import find_words, text_slices, word_hashes
 
 # Odd multipliers of the two polynomial hashes that make up a digest.
@@ -70,9 +72,9 @@ def remove_repeats(
     docs = document_texts(docs, rank.alias("rank"), *([F.struct(*carry).alias("carried")] if carry else []))
     searched = docs
     if rule.passage_words:
-        anchors = repeated_spans(docs.drop("carried"), partial(_anchors, rule.passage_words), with_first=True)
-        searched = docs.join(anchors, "doc_id", "left")
-    repeats = repeated_spans(searched, partial(_units, rule), with_first=False)
+        stretches = repeated_spans(docs.drop("carried"), partial(_stretches, rule.passage_words), with_variants=True)
+        searched = docs.join(stretches, "doc_id", "left")
+    repeats = repeated_spans(searched, partial(_units, rule), with_variants=False)
 
     schema = StructType.fromDDL(RESULT_SCHEMA)
     if carry:
@@ -105,8 +107,8 @@ class _Words:
         return rows
 
 
-def _anchors(passage_words: int, batch: pa.RecordBatch) -> np.ndarray:
-    """An occurrence of each anchor, which spans the first words of the passages that have it."""
+def _stretches(passage_words: int, batch: pa.RecordBatch) -> np.ndarray:
+    """An occurrence of each stretch under its anchor's digest. It spans the first words of its passages."""
     words, anchor_words = _Words(batch), max(1, passage_words // 3)
     places = np.arange(len(words.hashes.values) - anchor_words + 1)
     digests = words.digests(places, places + anchor_words, DIGEST_BASES["digest"])
@@ -114,7 +116,9 @@ def _anchors(passage_words: int, batch: pa.RecordBatch) -> np.ndarray:
     passages = ranges(words.hashes.offsets[:-1], np.maximum(words.hashes.lengths() - passage_words + 1, 0)).values
     anchor = least[passages].astype(np.uint32)
     runs = run_bounds(anchor)
-    return words.occurrences(passages[runs[:-1]], passages[runs[1:] - 1] + 1, digest=digests[anchor[runs[:-1]]])
+    first, last = passages[runs[:-1]], passages[runs[1:] - 1]
+    check = words.digests(first, last + passage_words, DIGEST_BASES["check"])
+    return words.occurrences(first, last + 1, digest=digests[anchor[runs[:-1]]], check=check)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -126,17 +130,21 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _units(rule: RepeatRule, batch: pa.RecordBatch) -> np.ndarray:
-    """The lines or paragraphs of a slice, and the passages that begin within its ``starts`` and ``ends``."""
+    """The lines or paragraphs of a slice, the passages of its ``variants``, and its stretches known as ``repeats``."""
     layout, words = _Layout(batch), _Words(batch)
     starts, ends = layout.blocks(LINE_BREAKS_BETWEEN[rule.unit], rule.min_unit_bytes)
+    known = np.empty(0, OCCURRENCE)
     if rule.passage_words:
-        begins_passage = layout.marked()
+        first, after_last = layout.spans("repeats")
+        known = words.occurrences(first, after_last + rule.passage_words - 1)
+        known["kind"] = REPEAT
+        begins_passage = layout.marked("variants")
         # A line that is just as long as a passage must not become a repeat of itself.
         begins_passage[starts[ends - starts == rule.passage_words]] = False
         passages = np.flatnonzero(begins_passage)
         starts, ends = np.concatenate([starts, passages]), np.concatenate([ends, passages + rule.passage_words])
     digests = {name: words.digests(starts, ends, base) for name, base in DIGEST_BASES.items()}
-    return words.occurrences(starts, ends, **digests)
+    return np.concatenate([known, words.occurrences(starts, ends, **digests)])
 
 
 class _Layout:
@@ -158,18 +166,20 @@ class _Layout:
         long = np.diff(spaced[bounds]) > min_bytes
         return bounds[:-1][long], bounds[1:][long]
 
-    def marked(self) -> np.ndarray:
-        """Whether each word lies within its document's ``starts`` and ``ends``."""
+    def spans(self, name: str) -> list[np.ndarray]:
+        """The ascending starts and the ascending ends of the spans in a column, as word numbers of the slice."""
+        lists = self._batch[name]
+        origins = np.repeat(self._words.offsets[:-1], lists.value_lengths().fill_null(0))
+        return [np.sort(places.to_numpy() + origins) for places in lists.flatten().flatten()]
 
-        def tally(name: str) -> np.ndarray:
-            places = Ragged.from_lists(self._batch[name])
-            return np.bincount(places.values + self._words.offsets[places.owners()], minlength=len(self._breaks))
-
-        return np.cumsum(tally("starts") - tally("ends"))[:-1] > 0
+    def marked(self, name: str) -> np.ndarray:
+        """Whether each word lies within one of the spans in a column."""
+        opened, closed = (np.bincount(places, minlength=len(self._breaks)) for places in self.spans(name))
+        return np.cumsum(opened - closed)[:-1] > 0
 
     def cuts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The byte ranges of the runs of marked words, each with the weaker of the gaps around it."""
-        marked = np.pad(self.marked(), 1)
+        """The byte ranges of the runs of repeated words, each with the weaker of the gaps around it."""
+        marked = np.pad(self.marked("repeats"), 1)
         continues = marked[:-1] & marked[1:] & np.isfinite(self._breaks)
         first, end = np.flatnonzero(marked[1:] & ~continues), np.flatnonzero(marked[:-1] & ~continues)
         before, after = self._breaks[first], self._breaks[end]
