@@ -1,8 +1,10 @@
 """Steps that several operators need from Spark: worker state, tidy scratch space and running sums."""
 
+import gc
 from collections.abc import Callable, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,19 @@ class PerWorker:
     def get(self) -> Any:
         holder = self._holder.value
         if "prepared" not in holder:
+            # Workers are reused, and still hold the memory that the models and batches of earlier jobs took.
+            gc.collect()
+            release_free_memory()
             holder["prepared"] = self._prepare(holder["data"])
         return holder["prepared"]
 
 
+def release_free_memory() -> None:
+    """Give back to the system what Arrow's and numpy's allocators keep in reserve in this worker."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def materialize_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the rows that ``build`` returns, and discard every table that it stored on the way."""
     path = (scratch_folder(spark, "result") / "rows").path

@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.llm.documents import document_texts
+from viewrank.llm.jobs import release_free_memory
 from viewrank.llm.tokenization import Vocabulary, shared_encoder
 from viewrank.llm.words import text_slices
 
 # The text of an average lane. A document counts for some bytes besides its text, which bounds the rows too.
 LANE_BYTES = 12 << 20
 DOCUMENT_BYTES = 256
-WINDOWS_PER_BATCH = 256
+WINDOWS_PER_BATCH = 64
 ID_BYTES = 4
 PLACEMENT = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset"]
 
@@ -62,6 +63,7 @@ def pack_documents(
         encoded = []
         for batch in text_slices(batches):
             encoded.extend(zip(batch["doc_id"].to_pylist(), encoder.get().encode(batch["text"]).rows()))
+        release_free_memory()
         encoded.sort(key=itemgetter(0))
         windows = pack_by_squares((len(ids) for _, ids in encoded), window_tokens)
         yield from _piece_rows(fill_gaps(windows, window_tokens, max_padding), encoded, lane[0].as_py() << 32)
