@@ -69,7 +69,8 @@ def leak_similarities(texts: dict, items: dict, size: int = 5) -> dict[tuple, fl
     """The best weighted share of each item's shingles in any item-sized stretch of each document, if it has any."""
     plain = {key: re.findall(r"[^\W_]+", (text or "").lower()) for key, text in items.items()}
     holders = Counter(run for tokens in set(map(tuple, plain.values())) for run in set(runs(tokens, size)))
-    best = {}
+    # Whole numbers keep a share that is exactly at a threshold from being rounded below it.
+    best, unit = {}, math.lcm(*holders.values())
     for doc_id, text in texts.items():
         tokens = re.findall(r"[^\W_]+", (text or "").lower())
         own = runs(tokens, size)
@@ -78,8 +79,8 @@ def leak_similarities(texts: dict, items: dict, size: int = 5) -> dict[tuple, fl
             wanted = set(runs(item, size))
             if wanted & present:
                 stretches = (wanted.intersection(own[at : at + len(item) - size + 1]) for at in range(len(own)))
-                held = max(sum(1 / holders[run] for run in stretch) for stretch in stretches)
-                best[doc_id, item_id] = held / sum(1 / holders[run] for run in wanted)
+                held = max(sum(unit // holders[run] for run in stretch) for stretch in stretches)
+                best[doc_id, item_id] = held / sum(unit // holders[run] for run in wanted)
     return best
 
 

@@ -9,7 +9,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, untidy_documents
 from tests.support import physical_plan, tuples
 from viewrank.llm import decontamination
-from viewrank.llm.decontamination import find_leaks, flag_leaks
+from viewrank.llm.decontamination import LeakRule, find_leaks, flag_leaks
 from viewrank.llm.simhash import block_key, nearby_block_keys, with_fingerprint
 
 
@@ -62,6 +62,43 @@ def test_copies_of_items_of_every_length_are_found_at_every_offset_in_several_pa
     assert not any("Python" in plan or "InArrow" in plan for plan in plans)
 
 
+def test_an_edit_at_any_place_hides_no_copy_that_reaches_the_threshold(spark):
+    # The items and their corrupted copies are made up for the test.
+    items, texts, replaced = {length: prose(length, length) for length in range(15, 61)}, {}, set()
+    for length, item in items.items():
+        words = item.split()
+        for place in range(length):
+            replaced.add(len(texts))
+            for edit in (["new"], [], ["new", words[place]]):
+                texts[len(texts)] = " ".join(["before"] * (len(texts) % 7) + words[:place] + edit + words[place + 1 :])
+
+    leaks = tuples(find_leaks(documents(spark, texts), benchmark(spark, items)))
+    expected = {pair: share for pair, share in brute_force.leak_similarities(texts, items).items() if share >= 0.8}
+    assert len(leaks) == len(expected)
+    assert {row[:2]: row[-1] for row in leaks} == pytest.approx(expected)
+    assert all(first_word == doc_id % 7 for doc_id, _, first_word, *_ in leaks if doc_id in replaced)
+
+
+@pytest.mark.parametrize("rule", [LeakRule(), LeakRule(shingle_words=3, threshold=0.53)])
+def test_reordered_copies_of_repetitive_and_overlapping_items_are_found(spark, rule):
+    # The items and their corrupted copies are made up for the test.
+    chance, texts = random.Random(3), {}
+    items = {n: prose(n, 20 + 9 * n) for n in range(8)}
+    items |= {10 + n: f"{prose(-1, 30)} {prose(10 + n, 1 + n)}" for n in range(13)}
+    items |= {30 + n: " ".join(chance.choices([f"a{n}", f"b{n}", f"c{n}"], k=10 + 5 * n)) for n in range(8)}
+    for doc_id, item in enumerate(list(items.values()) * 12):
+        words = item.split()
+        for _ in range(chance.randint(1, 2)):
+            start, end = sorted(chance.sample(range(len(words)), 2))
+            words = words[start:end] + words[:start] + ["new"] * chance.randint(0, 2) + words[end:]
+        texts[doc_id] = f"{prose(-doc_id - 100, doc_id % 50)} {' '.join(words)} {prose(-99, doc_id % 3)}"
+
+    leaks = tuples(find_leaks(documents(spark, texts), benchmark(spark, items), rule))
+    shares = brute_force.leak_similarities(texts, items, rule.shingle_words)
+    expected = {pair: share for pair, share in shares.items() if share >= rule.threshold}
+    assert expected and {row[:2]: row[-1] for row in leaks} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("texts, items", [({}, {1: prose(1, 9)}), ({1: prose(1, 9)}, {})])
 def test_nothing_leaks_if_either_table_is_empty(spark, texts, items):
     assert tuples(flag_leaks(documents(spark, texts), benchmark(spark, items))) == [(1, False, 0, 0.0)] * len(texts)

@@ -1,17 +1,18 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
-Items are searched through windows about as long as they are, or of 32 words if they are longer. Documents are cut
-into such windows at a stride of a quarter of their size and items at every word, so each copy of an item holds a
+However a copy was edited, to reach the threshold it must keep a run of the item's words intact. The length of that
+run is worked out for each item, and the item is searched through windows that fit into it one and a half times.
+Documents are cut into such windows at a stride of half their size and items at every word, so each copy holds a
 window equal to one of the item's. Windows match if their SimHash fingerprints lie within a Hamming radius, and the
-block index misses no such pair. A match tells where in the document the item would begin. That stretch, exactly as
-long as the item, is then verified on its weighted word shingles.
+block index misses no such pair. Every stretch around a match that is as long as the item is then verified on its
+weighted word shingles. The result is that of verifying all stretches of all documents.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.llm.documents import document_texts, join_by_id, one_row_per_id
@@ -59,7 +60,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         listed = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= rule.shingle_words)
         listed = materialize(listed.withColumn("item", F.xxhash64("words")).distinct())
         items = listed.select("item", "words").distinct()
-        copies = _verified(_candidates(document_texts(docs), items, rule), items, rule)
+        shingles = _weighted_shingles(items, rule)
+        candidates = _candidates(document_texts(docs), _with_intact_words(items, shingles, rule), rule)
+        copies = _verified(candidates, shingles, rule)
         named = lookup_join(materialize(copies), listed.select("item", "item_id"), ["item"])
         return named.select("doc_id", "item_id", "first_word", "item_words", "similarity")
 
@@ -83,8 +86,47 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
+def _runs(words: str, size: Column | int) -> Column:
+    """All runs of ``size`` words, in their order."""
+    runs = F.transform(words, lambda _, place: F.array_join(F.slice(words, place + 1, size), " "))
+    return F.slice(runs, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
+
+
+def _share(weight: Column) -> Column:
+    return (weight / F.col("total")).cast("double")
+
+
+def _weighted_shingles(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each distinct ``shingle`` of an item, with its first ``offset``, its ``weight`` and the item's ``total``."""
+    placed = items.select("item", F.posexplode(_runs("words", rule.shingle_words)).alias("offset", "shingle"))
+    shingles = materialize(placed.groupBy("item", "shingle").agg(F.min("offset").alias("offset")))
+    # Decimal weights add up exactly, in whatever order.
+    weights = shingles.groupBy("shingle").agg((1 / F.count("*")).cast("decimal(13, 12)").alias("weight"))
+    weighted = lookup_join(shingles, weights, ["shingle"])
+    return materialize(weighted.withColumn("total", F.sum("weight").over(Window.partitionBy("item"))))
+
+
+def _with_intact_words(items: DataFrame, shingles: DataFrame, rule: LeakRule) -> DataFrame:
+    """Add ``intact_words``: so many consecutive words of an item are in every stretch that reaches the threshold.
+
+    Such a stretch holds no fewer shingles than it takes of the heaviest, and only its other places can divide them
+    into pieces. Two pieces overlap at most by words that the item has twice, which sets the least gap between them.
+    The longest piece has at least an even share of the shingles.
+    """
+    heaviest = Window.partitionBy("item").orderBy(F.desc("weight"), "offset")
+    summed = shingles.withColumn("share", _share(F.sum("weight").over(heaviest)))
+    needed = summed.groupBy("item").agg((F.count_if(F.col("share") < rule.threshold) + 1).alias("needed"))
+
+    overlaps = (_runs("words", size) for size in range(1, rule.shingle_words))
+    gap = sum((F.size(F.array_distinct(runs)) == F.size(runs)).cast("int") for runs in overlaps)
+    spare = F.size("words") - rule.shingle_words + 1 - F.col("needed")
+    pieces = F.coalesce(F.floor(F.try_divide(spare, gap)) + 1, F.col("needed"))
+    intact_words = F.ceil(F.col("needed") / pieces) + rule.shingle_words - 1
+    return materialize(items.join(needed, "item").select("item", "words", intact_words.alias("intact_words")))
+
+
 def _stride(size: Column) -> Column:
-    return F.greatest(F.shiftright(size + 1, 2), F.lit(1))
+    return F.shiftright(size + 1, 1)
 
 
 def _windows(texts: DataFrame, size: Column, stride: Column) -> DataFrame:
@@ -97,15 +139,12 @@ def _windows(texts: DataFrame, size: Column, stride: Column) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """The ``stretch`` of words at which a window of a document matches one of an ``item``."""
-    fitting = F.filter(F.lit(WINDOW_SIZES), lambda size: size + _stride(size) <= F.size("words"))
-    # Of the equal windows of a repetitive item, the first at each phase of the stride are enough.
-    phase = F.col("start") % _stride(F.col("size"))
+    """The ``region`` of words, from ``origin`` on, around each window that matches one of an ``item``."""
+    fitting = F.filter(F.lit(WINDOW_SIZES), lambda size: size + _stride(size) <= F.col("intact_words"))
     indexed = materialize(
         _windows(items, F.array_max(fitting), F.lit(1))
-        .groupBy("item", F.size("words").alias("item_words"), "size", "fingerprint", phase)
-        .agg(F.min("start").alias("offset"))
-        .select("item", "item_words", "size", "offset", F.col("fingerprint").alias("wanted"))
+        .select("item", F.size("words").alias("item_words"), "size", F.col("fingerprint").alias("wanted"))
+        .distinct()
     )
     with_size = F.col("key") * (WINDOW_SIZES[-1] + 1) + F.col("size")
     index = nearby_block_keys(indexed, "wanted", rule.radius, rule.blocks).withColumn("key", with_size)
@@ -119,36 +158,46 @@ def _candidates(docs: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
         .withColumn("key", with_size)
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted")))
-    first_word = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-    stretch = F.slice("words", first_word + 1, F.col("item_words"))
+    # Neighbouring matches share a region, which holds every stretch that one of them lies in.
+    origin = F.greatest(F.col("start") - F.col("start") % F.col("item_words") - F.col("item_words"), F.lit(0))
+    region = F.slice("words", origin + 1, 3 * F.col("item_words"))
 
     def matches(part: DataFrame) -> DataFrame:
         near = probes.join(F.broadcast(part.drop("size")), "key").where(distance <= rule.radius)
-        return near.select("doc_id", "item", "item_words", first_word.alias("first_word"), stretch.alias("stretch"))
+        return near.select("doc_id", "item", "item_words", origin.alias("origin"), region.alias("region"))
 
     passes = max(1, math.ceil(index_rows / MAX_INDEX_ROWS))
-    parts = (index.where(F.pmod(F.xxhash64("item", "offset"), F.lit(passes)) == part) for part in range(passes))
+    parts = (index.where(F.pmod(F.xxhash64("item", "wanted"), F.lit(passes)) == part) for part in range(passes))
     return reduce(DataFrame.union, (materialize(matches(part).distinct()) for part in parts))
 
 
-def _shingles(words: str, size: int) -> Column:
-    runs = F.transform(words, lambda _, place: F.array_join(F.slice(words, place + 1, size), " "))
-    return F.array_distinct(F.slice(runs, 1, F.greatest(F.size(words) - size + 1, F.lit(0))))
+def _verified(candidates: DataFrame, shingles: DataFrame, rule: LeakRule) -> DataFrame:
+    """The most similar stretch of each document and item, if it reaches the threshold.
 
-
-def _verified(candidates: DataFrame, items: DataFrame, rule: LeakRule) -> DataFrame:
-    """The most similar stretch of each document and item, the first of equals, if it reaches the threshold."""
-    shingles = materialize(items.select("item", F.explode(_shingles("words", rule.shingle_words)).alias("shingle")))
-    # Decimal weights add up exactly, in whatever order.
-    weights = shingles.groupBy("shingle").agg((1 / F.count("*")).cast("decimal(13, 12)").alias("weight"))
-    weighted = materialize(lookup_join(shingles, weights, ["shingle"]))
-    totals = weighted.groupBy("item").agg(F.sum("weight").alias("total"))
-
-    place = ["doc_id", "item", "item_words", "first_word"]
-    held = candidates.distinct().select(*place, F.explode(_shingles("stretch", rule.shingle_words)).alias("shingle"))
-    shared = lookup_join(held, weighted, ["item", "shingle"]).groupBy(*place).agg(F.sum("weight").alias("shared"))
-    similarity = (F.col("shared") / F.col("total")).cast("double")
-    scored = lookup_join(materialize(shared), totals, ["item"]).withColumn("similarity", similarity)
-    best_first = F.min_by("first_word", F.struct(-F.col("similarity"), "first_word"))
-    copies = scored.where(F.col("similarity") >= rule.threshold).groupBy("doc_id", "item", "item_words")
+    As a stretch slides over a document, it gains a shingle's weight when that enters and loses it when it leaves.
+    Of equal stretches, the one with most shingles at their places in the item wins, and then the first.
+    """
+    pair = ["doc_id", "item", "item_words"]
+    runs = F.posexplode(_runs("region", rule.shingle_words)).alias("place", "shingle")
+    placed = candidates.distinct().select(*pair, "origin", runs).withColumn("place", F.col("origin") + F.col("place"))
+    held = lookup_join(placed, shingles, ["item", "shingle"]).drop("origin").distinct()
+
+    def step(first_word: Column, gain: Column, aligned: bool) -> Column:
+        first_word = F.greatest(first_word, F.lit(0)).alias("first_word")
+        return F.struct(first_word, gain.alias("gain"), F.lit(aligned).alias("aligned"))
+
+    place, weight = F.col("place"), F.col("weight")
+    # A shingle counts once, so it enters only when its previous occurrence has left.
+    previous = F.lag("place").over(Window.partitionBy(*pair, "shingle").orderBy("place"))
+    enters = F.greatest(place + rule.shingle_words - F.col("item_words"), F.col("previous") + 1)
+    changes = [step(enters, weight, False), step(place + 1, -weight, False)]
+    steps = F.inline(F.array(*changes, step(place - F.col("offset"), F.lit(None), True)))
+    sliding = Window.partitionBy(*pair).orderBy("first_word")
+    scores = {
+        "similarity": _share(F.sum("gain").over(sliding)),
+        "in_place": F.count_if("aligned").over(sliding.rangeBetween(Window.currentRow, Window.currentRow)),
+    }
+    scored = held.withColumn("previous", previous).select(*pair, "total", steps).withColumns(scores)
+    best_first = F.max_by("first_word", F.struct("similarity", "in_place", -F.col("first_word")))
+    copies = scored.where(F.col("similarity") >= rule.threshold).groupBy(*pair)
     return copies.agg(best_first.alias("first_word"), F.max("similarity").alias("similarity"))
