@@ -44,14 +44,19 @@ def near_duplicate_groups(texts: dict, size: int) -> dict[int, tuple]:
     return {doc_id: (len(sets[doc_id]), least, doc_id == least) for doc_id, least in components(sets, links).items()}
 
 
-def words_without_repeats(texts: dict, separator: str = r"\n", min_bytes: int = 20, passage: int = 50) -> dict:
+def words_without_repeats(
+    texts: dict, separator: str = r"\n", min_bytes: int = 20, passage: int = 50, min_count: int = 5
+) -> dict:
     """The words that remain of each document, taking the documents in the order given."""
+    blocks = (block for text in texts.values() for block in re.split(separator, text or ""))
+    counts = Counter(" ".join(WORD.findall(block)).lower() for block in blocks)
     seen, remaining = set(), {}
     for doc_id, text in texts.items():
         tokens, units = [], []
         for block in re.split(separator, text or ""):
             found = WORD.findall(block)
-            if found and len(" ".join(found).encode()) >= min_bytes:
+            plain = " ".join(found).lower()
+            if found and (len(plain.encode()) >= min_bytes or counts[plain] >= min_count):
                 units.append((len(tokens), len(tokens) + len(found)))
             tokens += found
         units += [(start, start + passage) for start in range(len(tokens) - passage + 1)] if passage else []

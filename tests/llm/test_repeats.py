@@ -68,6 +68,24 @@ def test_a_task_sends_two_contenders_for_an_anchor_that_is_on_every_page():
     assert np.bincount(sent["kind"]).tolist() == [2, 500, 498] and (sent["digest"] == -1).sum() == 2
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_short_lines_go_if_the_corpus_holds_them_often(spark, partitions):
+    bodies = {doc_id: prose(doc_id, 12) for doc_id in range(39)}
+    footers = ["Back to top"] * 30 + ["Share", "SHARE", "share", "Share", "Share"] + ["Yes."] * 4
+    texts = {doc_id: f"{body}\n{footers[doc_id]}" for doc_id, body in bodies.items()} | {39: "Buy now\n" * 6}
+    expected = texts | {doc_id: bodies[doc_id] for doc_id in [*range(1, 30), *range(31, 35)]} | {39: "Buy now\n"}
+    for rule in (RepeatRule(), RepeatRule(passage_words=None)):
+        found = by_id(remove_repeats(documents(spark, texts, partitions), rule))
+        assert {doc_id: row["text"] for doc_id, row in found.items()} == expected
+
+
+def test_a_task_sends_only_the_quorum_of_a_short_line_that_is_on_every_page():
+    rows = np.zeros(1_000, occurrences.OCCURRENCE)
+    rows["digest"], rows["doc_id"], rows["end"], rows["quorum"] = -1, np.arange(1_000), 1, 5
+    sent = np.concatenate(list(occurrences._settle_locally([rows], with_variants=False)))
+    assert np.bincount(sent["kind"]).tolist() == [5, 995] and (sent["digest"] == -1).sum() == 5
+
+
 def test_the_best_ranked_occurrence_stays_and_cuts_leave_tidy_lines(spark):
     texts = {1: f"é\n{FOOTER}\n\nend", 2: f"{FOOTER}\nrest", 3: f"rest\n{FOOTER}\n"}
     texts |= {4: f"{FOOTER}\n{FOOTER}", 5: FOOTER}

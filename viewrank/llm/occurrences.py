@@ -1,11 +1,13 @@
 """Finding the occurrences of a text that are not its first, in one shuffle that no text can overload.
 
 Occurrences are equal if they agree in ``digest`` and ``check``, and all but the first of them are *repeats*. Those
-that are no repeats but share their ``digest`` with an unequal occurrence are *variants*.
+that are no repeats but share their ``digest`` with an unequal occurrence are *variants*. Equal occurrences may have a
+``quorum``: unless the corpus holds so many of them, none is a repeat.
 
 An occurrence that loses to another in the same task is *settled*: it is a repeat whatever the other tasks hold.
-Only the winners meet by digest, so a line that is on every page sends one contender per task. Likewise two
-variants are enough to tell all other tasks that a digest has several, and any further ones are settled.
+Only the winners meet by digest, so a line that is on every page sends one contender per task, or as many as prove
+its quorum. Likewise two variants are enough to tell all other tasks that a digest has several, and any further ones
+are settled.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -20,10 +22,13 @@ from viewrank.llm.words import text_slices
 OPEN, REPEAT, VARIANT = range(3)
 # ``start`` and ``end`` are positions in the document.
 OCCURRENCE = np.dtype(
-    {"names": ["digest", "check", "rank", "doc_id", "start", "end", "kind"], "formats": "i8 i8 f8 i8 i4 i4 i1".split()},
+    {
+        "names": ["digest", "check", "rank", "doc_id", "start", "end", "quorum", "kind"],
+        "formats": "i8 i8 f8 i8 i4 i4 i4 i1".split(),
+    },
     align=True,
 )
-SCHEMA = "digest long, check long, rank double, doc_id long, start int, end int, kind byte"
+SCHEMA = "digest long, check long, rank double, doc_id long, start int, end int, quorum int, kind byte"
 HELD_OCCURRENCES = 1 << 18
 
 
@@ -43,7 +48,9 @@ def repeated_spans(docs: DataFrame, find: Callable[[pa.RecordBatch], np.ndarray]
         return F.collect_list(F.when(F.col("kind") == wanted, F.struct("start", "end")))
 
     rivals = Window.partitionBy("digest").orderBy("check", "rank", "doc_id", "start")
-    kind = F.when(F.col("kind") != OPEN, F.col("kind")).when(F.lag("check").over(rivals) == F.col("check"), REPEAT)
+    equals = Window.partitionBy("digest", "check")
+    is_repeat = (F.lag("check").over(rivals) == F.col("check")) & (F.count("*").over(equals) >= F.col("quorum"))
+    kind = F.when(F.col("kind") != OPEN, F.col("kind")).when(is_repeat, REPEAT)
     spans = [spans_of(REPEAT).alias("repeats")]
     if with_variants:
         all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -63,7 +70,10 @@ def _settle_locally(found: Iterable[np.ndarray], with_variants: bool) -> Iterato
         contested = np.flatnonzero(_is_shared(digest) & (kind == OPEN))
         keys = [rows[name][contested] for name in ("start", "doc_id", "rank", "check", "digest")]
         order = contested[np.lexsort(keys)]
-        kind[order[1:][(np.diff(digest[order]) == 0) & (np.diff(rows["check"][order]) == 0)]] = REPEAT
+        places, firsts = np.arange(len(order)), np.arange(len(order))
+        firsts[1:][(np.diff(digest[order]) == 0) & (np.diff(rows["check"][order]) == 0)] = 0
+        earlier = places - np.maximum.accumulate(firsts)
+        kind[order[earlier >= np.maximum(rows["quorum"][order], 1)]] = REPEAT
         if with_variants:
             order = order[kind[order] == OPEN]
             kind[order[2:][digest[order[2:]] == digest[order[:-2]]]] = VARIANT

@@ -2,7 +2,8 @@
 
 A *unit* is a line or a paragraph, and also any run of ``passage_words`` words, because copied passages often
 begin and end inside a line. Units are normalised to their words in lower case and grouped by a 128-bit digest over
-the whole corpus. The earliest occurrence of each stays, and the words of all others go.
+the whole corpus. The earliest occurrence of each stays, and the words of all others go. Short lines can be equal by
+chance, so they go only if the corpus holds them often.
 
 There is a passage at every word, too many to shuffle. But equal passages have the same *anchor*, the short run of
 words with the least hash in them, and neighbouring passages mostly share theirs. So the *stretches* that they
@@ -38,20 +39,25 @@ class RepeatRule:
     """What counts as a unit.
 
     :param unit: ``line``, or ``paragraph`` for the text between blank lines.
-    :param min_unit_bytes: shorter lines or paragraphs, with single spaces between their words, are equal by
-        chance and are no units.
+    :param min_unit_bytes: shorter lines or paragraphs, in lower case with single spaces between their words, are
+        *short*.
     :param passage_words: the length of a passage, or None to remove only whole lines or paragraphs.
+    :param min_short_count: a short unit that the corpus holds so often is boilerplate, and only its first
+        occurrence stays. Fewer occurrences are taken for chance, and all stay.
     """
 
     unit: str = "line"
     min_unit_bytes: int = 20
     passage_words: int | None = 50
+    min_short_count: int = 5
 
     def __post_init__(self) -> None:
         if self.unit not in LINE_BREAKS_BETWEEN:
             raise ValueError(f"unit must be 'line' or 'paragraph', not {self.unit!r}")
         if self.passage_words is not None and self.passage_words < 1:
             raise ValueError("passage_words must be positive")
+        if self.min_short_count < 2:
+            raise ValueError("min_short_count must be at least 2")
 
 
 def remove_repeats(
@@ -60,8 +66,8 @@ def remove_repeats(
     """Each document's remaining ``text``, the ``removed`` ranges of its original code points, and ``removed_chars``.
 
     Repeats within one document count too. Of the white space on both sides of a cut, the side with more line
-    breaks stays. A null or empty text comes back as it is, and a later copy of a text keeps only what is too short
-    to be a unit; see :mod:`viewrank.llm` for other odd rows.
+    breaks stays. A null or empty text comes back as it is, and a later copy of a text keeps only its rare short
+    units; see :mod:`viewrank.llm` for other odd rows.
 
     :param rank: a number per document. Occurrences are ordered by it (nulls last), ``doc_id`` and position.
     :param carry: columns to hand through, in a struct named ``carried``.
@@ -131,8 +137,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 def _units(rule: RepeatRule, batch: pa.RecordBatch) -> np.ndarray:
     """The lines or paragraphs of a slice, the passages of its ``variants``, and its stretches known as ``repeats``."""
-    layout, words = _Layout(batch), _Words(batch)
-    starts, ends = layout.blocks(LINE_BREAKS_BETWEEN[rule.unit], rule.min_unit_bytes)
+    # Case can change a letter's bytes, and equal units must agree on whether they are short.
+    lowered = batch.set_column(batch.schema.get_field_index("text"), "text", pc.utf8_lower(batch["text"]))
+    layout, words = _Layout(lowered), _Words(batch)
+    starts, ends, sizes = layout.blocks(LINE_BREAKS_BETWEEN[rule.unit])
+    short = np.flatnonzero((sizes < rule.min_unit_bytes) & (ends - starts != rule.passage_words))
     known = np.empty(0, OCCURRENCE)
     if rule.passage_words:
         first, after_last = layout.spans("repeats")
@@ -144,7 +153,9 @@ def _units(rule: RepeatRule, batch: pa.RecordBatch) -> np.ndarray:
         passages = np.flatnonzero(begins_passage)
         starts, ends = np.concatenate([starts, passages]), np.concatenate([ends, passages + rule.passage_words])
     digests = {name: words.digests(starts, ends, base) for name, base in DIGEST_BASES.items()}
-    return np.concatenate([known, words.occurrences(starts, ends, **digests)])
+    units = words.occurrences(starts, ends, **digests)
+    units["quorum"][short] = rule.min_short_count
+    return np.concatenate([known, units])
 
 
 class _Layout:
@@ -159,12 +170,11 @@ class _Layout:
         self._breaks = np.bincount(following, minlength=len(self._words.starts) + 1).astype(float)
         self._breaks[self._words.offsets] = np.inf
 
-    def blocks(self, line_breaks: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ranges of words between gaps with so many line breaks, if they are long enough."""
+    def blocks(self, line_breaks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ranges of words between gaps with so many line breaks, and their bytes with single spaces."""
         bounds = np.flatnonzero(self._breaks >= line_breaks)
         spaced = np.cumulative_sum(self._words.ends - self._words.starts + 1, include_initial=True)
-        long = np.diff(spaced[bounds]) > min_bytes
-        return bounds[:-1][long], bounds[1:][long]
+        return bounds[:-1], bounds[1:], np.diff(spaced[bounds]) - 1
 
     def spans(self, name: str) -> list[np.ndarray]:
         """The ascending starts and the ascending ends of the spans in a column, as word numbers of the slice."""
