@@ -81,6 +81,8 @@ def leak_similarities(texts: dict, items: dict, size: int = 5) -> dict[tuple, fl
         own = runs(tokens, size)
         present = holders.keys() & own
         for item_id, item in plain.items():
+            if 0 < len(item) < size and tuple(item) in runs(tokens, len(item)):
+                best[doc_id, item_id] = 1.0
             wanted = set(runs(item, size))
             if wanted & present:
                 stretches = (wanted.intersection(own[at : at + len(item) - size + 1]) for at in range(len(own)))

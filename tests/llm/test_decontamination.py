@@ -99,6 +99,21 @@ def test_reordered_copies_of_repetitive_and_overlapping_items_are_found(spark, r
     assert expected and {row[:2]: row[-1] for row in leaks} == pytest.approx(expected)
 
 
+def test_an_item_shorter_than_a_shingle_is_found_only_whole(spark):
+    # The items are made up for the test.
+    items = {1: "Kalo", 2: "mine suta", 3: "天空很蓝，河水很清，山有多高？", 4: "ri zu po vin", 5: "?!", 6: prose(6, 9)}
+    texts = {1: "dar KALO, kalo", 2: "Mine\nsuta", 3: f"问题：{items[3]}答案", 4: "mine suta ri zu po vin"}
+    texts |= {5: "kalomi suta mine ri zu po dar vin ?!", 6: items[6], 7: "", 8: None}
+    assert tuples(find_leaks(documents(spark, texts), benchmark(spark, items))) == [
+        (1, 1, 1, 1, 1.0),
+        (2, 2, 0, 2, 1.0),
+        (3, 3, 1, 3, 1.0),
+        (4, 2, 0, 2, 1.0),
+        (4, 4, 2, 4, 1.0),
+        (6, 6, 0, 9, 1.0),
+    ]
+
+
 @pytest.mark.parametrize("texts, items", [({}, {1: prose(1, 9)}), ({1: prose(1, 9)}, {})])
 def test_nothing_leaks_if_either_table_is_empty(spark, texts, items):
     assert tuples(flag_leaks(documents(spark, texts), benchmark(spark, items))) == [(1, False, 0, 0.0)] * len(texts)

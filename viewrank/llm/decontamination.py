@@ -51,18 +51,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     """The best copy of each ``benchmark`` item (``item_id``, ``text``) in each document that holds one.
 
     Returns ``doc_id``, ``item_id``, ``first_word`` (from 0), ``item_words`` and ``similarity``. Words are runs of
-    letters and digits in lower case. An item that is null or has fewer words than a shingle is never found, nor is
-    anything in a null or empty text. Repeated items count once, and an item may have a null id; see
-    :mod:`viewrank.llm` for other odd rows.
+    letters and digits in lower case. An item with fewer words than a shingle is one whole shingle, found where all
+    its words stand in a row. A null item or one without words is never found, nor is anything in a null or empty
+    text. Repeated items count once, and an item may have a null id; see :mod:`viewrank.llm` for other odd rows.
     """
 
     def search() -> DataFrame:
-        listed = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= rule.shingle_words)
+        listed = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
         listed = materialize(listed.withColumn("item", F.xxhash64("words")).distinct())
         items = listed.select("item", "words").distinct()
-        shingles = _weighted_shingles(items, rule)
-        candidates = _candidates(document_texts(docs), _with_intact_words(items, shingles, rule), rule)
-        copies = _verified(candidates, shingles, rule)
+        is_short = F.size("words") < rule.shingle_words
+        texts, short, long = document_texts(docs), items.where(is_short), items.where(~is_short)
+        shingles = _weighted_shingles(long, rule)
+        copies = _verified(_candidates(texts, _with_intact_words(long, shingles, rule), rule), shingles, rule)
+        if not short.isEmpty():
+            copies = copies.unionByName(_whole_copies(texts, short))
         named = lookup_join(materialize(copies), listed.select("item", "item_id"), ["item"])
         return named.select("doc_id", "item_id", "first_word", "item_words", "similarity")
 
@@ -92,6 +95,17 @@ def _runs(words: str, size: Column | int) -> Column:
     return F.slice(runs, 1, F.greatest(F.size(words) - size + 1, F.lit(0)))
 
 
+def _whole_copies(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The first place in each document at which all words of an item stand in a row."""
+    whole = F.array_join("words", " ").alias("shingle")
+    wanted = materialize(items.select("item", F.size("words").alias("item_words"), whole))
+    sizes = sorted(wanted.agg(F.collect_set("item_words")).first()[0])
+    sized = docs.select("doc_id", _words().alias("words")).withColumn("size", F.explode(F.lit(sizes)))
+    runs = sized.select("doc_id", F.posexplode(_runs("words", F.col("size"))).alias("place", "shingle"))
+    copies = lookup_join(runs, wanted, ["shingle"]).groupBy("doc_id", "item", "item_words")
+    return copies.agg(F.min("place").alias("first_word")).withColumn("similarity", F.lit(1.0))
+
+
 def _share(weight: Column) -> Column:
     return (weight / F.col("total")).cast("double")
 
