@@ -15,6 +15,7 @@ from viewrank.functions.sketches import audience_sketch, merged_audience
 from viewrank.functions.times import epoch_micros
 from viewrank.functions.windows import RANKING_WINDOWS, Hopping
 from viewrank.operators.lookup import lookup_join
+from viewrank.operators.task_sizes import in_bounded_tasks
 from viewrank.storage import materialize
 
 PAGE = ("gender", "pageid")
@@ -110,8 +111,8 @@ def hopping_sums(
 
     Grouping by ``window(...)`` would shuffle each view once per window that contains it. Here
     neighbouring windows form a block and lie side by side in the columns of one row, so a view in six
-    windows travels in at most two rows. Both levels, per user and per group, are hash aggregates with a
-    partial step, so neither a hot page nor a hot user gathers in one task.
+    windows travels in at most two rows. Both levels, per user and per group, are hash aggregates. Large
+    input is first dealt into tasks of bounded size, in which neither a hot page nor a hot user gathers.
 
     :param sums: SQL for what a row adds to each named sum in one of its windows; null adds nothing. A
         window and group to which nothing was added has no row.
@@ -124,6 +125,7 @@ def hopping_sums(
     rows = ranged.withColumn("_block", F.expr(blocks))
     if marks is not None:
         rows = _with_marks(rows, marks, windows, width)
+    rows = in_bounded_tasks(rows, ["_block", *by], ["userid"] if audiences else [])
 
     added = [sums(WindowSlot(f"(_block + {place})", f"(getbit(_marks, {place}) = 1)")) for place in range(width)]
     names = list(added[0])

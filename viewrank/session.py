@@ -49,3 +49,9 @@ def broadcast_threshold(spark: SparkSession) -> int:
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size for ``rows``, derived from file sizes without running a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from. Unlike :func:`estimated_bytes`, a join doesn't multiply it."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
