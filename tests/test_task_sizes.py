@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, records, sql, tuples
 from viewrank.operators import task_sizes, totals
 from viewrank.operators.task_sizes import in_bounded_tasks
-from viewrank.plans import peaks, peaks_sql
+from viewrank.plans import peaks, peaks_sql, rankings, rankings_sql
 
 TASK_ROWS = 200
 # Hashing fills tasks unevenly, and a whole key may be larger than one of them.
 MOST_ROWS = 5 * TASK_ROWS
 REPORTS = {
     peaks.page_peaks: peaks_sql.PAGE_PEAKS,
+    rankings.top_pages: rankings_sql.TOP_PAGES,
 }
 
 
