@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, records, sql, tuples
 from viewrank.operators import task_sizes, totals
 from viewrank.operators.task_sizes import in_bounded_tasks
-from viewrank.plans import peaks, peaks_sql, rankings, rankings_sql
+from viewrank.plans import maintenance, maintenance_sql, peaks, peaks_sql, rankings, rankings_sql
 
 TASK_ROWS = 200
 # Hashing fills tasks unevenly, and a whole key may be larger than one of them.
@@ -18,6 +18,7 @@ REPORTS = {
     rankings.day_window_top_pages: rankings_sql.DAY_WINDOW_TOP_PAGES,
     rankings.top_pages_without_floods: rankings_sql.TOP_PAGES_WITHOUT_FLOODS,
     rankings.window_totals: rankings_sql.WINDOW_TOTALS,
+    maintenance.top_pages_backfill: maintenance_sql.TOP_PAGES_BACKFILL,
 }
 
 
