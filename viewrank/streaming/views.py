@@ -10,12 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from viewrank.operators.lookup import is_small, lookup_join
 from viewrank.operators.users import latest_by_key, user_records
 from viewrank.operators.views import REQUIRED_FIELDS, valid_views
+from viewrank.session import scanned_bytes
 from viewrank.sinks.tables import MergedTable
 from viewrank.storage import Folder, materialize
 from viewrank.streaming.job import StreamJob
 
 VIEW_SCHEMA = "ts timestamp_ntz, userid string, pageid string, viewtime bigint"
 GENDER_SCHEMA = "msg_key string, log_offset bigint, log_partition bigint, gender string"
+# A source that cannot tell its size, such as a broker, is given one beyond this.
+UNKNOWN_BYTES = 1 << 50
 
 
 class ViewJob(StreamJob):
@@ -50,11 +53,17 @@ def current_users(folder: Folder, schema: str, compact_every: int) -> MergedTabl
 
 
 def with_gender(views: DataFrame, users: MergedTable, how: str = "inner") -> DataFrame:
-    """Join views to the current gender of their users. Of a large table only those users are merged and joined."""
+    """Join views to the current gender of their users.
+
+    Of a table that is larger than the views, only their users are merged and joined. Finding those takes a copy
+    of the views, so for views that outweigh the table it is cheaper to merge all users.
+    """
     known = users.read()
     if not is_small(known):
-        views = materialize(views)
-        known = materialize(users.lookup(views.selectExpr("userid AS msg_key")))
+        if not scanned_bytes(known) <= scanned_bytes(views) < UNKNOWN_BYTES:
+            views = materialize(views)
+            known = users.lookup(views.selectExpr("userid AS msg_key"))
+        known = materialize(known.select("msg_key", "gender"))
     genders = known.where("gender IS NOT NULL").selectExpr("msg_key AS userid", "gender")
     return lookup_join(views, genders, ["userid"], how)
 
