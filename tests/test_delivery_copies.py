@@ -1,11 +1,13 @@
 """A large delivery is not copied on its way to the user join."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import deletion, tuples, user, view
 from viewrank.storage import materialize
 from viewrank.streaming import views
 from viewrank.streaming.rankings import top_pages_across_restarts
+from viewrank.streaming.users import user_table_join_stream
 
 
 @pytest.fixture
@@ -40,3 +42,15 @@ def test_a_few_views_merge_only_their_own_users(spark, topics, as_if_huge, copie
     topics.add(user_changes=[user(f"u{n}", "A") for n in range(2_000)], pageviews=traffic)
     assert tuples(top_pages_across_restarts(spark, topics.path), "gender", "pageid") == [("A", "/")] * 6
     assert copies == {"views": 2, "users": 2}
+
+
+def test_user_activity_neither_caches_a_delivery_nor_carries_view_keys(
+    spark, busy_site, as_if_huge, copies, monkeypatch, tmp_path
+):
+    cached = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows, *_: cached.append(rows.columns) or rows)
+    report = user_table_join_stream(spark, busy_site, f"{tmp_path}/tables")
+    assert tuples(report.drop("day")) == [("A", 1, 1, 0, 501, sum(range(500)) + 1, 1)]
+    assert cached == [] and copies["views"] == 0
+    delivered = tmp_path.glob("tables/inbox/delivery-*/pageviews/*.parquet")
+    assert {"msg_key" in pq.read_schema(file).names for file in delivered} == {False}
