@@ -16,20 +16,27 @@ PIECE_TASK_SHARE = 0.25
 
 
 class HotKeys:
-    """The busiest keys in a sample of ``rows``. They steer where rows are processed, never what comes out."""
+    """The busiest keys in a sample of ``rows``. They steer where rows are processed, never what comes out.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    :param max_task_rows: where the session's tasks would average more rows than this, :meth:`join` takes more tasks.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], max_task_rows: float = math.inf) -> None:
         self._keys = list(keys)
         sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=1).select(F.xxhash64(*keys).alias("key"))
         frequent = sample.rollup("key").count().where(F.col("count") >= MIN_SAMPLED_ROWS)
-        tasks = shuffle_partitions(rows.sparkSession)
-        # No more keys than this can be hot, and the grand total comes first.
-        counts = dict(frequent.orderBy(F.desc("count")).take(math.ceil(tasks / HOT_TASK_SHARE) + 1))
-        task_rows = counts.pop(None, 0) / tasks
+        session_tasks = shuffle_partitions(rows.sparkSession)
+        counts = _busiest(frequent, session_tasks)
+        tasks = max(session_tasks, math.ceil(counts.get(None, 0) / SAMPLE_FRACTION / max_task_rows))
+        task_rows = counts.get(None, 0) / tasks
+        self._own_tasks = tasks if tasks > session_tasks else None
+        # Smaller tasks make more keys hot, perhaps more than were fetched.
+        if self._own_tasks and len(counts) > 1 and min(counts.values()) >= HOT_TASK_SHARE * task_rows:
+            counts = _busiest(frequent, tasks)
         self._pieces = {
             key: math.ceil(count / (PIECE_TASK_SHARE * task_rows))
             for key, count in counts.items()
-            if count >= HOT_TASK_SHARE * task_rows
+            if key is not None and count >= HOT_TASK_SHARE * task_rows
         }
 
     def __bool__(self) -> bool:
@@ -54,8 +61,8 @@ class HotKeys:
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join of skewed ``rows`` to a table with few rows per key."""
         if not self:
-            return rows.join(table, self._keys, how)
-        return self.spread(rows).join(self.replicate(table), [*self._keys, "_salt"], how).drop("_salt")
+            return self._join_on(rows, table, self._keys, how)
+        return self._join_on(self.spread(rows), self.replicate(table), [*self._keys, "_salt"], how).drop("_salt")
 
     def piece_count(self) -> Column:
         """The number of pieces of a row's key: 1 unless it is hot."""
@@ -63,3 +70,14 @@ class HotKeys:
             return F.lit(1)
         entries = ", ".join(f"{key}L, {pieces}" for key, pieces in self._pieces.items())
         return F.when(self.includes_row(), F.expr(f"map({entries})")[F.xxhash64(*self._keys)]).otherwise(1)
+
+    def _join_on(self, rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+        if self._own_tasks:
+            # Both sides, or Spark may deal the rows back into the fewer partitions of an aggregated table.
+            rows, table = rows.repartition(self._own_tasks, *keys), table.repartition(self._own_tasks, *keys)
+        return rows.join(table, keys, how)
+
+
+def _busiest(frequent: DataFrame, tasks: int) -> dict[int | None, int]:
+    """The grand total, under None, and the counts of as many keys as can be hot among ``tasks``."""
+    return dict(frequent.orderBy(F.desc("count")).take(math.ceil(tasks / HOT_TASK_SHARE) + 1))

@@ -14,6 +14,8 @@ MAX_BROADCAST_BYTES = 256 << 20
 # Beyond this estimate a table is shuffled without spending a pass on measuring it.
 MAX_MEASURED_BYTES = 1 << 30
 FIELD_OVERHEAD_BYTES = 16
+# A task of a shuffled join sorts all its rows, so beyond this many the join takes more tasks.
+JOIN_TASK_ROWS = 1_000_000
 
 
 class Lookup:
@@ -22,7 +24,8 @@ class Lookup:
     The table is broadcast if its size allows. Otherwise both sides are shuffled, and the rows of the
     busiest keys in ``traffic``, a batch of typical rows, are spread over many tasks. Adaptive execution
     cannot be relied on for that: it is off in stateful streams, and leaves a skewed join alone when an
-    aggregate on the same key precedes or follows it.
+    aggregate on the same key precedes or follows it. Nor does it ever add tasks to an even join, so
+    their number follows the size of ``traffic`` once the session's would exceed :data:`JOIN_TASK_ROWS`.
 
     The size of an aggregate is estimated from its input, so materialize a small summary of large data first.
     """
@@ -30,7 +33,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], traffic: DataFrame) -> None:
         self._table = table
         self._keys = list(keys)
-        self._hot = None if fits_broadcast(table) else HotKeys(traffic, keys)
+        self._hot = None if fits_broadcast(table) else HotKeys(traffic, keys, JOIN_TASK_ROWS)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         if self._hot is None:
