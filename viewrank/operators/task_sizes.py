@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,32 +15,94 @@ WHOLE_KEY_TASKS = 2
 # Input up to this size fits into any task, and is not worth a pass for the sample.
 SMALL_INPUT_BYTES = 8 << 20
 SAMPLE_FRACTION = 0.002
+# Pieces are hashed to tasks, so it takes several per task to fill them evenly.
+PIECES_PER_TASK = 16
 
 
-def in_bounded_tasks(rows: DataFrame, group: Sequence[str], member: Sequence[str] = ()) -> DataFrame:
-    """The same rows in tasks of about :data:`TASK_ROWS`, for aggregates per ``group`` and per ``member`` of one.
+class KeySizes(NamedTuple):
+    """What a sample says of some rows. A *block* is all groups that agree in their first column.
 
-    An aggregate's partial step holds every key that its task meets, which may be a whole file of nearly distinct
-    rows. Here the number of tasks grows instead. A sample picks the coarsest key that overloads none of them:
-    whole groups, which need no further shuffle; else whole members; else each input partition's share of a
-    member, which also separates exact copies. The sample steers where rows are processed, never what comes out.
+    ``tasks`` is 0 if the rows need no dealing. The largest group and member are given as the number of tasks
+    that they would fill. ``block_parts`` pairs the hash of each block of several pieces with their number.
     """
+
+    tasks: int = 0
+    largest_group: float = 0
+    largest_member: float = 0
+    block_parts: Sequence[tuple[int, int]] = ()
+
+    @property
+    def divides_groups(self) -> bool:
+        return self.largest_group > WHOLE_KEY_TASKS
+
+    @property
+    def divides_members(self) -> bool:
+        return self.largest_member > WHOLE_KEY_TASKS
+
+
+def key_sizes(rows: DataFrame, group: Sequence[str], member: Sequence[str] = ()) -> KeySizes:
+    """Sample ``rows`` in one pass. The sample steers where rows are processed, never what comes out."""
     if scanned_bytes(rows) <= SMALL_INPUT_BYTES:
-        return rows
-    keys = [*group, *member]
+        return KeySizes()
+    keys, task_rows = [*group, *member], SAMPLE_FRACTION * TASK_ROWS
     members = rows.select(*keys).sample(SAMPLE_FRACTION, seed=1).groupBy(*keys).agg(F.count("*").alias("_rows"))
     groups = members.groupBy(*group).agg(
         F.sum("_rows").alias("_total"), F.max("_rows").alias("_most"), F.count("*").alias("_members")
     )
-    sampled = groups.agg(F.sum("_total"), F.sum("_members"), F.max("_total"), F.max("_most")).first()
-    # Each as the number of tasks that it would fill.
-    total, distinct, largest_group, largest_member = ((size or 0) / SAMPLE_FRACTION / TASK_ROWS for size in sampled)
+    blocks = groups.groupBy(F.xxhash64(group[0]).alias("_hash")).agg(
+        F.sum("_total").alias("_rows"),
+        F.sum("_members").alias("_members"),
+        F.max("_total").alias("_total"),
+        F.max("_most").alias("_most"),
+    )
+    parts = F.ceil(F.col("_rows") * PIECES_PER_TASK / task_rows)
+    divided = F.collect_list(F.when(parts > 1, F.struct("_hash", parts)))
+    *sampled, divided_blocks = blocks.agg(
+        F.sum("_rows"), F.sum("_members"), F.max("_total"), F.max("_most"), divided
+    ).first()
+    total, distinct, largest_group, largest_member = ((size or 0) / task_rows for size in sampled)
     if distinct <= 1:
-        return rows
-
+        return KeySizes()
     tasks = max(math.ceil(total), rows.sparkSession.sparkContext.defaultParallelism)
-    if largest_group <= WHOLE_KEY_TASKS:
-        return rows.repartition(tasks, *group)
-    if largest_member <= WHOLE_KEY_TASKS:
-        return rows.repartition(tasks, *keys)
-    return rows.withColumn("_source", F.spark_partition_id()).repartition(tasks, *keys, "_source").drop("_source")
+    return KeySizes(tasks, largest_group, largest_member, [tuple(block) for block in divided_blocks])
+
+
+def with_pieces(rows: DataFrame, group: Sequence[str], member: Sequence[str], sizes: KeySizes) -> DataFrame:
+    """Add the columns that cut blocks into pieces far smaller than a task.
+
+    ``_part`` divides a large block's groups, and ``_share`` a group's members if any group is too large.
+    If even a member is, ``_source`` divides its rows.
+    """
+    pieces = {"_part": F.lit(0), "_share": F.lit(0)}
+    if sizes.block_parts:
+        parts = rows.sparkSession.createDataFrame(sizes.block_parts, "_hash bigint, _parts bigint")
+        rows = rows.join(F.broadcast(parts), F.xxhash64(group[0]) == F.col("_hash"), "left")
+        pieces["_part"] = F.pmod(F.xxhash64(*group), F.coalesce("_parts", F.lit(1)))
+    if sizes.divides_groups and member:
+        pieces["_share"] = F.pmod(F.xxhash64(*member), F.lit(math.ceil(sizes.largest_group * PIECES_PER_TASK)))
+    if sizes.divides_members:
+        pieces["_source"] = F.spark_partition_id()
+    return rows.withColumns(pieces).drop("_hash", "_parts")
+
+
+def in_bounded_tasks(
+    rows: DataFrame, group: Sequence[str], member: Sequence[str] = (), sizes: KeySizes | None = None
+) -> DataFrame:
+    """The same rows in tasks of about :data:`TASK_ROWS`, for aggregates per ``group`` and per ``member`` of one.
+
+    An aggregate's partial step holds every key that its task meets, which may be a whole file of nearly distinct
+    rows. Here the number of tasks grows instead. A sample picks the coarsest key that overloads none of them:
+    whole groups, which need no further shuffle; else whole members; else each input partition's share of a
+    member, which also separates exact copies. Rows that have a ``_source`` already are divided by that.
+
+    :param sizes: the result of :func:`key_sizes`, if the caller has it.
+    """
+    sizes = sizes or key_sizes(rows, group, member)
+    if not sizes.tasks:
+        return rows
+    if not sizes.divides_groups:
+        return rows.repartition(sizes.tasks, *group)
+    if not sizes.divides_members:
+        return rows.repartition(sizes.tasks, *group, *member)
+    sourced = rows if "_source" in rows.columns else rows.withColumn("_source", F.spark_partition_id())
+    return sourced.repartition(sizes.tasks, *group, *member, "_source").select(rows.columns)

@@ -15,7 +15,7 @@ from viewrank.functions.sketches import audience_sketch, merged_audience
 from viewrank.functions.times import epoch_micros
 from viewrank.functions.windows import RANKING_WINDOWS, Hopping
 from viewrank.operators.lookup import lookup_join
-from viewrank.operators.task_sizes import in_bounded_tasks
+from viewrank.operators.task_sizes import in_bounded_tasks, key_sizes, with_pieces
 from viewrank.storage import materialize
 
 PAGE = ("gender", "pageid")
@@ -113,6 +113,8 @@ def hopping_sums(
     neighbouring windows form a block and lie side by side in the columns of one row, so a view in six
     windows travels in at most two rows. Both levels, per user and per group, are hash aggregates. Large
     input is first dealt into tasks of bounded size, in which neither a hot page nor a hot user gathers.
+    What had to be divided is added up in as many tasks again. A block's groups end in few tasks, so a ranking
+    that follows drops most of them before its shuffle.
 
     :param sums: SQL for what a row adds to each named sum in one of its windows; null adds nothing. A
         window and group to which nothing was added has no row.
@@ -125,7 +127,10 @@ def hopping_sums(
     rows = ranged.withColumn("_block", F.expr(blocks))
     if marks is not None:
         rows = _with_marks(rows, marks, windows, width)
-    rows = in_bounded_tasks(rows, ["_block", *by], ["userid"] if audiences else [])
+    group, part = ["_block", *by], ["_block", "_part"]
+    member, share = (["userid"], ["_share"]) if audiences else ([], [])
+    sizes = key_sizes(rows, group, member)
+    rows = in_bounded_tasks(with_pieces(rows, group, member, sizes), part, share, sizes)
 
     added = [sums(WindowSlot(f"(_block + {place})", f"(getbit(_marks, {place}) = 1)")) for place in range(width)]
     names = list(added[0])
@@ -134,18 +139,24 @@ def hopping_sums(
         for place in range(width)
         for name, value in added[place].items()
     }
+    totals = {cell: f"sum({value})" for cell, value in cells.items()}
+    if sizes.divides_members:
+        rows, totals = _subtotals(rows, [*part, *share, *by, *member, "_source"], totals)
+        rows = rows.repartition(sizes.tasks, *part, *share)
     if audiences:
-        per_user = (F.expr(f"sum({value}) AS {cell}") for cell, value in cells.items())
-        rows = rows.groupBy("_block", *by, "userid").agg(*per_user)
-        cells = {cell: cell for cell in cells}
+        rows, totals = _subtotals(rows, [*part, *share, *by, *member], totals)
+        for name, source in audiences.items():
+            totals |= {f"{name}_{place}": f"count({source}_{place})" for place in range(width)}
+        if sizes.divides_groups:
+            rows, totals = _subtotals(rows, [*part, *share, *by], totals)
+            rows = rows.repartition(sizes.tasks, *part)
 
     def window_at(place: int) -> Column:
-        totals = [f"sum({cells[f'{name}_{place}']}) AS {name}" for name in names]
-        counts = [f"count({source}_{place}) AS {name}" for name, source in audiences.items()]
-        return F.expr(f"struct({place} AS _place, {', '.join(totals + counts)})")
+        fields = (f"{totals[f'{name}_{place}']} AS {name}" for name in (*names, *audiences))
+        return F.expr(f"struct({place} AS _place, {', '.join(fields)})")
 
     return (
-        rows.groupBy("_block", *by)
+        rows.groupBy(*part, *by)
         .agg(F.array(*map(window_at, range(width))).alias("_windows"))
         .select("_block", *by, F.inline_outer("_windows"))
         .where(F.coalesce(*names).isNotNull())
@@ -153,6 +164,12 @@ def hopping_sums(
     )
 
 
+def _subtotals(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str]) -> tuple[DataFrame, dict[str, str]]:
+    """The named SQL aggregates per key, and the aggregates that add those up further."""
+    grouped = rows.groupBy(*keys).agg(*(F.expr(f"{total} AS {name}") for name, total in totals.items()))
+    return grouped, {name: f"sum({name})" for name in totals}
+
+
 def _with_marks(blocks: DataFrame, marks: DataFrame, windows: Hopping, width: int) -> DataFrame:
     """Join one bit per marked window. They are stored first, so that their true size decides the join."""
     keys = marks.drop("window_start").columns
