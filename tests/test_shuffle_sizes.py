@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, sql, user, view
 from viewrank.operators import task_sizes
-from viewrank.plans import peaks, peaks_sql, rankings, rankings_sql
+from viewrank.plans import audits, audits_sql, peaks, peaks_sql, rankings, rankings_sql
 
 TASK_ROWS = 3_200
 MOST_ROWS = 2 * TASK_ROWS
@@ -55,3 +55,9 @@ def test_peaks_stay_in_bounded_tasks_when_a_page_is_hot(spark, topics):
 def test_day_windows_stay_in_bounded_tasks_when_one_user_floods_a_page(spark, topics):
     site = busy_site(topics, rush_users=1)
     assert_bounded_and_right(spark, site, rankings.day_window_top_pages, rankings_sql.DAY_WINDOW_TOP_PAGES)
+
+
+def test_a_flood_is_found_and_left_out_in_bounded_tasks(spark, topics):
+    site = busy_site(topics, rush_users=1)
+    assert_bounded_and_right(spark, site, audits.flooding_users, audits_sql.FLOODING_USERS)
+    assert_bounded_and_right(spark, site, rankings.top_pages_without_floods, rankings_sql.TOP_PAGES_WITHOUT_FLOODS)
