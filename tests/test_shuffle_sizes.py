@@ -61,3 +61,7 @@ def test_a_flood_is_found_and_left_out_in_bounded_tasks(spark, topics):
     site = busy_site(topics, rush_users=1)
     assert_bounded_and_right(spark, site, audits.flooding_users, audits_sql.FLOODING_USERS)
     assert_bounded_and_right(spark, site, rankings.top_pages_without_floods, rankings_sql.TOP_PAGES_WITHOUT_FLOODS)
+
+
+def test_a_hot_pages_totals_are_put_together_in_bounded_tasks(spark, topics):
+    assert_bounded_and_right(spark, busy_site(topics, USERS), rankings.window_totals, rankings_sql.WINDOW_TOTALS)
