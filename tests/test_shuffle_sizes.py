@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, sql, user, view
 from viewrank.operators import task_sizes
-from viewrank.plans import audits, audits_sql, peaks, peaks_sql, rankings, rankings_sql
+from viewrank.plans import audits, audits_sql, maintenance, maintenance_sql, peaks, peaks_sql, rankings, rankings_sql
 
 TASK_ROWS = 3_200
 MOST_ROWS = 2 * TASK_ROWS
@@ -65,3 +65,16 @@ def test_a_flood_is_found_and_left_out_in_bounded_tasks(spark, topics):
 
 def test_a_hot_pages_totals_are_put_together_in_bounded_tasks(spark, topics):
     assert_bounded_and_right(spark, busy_site(topics, USERS), rankings.window_totals, rankings_sql.WINDOW_TOTALS)
+
+
+def test_a_backfill_drops_most_pages_before_the_rankings_shuffle(spark, topics, monkeypatch):
+    site, sizes, rank_windows = busy_site(topics), [], maintenance.rank_windows
+
+    def watched(totals):
+        ranking = rank_windows(totals)
+        sizes.append(fullest_shuffle(ranking))
+        return ranking
+
+    monkeypatch.setattr(maintenance, "rank_windows", watched)
+    assert_same_rows(maintenance.top_pages_backfill(spark, site), sql(site, maintenance_sql.TOP_PAGES_BACKFILL))
+    assert max(sizes) <= MOST_ROWS
