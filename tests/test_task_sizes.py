@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, physical_plan, records, sql, tuples
+from tests.support import assert_same_rows, physical_plan, records, sql, tuples, user, view
 from viewrank.operators import task_sizes, totals
 from viewrank.operators.task_sizes import in_bounded_tasks
 from viewrank.plans import maintenance, maintenance_sql, peaks, peaks_sql, rankings, rankings_sql
@@ -79,3 +79,23 @@ def test_a_report_totals_its_windows_in_bounded_tasks(spark, mixed_site, small_t
     monkeypatch.setattr(totals, "in_bounded_tasks", watched)
     assert_same_rows(report(spark, mixed_site), sql(mixed_site, REPORTS[report]))
     assert max(sizes) <= MOST_ROWS
+
+
+def test_the_popular_pages_of_many_days_do_not_meet_in_one_task(spark, topics, small_tasks, monkeypatch):
+    # Traffic made up for the test: every other day, all users view one page and a few of them another.
+    users, times = [f"u{number}" for number in range(TASK_ROWS * 3 // 2)], range(0, 20 * 86_400, 2 * 86_400)
+    popular = [view(userid, "/home", 5, time) for time in times for userid in users]
+    rare = [view(userid, f"/{userid}", 7, time) for time in times for userid in users[:30]]
+    site = topics.add(pageviews=popular + rare, user_changes=[user(userid, "FEMALE") for userid in users]).path
+    sizes = []
+
+    def watched(*arguments):
+        rows = in_bounded_tasks(*arguments)
+        sizes.append(largest_task(rows))
+        return rows
+
+    monkeypatch.setattr(totals, "in_bounded_tasks", watched)
+    ranking = rankings.day_window_top_pages(spark, site)
+    assert max(sizes) == len(users)
+    assert "hashpartitioning(_block" not in physical_plan(ranking)
+    assert_same_rows(ranking, sql(site, rankings_sql.DAY_WINDOW_TOP_PAGES))

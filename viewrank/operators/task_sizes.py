@@ -17,6 +17,8 @@ SMALL_INPUT_BYTES = 8 << 20
 SAMPLE_FRACTION = 0.002
 # Pieces are hashed to tasks, so it takes several per task to fill them evenly.
 PIECES_PER_TASK = 16
+# Whole groups whose members fill more than this share of a task would overload one that they met in.
+OWN_TASK_SHARE = 0.25
 
 
 class KeySizes(NamedTuple):
@@ -24,12 +26,14 @@ class KeySizes(NamedTuple):
 
     ``tasks`` is 0 if the rows need no dealing. The largest group and member are given as the number of tasks
     that they would fill. ``block_parts`` pairs the hash of each block of several pieces with their number.
+    ``lone_groups`` are the hashes of the large whole groups, each of which takes one further task.
     """
 
     tasks: int = 0
     largest_group: float = 0
     largest_member: float = 0
     block_parts: Sequence[tuple[int, int]] = ()
+    lone_groups: Sequence[int] = ()
 
     @property
     def divides_groups(self) -> bool:
@@ -54,24 +58,27 @@ def key_sizes(rows: DataFrame, group: Sequence[str], member: Sequence[str] = ())
         F.sum("_members").alias("_members"),
         F.max("_total").alias("_total"),
         F.max("_most").alias("_most"),
+        F.collect_list(F.when(F.col("_members") > OWN_TASK_SHARE * task_rows, F.xxhash64(*group))).alias("_large"),
     )
     parts = F.ceil(F.col("_rows") * PIECES_PER_TASK / task_rows)
     divided = F.collect_list(F.when(parts > 1, F.struct("_hash", parts)))
-    *sampled, divided_blocks = blocks.agg(
-        F.sum("_rows"), F.sum("_members"), F.max("_total"), F.max("_most"), divided
+    *sampled, divided_blocks, large_groups = blocks.agg(
+        F.sum("_rows"), F.sum("_members"), F.max("_total"), F.max("_most"), divided, F.flatten(F.collect_list("_large"))
     ).first()
     total, distinct, largest_group, largest_member = ((size or 0) / task_rows for size in sampled)
     if distinct <= 1:
         return KeySizes()
     tasks = max(math.ceil(total), rows.sparkSession.sparkContext.defaultParallelism)
-    return KeySizes(tasks, largest_group, largest_member, [tuple(block) for block in divided_blocks])
+    sizes = KeySizes(tasks, largest_group, largest_member, [tuple(block) for block in divided_blocks])
+    return sizes if sizes.divides_groups else sizes._replace(lone_groups=sorted(set(large_groups)))
 
 
 def with_pieces(rows: DataFrame, group: Sequence[str], member: Sequence[str], sizes: KeySizes) -> DataFrame:
     """Add the columns that cut blocks into pieces far smaller than a task.
 
     ``_part`` divides a large block's groups, and ``_share`` a group's members if any group is too large.
-    If even a member is, ``_source`` divides its rows.
+    If even a member is, ``_source`` divides its rows. If some groups take tasks of their own, ``_task`` is the
+    number of every row's task.
     """
     pieces = {"_part": F.lit(0), "_share": F.lit(0)}
     if sizes.block_parts:
@@ -82,7 +89,11 @@ def with_pieces(rows: DataFrame, group: Sequence[str], member: Sequence[str], si
         pieces["_share"] = F.pmod(F.xxhash64(*member), F.lit(math.ceil(sizes.largest_group * PIECES_PER_TASK)))
     if sizes.divides_members:
         pieces["_source"] = F.spark_partition_id()
-    return rows.withColumns(pieces).drop("_hash", "_parts")
+    if sizes.lone_groups:
+        lone = rows.sparkSession.createDataFrame(enumerate(sizes.lone_groups, sizes.tasks), "_own int, _group bigint")
+        rows = rows.join(F.broadcast(lone), F.xxhash64(*group) == F.col("_group"), "left")
+        pieces["_task"] = F.coalesce("_own", F.pmod(F.hash(group[0], pieces["_part"]), F.lit(sizes.tasks)))
+    return rows.withColumns(pieces).drop("_hash", "_parts", "_own", "_group")
 
 
 def in_bounded_tasks(
@@ -93,13 +104,16 @@ def in_bounded_tasks(
     An aggregate's partial step holds every key that its task meets, which may be a whole file of nearly distinct
     rows. Here the number of tasks grows instead. A sample picks the coarsest key that overloads none of them:
     whole groups, which need no further shuffle; else whole members; else each input partition's share of a
-    member, which also separates exact copies. Rows that have a ``_source`` already are divided by that.
+    member, which also separates exact copies. Rows that have a ``_source`` already are divided by that, and
+    rows that have a ``_task`` go there.
 
     :param sizes: the result of :func:`key_sizes`, if the caller has it.
     """
     sizes = sizes or key_sizes(rows, group, member)
     if not sizes.tasks:
         return rows
+    if "_task" in rows.columns:
+        return rows.repartitionById(sizes.tasks + len(sizes.lone_groups), "_task")
     if not sizes.divides_groups:
         return rows.repartition(sizes.tasks, *group)
     if not sizes.divides_members:

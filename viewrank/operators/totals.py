@@ -130,6 +130,8 @@ def hopping_sums(
     group, part = ["_block", *by], ["_block", "_part"]
     member, share = (["userid"], ["_share"]) if audiences else ([], [])
     sizes = key_sizes(rows, group, member)
+    if sizes.lone_groups:
+        part.append("_task")
     rows = in_bounded_tasks(with_pieces(rows, group, member, sizes), part, share, sizes)
 
     added = [sums(WindowSlot(f"(_block + {place})", f"(getbit(_marks, {place}) = 1)")) for place in range(width)]
