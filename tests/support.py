@@ -157,6 +157,17 @@ def assert_survives_lost_shuffles(result: DataFrame) -> None:
     assert any(outputs.findMissingPartitions(shuffle).get().isEmpty() for shuffle in own)
 
 
+def stages_of(spark, work) -> list[tuple[int, int]]:
+    """The rows that each stage of ``work`` reads from files, and the rows that it shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    stages = map(context.statusStore().lastStageAttempt, known)
+    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in stages]
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

Run the user join of top_pages_as_of_stream only once

Symptom: top_pages_as_of_stream read its held views four times and the last day three times more, and ran the whole as-of join twice.
Evidence: On 3 million views, the sample that sizes the totals repeated the join (134 MB of shuffle), the hot-user draw and the user lookup each scanned all views, and a whole day was joined to find one timestamp.
Fix: Plan the join from a few views. One sample drawn before it finds hot users, sizes the totals and tells whether narrowing the users is worth a pass. The closing time comes from the newest views, or from the whole day if none of them has a gender.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1136 -> 755 s, shuffle 6.62 -> 5.11 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.09 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 459 -> 442 MB; at 6 GB of input CPU 4652 -> 3468 s, shuffle 40.61 -> 30.48 GB, spill 0.00 -> 0.00 GB, read 29.36 -> 19.39 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 571 -> 604 MB; with hot keys, at 1 GB of input CPU 1230 -> 884 s, shuffle 6.52 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.04 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 403 -> 415 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from viewrank.functions.times import epoch_micros
+from viewrank.operators.samples import Sample
 from viewrank.session import estimated_bytes, shuffle_partitions
 
 # Input below this size is no burden even for a single task.
@@ -83,9 +84,13 @@ class KeyOrder:
 
     Keys and order columns must not be null; order columns are integers, strings or timestamps. The cuts
     come from a bounded sample and only balance the work: any choice of them gives the same result.
+
+    :param sample: a sample of ``rows`` to draw the cuts from, which saves a pass over them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: Sample | None = None
+    ) -> None:
         self._keys, self._order = list(keys), list(order)
         types = dict(rows.dtypes)
         self._position = F.struct(
@@ -93,10 +98,11 @@ class KeyOrder:
             *(epoch_micros(name).alias(name) if types[name] == "timestamp_ntz" else name for name in order),
             F.lit(False).alias("_just_after"),
         )
-        positions = rows.select(self._position.alias("position"))
+        sample = sample or Sample(rows, 1.0)
+        positions = sample.rows.select(self._position.alias("position"))
         self._position_type = positions.schema["position"].dataType
 
-        drawn = _draw(positions) if estimated_bytes(rows) > SMALL_INPUT_BYTES else []
+        drawn = _draw(positions, sample.fraction) if estimated_bytes(rows) > SMALL_INPUT_BYTES else []
         self._hot = {key for key, draws in Counter(cut[0] for cut in drawn).items() if draws >= HOT_DRAWS}
         draws = Counter(cut for cut in drawn if cut[0] in self._hot)
         # A position drawn twice holds a crowd of tied rows. A second cut gives it a stretch of its own.
@@ -156,25 +162,42 @@ class KeyOrder:
         return F.transform(F.array(self._position), search)[0]
 
 
-def _draw(positions: DataFrame) -> list[tuple]:
-    """A uniform sample of bounded size in one pass: thinned rows fall into lots, each lot keeps one."""
+def _draw(positions: DataFrame, fraction: float) -> list[tuple]:
+    """A uniform sample of bounded size in one pass: thinned rows fall into lots, each lot keeps one.
+
+    :param fraction: the share of all rows that ``positions`` are thinned to already.
+    """
     lots = CUTS_PER_TASK * shuffle_partitions(positions.sparkSession)
-    tickets = positions.sample(1 / STRETCH_ROWS, seed=1).withColumn("ticket", F.rand(seed=1 << 32))
+    thinned = positions.sample(min(1.0, 1 / (STRETCH_ROWS * fraction)), seed=1)
+    tickets = thinned.withColumn("ticket", F.rand(seed=1 << 32))
     winners = tickets.groupBy(F.floor(F.col("ticket") * lots)).agg(F.min_by("position", "ticket").alias("won"))
     return [tuple(row.won) for row in winners.collect()]
 
 
 def as_of_join(
-    rows: DataFrame, changes: DataFrame, keys: Sequence[str], time: Sequence[str], value: str
+    rows: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    time: Sequence[str],
+    value: str,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Give each row the greatest ``value`` among its key's changes at or before its ``time``, or null.
 
     Both sides are merged into one timeline and scanned once, so the cost is their sum even for a key
     with very many rows and very many changes.
+
+    :param sample: a sample of ``rows`` to find the hot keys in, which saves a pass over them.
     """
-    timeline = rows.withColumn("_side", F.lit(1)).unionByName(
-        changes.select(*keys, *time, value, F.lit(0).alias("_side")), allowMissingColumns=True
-    )
-    order = KeyOrder(timeline, keys, [*time, "_side"])
+
+    def merged(some_rows: DataFrame, some_changes: DataFrame) -> DataFrame:
+        return some_rows.withColumn("_side", F.lit(1)).unionByName(
+            some_changes.select(*keys, *time, value, F.lit(0).alias("_side")), allowMissingColumns=True
+        )
+
+    timeline = merged(rows, changes)
+    if sample:
+        sample = Sample(merged(sample.rows, changes.sample(sample.fraction, seed=1 << 16)), sample.fraction)
+    order = KeyOrder(timeline, keys, [*time, "_side"], sample)
     found = order.scan(timeline, **{value: running_max(F.col(value))})
     return found.where(F.col("_side") == 1).select(*rows.columns, value)

@@ -7,7 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewrank.operators.samples import Sample
 from viewrank.session import scanned_bytes
+from viewrank.storage import materialize
 
 TASK_ROWS = 400_000
 # A key with more rows than this many tasks hold is divided.
@@ -44,12 +46,26 @@ class KeySizes(NamedTuple):
         return self.largest_member > WHOLE_KEY_TASKS
 
 
-def key_sizes(rows: DataFrame, group: Sequence[str], member: Sequence[str] = ()) -> KeySizes:
-    """Sample ``rows`` in one pass. The sample steers where rows are processed, never what comes out."""
+def stored_sample(rows: DataFrame) -> Sample | None:
+    """A sample in scratch space that is fine enough for :func:`key_sizes`, or None if the rows fit into any task."""
+    if scanned_bytes(rows) <= SMALL_INPUT_BYTES:
+        return None
+    return Sample(materialize(rows.sample(SAMPLE_FRACTION, seed=1)), SAMPLE_FRACTION)
+
+
+def key_sizes(
+    rows: DataFrame, group: Sequence[str], member: Sequence[str] = (), sample: Sample | None = None
+) -> KeySizes:
+    """Sample ``rows`` in one pass. The sample steers where rows are processed, never what comes out.
+
+    :param sample: a sample of ``rows``, if the caller has one; it saves the pass.
+    """
     if scanned_bytes(rows) <= SMALL_INPUT_BYTES:
         return KeySizes()
-    keys, task_rows = [*group, *member], SAMPLE_FRACTION * TASK_ROWS
-    members = rows.select(*keys).sample(SAMPLE_FRACTION, seed=1).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    keys = [*group, *member]
+    sample = sample or Sample(rows.select(*keys).sample(SAMPLE_FRACTION, seed=1), SAMPLE_FRACTION)
+    task_rows = sample.fraction * TASK_ROWS
+    members = sample.rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     groups = members.groupBy(*group).agg(
         F.sum("_rows").alias("_total"), F.max("_rows").alias("_most"), F.count("*").alias("_members")
     )

@@ -15,6 +15,7 @@ from viewrank.functions.sketches import audience_sketch, merged_audience
 from viewrank.functions.times import epoch_micros
 from viewrank.functions.windows import RANKING_WINDOWS, Hopping
 from viewrank.operators.lookup import lookup_join
+from viewrank.operators.samples import Sample
 from viewrank.operators.task_sizes import in_bounded_tasks, key_sizes, with_pieces
 from viewrank.storage import materialize
 
@@ -81,11 +82,13 @@ def range_totals(
     measures: Sequence[str] = RANKING_MEASURES,
     windows: Hopping = RANKING_WINDOWS,
     by: Sequence[str] = PAGE,
+    sample: Sample | None = None,
 ) -> DataFrame:
-    """The chosen :data:`MEASURES` of ranged rows per ``window_start`` and group."""
+    """The chosen :data:`MEASURES` of ranged rows per ``window_start`` and group; see :func:`hopping_sums`."""
     sums = {name: name for name in ("viewtime", "views") if name in measures}
     audiences = {"distinctusers": next(iter(sums))} if "distinctusers" in measures else {}
-    return hopping_sums(ranged, windows, by, lambda _: sums, audiences).select("window_start", *by, *measures)
+    totals = hopping_sums(ranged, windows, by, lambda _: sums, audiences, sample=sample)
+    return totals.select("window_start", *by, *measures)
 
 
 def sketched_totals(ranged: DataFrame, windows: Hopping, by: Sequence[str] = PAGE) -> DataFrame:
@@ -106,6 +109,7 @@ def hopping_sums(
     sums: Callable[[WindowSlot], Mapping[str, str]],
     audiences: Mapping[str, str],
     marks: DataFrame | None = None,
+    sample: Sample | None = None,
 ) -> DataFrame:
     """Sums and exact distinct users per ``window_start`` and group.
 
@@ -120,6 +124,7 @@ def hopping_sums(
         window and group to which nothing was added has no row.
     :param audiences: maps the name of a result to a sum; it counts the users who added to that sum.
     :param marks: rows of ``window_start`` and some columns of ``ranged``; they set ``WindowSlot.marked``.
+    :param sample: a sample of ``ranged`` to size the tasks by. Without it, large input is computed twice.
     """
     width = min(windows.overlap, MAX_BLOCK_WINDOWS)
     # A block goes by the number of its first window.
@@ -129,7 +134,9 @@ def hopping_sums(
         rows = _with_marks(rows, marks, windows, width)
     group, part = ["_block", *by], ["_block", "_part"]
     member, share = (["userid"], ["_share"]) if audiences else ([], [])
-    sizes = key_sizes(rows, group, member)
+    if sample:
+        sample = sample.through(lambda some: some.withColumn("_block", F.expr(blocks)))
+    sizes = key_sizes(rows, group, member, sample)
     if sizes.lone_groups:
         part.append("_task")
     rows = in_bounded_tasks(with_pieces(rows, group, member, sizes), part, share, sizes)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.ordered import KeyOrder, as_of_join, following, previous, running_sum
+from viewrank.operators.samples import Sample
 
 LOG_ORDER = ("log_offset", "log_partition")
 
@@ -51,19 +52,22 @@ def enrich(views: DataFrame, records: DataFrame, *fields: str) -> DataFrame:
     return lookup_join(views, ranked_users(records, *fields), ["userid"])
 
 
-def with_user_on_arrival(views: DataFrame, records: DataFrame, *fields: str) -> DataFrame:
-    """Add ``user``: the log position and ``fields`` of the record that was current on a view's arrival."""
+def with_user_on_arrival(views: DataFrame, records: DataFrame, *fields: str, sample: Sample | None = None) -> DataFrame:
+    """Add ``user``: the log position and ``fields`` of the record that was current on a view's arrival.
+
+    :param sample: a sample of ``views`` to find the hot users in, which saves a pass over them.
+    """
     versions = records.select(
         F.col("msg_key").alias("userid"), "arrived_at", F.struct(*LOG_ORDER, *fields).alias("user")
     )
-    return as_of_join(views, versions, ["userid"], ["arrived_at"], "user")
+    return as_of_join(views, versions, ["userid"], ["arrived_at"], "user", sample)
 
 
-def enrich_on_arrival(views: DataFrame, records: DataFrame, *fields: str) -> DataFrame:
+def enrich_on_arrival(views: DataFrame, records: DataFrame, *fields: str, sample: Sample | None = None) -> DataFrame:
     """Like :func:`enrich`, with the record current on arrival and its offset as ``user_offset``."""
     found = {name: F.col("user")[name] for name in ("gender", *fields)}
     return (
-        with_user_on_arrival(views, records, "gender", *fields)
+        with_user_on_arrival(views, records, "gender", *fields, sample=sample)
         .withColumns({**found, "user_offset": F.col("user")["log_offset"]})
         .where(F.col("gender").isNotNull())
         .drop("user")

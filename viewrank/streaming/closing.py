@@ -6,7 +6,7 @@ before it, and a late view still counts in those of its windows that are open. B
 
 import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from viewrank.functions.times import DAY, from_instant, interval, micros, period_number, to_instant
 from viewrank.functions.windows import Hopping
 from viewrank.operators.lateness import first_open_window
+from viewrank.operators.samples import Sample
 from viewrank.operators.totals import sums_of, with_window_range, within_windows
 from viewrank.sinks.tables import AppendTable
-from viewrank.storage import Folder
+from viewrank.storage import Folder, materialize
+
+# How many of a day's newest views are joined first, in search of the newest that counts.
+NEWEST_VIEWS = 100
 
 
 def watermarked(
@@ -72,15 +76,22 @@ class HeldViews:
     its views is late. That is how a job gets through a backlog of months. It is also faster than the state store
     where hours of views wait, as a view is stored once instead of once per window.
 
-    :param enrich: the join that stored views still need when their windows close.
+    :param enrich: what stored views still need when their windows close. It may also give a sample of its result.
+    :param joins: whether ``enrich`` is a join, and so too costly to run on a whole day for one timestamp.
     """
 
     def __init__(
-        self, state: Folder, schema: str, windows: Hopping, grace: timedelta, enrich: Callable[[DataFrame], DataFrame]
+        self,
+        state: Folder,
+        schema: str,
+        windows: Hopping,
+        grace: timedelta,
+        enrich: Callable[[DataFrame], tuple[DataFrame, Sample | None]],
+        joins: bool = False,
     ) -> None:
         self.table = AppendTable(state / "held_views", f"{schema}, day bigint", "day")
         self._closings, self._published = state / "closings", state / "published_steps"
-        self._windows, self._grace, self._enrich = windows, grace, enrich
+        self._windows, self._grace, self._enrich, self._joins = windows, grace, enrich, joins
 
     def hold(self, views: DataFrame, batch_id: int) -> None:
         self.table.append(views.withColumn("day", period_number("ts", DAY)), batch_id)
@@ -112,26 +123,41 @@ class HeldViews:
     def unpublished_steps(self) -> range:
         return range(self._published.count_numbered(), self.last_closing().next_step)
 
-    def publish(self, step: int, store: Callable[[DataFrame, int], None]) -> None:
-        """Hand ``store`` the ranged rows of the next unpublished step, and note that it is done."""
+    def publish(self, step: int, store: Callable[[DataFrame, int, Sample | None], None]) -> None:
+        """Hand ``store`` the next unpublished step's ranged rows and any sample of them, and note that it is done."""
         closing = self.last_closing()
         first, end = closing.bounds[step - closing.first_step :][:2]
+
+        def ranged(views: DataFrame) -> DataFrame:
+            return within_windows(with_window_range(views, self._windows), first, end - 1)
+
         stored = self.table.read_batches(range(closing.first_batch, closing.end_batch))
-        views = self._enrich(self._in_windows(stored, first, end).drop("batch", "day"))
-        store(within_windows(with_window_range(views, self._windows), first, end - 1), step)
+        enriched, sample = self._enrich(self._in_windows(stored, first, end).drop("batch", "day"))
+        store(ranged(enriched), step, sample.through(ranged) if sample else None)
         (self._published / str(step)).create()
 
     def _first_open(self, views: DataFrame, days: Sequence[int], was_open: int | None) -> int | None:
         """The first window that the newest enriched view leaves open, if that view closes any more."""
         if was_open is not None:
             views = views.where(F.col("ts") >= self._windows.end(self._windows.start(was_open)) + interval(self._grace))
-        for day in reversed(days):
-            enriched = self._enrich(views.where(F.col("day") == day))
+        for candidates in self._newest_first(views, days):
+            enriched, _ = self._enrich(candidates)
             (number,) = enriched.agg(first_open_window(F.max("ts"), self._grace, self._windows)).first()
             if number is not None:
                 return number
         return None
 
+    def _newest_first(self, views: DataFrame, days: Sequence[int]) -> Iterator[DataFrame]:
+        """The views day by day from the last. A join gets a day's newest views first, and then the whole day."""
+        for day in reversed(days):
+            of_day = views.where(F.col("day") == day)
+            if self._joins:
+                newest = materialize(of_day.orderBy(F.desc("ts")).limit(NEWEST_VIEWS))
+                yield newest
+                if newest.count() < NEWEST_VIEWS:
+                    continue
+            yield of_day
+
     def _in_windows(self, views: DataFrame, first: int | None, end: int | None) -> DataFrame:
         """The views in the windows from ``first`` to before ``end``. The day prunes folders, and the time files."""
         if first is not None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewrank.operators.decay import SCORE_SCHEMA, as_scores, decayed_scores
 from viewrank.operators.lookup import lookup_join
 from viewrank.operators.ranking import RANKING_SCHEMA, newest_lists, rank_windows, top_k
+from viewrank.operators.samples import Sample
 from viewrank.operators.totals import PAGE, RANKING_MEASURES
 from viewrank.operators.trends import leader_changes
 from viewrank.operators.users import latest_by_key
@@ -28,7 +29,7 @@ class LatestTopPages(WindowJob):
     def leaderboard(self) -> SnapshotTable:
         return SnapshotTable(self.output / "leaderboard", RANKING_SCHEMA)
 
-    def totals(self, closed: DataFrame) -> DataFrame:
+    def totals(self, closed: DataFrame, sample: Sample | None = None) -> DataFrame:
         """Only each gender's newest window is totalled, so a long backlog is never shuffled."""
         closed = materialize(closed)
         newest = materialize(closed.groupBy("gender").agg(F.max("last_window").alias("last_window")))

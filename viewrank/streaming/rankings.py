@@ -10,6 +10,7 @@ from viewrank.functions.sketches import audience_sketch
 from viewrank.functions.times import MINUTE
 from viewrank.functions.windows import Hopping
 from viewrank.operators.ranking import LIST_KEY, RANKING_SCHEMA, nest_lists, rank_windows
+from viewrank.operators.samples import Sample
 from viewrank.operators.totals import PAGE, RANKING_MEASURES, sketched_totals
 from viewrank.plans.inputs import read
 from viewrank.settings import Settings
@@ -57,7 +58,7 @@ class ApproxTopPages(TopPages):
     def open_windows(self, views: DataFrame, first_open: int) -> DataFrame:
         return watermarked(views, first_open, self.windows, self.grace, PAGE, [audience_sketch().alias("audience")])
 
-    def totals(self, closed: DataFrame) -> DataFrame:
+    def totals(self, closed: DataFrame, sample: Sample | None = None) -> DataFrame:
         return sketched_totals(closed, self.windows)
 
 

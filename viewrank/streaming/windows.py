@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from viewrank.functions.windows import Hopping
+from viewrank.operators.samples import Sample
+from viewrank.operators.task_sizes import stored_sample
 from viewrank.operators.totals import PAGE, RANKING_MEASURES, range_totals
 from viewrank.operators.users import enrich_on_arrival
+from viewrank.session import scanned_bytes
 from viewrank.sinks.tables import MergedTable
 from viewrank.storage import materialize
 from viewrank.streaming.closing import HeldViews, watermarked
 from viewrank.streaming.views import GENDER_SCHEMA, VIEW_SCHEMA, ViewJob, with_gender
 
+# Users up to this share of the views' size add less to a join than a pass over the views for their ids would cost.
+MINOR_USERS_SHARE = 0.25
+
 
 class WindowJob(ViewJob):
     """Join the views to their users, wait for each window to close, total it, and :meth:`publish` it.
@@ -30,6 +36,7 @@ class WindowJob(ViewJob):
     by: ClassVar[Sequence[str]] = PAGE
     measures: ClassVar[Sequence[str]] = RANKING_MEASURES
     held_schema: ClassVar[str] = f"{VIEW_SCHEMA}, gender string"
+    joins_on_closing: ClassVar[bool] = False
 
     @property
     def windows(self) -> Hopping:
@@ -45,7 +52,7 @@ class WindowJob(ViewJob):
 
     @cached_property
     def held(self) -> HeldViews:
-        return HeldViews(self.state, self.held_schema, self.windows, self.grace, self.on_closing)
+        return HeldViews(self.state, self.held_schema, self.windows, self.grace, self.on_closing, self.joins_on_closing)
 
     def queries(self) -> Iterator[DataStreamWriter]:
         yield from super().queries()
@@ -63,18 +70,21 @@ class WindowJob(ViewJob):
         """Delivered views as they are stored, in :attr:`held_schema`."""
         return with_gender(views, self.users)
 
-    def on_closing(self, views: DataFrame) -> DataFrame:
-        """Stored views as they are counted, with ``ts``, ``userid``, ``viewtime`` and :attr:`by`."""
-        return views
+    def on_closing(self, views: DataFrame) -> tuple[DataFrame, Sample | None]:
+        """Stored views as they are counted, with ``ts``, ``userid``, ``viewtime`` and :attr:`by`.
+
+        If they are costly to compute, a sample of them comes along for :meth:`totals` to size its tasks by.
+        """
+        return views, None
 
     def open_windows(self, views: DataFrame, first_open: int) -> DataFrame:
         """With a state row per user, exact audiences need no growing set, and no page is a hot key."""
         keys = [*self.by, "userid"] if "distinctusers" in self.measures else self.by
         return watermarked(views, first_open, self.windows, self.grace, keys)
 
-    def totals(self, closed: DataFrame) -> DataFrame:
+    def totals(self, closed: DataFrame, sample: Sample | None = None) -> DataFrame:
         """The :attr:`measures` per ``window_start`` and group, from a batch of ranged rows."""
-        return range_totals(closed, self.measures, self.windows, self.by)
+        return range_totals(closed, self.measures, self.windows, self.by, sample)
 
     @abstractmethod
     def publish(self, totals: DataFrame, batch_id: int) -> None:
@@ -83,8 +93,8 @@ class WindowJob(ViewJob):
         A window closes whole, and never before an earlier one. The ids rise, with gaps.
         """
 
-    def _publish_closed(self, closed: DataFrame, batch_id: int) -> None:
-        self.publish(self.totals(closed), batch_id)
+    def _publish_closed(self, closed: DataFrame, batch_id: int, sample: Sample | None = None) -> None:
+        self.publish(self.totals(closed, sample), batch_id)
 
     def _publish_held(self) -> None:
         for step in self.held.unpublished_steps():
@@ -109,6 +119,7 @@ class AsOfWindowJob(WindowJob):
 
     held_schema = f"{VIEW_SCHEMA}, arrived_at timestamp_ntz"
     holds_views = True
+    joins_on_closing = True
 
     @cached_property
     def users(self) -> MergedTable:
@@ -119,5 +130,10 @@ class AsOfWindowJob(WindowJob):
     def on_arrival(self, views: DataFrame) -> DataFrame:
         return views
 
-    def on_closing(self, views: DataFrame) -> DataFrame:
-        return enrich_on_arrival(views, materialize(self.users.lookup(views.selectExpr("userid AS msg_key"))))
+    def on_closing(self, views: DataFrame) -> tuple[DataFrame, Sample | None]:
+        """One sample, drawn before the join, finds its hot users and sizes the totals, so the join runs once."""
+        sample, versions = stored_sample(views), self.users.read()
+        if not sample or scanned_bytes(versions) > MINOR_USERS_SHARE * sample.whole_bytes():
+            versions = materialize(self.users.lookup(views.selectExpr("userid AS msg_key")))
+        join = partial(enrich_on_arrival, records=versions)
+        return join(views, sample=sample), sample.through(join) if sample else None
