@@ -46,11 +46,16 @@ class KeySizes(NamedTuple):
         return self.largest_member > WHOLE_KEY_TASKS
 
 
+def sample_of(rows: DataFrame) -> Sample:
+    """A sample that is fine enough for :func:`key_sizes`."""
+    return Sample(rows.sample(SAMPLE_FRACTION, seed=1), SAMPLE_FRACTION)
+
+
 def stored_sample(rows: DataFrame) -> Sample | None:
-    """A sample in scratch space that is fine enough for :func:`key_sizes`, or None if the rows fit into any task."""
+    """Like :func:`sample_of`, in scratch space for several readers; None if the rows fit into any task."""
     if scanned_bytes(rows) <= SMALL_INPUT_BYTES:
         return None
-    return Sample(materialize(rows.sample(SAMPLE_FRACTION, seed=1)), SAMPLE_FRACTION)
+    return sample_of(rows).through(materialize)
 
 
 def key_sizes(
@@ -63,7 +68,7 @@ def key_sizes(
     if scanned_bytes(rows) <= SMALL_INPUT_BYTES:
         return KeySizes()
     keys = [*group, *member]
-    sample = sample or Sample(rows.select(*keys).sample(SAMPLE_FRACTION, seed=1), SAMPLE_FRACTION)
+    sample = sample or sample_of(rows.select(*keys))
     task_rows = sample.fraction * TASK_ROWS
     members = sample.rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     groups = members.groupBy(*group).agg(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewrank.functions.times import DAY, HOUR, MINUTE, period_number
 from viewrank.operators.lookup import fits_broadcast
 from viewrank.sources.topics import stream_topic
 from viewrank.storage import Folder, WorkFolder, materialize
@@ -127,6 +128,37 @@ class AppendTable(_BatchTable):
         return rows.select(*self.columns, *more)
 
 
+class TimeClusteredTable(AppendTable):
+    """An append table by ``day`` that keeps each hour of ``ts`` together, so that a short time lies in few files.
+
+    Spark hands Parquet no filter on a zoneless timestamp. The number of each row's ``minute`` is stored for that.
+    """
+
+    def __init__(self, folder: Folder, schema: str) -> None:
+        super().__init__(folder, f"{schema}, minute bigint, day bigint", "day")
+
+    @staticmethod
+    def between(rows: DataFrame, since: Column | None = None, until: Column | None = None) -> DataFrame:
+        """Stored rows from ``since`` to before ``until``. The day prunes folders, and the minute files.
+
+        Files that were written without minutes are read whole.
+        """
+        ts, day, minute = F.col("ts"), F.col("day"), F.col("minute")
+        if since is not None:
+            rows = rows.where((ts >= since) & (day >= period_number(since, DAY)))
+            rows = rows.where(minute.isNull() | (minute >= period_number(since, MINUTE)))
+        if until is not None:
+            rows = rows.where((ts < until) & (day <= period_number(until, DAY)))
+            rows = rows.where(minute.isNull() | (minute <= period_number(until, MINUTE)))
+        return rows
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The minute is added last, so that it widens neither the shuffle nor the sort that writing by day takes."""
+        by_hour = rows.withColumn("hour", period_number("ts", HOUR)).hint("rebalance", "hour")
+        by_day = by_hour.withColumn("day", period_number("ts", DAY)).sortWithinPartitions("day")
+        return by_day.withColumn("minute", period_number("ts", MINUTE)).select(self.columns)
+
+
 class SnapshotTable(_BatchTable):
     """A table that is replaced as a whole. The folder with the greatest batch id is current."""
 

@@ -13,12 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.functions.times import DAY, from_instant, interval, micros, period_number, to_instant
+from viewrank.functions.times import DAY, from_instant, interval, micros, to_instant
 from viewrank.functions.windows import Hopping
 from viewrank.operators.lateness import first_open_window
 from viewrank.operators.samples import Sample
 from viewrank.operators.totals import sums_of, with_window_range, within_windows
-from viewrank.sinks.tables import AppendTable
+from viewrank.sinks.tables import TimeClusteredTable
 from viewrank.storage import Folder, materialize
 
 # How many of a day's newest views are joined first, in search of the newest that counts.
@@ -70,7 +70,7 @@ class Closing(NamedTuple):
 
 
 class HeldViews:
-    """Open windows as their views, stored by day.
+    """Open windows as their views, stored by day and gathered by hour.
 
     Storing and closing are separate, so a delivery may take any number of batches, in any order, before one of
     its views is late. That is how a job gets through a backlog of months. It is also faster than the state store
@@ -89,12 +89,12 @@ class HeldViews:
         enrich: Callable[[DataFrame], tuple[DataFrame, Sample | None]],
         joins: bool = False,
     ) -> None:
-        self.table = AppendTable(state / "held_views", f"{schema}, day bigint", "day")
+        self.table = TimeClusteredTable(state / "held_views", schema)
         self._closings, self._published = state / "closings", state / "published_steps"
         self._windows, self._grace, self._enrich, self._joins = windows, grace, enrich, joins
 
     def hold(self, views: DataFrame, batch_id: int) -> None:
-        self.table.append(views.withColumn("day", period_number("ts", DAY)), batch_id)
+        self.table.append(views, batch_id)
 
     def last_closing(self) -> Closing:
         noted = self._closings.count_numbered()
@@ -117,7 +117,9 @@ class HeldViews:
         def waits(batch_id: int) -> bool:
             return not self._in_windows(self.table.read_batch(batch_id), bounds[-1], None).isEmpty()
 
-        closing = Closing(batches.start, end_batch, next(filter(waits, batches), end_batch), last.next_step, bounds)
+        # The newest view never closes its own windows, so if no earlier batch waits, the last need not be asked.
+        next_batch = next(filter(waits, batches[:-1]), batches[-1])
+        closing = Closing(batches.start, end_batch, next_batch, last.next_step, bounds)
         self._closings.write_note(str(self._closings.count_numbered()), json.dumps(closing))
 
     def unpublished_steps(self) -> range:
@@ -132,14 +134,14 @@ class HeldViews:
             return within_windows(with_window_range(views, self._windows), first, end - 1)
 
         stored = self.table.read_batches(range(closing.first_batch, closing.end_batch))
-        enriched, sample = self._enrich(self._in_windows(stored, first, end).drop("batch", "day"))
+        enriched, sample = self._enrich(self._in_windows(stored, first, end).drop("batch", "day", "minute"))
         store(ranged(enriched), step, sample.through(ranged) if sample else None)
         (self._published / str(step)).create()
 
     def _first_open(self, views: DataFrame, days: Sequence[int], was_open: int | None) -> int | None:
         """The first window that the newest enriched view leaves open, if that view closes any more."""
         if was_open is not None:
-            views = views.where(F.col("ts") >= self._windows.end(self._windows.start(was_open)) + interval(self._grace))
+            views = self.table.between(views, self._windows.end(self._windows.start(was_open)) + interval(self._grace))
         for candidates in self._newest_first(views, days):
             enriched, _ = self._enrich(candidates)
             (number,) = enriched.agg(first_open_window(F.max("ts"), self._grace, self._windows)).first()
@@ -159,11 +161,7 @@ class HeldViews:
             yield of_day
 
     def _in_windows(self, views: DataFrame, first: int | None, end: int | None) -> DataFrame:
-        """The views in the windows from ``first`` to before ``end``. The day prunes folders, and the time files."""
-        if first is not None:
-            since = self._windows.start(first)
-            views = views.where((F.col("day") >= period_number(since, DAY)) & (F.col("ts") >= since))
-        if end is not None:
-            until = self._windows.end(self._windows.start(end - 1))
-            views = views.where((F.col("day") <= period_number(until, DAY)) & (F.col("ts") < until))
-        return views
+        """The views in the windows from ``first`` to before ``end``."""
+        since = None if first is None else self._windows.start(first)
+        until = None if end is None else self._windows.end(self._windows.start(end - 1))
+        return self.table.between(views, since, until)

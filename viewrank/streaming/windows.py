@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from viewrank.functions.windows import Hopping
 from viewrank.operators.samples import Sample
-from viewrank.operators.task_sizes import stored_sample
+from viewrank.operators.task_sizes import sample_of, stored_sample
 from viewrank.operators.totals import PAGE, RANKING_MEASURES, range_totals
 from viewrank.operators.users import enrich_on_arrival
 from viewrank.session import scanned_bytes
@@ -73,9 +73,9 @@ class WindowJob(ViewJob):
     def on_closing(self, views: DataFrame) -> tuple[DataFrame, Sample | None]:
         """Stored views as they are counted, with ``ts``, ``userid``, ``viewtime`` and :attr:`by`.
 
-        If they are costly to compute, a sample of them comes along for :meth:`totals` to size its tasks by.
+        A sample comes along, so that :meth:`totals` can size its tasks without working out every view twice.
         """
-        return views, None
+        return views, sample_of(views)
 
     def open_windows(self, views: DataFrame, first_open: int) -> DataFrame:
         """With a state row per user, exact audiences need no growing set, and no page is a hot key."""
