Sweep views and time slices in concurrent_viewers

Symptom: concurrent_viewers read nine rows for every view, mostly from its own intermediate tables.
Evidence: On 3 million views, 4.9 million stored starts and ends were read twice and 3.8 million stored moments three times. Two of those scans took 23 of 76 CPU seconds to place each moment in a stretch of its gender.
Fix: Store and sweep coarser rows. A user's views are swept as one row each, counting from where their earlier views end. The moments are summed up per gender and ten seconds in the same job, and only those summaries are stored and carried on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1122 -> 787 s, shuffle 3.42 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 2.02 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 940 -> 638 MB; at 6 GB of input CPU 4742 -> 2807 s, shuffle 22.30 -> 18.05 GB, spill 0.89 -> 0.00 GB, read 21.39 -> 13.80 GB, longest task 35 -> 15 s, peak JVM execution memory of a task 1279 -> 810 MB; with hot keys, at 1 GB of input CPU 1010 -> 781 s, shuffle 3.12 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 1.91 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 772 -> 638 MB.

@@ -41,6 +41,13 @@ def running_max(value: Column) -> Scan:
     return _running(F.max, value, F.greatest)
 
 
+def earlier_max(value: Column) -> Scan:
+    """The greatest value before each row; null for a key's first row."""
+    return running_max(value)._replace(
+        within=lambda rows: F.max(value).over(rows.rowsBetween(Window.unboundedPreceding, -1))
+    )
+
+
 def running_sum(value: Column) -> Scan:
     """The sum of a non-null value up to and including each row."""
     return _running(F.sum, value, lambda own, carried: own + F.coalesce(carried, F.lit(0)))

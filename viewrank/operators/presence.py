@@ -2,44 +2,32 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.functions.times import MINUTE, epoch_micros, floor_div, from_epoch_micros, micros
-from viewrank.operators.ordered import KeyOrder, running_sum
+from viewrank.operators.ordered import KeyOrder, earlier_max, running_sum
 from viewrank.operators.totals import sums_of
 from viewrank.storage import materialize
 
 # A view this long outlasts the calendar, and its end still fits 64 bits as microseconds.
 ENDLESS_MILLIS = 10**15
+# One task sorts a gender's distinct instants of this long a time, so that even a busy period is divided.
+SLICE = timedelta(seconds=10)
 
 
 def peak_concurrency(views: DataFrame, period: timedelta = MINUTE) -> DataFrame:
     """The most users of a gender who watch at once, and when first, in each period in which a view begins.
 
-    Two sweeps over the starts and ends of the views find when each user comes and goes, and then how many are
-    there. Both run in stretches, so neither a crawler nor a gender has to fit one task.
+    A sweep over each user's views finds when they come and go. Those moments are summed up per slice of time, and a
+    second sweep over the slices adds who was there already. Neither a crawler nor a gender has to fit one task.
     """
-    start = epoch_micros("ts")
-    end = start + F.least("viewtime", F.lit(ENDLESS_MILLIS)) * 1000
-    edges = views.select("userid", "gender", F.stack(F.lit(2), start, F.lit(1), end, F.lit(-1)).alias("time", "change"))
-    begins_view = F.bool_or(F.col("change") > 0).alias("begins_view")
-    edges = materialize(edges.groupBy("userid", "gender", "time").agg(*sums_of("change"), begins_view))
-
-    swept = KeyOrder(edges, ["userid"], ["time"]).scan(edges, open_views=running_sum(F.col("change")))
-    comes_or_goes = F.expr("int(open_views > 0) - int(open_views - change > 0)")
-    period_start = floor_div(F.col("time"), micros(period)) * micros(period)
-    # A period is also measured at its very start, where nobody need come or go.
-    moments = F.stack(
-        F.lit(2), F.col("time"), comes_or_goes, F.lit(False), period_start, F.lit(0), F.col("begins_view")
-    ).alias("time", "change", "reported")
-    changes = swept.select("gender", moments).where("change != 0 OR reported").groupBy("gender", "time")
-    changes = materialize(changes.agg(*sums_of("change"), F.bool_or("reported").alias("reported")))
-
-    present = KeyOrder(changes, ["gender"], ["time"]).scan(changes, users=running_sum(F.col("change")))
-    peak_at = F.min_by("time", F.struct(-F.col("users"), "time"))
+    slices = materialize(_slices(_comings_and_goings(views, period), period))
+    carried = KeyOrder(slices, ["gender"], ["slice"]).scan(slices, users_after=running_sum(F.col("change")))
+    peaks = carried.withColumn("users", F.col("users_after") - F.col("change") + F.col("rise"))
+    peak_at = F.min_by("rise_at", F.struct(-F.col("users"), "rise_at"))
     return (
-        present.groupBy(period_start.alias("start"), "gender")
+        peaks.groupBy(_rounded_down("slice", period).alias("start"), "gender")
         .agg(F.max("users").alias("peak_users"), peak_at.alias("peak"), F.bool_or("reported").alias("reported"))
         .where("reported")
         .select(
@@ -51,6 +39,53 @@ def peak_concurrency(views: DataFrame, period: timedelta = MINUTE) -> DataFrame:
     )
 
 
+def _comings_and_goings(views: DataFrame, period: timedelta) -> DataFrame:
+    """The ``change`` in a gender's users at each ``time``. ``reported`` marks the start of a period with a new view."""
+    start = epoch_micros("ts")
+    end = start + F.least("viewtime", F.lit(ENDLESS_MILLIS)) * 1000
+    spans = materialize(views.groupBy("userid", "gender", start.alias("start")).agg(F.max(end).alias("end")))
+    swept = KeyOrder(spans, ["userid"], ["start"]).scan(spans, watched_until=earlier_max(F.col("end")))
+
+    # A view counts from where its user's earlier views end, so that the user counts once.
+    comes = F.greatest("start", "watched_until")
+    counts = (comes < F.col("end")).cast("int")
+    coming, going = (comes, counts, F.lit(False)), (F.col("end"), -counts, F.lit(False))
+    # A period is also measured at its very start, where nobody need come or go.
+    period_start = (_rounded_down("start", period), F.lit(0), F.lit(True))
+    moments = F.stack(F.lit(3), *coming, *going, *period_start).alias("time", "change", "reported")
+    return (
+        swept.select("gender", moments)
+        .where("change != 0 OR reported")
+        .groupBy("gender", "time")
+        .agg(*sums_of("change"), F.bool_or("reported").alias("reported"))
+        .where("change != 0 OR reported")
+    )
+
+
+def _slices(changes: DataFrame, period: timedelta) -> DataFrame:
+    """Per gender and slice, the net ``change`` in users, and the greatest ``rise`` since its start with its first time.
+
+    A slice is named by its start, and never reaches into another period.
+    """
+    sliced = changes.withColumn("slice", F.greatest(_rounded_down("time", SLICE), _rounded_down("time", period)))
+    so_far = Window.partitionBy("gender", "slice").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.withColumn("offset", F.col("time") - F.col("slice"))
+        .withColumn("gained", F.sum("change").over(so_far))
+        .groupBy("gender", "slice")
+        .agg(
+            *sums_of("change"),
+            F.max("gained").alias("rise"),
+            (F.col("slice") + F.min_by("offset", F.struct(-F.col("gained"), "offset"))).alias("rise_at"),
+            F.bool_or("reported").alias("reported"),
+        )
+    )
+
+
+def _rounded_down(time: str, length: timedelta) -> Column:
+    return floor_div(F.col(time), micros(length)) * micros(length)
+
+
 def cohort_retention(views: DataFrame) -> DataFrame:
     """For the users of each ``first_day`` and gender, how many are active on each day with any views from then on."""
     user_days = views.select("userid", "gender", F.to_date("ts").alias("day")).distinct()
